@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.operators.joins import lookup
+from cartwright.session import shuffle_partitions
 
 VALUES_PER_SHARD = 4096
 
@@ -53,6 +54,8 @@ def bootstrap_means(
     mean = F.sum(F.col("part").cast("decimal(30,12)")).cast("double")
     return (
         shards.join(layout, [*keys, "shard"])
+        # Shards are small but slow to resample, so they must not be coalesced by size.
+        .repartition(shuffle_partitions(counts.sparkSession))
         .select(*keys, F.posexplode(parts).alias("resample", "part"))
         .groupBy(*keys, "resample")
         .agg(mean.alias("mean"))

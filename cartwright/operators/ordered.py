@@ -7,6 +7,7 @@ The sample decides only how work is shared out; it never changes a result.
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,8 +18,10 @@ from cartwright.session import shuffle_partitions
 
 Windowed = Callable[[ColumnOrName, WindowSpec], Column]
 
-MAX_CUTS = 4096
-SAMPLE_ROWS_PER_SLICE = 32
+# Slices are hashed to partitions, so they must be small enough for a few to meet in one.
+SLICES_PER_PARTITION = 8
+SAMPLE_ROWS_PER_SLICE = 16
+MAX_CUTS = 16_384
 
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -31,23 +34,43 @@ class OrderedGroups:
 
     ``sized_by`` is counted and sampled to place the cuts. It needs the key and order columns,
     spread roughly as in the rows processed later, and should be cheap to scan. With no keys,
-    all rows form one group.
+    all rows form one group. The column ``is_cut`` tells the rows of groups that were cut.
     """
 
     def __init__(self, keys: list[str], order: list[str], sized_by: DataFrame):
         self._keys = keys
         self._order = order
-        position = F.struct(*keys, *order)
-        group = F.xxhash64(F.lit(0), *keys)
         positions = sized_by.select(*keys, *order)
-        cuts = self._draw_cuts(positions).select(F.to_json(position, _EXACT_TIMES), group).collect()
+        position = F.struct(*keys, *order)
+        group_hash, position_hash = F.xxhash64(F.lit(0), *keys), F.xxhash64(position)
+        cuts = (
+            self._draw_cuts(positions)
+            .select(
+                F.to_json(position, _EXACT_TIMES).alias("position"),
+                group_hash.alias("group_hash"),
+                position_hash.alias("position_hash"),
+            )
+            .collect()
+        )
 
-        self._slice = None
+        self.is_cut = group_hash.isin(sorted({cut.group_hash for cut in cuts}))
+        self._slice = self._is_flood = None
         if cuts:
-            listed = F.lit("[" + ",".join(cut for cut, _ in cuts) + "]")
+            listed = F.lit("[" + ",".join(cut.position for cut in cuts) + "]")
             sorted_cuts = F.from_json(listed, ArrayType(positions.schema), _EXACT_TIMES)
-            self._is_cut = group.isin(sorted({cut_group for _, cut_group in cuts}))
-            self._slice = F.when(self._is_cut, _count_below(sorted_cuts, len(cuts), position))
+            self._slice = F.when(self.is_cut, _count_below(sorted_cuts, len(cuts), position))
+        if floods := {cut.position_hash for cut, next_cut in pairwise(cuts) if cut == next_cut}:
+            self._is_flood = position_hash.isin(sorted(floods))
+
+    def thin_floods(self, df: DataFrame) -> DataFrame:
+        """Drop the copies of any row that repeats often enough to fill a slice by itself.
+
+        No cut can part equal rows. Lesser copies are left for the caller, who can drop them
+        without a shuffle once they are sorted next to each other.
+        """
+        if self._is_flood is None:
+            return df
+        return df.where(~self._is_flood).union(df.where(self._is_flood).distinct())
 
     def running_sum(self, df: DataFrame, **values: ColumnOrName) -> DataFrame:
         """Add the sum of each value, which must not be null, up to and including the row."""
@@ -92,13 +115,15 @@ class OrderedGroups:
         )
 
     def _draw_cuts(self, positions: DataFrame) -> DataFrame:
-        """Sorted rows that leave about half a shuffle partition between them within a group."""
-        n_slices = min(2 * shuffle_partitions(positions.sparkSession), MAX_CUTS // 2)
-        fraction = min(1.0, n_slices * SAMPLE_ROWS_PER_SLICE / max(positions.count(), 1))
-        in_group = Window.partitionBy(*self._keys).orderBy(*self._order)
+        """Sorted, evenly spaced rows of the groups that fill half a shuffle partition or more."""
+        partitions = shuffle_partitions(positions.sparkSession)
+        sample_rows = min(partitions * SLICES_PER_PARTITION, MAX_CUTS // 2) * SAMPLE_ROWS_PER_SLICE
+        group = Window.partitionBy(*self._keys)
         return (
-            positions.sample(fraction, seed=0)
-            .withColumn("_number", F.row_number().over(in_group))
+            positions.sample(min(1.0, sample_rows / max(positions.count(), 1)), seed=0)
+            .withColumn("_number", F.row_number().over(group.orderBy(*self._order)))
+            .withColumn("_n_slices", F.count("*").over(group) / SAMPLE_ROWS_PER_SLICE)
+            .where(F.col("_n_slices") >= SLICES_PER_PARTITION / 2)
             .where(F.col("_number") % SAMPLE_ROWS_PER_SLICE == 0)
             .orderBy(*self._keys, *self._order)
             .limit(MAX_CUTS)
@@ -123,7 +148,7 @@ class OrderedGroups:
         slices = Window.partitionBy(*self._keys).orderBy("_slice")
         carried = F.struct(*(across(name, slices).alias(name) for name in values))
         carries = (
-            sliced.where(self._is_cut)
+            sliced.where(self.is_cut)
             .groupBy(*self._keys, "_slice")
             .agg(*(summarize(value).alias(name) for name, value in values.items()))
             .select(slice_id.alias("_id"), carried.alias("_carried"))

@@ -5,7 +5,7 @@ proportional to the solution of ``x = 1 + damping * (what x sends along the link
 that equation needs no global sum between steps, and several steps run as one Spark query.
 """
 
-from itertools import combinations_with_replacement, pairwise
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,6 +16,9 @@ from cartwright.sources.scratch import materialize
 
 STEPS_PER_PASS = 8
 
+# The ranks of one pass take 80 bytes per node, so a broadcast stays below about 100 MB.
+MAX_BROADCAST_NODES = 1_000_000
+
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """The ``score`` of every ``node`` in ``links``; the scores add up to 1.
@@ -24,13 +27,12 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     nodes. Iteration ends when a step changes no score by more than ``tolerance`` of itself.
     """
     links = materialize(_link_shares(links, damping))
-    ranks = links.where(F.col("source") == F.col("target")).select(
-        F.col("source").alias("node"), F.lit(1.0).alias("rank")
-    )
+    ranks = links.where("source = target").select(F.col("source").alias("node"), F.lit(1.0))
+    can_broadcast = ranks.count() <= MAX_BROADCAST_NODES
     guaranteed = float("inf")
     extrapolate = True
     while True:
-        iterates = materialize(_iterate(links, ranks))
+        iterates = materialize(_iterate(links, ranks, can_broadcast))
         change, relative_change, products = _measure(iterates)
         # Plain steps always shrink the change by the damping factor. Should extrapolation ever
         # do worse than that, it is given up, so that convergence is certain.
@@ -60,35 +62,38 @@ def _link_shares(links: DataFrame, damping: float) -> DataFrame:
     return lookup(weights, totals, "source").select("source", "target", share.alias("share"))
 
 
-def _iterate(links: DataFrame, ranks: DataFrame) -> DataFrame:
+def _iterate(links: DataFrame, ranks: DataFrame, can_broadcast: bool) -> DataFrame:
     """Each node with its rank at the start and after every step of one pass.
 
     Earlier ranks travel along the self-links, so that each step reads its predecessor only once.
+    If ranks are broadcast, one shuffle of the links by target serves all the steps.
     """
-    is_self_link = F.col("source") == F.col("target")
+    by_target = links.repartition("target")
     iterates = ranks.toDF("node", "rank_0")
     for step in range(STEPS_PER_PASS):
-        kept = [F.max(F.when(is_self_link, F.col(name))).alias(name) for name in iterates.columns[1:]]
-        received = F.sum(F.col("share") * F.col(f"rank_{step}"))
-        iterates = (
-            lookup(links, iterates.withColumnRenamed("node", "source"), "source", "inner")
-            .groupBy(F.col("target").alias("node"))
-            .agg(*kept, (1 + received).alias(f"rank_{step + 1}"))
+        senders = iterates.withColumnRenamed("node", "source")
+        if can_broadcast:
+            sent = by_target.join(F.broadcast(senders), "source")
+        else:
+            sent = lookup(links, senders, "source", "inner")
+        iterates = sent.groupBy(F.col("target").alias("node")).agg(
+            *(F.expr(f"max(if(source = target, rank_{n}, NULL)) AS rank_{n}") for n in range(step + 1)),
+            F.expr(f"1 + sum(share * rank_{step}) AS rank_{step + 1}"),
         )
     return iterates
 
 
 def _measure(iterates: DataFrame) -> tuple[float, float, np.ndarray]:
     """The last step's total and largest relative change, and the products of all steps' changes."""
-    ranks = [F.col(name) for name in iterates.columns[1:]]
-    changes = [after - before for before, after in pairwise(ranks)]
-    pairs = list(combinations_with_replacement(range(len(changes)), 2))
-    change, relative_change, *sums = iterates.agg(
-        F.sum(F.abs(changes[-1])),
-        F.max(F.abs(changes[-1]) / ranks[-1]),
-        *(F.sum(changes[i] * changes[j] / ranks[-1]) for i, j in pairs),
+    changes = [f"(rank_{step + 1} - rank_{step})" for step in range(STEPS_PER_PASS)]
+    rank = iterates.columns[-1]
+    pairs = list(combinations_with_replacement(range(STEPS_PER_PASS), 2))
+    change, relative_change, *sums = iterates.selectExpr(
+        f"sum(abs({changes[-1]}))",
+        f"max(abs({changes[-1]}) / {rank})",
+        *(f"sum({changes[i]} * {changes[j]} / {rank})" for i, j in pairs),
     ).first()
-    products = np.zeros((len(changes), len(changes)))
+    products = np.zeros((STEPS_PER_PASS, STEPS_PER_PASS))
     for (i, j), total in zip(pairs, sums):
         products[i, j] = products[j, i] = total or 0.0
     return change or 0.0, relative_change or 0.0, products

@@ -2,41 +2,69 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartwright.functions.times import time_slot
+from cartwright.operators.joins import lookup
+from cartwright.operators.ordered import OrderedGroups
 
 
-def with_slot(events: DataFrame, ts: str, gap: timedelta) -> DataFrame:
-    """Add the ``slot`` of each event: a stretch of time as long as the gap."""
-    return events.withColumn("slot", time_slot(ts, gap))
+def with_slot(events: DataFrame, key: str, ts: str, gap: timedelta) -> DataFrame:
+    """Add the ``slot`` of each event: its key, and a stretch of time as long as the gap."""
+    return events.withColumn("slot", F.struct(key, time_slot(ts, gap).alias("slot_no")))
 
 
 def session_slots(
     events: DataFrame, key: str, ts: str, gap: timedelta, *aggregates: Column
 ) -> DataFrame:
-    """One row per key and occupied slot, with its ``session_no`` and any further aggregates.
+    """One row per occupied ``slot``, with its ``session_no`` and any further aggregates.
 
     No pause within a slot can exceed the gap, so a slot lies in one session. Events are reduced
     to slots before anything is sorted, and even the busiest key has only as many slots as the
     calendar.
     """
-    slots = (
-        with_slot(events, ts, gap)
-        .groupBy(key, "slot")
-        .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"), *aggregates)
+    slots = events.groupBy(key, time_slot(ts, gap).alias("slot_no")).agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), *aggregates
     )
-    in_time_order = Window.partitionBy(key).orderBy("slot")
-    pause = F.col("_first") - F.lag("_last").over(in_time_order)
-    return (
-        slots.withColumn("_opens", F.when(pause <= F.lit(gap), 0).otherwise(1))
-        .withColumn("session_no", F.sum("_opens").over(in_time_order))
-        .drop("_first", "_last", "_opens")
+    numbered = _numbered(slots, Window.partitionBy(key).orderBy("slot_no"), "_first", "_last", gap)
+    return with_slot(numbered, key, "_first", gap).drop(key, "slot_no", "_first", "_last")
+
+
+def aggregate_sessions(
+    events: DataFrame, key: str, ts: str, event_id: str, gap: timedelta, *aggregates: Column
+) -> DataFrame:
+    """``aggregates`` per key and ``session_no``, counted from 1 in time order.
+
+    A pause strictly longer than ``gap`` starts the next session. Rows with the same ``event_id``
+    must be identical, and count once.
+
+    An ordinary key is deduplicated, numbered and aggregated after a single shuffle. A key too
+    busy for one task gets its numbers from its slots, and its events are never brought together.
+    """
+    is_busy = OrderedGroups([key], [ts], sized_by=events).is_cut
+
+    in_time_order = Window.partitionBy(key).orderBy(ts, event_id)
+    ordinary = (
+        _numbered(events.where(~is_busy), in_time_order, ts, ts, gap)
+        .withColumn("_previous_id", F.lag(event_id).over(in_time_order))
+        .where(~F.col(event_id).eqNullSafe(F.col("_previous_id")))
     )
+    slots = session_slots(events.where(is_busy), key, ts, gap)
+    busy = lookup(with_slot(events.where(is_busy).distinct(), key, ts, gap), slots, "slot")
+
+    def per_session(numbered: DataFrame) -> DataFrame:
+        return numbered.groupBy(key, "session_no").agg(*aggregates)
 
+    return per_session(ordinary).union(per_session(busy))
 
-def with_session_no(events: DataFrame, key: str, ts: str, gap: timedelta) -> DataFrame:
-    """Number each key's sessions from 1; a pause strictly longer than ``gap`` starts the next."""
-    slots = session_slots(events, key, ts, gap)
-    return with_slot(events, ts, gap).join(slots, [key, "slot"]).drop("slot")
+
+def _numbered(
+    df: DataFrame, in_time_order: WindowSpec, first_ts: str, last_ts: str, gap: timedelta
+) -> DataFrame:
+    pause = F.col(first_ts) - F.lag(last_ts).over(in_time_order)
+    return (
+        df.withColumn("_opens", F.when(pause <= F.lit(gap), 0).otherwise(1))
+        .withColumn("session_no", F.sum("_opens").over(in_time_order))
+        .drop("_opens")
+    )

@@ -1,4 +1,4 @@
-"""Subtotals, comparisons between periods, and cohort tables."""
+"""Distinct counts, subtotals, comparisons between periods, and cohort tables."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,6 +6,19 @@ from pyspark.sql import functions as F
 from cartwright.sources.scratch import materialize
 
 
+def count_distinct_ids(df: DataFrame, id_column: str, name: str) -> DataFrame:
+    """The exact number of distinct integer ids per combination of the other columns.
+
+    Each run of 64 ids is one word of bits. Where ids are handed out in sequence and groups are
+    few, far fewer rows are shuffled than for ``count_distinct``, and never more.
+    """
+    keys = df.drop(id_column).columns
+    words = df.groupBy(*keys, F.shiftright(id_column, 6)).agg(
+        F.expr(f"bit_or(shiftleft(1L, int({id_column} & 63)))").alias("_bits")
+    )
+    return words.groupBy(*keys).agg(F.sum(F.bit_count("_bits")).alias(name))
+
+
 def subtotals(df: DataFrame, dimensions: list[str], **measures: Column) -> DataFrame:
     """Additive ``measures`` at every level of a hierarchy of dimensions.
 

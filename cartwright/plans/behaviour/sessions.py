@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions.times import seconds_between
-from cartwright.operators.ordered import OrderedGroups
 from cartwright.operators.ranking import share_of_count, values_at
-from cartwright.operators.sessions import with_session_no
-from cartwright.plans.shop import SESSION_GAP, events_once, is_event
+from cartwright.operators.sessions import aggregate_sessions
+from cartwright.plans.shop import SESSION_GAP, is_event, with_previous_in_visit
 from cartwright.sources.tables import read_table
 
 START, EXIT = "(start)", "(exit)"
@@ -19,33 +18,18 @@ def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
     Neither midnight nor a change of device ends a session.
     """
     app_log = read_table(spark, data_dir, "app_log").dropna(subset=["user_id", "event_ts"])
-    events = events_once(app_log, "user_id", "event_ts", "event_name", "product_id")
-    return (
-        with_session_no(events, "user_id", "event_ts", SESSION_GAP)
-        .groupBy("user_id", "session_no")
-        .agg(
-            F.min("event_ts").alias("start_ts"),
-            F.max("event_ts").alias("end_ts"),
-            F.count("*").alias("n_events"),
-            F.count_distinct("product_id").alias("n_products"),
-            F.max_by("event_name", F.struct("event_ts", "event_id")).alias("last_event"),
-            (F.count_if(is_event("purchase")) > 0).alias("purchased"),
-        )
-    )
-
-
-def with_previous_in_visit(app_log: DataFrame, column: str) -> DataFrame:
-    """Each event once, with the ``column`` and time of the event ``before`` it in its visit.
-
-    A visit is a device's events up to a pause of more than 30 minutes. ``before`` is null for a
-    visit's first event. Events without a device or a time are left out.
-    """
-    app_log = app_log.dropna(subset=["device_id", "event_ts"])
-    in_time_order = OrderedGroups(["device_id"], ["event_ts", "event_id"], sized_by=app_log)
-    events = events_once(app_log, "device_id", "event_ts", column)
-    is_same_visit = F.col("event_ts") - F.col("before.event_ts") <= F.lit(SESSION_GAP)
-    return in_time_order.previous(events, before=F.struct(column, "event_ts")).withColumn(
-        "before", F.when(is_same_visit, F.col("before"))
+    return aggregate_sessions(
+        app_log.select("event_id", "user_id", "event_ts", "event_name", "product_id"),
+        "user_id",
+        "event_ts",
+        "event_id",
+        SESSION_GAP,
+        F.min("event_ts").alias("start_ts"),
+        F.max("event_ts").alias("end_ts"),
+        F.count("*").alias("n_events"),
+        F.count_distinct("product_id").alias("n_products"),
+        F.max_by("event_name", F.struct("event_ts", "event_id")).alias("last_event"),
+        (F.count_if(is_event("purchase")) > 0).alias("purchased"),
     )
 
 

@@ -93,13 +93,11 @@ def approx_hot_products(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("n_rows"),
         )
     )
-    merged = sketches.agg(
+    # Grouping by a constant spares empty partitions from merging no sketches, which Spark fails at.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
         F.sum("n_rows").alias("total_rows"),
     )
     top = F.call_function("approx_top_k_estimate", "sketch", F.lit(most_reported))
-    return (
-        merged.where(F.col("total_rows") > 0)
-        .select(F.inline(top).alias("product_id", "approx_rows"), "total_rows")
-        .where(F.col("approx_rows") >= F.col("total_rows") * HOT_PRODUCT_SHARE)
-    )
+    products = merged.select(F.inline(top).alias("product_id", "approx_rows"), "total_rows")
+    return products.where(F.col("approx_rows") >= F.col("total_rows") * HOT_PRODUCT_SHARE)

@@ -7,8 +7,7 @@ from cartwright.functions.columns import sum_or_zero
 from cartwright.functions.money import money_sum
 from cartwright.operators.pagerank import pagerank
 from cartwright.operators.trees import lineages
-from cartwright.plans.behaviour.sessions import with_previous_in_visit
-from cartwright.plans.shop import charged_lines, is_event, line_value
+from cartwright.plans.shop import charged_lines, is_event, line_value, with_previous_in_visit
 from cartwright.sources.scratch import materialize
 from cartwright.sources.tables import read_table, read_tables
 

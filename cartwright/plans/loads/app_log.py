@@ -7,7 +7,7 @@ from cartwright.plans.shop import EVENT_NAMES, is_event
 from cartwright.session import side_by_side
 from cartwright.sources.folders import append_new
 from cartwright.sources.scratch import scratch_folder
-from cartwright.sources.tables import read_table
+from cartwright.sources.tables import is_small_table, read_table
 
 
 def event_outcome() -> Column:
@@ -36,9 +36,11 @@ def load_app_log(spark: SparkSession, data_dir: str, output_dir: str | None = No
         .withColumns({"outcome": event_outcome(), "event_date": F.to_date("event_ts")})
     )
     is_clean = F.col("outcome") == "loaded"
+    is_small = is_small_table(spark, data_dir, "app_log")
 
     def store(rows: DataFrame, folder: str, partition_by: str) -> DataFrame:
-        return append_new(rows, f"{output_dir}/{folder}", ["event_id", partition_by], partition_by)
+        key = ["event_id", partition_by]
+        return append_new(rows, f"{output_dir}/{folder}", key, partition_by, is_small)
 
     clean, rejected = side_by_side(
         spark,

@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.money import money_sum
-from cartwright.operators.ranking import latest
-from cartwright.plans.shop import current_orders, is_sold
+from cartwright.operators.joins import lookup
+from cartwright.plans.shop import highest_revisions, is_sold
 from cartwright.sources.arrivals import DEFAULT_BATCHES, ArrivalPeriods
 from cartwright.sources.folders import read_folder, replace_partitions
-from cartwright.sources.scratch import materialize, scratch_folder
+from cartwright.sources.scratch import scratch_folder
 from cartwright.sources.tables import read_table
 from cartwright.sources.versioned import VersionedTable, id_block
 
+ORDERS_SCHEMA = """
+    order_id BIGINT, revision INT, order_date DATE, user_id BIGINT, status STRING,
+    total DECIMAL(12,2)"""
+
 
 def sales_by_day(orders: DataFrame) -> DataFrame:
     """The figures of each ``order_date``. A row with only a date adds its day and nothing else."""
@@ -39,39 +43,31 @@ def refresh_daily_sales(
     output_dir = output_dir or scratch_folder(spark, "refresh_daily_sales")
     daily_path = f"{output_dir}/daily_sales"
     order_feed = read_table(spark, data_dir, "order_feed")
-    schema = _dated_orders(order_feed).schema
-    orders = VersionedTable(spark, f"{output_dir}/orders", schema, id_block("order_id"))
+    orders = VersionedTable(spark, f"{output_dir}/orders", ORDERS_SCHEMA, id_block("order_id"))
 
-    for revisions, end in ArrivalPeriods(order_feed, orders.progress, batches).batches():
-        changes = materialize(_dated_orders(revisions))
-        replace_partitions(_touched_days(orders, changes), daily_path, "order_date")
-        orders.upsert(changes, _highest_revisions, end)
+    order_date = F.to_date("ordered_ts").alias("order_date")
+    for batch, end in ArrivalPeriods(order_feed, orders.progress, batches).batches():
+        revisions = batch.select("order_id", "revision", order_date, "user_id", "status", "total")
+        replace_partitions(_touched_days(orders, revisions), daily_path, "order_date", is_small=True)
+        orders.upsert(revisions, highest_revisions, end)
 
     daily = read_folder(spark, daily_path, sales_by_day(orders.read()).schema)
     return daily.where(F.col("n_orders") > 0)
 
 
-def _dated_orders(revisions: DataFrame) -> DataFrame:
-    return current_orders(revisions).withColumn("order_date", F.to_date("ordered_ts"))
-
-
-def _highest_revisions(orders: DataFrame) -> DataFrame:
-    return latest(orders, ["order_id"], ["revision"])
-
-
-def _touched_days(orders: VersionedTable, changes: DataFrame) -> DataFrame:
-    """New figures for the days that changed orders are on, or were on until now.
+def _touched_days(orders: VersionedTable, revisions: DataFrame) -> DataFrame:
+    """New figures for the days that any of the revisions names, or that their orders were on.
 
-    A day that loses its last order is overwritten with zeros.
+    A day that loses its last order is overwritten with zeros. Superseded revisions count too,
+    because a run that stopped may have written their day from a shorter batch.
     """
-    replaced = orders.read(orders.parts_of(changes)).join(changes, "order_id", "left_semi")
-    days = changes.unionByName(replaced).select("order_date").distinct()
-    # As literals, the days reach the scan and let it skip row groups. There is one per date.
-    dates = F.lit([day for (day,) in days.collect()]).cast("array<date>")
-    on_these_days = orders.read().where(
-        F.col("order_date").between(F.array_min(dates), F.array_max(dates))
-        & F.array_contains(dates, F.col("order_date"))
+    replaced = orders.read(orders.parts_of(revisions)).join(
+        revisions.select("order_id").distinct(), "order_id", "left_semi"
     )
-    current = _highest_revisions(on_these_days.unionByName(changes))
-    every_day = changes.sparkSession.range(1).select(F.explode(dates).alias("order_date"))
-    return sales_by_day(current.unionByName(every_day, allowMissingColumns=True))
+    days = revisions.unionByName(replaced).select("order_date").distinct()
+    # As literals, the first and last day reach the scan and let it skip row groups.
+    first, last = days.agg(F.min("order_date"), F.max("order_date")).first()
+    in_range = orders.read().where(F.col("order_date").between(first, last))
+    on_these_days = lookup(in_range, days, "order_date", "left_semi")
+    current = highest_revisions(on_these_days.unionByName(revisions))
+    return sales_by_day(current.unionByName(days, allowMissingColumns=True))

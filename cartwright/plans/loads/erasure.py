@@ -13,7 +13,7 @@ from cartwright.session import side_by_side
 from cartwright.sources import files
 from cartwright.sources.folders import replace_folder
 from cartwright.sources.scratch import materialize, scratch_folder
-from cartwright.sources.tables import read_table, table_path
+from cartwright.sources.tables import read_table, table_bytes, table_path
 
 RECEIPT_SCHEMA = """
     table_name STRING, rows_before BIGINT, rows_erased BIGINT, rows_after BIGINT,
@@ -60,7 +60,7 @@ def erase_deleted_shoppers(
 
     def erase_from(name: str) -> str:
         copy_path = table_path(f"{output_dir}/erased", name)
-        input_size = files.size_in_bytes(spark, table_path(data_dir, name))
+        input_size = table_bytes(spark, data_dir, name)
         receipt_path = f"{copy_path}/_receipt-{accounts_digest}-{input_size}.json"
         if not files.exists(spark, receipt_path):
             table = read_table(spark, data_dir, name)

@@ -8,7 +8,7 @@ from cartwright.operators.ranking import earliest
 from cartwright.plans.shop import current_orders, is_sold
 from cartwright.sources.folders import append_new, replace_folder
 from cartwright.sources.scratch import materialize, scratch_folder
-from cartwright.sources.tables import read_table, read_tables
+from cartwright.sources.tables import is_small_table, read_table, read_tables
 
 PAYLOAD_FIELDS = ("payment_id", "kind", "amount_cents", "paid_at", "method")
 PAYMENT_COLUMNS = ("payment_id", "kind", "amount_cents", "paid_ts", "pay_method")
@@ -75,6 +75,7 @@ def load_payment_messages(
         f"{output_dir}/payments",
         ["payment_id"],
         "paid_date",
+        is_small_table(spark, data_dir, "payment_inbox"),
     )
 
     loaded = stored.select("message_id", F.lit("loaded").alias("stored_as"))

@@ -62,6 +62,8 @@ def import_price_lists(
         catalogue.drop("list_price"), latest(valid, ["sku"], LINE_ORDER), "sku", "inner"
     ).drop("sku")
     prices = VersionedTable(spark, f"{output_dir}/prices", winners.schema, id_block("product_id"))
+    if prices.exists:
+        winners = winners.join(prices.read(), ["product_id", "upload_line_id"], "left_anti")
     accepted, *_ = side_by_side(
         spark,
         [

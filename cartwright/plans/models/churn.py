@@ -12,13 +12,14 @@ from cartwright.plans.models.training import (
     SCORE_DECIMALS,
     fit_linear_model,
     saved,
-    tier_features,
     with_feature_vector,
 )
 from cartwright.plans.shop import events_once, is_event
 from cartwright.sources.scratch import materialize, scratch_folder
 from cartwright.sources.tables import read_tables
 
+PAID_TIERS = ("plus", "premium")
+
 
 def predict_churn(
     spark: SparkSession,
@@ -77,6 +78,6 @@ def _users_at(user_days: DataFrame, shoppers: DataFrame, cutoff: date) -> DataFr
     return (
         activity.where(F.col("days_away") <= HORIZON.days)
         .join(shoppers.select("user_id", "tier"), "user_id", "left")
-        .withColumns(tier_features())
+        .withColumns({tier: F.col("tier").eqNullSafe(tier).cast("int") for tier in PAID_TIERS})
         .drop("tier")
     )

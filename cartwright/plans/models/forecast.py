@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions.times import instant, time_slot
+from cartwright.operators.summaries import count_distinct_ids
 from cartwright.plans.models.training import SCORE_DECIMALS
-from cartwright.plans.shop import events_once
 from cartwright.sources.scratch import materialize
 from cartwright.sources.tables import read_table
 
@@ -30,14 +30,13 @@ def forecast_hourly_traffic(
     The model is a weekly volume times the weekday's share of a week and the hour's share of a
     day, each exponentially smoothed over the weeks before. ``actual_events`` is what happened.
     """
-    events = events_once(
-        read_table(spark, data_dir, "app_log").where(
-            F.col("event_ts").isNotNull() & F.col("context.platform").isNotNull()
-        ),
+    app_log = read_table(spark, data_dir, "app_log").where(F.col("event_ts").isNotNull())
+    events = app_log.where(F.col("context.platform").isNotNull()).select(
+        "event_id",
         "context.platform",
         (time_slot("event_ts", _HOUR) - time_slot(instant(cutoff), _HOUR)).alias("hour_no"),
     )
-    hours = materialize(events.groupBy("platform", "hour_no").agg(F.count("*").alias("actual_events")))
+    hours = materialize(count_distinct_ids(events, "event_id", "actual_events"))
 
     hour_no = F.col("hour_no")
     forecast = F.col("weekly_events") * F.col("day_share") * F.col("hour_share")

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.functions.columns import sum_or_zero
 from cartwright.functions.times import instant
 from cartwright.operators.joins import lookup
 from cartwright.operators.ordered import OrderedGroups
 from cartwright.operators.ranking import top_k
 from cartwright.plans.models.training import DEFAULT_CUTOFF
-from cartwright.plans.shop import events_once, is_event
+from cartwright.plans.shop import is_event, with_previous_event
 from cartwright.sources.folders import replace_folder
 from cartwright.sources.scratch import materialize, scratch_folder
 from cartwright.sources.tables import read_tables
@@ -23,6 +24,7 @@ NEIGHBOURS_PER_PRODUCT = 20
 SHRINKAGE = 10
 POPULARITY_WEIGHT = 0.1
 
+_AFFINITY_UNITS = 10**12
 _RANKS_PER_ROW = 1000
 
 
@@ -39,19 +41,13 @@ def recommend_products(
     """
     output_dir = output_dir or scratch_folder(spark, "recommend_products")
     app_log, products = read_tables(spark, data_dir, "app_log", "products")
-    browsing = app_log.where(
-        is_event("view", "cart")
-        & F.col("user_id").isNotNull()
-        & (F.col("event_ts") < instant(cutoff))
-    )
-    known = lookup(browsing, products.select("product_id"), "product_id", "left_semi")
-    interactions = events_once(known, "user_id", "event_ts", "product_id")
-    in_time_order = OrderedGroups(["user_id"], ["event_ts", "event_id"], sized_by=browsing)
-    steps = materialize(
-        in_time_order.previous(interactions, previous_id="product_id")
-        .groupBy("user_id", "product_id", "previous_id")
+    browsing = app_log.where(is_event("view", "cart") & (F.col("event_ts") < instant(cutoff)))
+    steps = (
+        with_previous_event(browsing, "user_id", "product_id")
+        .groupBy("user_id", "product_id", F.col("before.product_id").alias("previous_id"))
         .count()
     )
+    steps = materialize(lookup(steps, products.select("product_id"), "product_id", "left_semi"))
     return replace_folder(recommend_from_steps(steps), f"{output_dir}/recommendations")
 
 
@@ -63,24 +59,31 @@ def recommend_from_steps(steps: DataFrame) -> DataFrame:
         F.count("*").alias("n_seen"), F.sum("interest").alias("all_interest")
     )
 
-    affinity = (F.col("interest") * F.col("closeness")).cast("decimal(24,9)")
-    nearby = lookup(seen, _neighbours(steps, audiences), "product_id", "inner").select(
-        "user_id", F.col("neighbour_id").alias("product_id"), affinity.alias("affinity")
+    # Whole numbers add up to the same score in any order.
+    affinity = F.col("interest") / F.col("all_interest") * F.col("closeness") * _AFFINITY_UNITS
+    nearby = lookup(
+        lookup(seen, users, "user_id"), _neighbours(steps, audiences), "product_id", "inner"
+    ).select(
+        "user_id",
+        F.col("neighbour_id").alias("product_id"),
+        F.col("neighbour_audience").alias("audience"),
+        affinity.cast("long").alias("affinity"),
     )
-    unseen = (
+    popularity = F.col("audience") / audiences.agg(F.max("audience")).scalar()
+    scored = (
         nearby.unionByName(_popular_products(users, audiences), allowMissingColumns=True)
         .unionByName(seen, allowMissingColumns=True)
         .groupBy("user_id", "product_id")
-        .agg(F.sum("affinity").cast("double").alias("affinity"), F.count("interest").alias("n_own"))
-        .where(F.col("n_own") == 0)
-        .fillna(0, "affinity")
-    )
-    popularity = F.col("audience") / audiences.agg(F.max("audience")).scalar()
-    score = F.col("affinity") / F.col("all_interest") + POPULARITY_WEIGHT * popularity
-    scored = lookup(lookup(unseen, audiences, "product_id"), users, "user_id").select(
-        "user_id", "product_id", score.alias("score")
+        .agg(
+            sum_or_zero("affinity").alias("affinity"),
+            F.max("audience").alias("audience"),
+            (F.count("interest") == 0).alias("is_new"),
+        )
+        .where("is_new")
+        .withColumn("score", F.col("affinity") / _AFFINITY_UNITS + POPULARITY_WEIGHT * popularity)
     )
-    ranked = top_k(scored, ["user_id"], [F.desc("score"), "product_id"], N_RECOMMENDATIONS, "rec_rank")
+    best_first = [F.desc("score"), "product_id"]
+    ranked = top_k(scored, ["user_id"], best_first, N_RECOMMENDATIONS, "rec_rank")
     return ranked.select("user_id", "rec_rank", "product_id", "score")
 
 
@@ -94,11 +97,12 @@ def _neighbours(steps: DataFrame, audiences: DataFrame) -> DataFrame:
         .groupBy("product_id", "neighbour_id")
         .agg(F.count_distinct("user_id").alias("n_users"))
     )
+    known = lookup(links, audiences.toDF("neighbour_id", "neighbour_audience"), "neighbour_id", "inner")
     strongest_first = [F.desc("n_users"), "neighbour_id"]
-    nearest = top_k(links, ["product_id"], strongest_first, NEIGHBOURS_PER_PRODUCT, "rank")
-    closeness = F.col("n_users") / (F.col("audience") + SHRINKAGE)
-    return nearest.join(audiences, "product_id").select(
-        "product_id", "neighbour_id", closeness.alias("closeness")
+    return (
+        top_k(known, ["product_id"], strongest_first, NEIGHBOURS_PER_PRODUCT, "rank")
+        .join(audiences, "product_id")
+        .withColumn("closeness", F.col("n_users") / (F.col("audience") + SHRINKAGE))
     )
 
 
@@ -116,4 +120,4 @@ def _popular_products(users: DataFrame, audiences: DataFrame) -> DataFrame:
     wanted = users.withColumn(
         "first_rank", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW)))
     ).withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))))
-    return lookup(wanted, chart, "rank", "inner").select("user_id", "product_id")
+    return lookup(wanted, chart, "rank", "inner").select("user_id", "product_id", "audience")

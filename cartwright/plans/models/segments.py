@@ -51,8 +51,8 @@ def segment_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     def as_points(df: DataFrame) -> DataFrame:
         return with_feature_vector(df.withColumns(scaled), list(scaled))
 
-    learner = KMeans(
-        k=N_SEGMENTS, weightCol="count", predictionCol="segment", maxIter=100, tol=1e-3, seed=0
-    )
+    # Only the row solver copes with fewer distinct points than segments.
+    learner = KMeans(k=N_SEGMENTS, maxIter=100, tol=0.01, seed=0, solver="row")
+    learner.setParams(weightCol="count", predictionCol="segment")
     model = learner.fit(as_points(materialize(users.groupBy(*MEASURES).count())))
     return model.transform(as_points(users)).select(*users.columns, "segment")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +17,9 @@ from cartwright.sources.tables import read_table
 
 HIGHEST_UNHAPPY_STARS = 3
 
-# Words are hashed into this many features, so the model's size is fixed for any vocabulary.
-N_WORD_FEATURES = 2**16
+# The model knows the most common words, as far as they occur in enough reviews to be judged.
+VOCABULARY_SIZE = 2**16
+MIN_REVIEWS_PER_WORD = 6
 
 
 def predict_review_sentiment(
@@ -39,15 +40,11 @@ def predict_review_sentiment(
     )
     is_example = F.col("unhappy").isNotNull() & (F.col("written_ts") < instant(cutoff))
     examples = reviews.where(is_example).select(F.col("unhappy").cast("long").alias("label"), "words")
-    # One wordless review of each kind smooths the class prior, and keeps both classes in the model.
-    prior = spark.range(2, numPartitions=1).select("id", F.array())
-
-    learner = Pipeline(
-        stages=[
-            HashingTF(inputCol="words", outputCol="features", numFeatures=N_WORD_FEATURES),
-            NaiveBayes(),
-        ]
-    )
+    # A few blank reviews of each kind keep both classes and one word in even the smallest model.
+    prior = spark.range(MIN_REVIEWS_PER_WORD, numPartitions=1).select(F.col("id") % 2, F.lit([""]))
+
+    counter = CountVectorizer(vocabSize=VOCABULARY_SIZE, minDF=MIN_REVIEWS_PER_WORD)
+    learner = Pipeline(stages=[counter.setInputCol("words").setOutputCol("features"), NaiveBayes()])
     model = saved(learner.fit(examples.union(prior)), f"{output_dir}/sentiment_model")
     return model.transform(reviews.where(~is_example)).select(
         "review_id", "unhappy", vector_to_array("probability")[1].alias("unhappy_score")

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.functions.columns import sum_or_zero
 from cartwright.functions.money import money_sum
 from cartwright.functions.times import instant, is_within
 from cartwright.plans.models.training import (
@@ -14,7 +13,6 @@ from cartwright.plans.models.training import (
     SCORE_DECIMALS,
     fit_linear_model,
     saved,
-    tier_features,
     with_feature_vector,
 )
 from cartwright.plans.shop import events_once, is_event, sold_orders
@@ -30,9 +28,9 @@ def predict_spend(
 ) -> DataFrame:
     """Estimate what each account will spend in the 28 days from ``cutoff``.
 
-    A Poisson model, which suits amounts that are mostly zero and never predicts a negative one,
-    learns from the 28 days before. It sees only rows received by the cutoff, and is stored as
-    ``spend_model``. ``actual_spend`` is what really happened.
+    A linear model of recent visits, carts and spending learns from the 28 days before. It sees
+    only rows received by the cutoff, and is stored as ``spend_model``. ``actual_spend`` is what
+    really happened.
     """
     output_dir = output_dir or scratch_folder(spark, "predict_spend")
     shoppers, order_feed, app_log = read_tables(spark, data_dir, "shoppers", "order_feed", "app_log")
@@ -40,12 +38,15 @@ def predict_spend(
     earlier = _accounts_at(shoppers, order_feed, app_log, cutoff - HORIZON)
     features = earlier.drop("user_id").columns
     history = _with_spend(earlier, _received_before(order_feed, cutoff), cutoff - HORIZON)
-    labelled = history.withColumn("label", F.greatest("actual_spend", F.lit(0.0)))
-    model = saved(fit_linear_model(labelled, features, "poisson"), f"{output_dir}/spend_model")
+    labelled = history.withColumn("label", F.col("actual_spend").cast("double"))
+    # Spending varies in proportion to activity. Unweighted, the busiest account would set the fit.
+    fitted = fit_linear_model(labelled, features, "gaussian", 1 / (1 + F.col("recent_visits")))
+    model = saved(fitted, f"{output_dir}/spend_model")
 
     accounts = with_feature_vector(_accounts_at(shoppers, order_feed, app_log, cutoff), features)
+    estimate = F.greatest(F.round("prediction", SCORE_DECIMALS), F.lit(0.0))
     return model.transform(_with_spend(accounts, order_feed, cutoff)).select(
-        "user_id", "actual_spend", F.round("prediction", SCORE_DECIMALS).alias("predicted_spend")
+        "user_id", "actual_spend", estimate.alias("predicted_spend")
     )
 
 
@@ -72,33 +73,23 @@ def _accounts_at(
         age = F.greatest(F.datediff(F.lit(cutoff), F.to_date(ts)), F.lit(0))
         return F.pow(0.5, age / half_life_days)
 
-    def log_total(value: Column) -> Column:
-        return F.log1p(sum_or_zero(value))
-
     orders = (
         sold_orders(_received_before(order_feed, cutoff))
         .groupBy("user_id")
-        .agg(
-            F.lit(1).alias("has_ordered"),
-            log_total(faded("ordered_ts", 28)).alias("recent_orders"),
-            F.log1p(F.avg(F.greatest("total", F.lit(0)))).alias("order_size"),
-        )
+        .agg(F.sum(F.col("total") * faded("ordered_ts", 28)).alias("recent_spend"))
     )
+    signals = _received_before(app_log, cutoff).where(is_event("open", "cart"))
     events = (
-        events_once(_received_before(app_log, cutoff), "user_id", "event_name", "received_ts")
+        events_once(signals, "user_id", "event_name", "received_ts")
         .groupBy("user_id")
         .agg(
-            log_total(faded("received_ts", 7)).alias("latest_events"),
-            log_total(faded("received_ts", 28)).alias("recent_events"),
-            log_total(F.when(is_event("open"), faded("received_ts", 14))).alias("recent_visits"),
-            log_total(F.when(is_event("cart"), faded("received_ts", 28))).alias("recent_carts"),
+            F.sum(F.when(is_event("open"), faded("received_ts", 14))).alias("recent_visits"),
+            F.sum(F.when(is_event("cart"), faded("received_ts", 14))).alias("recent_carts"),
         )
     )
     return (
         shoppers.where(F.col("signed_up_ts") < instant(cutoff))
-        .select("user_id", "tier", faded("signed_up_ts", 14).alias("newness"))
-        .withColumns(tier_features())
-        .drop("tier")
+        .select("user_id", faded("signed_up_ts", 14).alias("newness"))
         .join(orders, "user_id", "left")
         .join(events, "user_id", "left")
         .fillna(0)

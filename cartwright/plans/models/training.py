@@ -17,17 +17,14 @@ HORIZON = timedelta(days=28)
 SCORE_DECIMALS = 6
 
 
-def tier_features() -> dict[str, Column]:
-    """An account's tier as numbers; basic and unknown accounts have zeros."""
-    return {f"is_{tier}": F.col("tier").eqNullSafe(tier).cast("int") for tier in ("plus", "premium")}
-
-
 def with_feature_vector(df: DataFrame, features: list[str]) -> DataFrame:
     """Add the vector column ``features``."""
     return VectorAssembler(inputCols=features, outputCol="features").transform(df)
 
 
-def fit_linear_model(examples: DataFrame, features: list[str], family: str) -> Model:
+def fit_linear_model(
+    examples: DataFrame, features: list[str], family: str, weight: Column | float = 1.0
+) -> Model:
     """Fit a generalised linear model of ``label``, in a handful of passes over the examples.
 
     Two blank examples, labelled 0 and 1, act as a weak prior. They keep the fit defined for a
@@ -37,8 +34,8 @@ def fit_linear_model(examples: DataFrame, features: list[str], family: str) -> M
         F.col("id").alias("label"), *(F.lit(0.0).alias(name) for name in features)
     )
     stored = materialize(examples.select("label", *features).unionByName(prior))
-    learner = GeneralizedLinearRegression(family=family, regParam=0.001, tol=1e-4)
-    return learner.fit(with_feature_vector(stored, features))
+    learner = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-3, tol=1e-4)
+    return learner.fit(with_feature_vector(stored, features).withColumn("weight", F.lit(weight)))
 
 
 def saved(model: Model, path: str) -> Model:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.times import time_slot
 from cartwright.operators.joins import lookup
-from cartwright.operators.ordered import OrderedGroups
-from cartwright.plans.shop import events_once
+from cartwright.operators.rolling import trailing_sum
+from cartwright.operators.summaries import count_distinct_ids
 from cartwright.sources.scratch import materialize
 from cartwright.sources.tables import read_table
 
@@ -26,11 +26,8 @@ def event_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     is done in whole numbers, so a day exactly on the border is never flagged by a float error.
     """
     app_log = read_table(spark, data_dir, "app_log").dropna(subset=["event_name", "event_ts"])
-    counts = materialize(
-        events_once(app_log, "event_name", F.to_date("event_ts").alias("event_date"))
-        .groupBy("event_name", "event_date")
-        .agg(F.count("*").alias("n_events"))
-    )
+    dated = app_log.select("event_id", "event_name", F.to_date("event_ts").alias("event_date"))
+    counts = materialize(count_distinct_ids(dated, "event_id", "n_events"))
     calendar = counts.agg(F.sequence(F.min("event_date"), F.max("event_date"))).scalar()
     days = (
         counts.select("event_name")
@@ -67,7 +64,7 @@ def burst_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely crawlers: devices with 30 or more events in any 60 seconds, and their first peak.
 
     Such a burst puts at least half its events into one clock minute, so a cheap count rules out
-    most devices. For the others, each event enters a running sum and leaves it a minute later.
+    most devices before any events are sorted.
     """
     app_log = read_table(spark, data_dir, "app_log").dropna(subset=["device_id", "event_ts"])
     suspects = (
@@ -78,21 +75,15 @@ def burst_devices(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     suspect_rows = lookup(app_log, materialize(suspects), "device_id", "left_semi")
-    events = materialize(events_once(suspect_rows, "device_id", "event_ts"))
-
-    ts = F.col("event_ts")
-    enters_and_leaves = F.stack(F.lit(2), ts, F.lit(1), ts + F.lit(BURST_SPAN), F.lit(-1))
-    steps = events.select("device_id", enters_and_leaves.alias("ts", "step"))
-    instants = steps.groupBy("device_id", "ts").agg(
-        F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("n_events")
+    instants = count_distinct_ids(
+        suspect_rows.select("device_id", "event_ts", "event_id"), "event_id", "n_events"
     )
-    in_time_order = OrderedGroups(["device_id"], ["ts"], sized_by=steps)
     return (
-        in_time_order.running_sum(instants, burst="change")
+        trailing_sum(instants, "device_id", "event_ts", "n_events", BURST_SPAN, "burst")
         .groupBy("device_id")
         .agg(
             F.max("burst").alias("peak_events"),
-            F.min_by("ts", F.struct(-F.col("burst"), "ts")).alias("peak_ts"),
+            F.min_by("event_ts", F.struct(-F.col("burst"), "event_ts")).alias("peak_ts"),
             F.sum("n_events").alias("n_events"),
         )
         .where(F.col("peak_events") >= BURST_EVENTS)

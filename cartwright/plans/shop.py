@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwright.operators.ordered import OrderedGroups
 from cartwright.operators.ranking import latest
 
 SOLD_STATUSES = ("paid", "shipped", "delivered")
@@ -19,12 +20,16 @@ def is_sold() -> Column:
     return F.col("status").isin(*SOLD_STATUSES)
 
 
-def current_orders(order_feed: DataFrame) -> DataFrame:
+def highest_revisions(revisions: DataFrame) -> DataFrame:
     """One row per order: its highest revision, whenever that arrived."""
-    revisions = order_feed.select("order_id", "revision", "user_id", "status", "total", "ordered_ts")
     return latest(revisions, ["order_id"], ["revision"])
 
 
+def current_orders(order_feed: DataFrame) -> DataFrame:
+    """Each order's buyer, status, total and time of ordering, as of its highest revision."""
+    return highest_revisions(order_feed.drop("updated_ts", "received_ts"))
+
+
 def sold_orders(order_feed: DataFrame) -> DataFrame:
     """The orders whose highest revision is a sale."""
     return current_orders(order_feed).where(is_sold())
@@ -54,3 +59,24 @@ def events_once(app_log: DataFrame, *columns: Column | str) -> DataFrame:
     out of the shuffle that drops these copies.
     """
     return app_log.select("event_id", *columns).distinct()
+
+
+def with_previous_event(app_log: DataFrame, actor: str, column: str) -> DataFrame:
+    """Each event once, with the ``column`` and time of the same actor's event ``before`` it.
+
+    Events are ordered by time and then by id; those without an actor or a time are left out.
+    Copies are sorted next to each other, so dropping them takes no shuffle of its own.
+    """
+    rows = app_log.select(actor, "event_ts", "event_id", column).dropna(subset=[actor, "event_ts"])
+    in_time_order = OrderedGroups([actor], ["event_ts", "event_id"], sized_by=rows)
+    linked = in_time_order.previous(
+        in_time_order.thin_floods(rows), before=F.struct("event_id", "event_ts", column)
+    )
+    return linked.where(~F.col("event_id").eqNullSafe(F.col("before.event_id")))
+
+
+def with_previous_in_visit(app_log: DataFrame, column: str) -> DataFrame:
+    """``with_previous_event`` per device, with ``before`` null after a pause that ends a visit."""
+    is_same_visit = F.col("event_ts") - F.col("before.event_ts") <= F.lit(SESSION_GAP)
+    linked = with_previous_event(app_log, "device_id", column)
+    return linked.withColumn("before", F.when(is_same_visit, F.col("before")))

@@ -15,9 +15,17 @@ def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 
-def partitioned_writer(df: DataFrame, *partition_by: str) -> DataFrameWriter:
-    """A writer that gives a small partition one file and spreads a large one over many tasks."""
-    return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+def partitioned_writer(df: DataFrame, *partition_by: str, is_small: bool = False) -> DataFrameWriter:
+    """A writer that gives a small partition one file and spreads a large one over many tasks.
+
+    Rebalancing would leave a small table to a single task, which then creates hundreds of files
+    one after another. A caller that knows ``df`` to be small has whole partitions dealt out.
+    """
+    if is_small:
+        arranged = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    else:
+        arranged = df.hint("rebalance", *partition_by)
+    return arranged.write.partitionBy(*partition_by)
 
 
 def replace_folder(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -27,13 +35,15 @@ def replace_folder(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return read_folder(df.sparkSession, path, df.schema)
 
 
-def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
+def replace_partitions(df: DataFrame, path: str, *partition_by: str, is_small: bool = False) -> None:
     """Replace the partitions that ``df`` has rows for, and leave the others as they are."""
-    writer = partitioned_writer(df, *partition_by)
+    writer = partitioned_writer(df, *partition_by, is_small=is_small)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
 
-def append_new(df: DataFrame, path: str, key: list[str], partition_by: str) -> DataFrame:
+def append_new(
+    df: DataFrame, path: str, key: list[str], partition_by: str, is_small: bool = False
+) -> DataFrame:
     """Add the rows whose key is not stored yet, and return all stored rows.
 
     ``df`` must hold each key once. Repeating a call that finished, or stopped halfway, stores
@@ -51,5 +61,5 @@ def append_new(df: DataFrame, path: str, key: list[str], partition_by: str) -> D
             stored = stored.where(F.col(partition_by).between(first, last))
         df = df.join(stored.select(*key), key, "left_anti")
     load = df.withColumn("load_id", F.lit(f"load-{uuid.uuid4().hex}"))
-    replace_partitions(load, path, partition_by, "load_id")
+    replace_partitions(load, path, partition_by, "load_id", is_small=is_small)
     return read_folder(spark, path, schema)

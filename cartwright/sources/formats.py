@@ -14,6 +14,8 @@ MAX_RECORDS_PER_FILE = 1_000_000
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
+    # Left unset, this would be the NUL character, which would then vanish next to quotes.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

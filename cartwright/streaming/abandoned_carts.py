@@ -90,7 +90,7 @@ def advance_streaks(events: DataFrame, clock: datetime) -> DataFrame:
     ts, position = F.col("event_ts"), F.struct("event_ts", "event_id", "product_id")
     is_cart = F.col("n_carts") > 0
 
-    streak = Window.partitionBy("user_id", "session_no")
+    streak = Window.partitionBy("slot.user_id", "session_no")
     slots = session_slots(
         events,
         "user_id",
@@ -102,7 +102,7 @@ def advance_streaks(events: DataFrame, clock: datetime) -> DataFrame:
 
     kept_apart = F.when(~is_cart | (ts >= instant(horizon)), F.col("event_id"))
     folded = (
-        lookup(with_slot(events.distinct(), "event_ts", PATIENCE), slots, ["user_id", "slot"])
+        lookup(with_slot(events.distinct(), "user_id", "event_ts", PATIENCE), slots, "slot")
         .where(F.col("last_purchase").isNull() | (position >= F.col("last_purchase")))
         .groupBy("user_id", "streak_end", kept_apart.alias("kept_apart"))
         .agg(F.max(position).alias("latest"), F.sum("n_carts").alias("n_carts"))

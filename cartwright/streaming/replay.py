@@ -10,10 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartwright.sources import files
 from cartwright.sources.arrivals import ArrivalPeriods
-from cartwright.sources.tables import read_table, table_path
+from cartwright.sources.tables import read_table, table_bytes, table_path
 from cartwright.streaming.feeds import streaming_session
 
 StreamJob = Callable[[SparkSession, str, str], list[DataStreamWriter]]
+Move = tuple[str, str]
 
 MIN_DELIVERIES = 2
 BYTES_PER_DELIVERY = 64 * 2**30
@@ -49,7 +50,7 @@ def replay(
     each one lands in ``inbox``. A delivery is named after its end, which is where a later call,
     or one after a failure, goes on.
     """
-    size = sum(files.size_in_bytes(spark, table_path(data_dir, name)) for name in feeds)
+    size = sum(table_bytes(spark, data_dir, name) for name in feeds)
     deliveries = deliveries or max(MIN_DELIVERIES, math.ceil(size / BYTES_PER_DELIVERY))
     partitions = math.ceil(size / deliveries / BYTES_PER_STATE_PARTITION)
     session = streaming_session(spark, max(partitions, spark.sparkContext.defaultParallelism))
@@ -59,7 +60,7 @@ def replay(
         _stage(read_table(spark, data_dir, name).select(*columns), table_path(inbox, name), deliveries)
         for name, columns in feeds.items()
     ]
-    steps = list(zip_longest(*staged)) or [()]
+    steps = [step for step in zip_longest(*staged) if any(step)] or [()]
     for step in steps:
         for source, target in filter(None, step):
             files.move(spark, source, target)
@@ -68,8 +69,8 @@ def replay(
         catch_up(job(session, inbox, output_dir))
 
 
-def _stage(table: DataFrame, landing_folder: str, deliveries: int) -> list[tuple[str, str]]:
-    """Write the new rows beside the landing folder; return each delivery's place and its goal."""
+def _stage(table: DataFrame, landing_folder: str, deliveries: int) -> list[Move | None]:
+    """Write the new rows beside the landing folder; return the move that lands each period."""
     spark = table.sparkSession
     files.make_folder(spark, landing_folder)
     landed = [name.replace("_", ":") for name in files.list_names(spark, landing_folder)]
@@ -83,4 +84,4 @@ def _stage(table: DataFrame, landing_folder: str, deliveries: int) -> list[tuple
         (f"{staging}/period={number}", f"{landing_folder}/{end.replace(':', '_')}")
         for number, end in enumerate(periods.ends)
     ]
-    return [(source, target) for source, target in moves if files.exists(spark, source)]
+    return [move if files.exists(spark, move[0]) else None for move in moves]

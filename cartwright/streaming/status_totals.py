@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartwright.functions.money import money_sum
 from cartwright.functions.times import week_start
-from cartwright.operators.ranking import latest
+from cartwright.plans.shop import highest_revisions
 from cartwright.sources.scratch import scratch_folder
 from cartwright.sources.versioned import VersionedTable, id_block
 from cartwright.streaming.feeds import read_feed
@@ -42,9 +42,9 @@ def status_total_writers(
         # again they are skipped, while merging the same revisions twice does no harm.
         if totals.progress != batch_id:
             before = stored.join(revisions.select("order_id").distinct(), "order_id", "left_semi")
-            after = _highest_revisions(before.unionByName(revisions))
+            after = highest_revisions(before.unionByName(revisions))
             totals.replace(_moved(totals.read(), before, after), batch_id)
-        orders.commit(_highest_revisions(stored.unionByName(revisions)), touched)
+        orders.commit(highest_revisions(stored.unionByName(revisions)), touched)
 
     revisions = read_feed(spark, feed_dir, "order_feed").select(
         "order_id", "revision", week_start("ordered_ts").alias("order_week"), "status", "total"
@@ -65,10 +65,6 @@ def stream_order_status_totals(
     return status_totals_table(spark, output_dir).read()
 
 
-def _highest_revisions(orders: DataFrame) -> DataFrame:
-    return latest(orders, ["order_id"], ["revision"])
-
-
 def _moved(totals: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """The totals without what the orders added ``before``, and with what they add ``after``."""
 
