@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from cartwright.jobs import JOBS
 from cartwright.session import build_session
 from cartwright.sources.folders import replace_folder
+from cartwright.sources.scratch import discard_materialized
 
 # The optional parameters of jobs: how to read each from the command line, and what it means.
 OPTIONS = {
@@ -49,7 +50,10 @@ def main() -> None:
     """The command line's entry point."""
     arguments = parse_arguments()
     with build_session(f"cartwright {arguments.job}") as spark:
-        run(spark, arguments)
+        try:
+            run(spark, arguments)
+        finally:
+            discard_materialized(spark)
 
 
 if __name__ == "__main__":

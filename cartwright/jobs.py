@@ -14,6 +14,7 @@ from cartwright.plans.estimates.sketches import (
     approx_hot_products,
     approx_load_time_percentiles,
 )
+from cartwright.plans.experiments.adjustment import experiment_revenue_adjusted_test
 from cartwright.plans.experiments.audit import experiment_split_audit
 from cartwright.plans.experiments.intervals import experiment_revenue_bootstrap
 from cartwright.plans.experiments.significance import (
@@ -37,6 +38,11 @@ from cartwright.plans.models.recommendations import recommend_products
 from cartwright.plans.models.segments import segment_shoppers
 from cartwright.plans.models.sentiment import predict_review_sentiment
 from cartwright.plans.models.spend import predict_spend
+from cartwright.plans.quality.consistency import (
+    feed_delays,
+    order_total_mismatches,
+    purchase_tracking_gaps,
+)
 from cartwright.plans.quality.prices import price_outliers
 from cartwright.plans.quality.shoppers import clean_shoppers
 from cartwright.plans.quality.tables import key_violations, profile_columns
@@ -45,6 +51,7 @@ from cartwright.plans.sales.backlog import order_backlog_by_day
 from cartwright.plans.sales.baskets import basket_pairs, frequent_baskets
 from cartwright.plans.sales.buyers import cohort_lifetime_value, rfm_scores
 from cartwright.plans.sales.channels import channel_payback
+from cartwright.plans.sales.durations import order_lead_times, repeat_purchase_curve
 from cartwright.plans.sales.products import product_abc_classes
 from cartwright.plans.trade.customers import customers_kept_lost_gained
 from cartwright.plans.trade.revenue import (
@@ -82,13 +89,19 @@ JOBS = {
         rfm_scores,
         cohort_lifetime_value,
         channel_payback,
+        order_lead_times,
+        repeat_purchase_curve,
         product_abc_classes,
+        feed_delays,
+        purchase_tracking_gaps,
+        order_total_mismatches,
         price_outliers,
         clean_shoppers,
         profile_columns,
         key_violations,
         event_volume_anomalies,
         burst_devices,
+        experiment_revenue_adjusted_test,
         experiment_split_audit,
         experiment_revenue_bootstrap,
         experiment_conversion_test,

@@ -75,7 +75,8 @@ def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
     ).otherwise(F.array("item_b", "item_a"))
     levels = [materialize(pairs.select(rarer_first.alias("items"), "n_baskets"))]
 
-    holders = _holders(contents.select("basket", F.array("item").alias("items")), levels[0], contents)
+    singles = contents.select("basket", F.array("item").alias("items"))
+    holders = _holders(singles, levels[0], contents)
     while not (candidates := materialize(_larger_candidates(levels[-1], levels[0]))).isEmpty():
         holders = materialize(_holders(holders, candidates, contents))
         counts = holders.groupBy("items").agg(F.count("*").alias("n_baskets"))

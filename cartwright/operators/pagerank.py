@@ -76,10 +76,9 @@ def _iterate(links: DataFrame, ranks: DataFrame, can_broadcast: bool) -> DataFra
             sent = by_target.join(F.broadcast(senders), "source")
         else:
             sent = lookup(links, senders, "source", "inner")
-        iterates = sent.groupBy(F.col("target").alias("node")).agg(
-            *(F.expr(f"max(if(source = target, rank_{n}, NULL)) AS rank_{n}") for n in range(step + 1)),
-            F.expr(f"1 + sum(share * rank_{step}) AS rank_{step + 1}"),
-        )
+        kept = [f"max(if(source = target, rank_{n}, NULL)) AS rank_{n}" for n in range(step + 1)]
+        received = f"1 + sum(share * rank_{step}) AS rank_{step + 1}"
+        iterates = sent.groupBy(F.col("target").alias("node")).agg(*map(F.expr, [*kept, received]))
     return iterates
 
 

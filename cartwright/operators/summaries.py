@@ -34,7 +34,8 @@ def subtotals(df: DataFrame, dimensions: list[str], **measures: Column) -> DataF
 def period_movements(activity: DataFrame, key: str, period: str) -> DataFrame:
     """Whether each key was ``kept``, ``lost`` or ``gained`` against the period before.
 
-    Periods are consecutive integers. Those after the first, up to the last, are compared.
+    Periods are consecutive integers. Those after the first, up to the last, are compared. A key's
+    rows are reduced to its set of periods, which the calendar keeps small.
     """
     now = F.col(period)
     is_active = F.array_contains("_active", now)

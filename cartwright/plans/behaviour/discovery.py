@@ -39,7 +39,8 @@ def top_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if("no_hits").alias("n_no_hits"),
         )
     )
-    ranked = top_k(terms, ["week_start"], [F.desc("n_searches"), "term"], TERMS_PER_WEEK, "term_rank")
+    most_searched_first = [F.desc("n_searches"), "term"]
+    ranked = top_k(terms, ["week_start"], most_searched_first, TERMS_PER_WEEK, "term_rank")
     return ranked.select("week_start", "term_rank", "term", "n_searches", "n_devices", "n_no_hits")
 
 
@@ -68,6 +69,9 @@ def tag_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("tag", F.explode(tags))
         .where(F.col("tag") != "")
         .groupBy("tag")
-        .agg(F.count("*").alias("n_products"), *(sum_or_zero(name).alias(name) for name in counters))
+        .agg(
+            F.count("*").alias("n_products"),
+            *(sum_or_zero(name).alias(name) for name in counters),
+        )
         .withColumn("cart_rate", F.try_divide("n_carts", sum(map(F.col, views))))
     )

@@ -66,11 +66,11 @@ def funnel(app_log: DataFrame, steps: tuple[str, ...], span: timedelta) -> DataF
             .agg(F.min(ts).alias("reached_ts"))
         )
 
-    numbered = (users.select(F.lit(index).alias("index")) for index, users in enumerate(reached))
+    index, users = F.col("index"), F.col("users")
+    numbered = (step.select(F.lit(n).alias("index")) for n, step in enumerate(reached))
     counts = reduce(DataFrame.union, numbered).agg(
-        F.array(*(F.count_if(F.col("index") == index) for index in range(len(steps)))).alias("users")
+        F.array(*(F.count_if(index == n) for n in range(len(steps)))).alias("users")
     )
-    index, users = F.col("index"), F.col("users")
     return counts.select("users", F.posexplode(users).alias("index", "n_users")).select(
         (index + 1).alias("step_no"),
         F.lit(list(steps))[index].alias("step_name"),

@@ -68,7 +68,8 @@ def approx_load_time_percentiles(spark: SparkSession, data_dir: str) -> DataFram
         or_unknown("context.app_version").alias("app_version"),
         "load_ms",
     )
-    estimates = F.percentile_approx("load_ms", list(LOAD_TIME_QUANTILES.values()), LOAD_TIME_ACCURACY)
+    quantiles = list(LOAD_TIME_QUANTILES.values())
+    estimates = F.percentile_approx("load_ms", quantiles, LOAD_TIME_ACCURACY)
     return timed.groupBy("platform", "app_version").agg(
         F.count("*").alias("n_events"),
         *(estimates[index].alias(name) for index, name in enumerate(LOAD_TIME_QUANTILES)),

@@ -18,7 +18,8 @@ SMALLEST_P_VALUE = 1e-9
 
 def reported_p_value(p_value: Column) -> Column:
     """A p-value limited to between ``SMALLEST_P_VALUE`` and 1; null stays null."""
-    return F.when(p_value < SMALLEST_P_VALUE, SMALLEST_P_VALUE).when(p_value > 1, 1.0).otherwise(p_value)
+    limited = F.least(F.greatest(p_value, F.lit(SMALLEST_P_VALUE)), F.lit(1.0))
+    return F.when(p_value.isNotNull(), limited)
 
 
 def subjects(exposures: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ def category_tree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "categories", "products", "order_lines"
     )
     tree = lineages(categories.toDF("node", "parent", "name"), label="name")
-    values = charged_lines(order_lines).groupBy("product_id").agg(F.sum(line_value()).alias("value"))
+    lines = charged_lines(order_lines)
+    values = lines.groupBy("product_id").agg(F.sum(line_value()).alias("value"))
     own_totals = (
         products.join(values, "product_id", "left")
         .groupBy(F.col("category_id").alias("node"))
@@ -31,7 +32,10 @@ def category_tree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         tree.join(own_totals, "node", "left")
         .withColumn("node", F.explode("lineage"))
         .groupBy("node")
-        .agg(sum_or_zero("n_products").alias("n_products"), money_sum("value").alias("ordered_value"))
+        .agg(
+            sum_or_zero("n_products").alias("n_products"),
+            money_sum("value").alias("ordered_value"),
+        )
     )
     return tree.join(branches, "node").select(
         F.col("node").alias("category_id"),

@@ -20,10 +20,11 @@ def merge_shopper_changes(
     output_dir: str | None = None,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Apply the changes received since the last run to the stored ``accounts``, and return them.
+    """Merge a feed of changes into the stored ``accounts``, batch by batch, and return them.
 
-    The change with the highest id decides, whenever it arrives. A deleted account stays stored
-    as a marker without personal data, so that a late, older change cannot bring it back.
+    The change with the highest id decides, so parts of the feed may be merged in any order and
+    more than once. A deleted account stays stored as a marker without personal data, so that a
+    late, older change cannot bring it back.
     """
     output_dir = output_dir or scratch_folder(spark, "merge_shopper_changes")
     shoppers, shopper_feed = read_tables(spark, data_dir, "shoppers", "shopper_feed")
@@ -36,17 +37,17 @@ def merge_shopper_changes(
     if not accounts.exists:
         accounts.commit(registered)
     elif not (newcomers := registered.join(accounts.read(), "user_id", "left_anti")).isEmpty():
-        accounts.commit(newcomers, progress=accounts.progress)
+        accounts.commit(newcomers)
 
     is_deleted = F.col("op") == "D"
-    for batch, end in ArrivalPeriods(shopper_feed, accounts.progress, batches).batches():
+    for batch, _ in ArrivalPeriods(shopper_feed, batches).batches():
         changes = batch.select(
             "user_id",
             *(F.when(~is_deleted, F.col(field)).alias(field) for field in ACCOUNT_FIELDS),
             F.col("change_id").alias("last_change_id"),
             is_deleted.alias("is_deleted"),
         )
-        accounts.upsert(changes, lambda rows: latest(rows, ["user_id"], ["last_change_id"]), end)
+        accounts.upsert(changes, lambda rows: latest(rows, ["user_id"], ["last_change_id"]))
     return accounts.read().where(~F.col("is_deleted")).drop("is_deleted")
 
 

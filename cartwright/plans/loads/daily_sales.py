@@ -1,10 +1,11 @@
 """A daily sales table that late revisions correct in place."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.money import money_sum
-from cartwright.operators.joins import lookup
 from cartwright.plans.shop import highest_revisions, is_sold
 from cartwright.sources.arrivals import DEFAULT_BATCHES, ArrivalPeriods
 from cartwright.sources.folders import read_folder, replace_partitions
@@ -46,28 +47,32 @@ def refresh_daily_sales(
     orders = VersionedTable(spark, f"{output_dir}/orders", ORDERS_SCHEMA, id_block("order_id"))
 
     order_date = F.to_date("ordered_ts").alias("order_date")
-    for batch, end in ArrivalPeriods(order_feed, orders.progress, batches).batches():
+    for batch, end in ArrivalPeriods(order_feed, batches, after=orders.progress).batches():
         revisions = batch.select("order_id", "revision", order_date, "user_id", "status", "total")
-        replace_partitions(_touched_days(orders, revisions), daily_path, "order_date", is_small=True)
-        orders.upsert(revisions, highest_revisions, end)
+        parts = orders.parts_of(revisions)
+        if days := _touched_days(orders.read(parts), revisions):
+            figures = _figures_for(days, orders.read(), revisions)
+            replace_partitions(figures, daily_path, "order_date", is_small=True)
+        orders.commit(highest_revisions(orders.read(parts).unionByName(revisions)), parts, end)
 
     daily = read_folder(spark, daily_path, sales_by_day(orders.read()).schema)
     return daily.where(F.col("n_orders") > 0)
 
 
-def _touched_days(orders: VersionedTable, revisions: DataFrame) -> DataFrame:
-    """New figures for the days that any of the revisions names, or that their orders were on.
+def _touched_days(orders: DataFrame, revisions: DataFrame) -> list[date]:
+    """The days that any of the revisions names, or that their orders were on until now.
 
-    A day that loses its last order is overwritten with zeros. Superseded revisions count too,
-    because a run that stopped may have written their day from a shorter batch.
+    Superseded revisions count too: a run that stopped may have written their day from a shorter
+    batch.
     """
-    replaced = orders.read(orders.parts_of(revisions)).join(
-        revisions.select("order_id").distinct(), "order_id", "left_semi"
-    )
+    replaced = orders.join(revisions.select("order_id").distinct(), "order_id", "left_semi")
     days = revisions.unionByName(replaced).select("order_date").distinct()
-    # As literals, the first and last day reach the scan and let it skip row groups.
-    first, last = days.agg(F.min("order_date"), F.max("order_date")).first()
-    in_range = orders.read().where(F.col("order_date").between(first, last))
-    on_these_days = lookup(in_range, days, "order_date", "left_semi")
-    current = highest_revisions(on_these_days.unionByName(revisions))
-    return sales_by_day(current.unionByName(days, allowMissingColumns=True))
+    return [day for (day,) in days.collect()]
+
+
+def _figures_for(days: list[date], orders: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The days' figures once the revisions are applied; zeros for a day that loses all orders."""
+    dates = ", ".join(f"DATE '{day}'" for day in days)
+    current = highest_revisions(orders.where(f"order_date IN ({dates})").unionByName(revisions))
+    every_day = orders.sparkSession.sql(f"SELECT explode(array({dates})) AS order_date")
+    return sales_by_day(current.unionByName(every_day, allowMissingColumns=True))

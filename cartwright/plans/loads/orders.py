@@ -28,7 +28,7 @@ def load_orders_incrementally(
     order_feed = read_table(spark, data_dir, "order_feed")
     schema = _as_order_rows(order_feed).schema
     orders = VersionedTable(spark, f"{output_dir}/orders", schema, id_block("order_id"))
-    for revisions, end in ArrivalPeriods(order_feed, orders.progress, batches).batches():
+    for revisions, end in ArrivalPeriods(order_feed, batches, after=orders.progress).batches():
         orders.upsert(_as_order_rows(revisions), _merge_order_rows, end)
     return orders.read()
 

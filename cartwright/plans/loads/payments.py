@@ -88,7 +88,9 @@ def load_payment_messages(
 def order_balances(order_feed: DataFrame, payment_inbox: DataFrame) -> DataFrame:
     """Per order, the cents due, the charges less refunds, and a verdict on the two."""
     is_charge = F.col("kind") == "charge"
-    signed = F.when(is_charge, F.col("amount_cents")).otherwise(-F.col("amount_cents"))
+    # Added as decimals, so that absurd amounts get a verdict instead of failing the job.
+    cents = F.col("amount_cents").cast("decimal(20,0)")
+    signed = F.when(is_charge, cents).otherwise(-cents)
     messages = (
         parse_messages(payment_inbox)
         .where(moves_money())
@@ -115,6 +117,7 @@ def order_balances(order_feed: DataFrame, payment_inbox: DataFrame) -> DataFrame
         orders.join(received, "order_id", "full")
         .fillna(0, ["net_cents", "n_payments"])
         .select("order_id", "due_cents", "net_cents", "n_payments", verdict.alias("verdict"))
+        .withColumn("net_cents", net.try_cast("long"))
     )
 
 

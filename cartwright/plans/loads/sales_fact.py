@@ -21,9 +21,8 @@ def with_tier_when_ordered(
 ) -> DataFrame:
     """Add the buyer's ``tier`` as of ``ordered_ts``; the registered one holds until a change."""
     registered = shoppers.select("user_id", "tier", instant(datetime.min).alias("changed_ts"))
-    changed = shopper_feed.select(
-        "user_id", F.when(F.col("op") != "D", F.col("tier")).alias("tier"), "changed_ts", "change_id"
-    )
+    new_tier = F.when(F.col("op") != "D", F.col("tier")).alias("tier")
+    changed = shopper_feed.select("user_id", new_tier, "changed_ts", "change_id")
     tiers = changed.unionByName(registered, allowMissingColumns=True)
     joined = asof_join(orders, tiers, "user_id", "ordered_ts", "changed_ts", tiebreak="change_id")
     return joined.drop("changed_ts", "change_id")

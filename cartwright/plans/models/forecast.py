@@ -83,4 +83,5 @@ def _shares(past: DataFrame, part: str, name: str) -> DataFrame:
     """The smoothed share of a platform's events that falls on each value of ``part``."""
     weight = F.pow(0.5, F.col("weeks_back") / SHAPE_HALF_LIFE_WEEKS)
     totals = past.groupBy("platform", part).agg(F.sum(F.col("actual_events") * weight).alias(name))
-    return totals.withColumn(name, F.try_divide(name, F.sum(name).over(Window.partitionBy("platform"))))
+    platform_total = F.sum(name).over(Window.partitionBy("platform"))
+    return totals.withColumn(name, F.try_divide(name, platform_total))

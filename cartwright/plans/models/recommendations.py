@@ -18,7 +18,7 @@ from cartwright.sources.tables import read_tables
 
 N_RECOMMENDATIONS = 10
 
-# The size of the item-based nearest-neighbour model.
+# The k of the k-nearest-neighbour model. Weaker links are mostly chance.
 NEIGHBOURS_PER_PRODUCT = 20
 # Added to a product's audience, so that a link seen once among few users does not look strong.
 SHRINKAGE = 10
@@ -36,18 +36,20 @@ def recommend_products(
 ) -> DataFrame:
     """Store and return ten products per user that they had not viewed or carted before ``cutoff``.
 
-    A product scores by how close it is to the user's own, plus a little for its popularity. Only
-    the neighbours of those products and enough popular ones are scored, never the whole catalogue.
+    This is an item-based nearest-neighbour model: a product scores by how close it is to the
+    user's own, plus a little for its popularity. The ten are the exact best of the whole
+    catalogue, though only neighbours and enough popular products have to be scored to find them.
     """
     output_dir = output_dir or scratch_folder(spark, "recommend_products")
     app_log, products = read_tables(spark, data_dir, "app_log", "products")
     browsing = app_log.where(is_event("view", "cart") & (F.col("event_ts") < instant(cutoff)))
-    steps = (
-        with_previous_event(browsing, "user_id", "product_id")
+    known = lookup(browsing, products.select("product_id"), "product_id", "left_semi")
+    interactions = materialize(known.select("event_id", "user_id", "event_ts", "product_id"))
+    steps = materialize(
+        with_previous_event(interactions, "user_id", "product_id")
         .groupBy("user_id", "product_id", F.col("before.product_id").alias("previous_id"))
         .count()
     )
-    steps = materialize(lookup(steps, products.select("product_id"), "product_id", "left_semi"))
     return replace_folder(recommend_from_steps(steps), f"{output_dir}/recommendations")
 
 
@@ -97,13 +99,13 @@ def _neighbours(steps: DataFrame, audiences: DataFrame) -> DataFrame:
         .groupBy("product_id", "neighbour_id")
         .agg(F.count_distinct("user_id").alias("n_users"))
     )
-    known = lookup(links, audiences.toDF("neighbour_id", "neighbour_audience"), "neighbour_id", "inner")
     strongest_first = [F.desc("n_users"), "neighbour_id"]
-    return (
-        top_k(known, ["product_id"], strongest_first, NEIGHBOURS_PER_PRODUCT, "rank")
+    nearest = (
+        top_k(links, ["product_id"], strongest_first, NEIGHBOURS_PER_PRODUCT, "rank")
         .join(audiences, "product_id")
         .withColumn("closeness", F.col("n_users") / (F.col("audience") + SHRINKAGE))
     )
+    return lookup(nearest, audiences.toDF("neighbour_id", "neighbour_audience"), "neighbour_id")
 
 
 def _popular_products(users: DataFrame, audiences: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from cartwright.sources.tables import read_table
 
 HIGHEST_UNHAPPY_STARS = 3
 
-# The model knows the most common words, as far as they occur in enough reviews to be judged.
+# The model knows the most common words, as far as enough reviews show what they mean.
 VOCABULARY_SIZE = 2**16
 MIN_REVIEWS_PER_WORD = 6
 
@@ -35,11 +35,12 @@ def predict_review_sentiment(
     """
     output_dir = output_dir or scratch_folder(spark, "predict_review_sentiment")
     stars = F.col("stars")
+    unhappy = F.when(stars.between(1, 5), stars <= HIGHEST_UNHAPPY_STARS)
     reviews = read_table(spark, data_dir, "reviews").withColumns(
-        {"unhappy": F.when(stars.between(1, 5), stars <= HIGHEST_UNHAPPY_STARS), "words": words("body")}
+        {"unhappy": unhappy, "words": words("body")}
     )
-    is_example = F.col("unhappy").isNotNull() & (F.col("written_ts") < instant(cutoff))
-    examples = reviews.where(is_example).select(F.col("unhappy").cast("long").alias("label"), "words")
+    is_example = unhappy.isNotNull() & (F.col("written_ts") < instant(cutoff))
+    examples = reviews.where(is_example).select(unhappy.cast("long").alias("label"), "words")
     # A few blank reviews of each kind keep both classes and one word in even the smallest model.
     prior = spark.range(MIN_REVIEWS_PER_WORD, numPartitions=1).select(F.col("id") % 2, F.lit([""]))
 

@@ -33,7 +33,9 @@ def predict_spend(
     really happened.
     """
     output_dir = output_dir or scratch_folder(spark, "predict_spend")
-    shoppers, order_feed, app_log = read_tables(spark, data_dir, "shoppers", "order_feed", "app_log")
+    shoppers, order_feed, app_log = read_tables(
+        spark, data_dir, "shoppers", "order_feed", "app_log"
+    )
 
     earlier = _accounts_at(shoppers, order_feed, app_log, cutoff - HORIZON)
     features = earlier.drop("user_id").columns

@@ -34,7 +34,9 @@ def fit_linear_model(
         F.col("id").alias("label"), *(F.lit(0.0).alias(name) for name in features)
     )
     stored = materialize(examples.select("label", *features).unionByName(prior))
-    learner = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=1e-3, tol=1e-4)
+    learner = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=0.001, tol=0.001
+    )
     return learner.fit(with_feature_vector(stored, features).withColumn("weight", F.lit(weight)))
 
 

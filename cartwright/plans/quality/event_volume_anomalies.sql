@@ -5,7 +5,7 @@ WITH counts AS (
     GROUP BY ALL
 ),
 calendar AS (
-    SELECT unnest(generate_series(min(event_date)::DATE, max(event_date)::DATE, INTERVAL 1 DAY))::DATE
+    SELECT unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY))::DATE
                AS event_date
     FROM counts
 ),

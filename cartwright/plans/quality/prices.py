@@ -14,7 +14,7 @@ FENCE_RANGES = 3
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines priced more than three interquartile ranges beyond their product's quartiles.
 
-    The quartiles are exact. Products with fewer than ten priced lines are not judged.
+    The quartiles are exact. Products with fewer than ten priced lines are left alone.
     """
     lines = read_table(spark, data_dir, "order_lines").dropna(subset=["product_id", "unit_price"])
     quartiles = values_at(

@@ -1,5 +1,5 @@
 WITH calendar AS (
-    SELECT unnest(generate_series(min(updated_ts)::DATE, max(updated_ts)::DATE, INTERVAL 1 DAY))::DATE
+    SELECT unnest(generate_series(min(updated_ts)::DATE, max(updated_ts), INTERVAL 1 DAY))::DATE
                AS backlog_date
     FROM order_feed
 ),

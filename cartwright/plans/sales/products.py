@@ -20,7 +20,8 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     A product is in class A while that share is below 80%, and in class B while it is below 95%.
     """
     order_lines, order_feed = read_tables(spark, data_dir, "order_lines", "order_feed")
-    sold_lines = lookup(charged_lines(order_lines), sold_orders(order_feed), "order_id", "left_semi")
+    sold = sold_orders(order_feed)
+    sold_lines = lookup(charged_lines(order_lines), sold, "order_id", "left_semi")
     products = materialize(
         sold_lines.groupBy("product_id").agg(money_sum(line_value()).alias("revenue"))
     ).withColumn("minus_revenue", -F.col("revenue"))

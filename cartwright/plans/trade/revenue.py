@@ -66,5 +66,5 @@ def top_suppliers_per_nation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gross_by(lineitem: DataFrame, key: str) -> DataFrame:
-    gross_cents = sum_or_zero(whole_cents("l_extendedprice"))
-    return lineitem.groupBy(key).agg(F.count("*").alias("n_lines"), gross_cents.alias("gross_cents"))
+    gross_cents = sum_or_zero(whole_cents("l_extendedprice")).alias("gross_cents")
+    return lineitem.groupBy(key).agg(F.count("*").alias("n_lines"), gross_cents)

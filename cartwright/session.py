@@ -25,10 +25,14 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` with some SQL settings changed; ``spark`` keeps its own."""
     child = spark.newSession()
-    inherited = child.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
-            child.conf.set(key, value)
+    defaults = child.conf.getAll
+    inherited = {
+        key: value
+        for key, value in spark.conf.getAll.items()
+        if defaults.get(key) != value and child.conf.isModifiable(key)
+    }
+    for key, value in {**inherited, **settings}.items():
+        child.conf.set(key, value)
     return child
 
 

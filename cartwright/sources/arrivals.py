@@ -18,7 +18,7 @@ class ArrivalPeriods:
     Passing one of them as ``after`` resumes with the rows that follow it.
     """
 
-    def __init__(self, feed: DataFrame, after: str | None, count: int):
+    def __init__(self, feed: DataFrame, count: int, after: str | None = None):
         self.rows = feed if after is None else feed.where(F.col("received_ts") > instant(after))
         self._first, last = self.rows.agg(F.min("received_ts"), F.max("received_ts")).first()
         self.ends: list[str] = []

@@ -15,7 +15,9 @@ def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 
-def partitioned_writer(df: DataFrame, *partition_by: str, is_small: bool = False) -> DataFrameWriter:
+def partitioned_writer(
+    df: DataFrame, *partition_by: str, is_small: bool = False
+) -> DataFrameWriter:
     """A writer that gives a small partition one file and spreads a large one over many tasks.
 
     Rebalancing would leave a small table to a single task, which then creates hundreds of files
@@ -35,7 +37,9 @@ def replace_folder(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return read_folder(df.sparkSession, path, df.schema)
 
 
-def replace_partitions(df: DataFrame, path: str, *partition_by: str, is_small: bool = False) -> None:
+def replace_partitions(
+    df: DataFrame, path: str, *partition_by: str, is_small: bool = False
+) -> None:
     """Replace the partitions that ``df`` has rows for, and leave the others as they are."""
     writer = partitioned_writer(df, *partition_by, is_small=is_small)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")

@@ -6,8 +6,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwright.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that `materialize` has created in this process.
+_materialized: list[str] = []
+
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -15,9 +20,8 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    root = tempfile.mkdtemp(prefix="cartwright-")
-    spark.conf.set(CHECKPOINT_SETTING, root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cartwright-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -33,5 +37,13 @@ def materialize(df: DataFrame) -> DataFrame:
     steps read single columns, and gives the planner a true size to choose joins by.
     """
     path = scratch_folder(df.sparkSession, "step")
-    df.write.parquet(path)
+    df.write.parquet(path, mode="errorifexists")
+    _materialized.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def discard_materialized(spark: SparkSession) -> None:
+    """Remove what ``materialize`` wrote in this process, once no result still reads from it."""
+    while _materialized:
+        system, location = files.resolve(spark, _materialized.pop())
+        system.delete(location, True)

@@ -20,6 +20,14 @@ def id_block(id_column: str) -> Column:
     return F.pmod(F.floor(F.col(id_column) / IDS_PER_BLOCK), F.lit(MAX_PARTS))
 
 
+def read_versioned(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the ``VersionedTable`` at ``path``, for those who only read it."""
+    version = _newest_version(spark, path)
+    if not version["number"]:
+        raise FileNotFoundError(f"nothing has been committed to {path}")
+    return _read_parts(spark, path, version, StructType.fromJson(version["schema"]))
+
+
 class VersionedTable:
     """A table in parts, of which a commit writes only those that change.
 
@@ -34,11 +42,9 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, part: Column):
         self._spark = spark
         self._path = path
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._part = part.cast("string")
-        self._version = {"number": 0, "progress": None, "parts": {}}
-        if published := files.list_names(spark, f"{path}/versions"):
-            self._version = json.loads(files.read_text(spark, f"{path}/versions/{published[-1]}"))
+        self._version = _newest_version(spark, path)
 
     @property
     def exists(self) -> bool:
@@ -52,10 +58,7 @@ class VersionedTable:
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of the current version: all, or those of some parts."""
-        stored = self._version["parts"]
-        wanted = stored if parts is None else parts
-        folders = [f"{self._path}/{folder}" for part in wanted for folder in stored.get(part, [])]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return _read_parts(self._spark, self._path, self._version, self._schema, parts)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The stored parts that ``rows`` fall into."""
@@ -77,7 +80,8 @@ class VersionedTable:
         for name in files.list_names(self._spark, location):
             part = name.removeprefix("part=")
             parts[part] = [*parts.get(part, []), f"{folder}/{name}"]
-        version = {"number": number, "progress": progress, "parts": parts}
+        schema = self._schema.jsonValue()
+        version = {"number": number, "progress": progress, "schema": schema, "parts": parts}
         listing = f"{self._path}/versions/{number:010d}.json"
         files.publish_text(self._spark, listing, json.dumps(version))
         self._version = version
@@ -96,3 +100,23 @@ class VersionedTable:
         """
         touched = self.parts_of(changes)
         self.commit(combine(self.read(touched).unionByName(changes)), touched, progress)
+
+
+def _newest_version(spark: SparkSession, path: str) -> dict:
+    published = files.list_names(spark, f"{path}/versions")
+    if not published:
+        return {"number": 0, "progress": None, "parts": {}}
+    return json.loads(files.read_text(spark, f"{path}/versions/{published[-1]}"))
+
+
+def _read_parts(
+    spark: SparkSession,
+    path: str,
+    version: dict,
+    schema: StructType,
+    parts: Iterable[str] | None = None,
+) -> DataFrame:
+    stored = version["parts"]
+    wanted = stored if parts is None else parts
+    folders = [f"{path}/{folder}" for part in wanted for folder in stored.get(part, [])]
+    return spark.read.schema(schema).parquet(*folders)

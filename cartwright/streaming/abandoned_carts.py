@@ -22,13 +22,13 @@ from cartwright.operators.sessions import session_slots, with_slot
 from cartwright.plans.shop import is_event
 from cartwright.sources.scratch import scratch_folder
 from cartwright.sources.versioned import VersionedTable
-from cartwright.streaming.feeds import MAX_DELAY, arrived_on_time, read_feed
+from cartwright.streaming.feeds import EVENT_COLUMNS, MAX_DELAY, arrived_on_time, read_feed
 from cartwright.streaming.replay import replay
 from cartwright.streaming.sinks import commit_batches
 
 PATIENCE = timedelta(hours=24)
 
-FEED_COLUMNS = ["event_id", "event_name", "event_ts", "received_ts", "user_id", "product_id"]
+FEEDS = {"app_log": [*EVENT_COLUMNS, "user_id", "product_id"]}
 
 # A row with `n_carts` of 0 is a purchase. Any other stands for that many carts, up to its own.
 CARTS_SCHEMA = """
@@ -64,7 +64,7 @@ def abandoned_cart_writers(
         progress = {"batch_id": batch_id, "clock": clock.isoformat()}
         carts.commit(advance_streaks(events, clock), OPEN_STAGES, progress)
 
-    app_log = read_feed(spark, feed_dir, "app_log").select(*FEED_COLUMNS)
+    app_log = read_feed(spark, feed_dir, "app_log").select(*FEEDS["app_log"])
     return [commit_batches(app_log, output_dir, "carts", apply)]
 
 
@@ -76,7 +76,7 @@ def stream_abandoned_carts(
 ) -> DataFrame:
     """Raise a reminder for each cart that no purchase or further cart follows within 24 hours."""
     output_dir = output_dir or scratch_folder(spark, "stream_abandoned_carts")
-    replay(spark, abandoned_cart_writers, {"app_log": FEED_COLUMNS}, data_dir, output_dir, deliveries)
+    replay(spark, abandoned_cart_writers, FEEDS, data_dir, output_dir, deliveries)
     return read_reminders(spark, output_dir).drop("stage")
 
 

@@ -8,11 +8,11 @@ from pyspark.sql.types import StructType
 from cartwright.plans.shop import SESSION_GAP, is_event
 from cartwright.sources.folders import read_folder, replace_folder
 from cartwright.sources.scratch import scratch_folder
-from cartwright.streaming.feeds import counted_events, read_feed
+from cartwright.streaming.feeds import EVENT_COLUMNS, counted_events, read_feed
 from cartwright.streaming.replay import replay
 from cartwright.streaming.sinks import append_to_folder, read_state
 
-FEED_COLUMNS = ["event_id", "event_name", "event_ts", "received_ts", "device_id", "user_id"]
+FEEDS = {"app_log": [*EVENT_COLUMNS, "device_id", "user_id"]}
 
 SESSIONS_SCHEMA = """
     device_id BIGINT, start_ts TIMESTAMP_NTZ, end_ts TIMESTAMP_NTZ, n_events BIGINT,
@@ -51,7 +51,7 @@ def stream_device_sessions(
     stream's state rather than flushed out of it, so the stream can go on afterwards.
     """
     output_dir = output_dir or scratch_folder(spark, "stream_device_sessions")
-    replay(spark, device_session_writers, {"app_log": FEED_COLUMNS}, data_dir, output_dir, deliveries)
+    replay(spark, device_session_writers, FEEDS, data_dir, output_dir, deliveries)
 
     finished = read_folder(spark, f"{output_dir}/sessions", StructType.fromDDL(SESSIONS_SCHEMA))
     state = read_state(spark, output_dir, "sessions")

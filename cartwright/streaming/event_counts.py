@@ -12,12 +12,16 @@ from cartwright.plans.shop import is_event
 from cartwright.sources.scratch import scratch_folder
 from cartwright.sources.tables import read_table
 from cartwright.sources.versioned import VersionedTable
-from cartwright.streaming.feeds import arrived_on_time, counted_events, read_feed, without_copies
+from cartwright.streaming.feeds import (
+    EVENT_COLUMNS,
+    arrived_on_time,
+    counted_events,
+    read_feed,
+    without_copies,
+)
 from cartwright.streaming.replay import replay
 from cartwright.streaming.sinks import append_to_folder, commit_batches, replace_by_key
 
-EVENT_COLUMNS = ["event_id", "event_name", "event_ts", "received_ts"]
-
 WINDOW_COUNTS_SCHEMA = """
     window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, event_name STRING, n_events BIGINT,
     n_signed_in BIGINT"""
@@ -93,9 +97,9 @@ def with_category(events: DataFrame, products: DataFrame) -> DataFrame:
     catalogue = products.select("product_id", "category_id")
     if catalogue.count() <= MAX_BROADCAST_PRODUCTS:
         return events.join(F.broadcast(catalogue), "product_id", "left")
-    salts = F.explode(F.sequence(F.lit(0), F.lit(CATALOGUE_SALTS - 1)))
+    copies = catalogue.withColumn("salt", F.explode(F.lit(list(range(CATALOGUE_SALTS)))))
     salted = events.withColumn("salt", F.pmod(F.hash("event_id"), F.lit(CATALOGUE_SALTS)))
-    return salted.join(catalogue.withColumn("salt", salts), ["product_id", "salt"], "left").drop("salt")
+    return salted.join(copies, ["product_id", "salt"], "left").drop("salt")
 
 
 def category_views_table(spark: SparkSession, output_dir: str) -> VersionedTable:
@@ -137,5 +141,6 @@ def stream_category_views(
     """Count views and cart additions per category, in 24-hour windows that start every 6 hours."""
     output_dir = output_dir or scratch_folder(spark, "stream_category_views")
     job = partial(category_view_writers, catalogue_dir=data_dir)
-    replay(spark, job, {"app_log": [*EVENT_COLUMNS, "product_id"]}, data_dir, output_dir, deliveries)
+    feeds = {"app_log": [*EVENT_COLUMNS, "product_id"]}
+    replay(spark, job, feeds, data_dir, output_dir, deliveries)
     return category_views_table(spark, output_dir).read()

@@ -10,6 +10,9 @@ from cartwright.sources.tables import SCHEMAS, table_path
 
 MAX_DELAY = timedelta(hours=24)
 
+# What every job on the event stream reads.
+EVENT_COLUMNS = ["event_id", "event_name", "event_ts", "received_ts"]
+
 # Spark drops rows at the watermark itself, so it trails by a little more than the allowed delay.
 # It then only frees state: whether a row counts never depends on how batches are cut.
 WATERMARK_SLACK = "1 second"

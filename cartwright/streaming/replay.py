@@ -56,10 +56,8 @@ def replay(
     session = streaming_session(spark, max(partitions, spark.sparkContext.defaultParallelism))
 
     inbox = f"{output_dir}/inbox"
-    staged = [
-        _stage(read_table(spark, data_dir, name).select(*columns), table_path(inbox, name), deliveries)
-        for name, columns in feeds.items()
-    ]
+    tables = {name: read_table(spark, data_dir, name).select(*feeds[name]) for name in feeds}
+    staged = [_stage(table, table_path(inbox, name), deliveries) for name, table in tables.items()]
     steps = [step for step in zip_longest(*staged) if any(step)] or [()]
     for step in steps:
         for source, target in filter(None, step):
@@ -74,7 +72,7 @@ def _stage(table: DataFrame, landing_folder: str, deliveries: int) -> list[Move
     spark = table.sparkSession
     files.make_folder(spark, landing_folder)
     landed = [name.replace("_", ":") for name in files.list_names(spark, landing_folder)]
-    periods = ArrivalPeriods(table, max(landed, default=None), deliveries)
+    periods = ArrivalPeriods(table, deliveries, after=max(landed, default=None))
     if not periods.ends:
         return []
 

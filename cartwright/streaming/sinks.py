@@ -50,7 +50,8 @@ def commit_batches(
 def replace_by_key(table: VersionedTable, rows: DataFrame, key: Column) -> None:
     """Store ``rows`` in place of those with the same ``key``, a struct that may hold nulls."""
     touched = table.parts_of(rows)
-    kept = table.read(touched).join(rows.select(key.alias("_key")), key == F.col("_key"), "left_anti")
+    new_keys = rows.select(key.alias("new_key"))
+    kept = table.read(touched).join(new_keys, key == F.col("new_key"), "left_anti")
     table.commit(kept.unionByName(rows), touched)
 
 

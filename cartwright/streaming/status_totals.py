@@ -13,7 +13,7 @@ from cartwright.streaming.feeds import read_feed
 from cartwright.streaming.replay import replay
 from cartwright.streaming.sinks import commit_batches
 
-FEED_COLUMNS = ["order_id", "revision", "status", "total", "ordered_ts", "received_ts"]
+FEEDS = {"order_feed": ["order_id", "revision", "status", "total", "ordered_ts", "received_ts"]}
 
 ORDERS_SCHEMA = "order_id BIGINT, revision INT, order_week DATE, status STRING, total DECIMAL(12,2)"
 TOTALS_SCHEMA = "order_week DATE, status STRING, n_orders BIGINT, order_value DECIMAL(38,2)"
@@ -60,8 +60,7 @@ def stream_order_status_totals(
 ) -> DataFrame:
     """The number and value of orders per week of ordering and current status, kept live."""
     output_dir = output_dir or scratch_folder(spark, "stream_order_status_totals")
-    feeds = {"order_feed": FEED_COLUMNS}
-    replay(spark, status_total_writers, feeds, data_dir, output_dir, deliveries)
+    replay(spark, status_total_writers, FEEDS, data_dir, output_dir, deliveries)
     return status_totals_table(spark, output_dir).read()
 
 

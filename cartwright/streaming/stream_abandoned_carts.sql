@@ -3,7 +3,7 @@ WITH counted AS (
     FROM app_log
     WHERE received_ts BETWEEN event_ts AND event_ts + INTERVAL 24 HOUR
 ),
-judged AS (
+sequenced AS (
     SELECT *, event_ts + INTERVAL 24 HOUR AS due_ts,
            event_name = 'cart' AND coalesce(lead(event_ts) OVER in_order > due_ts, true)
                AS is_abandoned,
@@ -14,6 +14,6 @@ judged AS (
 )
 SELECT event_id, user_id, product_id, due_ts,
        event_no - lag(event_no, 1, 0) OVER (PARTITION BY user_id ORDER BY event_no) AS n_carts
-FROM judged
+FROM sequenced
 WHERE is_abandoned OR event_name = 'purchase'
 QUALIFY is_abandoned AND due_ts < (SELECT max(received_ts) FROM app_log)

@@ -17,6 +17,7 @@ def stopped_before_publishing(path_part: str):
             raise RuntimeError("stopped by the test")
         publish_text(spark, path, text)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(files, "publish_text", publish_or_stop)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -316,7 +316,9 @@ def _wholesale(dice: Dice) -> dict[str, list[dict]]:
             {"n_nationkey": key, "n_name": f"NATION_{key}", "n_regionkey": key % 3}
             for key in range(1, 6)
         ],
-        "customer": [{"c_custkey": key, "c_nationkey": dice.maybe(dice.key(5))} for key in range(20)],
+        "customer": [
+            {"c_custkey": key, "c_nationkey": dice.maybe(dice.key(5))} for key in range(20)
+        ],
         "supplier": [
             {"s_suppkey": key, "s_name": dice.pick(CITIES), "s_nationkey": dice.maybe(dice.key(5))}
             for key in range(25)

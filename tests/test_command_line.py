@@ -11,7 +11,8 @@ from tests.tables import data_files
 
 def test_a_load_keeps_its_table_and_its_result_in_the_output_folder(spark, messy_shop, output_dir):
     name = "load_orders_incrementally"
-    run(spark, parse_arguments([name, "--input", messy_shop, "--output", output_dir, "--batches=1"]))
+    locations = ["--input", messy_shop, "--output", output_dir]
+    run(spark, parse_arguments([name, *locations, "--batches", "1"]))
     assert_matches_sql(spark.read.parquet(f"{output_dir}/result"), name, messy_shop)
     assert len(data_files(f"{output_dir}/orders")) == 1
 

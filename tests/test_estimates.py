@@ -117,7 +117,8 @@ def test_bootstrap_bounds_match_plain_resampling_and_repeat_exactly(spark, shop)
     exposures += [exposure(700, "variant_a", "no_control"), exposure(701, "control", "no_variant")]
     orders = [revision(n, user_id=n, total=total) for n, total in enumerate(revenue) if total]
 
-    (row,) = experiment_revenue_bootstrap(spark, shop(exposures=exposures, order_feed=orders)).collect()
+    data_dir = shop(exposures=exposures, order_feed=orders)
+    (row,) = experiment_revenue_bootstrap(spark, data_dir).collect()
 
     def means(arm):
         return random.choice(arm, (20_000, len(arm))).mean(axis=1)

@@ -30,7 +30,8 @@ def solve_pagerank(links) -> dict[int, float]:
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain, star, ring = range(400), range(1_000, 1_300), [-1, -2, -3]
-    edges = [*pairwise(chain), *((1_000, leaf) for leaf in star), *pairwise(ring * 2), (5_000, 5_000)]
+    edges = [*pairwise(chain), *((1_000, leaf) for leaf in star), *pairwise(ring * 2)]
+    edges.append((5_000, 5_000))
     labelled = rows_of(connected_components(spark.createDataFrame(edges, "a LONG, b LONG")))
 
     members = {}
@@ -43,8 +44,8 @@ def test_tracing_a_deep_chain_beside_rings(spark):
     chain = [(node, node - 1) for node in range(1, 130)]
     star = [(200, None), *((leaf, 200) for leaf in range(201, 260))]
     circular = [(300, 300), (301, 302), (302, 303), (303, 301), (304, 301), (305, 304)]
-    traced = trace_to_roots(spark.createDataFrame(chain + star + circular, "node LONG, parent LONG"))
-    assert rows_of(traced) == [
+    nodes = spark.createDataFrame(chain + star + circular, "node LONG, parent LONG")
+    assert rows_of(trace_to_roots(nodes)) == [
         *((node, 1, node - 1, 129 - node, False) for node, _ in chain),
         (200, 200, 0, 59, False),
         *((leaf, 200, 1, 0, False) for leaf, _ in star[1:]),

@@ -38,11 +38,11 @@ from tests.tables import (
     shopper,
 )
 
-INCREMENTAL_LOADS = {
+# What each load gets first. Where the order of loading must not matter, these are the later rows.
+FIRST_ROWS = {
     "load_app_log": {"app_log": pc.field("event_id") > 5_000},
     "load_payment_messages": {"payment_inbox": pc.field("message_id") < 250},
     "import_price_lists": {"price_uploads": pc.field("uploaded_ts") > at(days=1)},
-    "merge_shopper_changes": {"shopper_feed": pc.field("received_ts") < at(days=20)},
     "load_orders_incrementally": {"order_feed": pc.field("received_ts") < at(days=20)},
     "refresh_daily_sales": {"order_feed": pc.field("received_ts") < at(days=20)},
 }
@@ -58,9 +58,9 @@ def charge(payment_id: str, cents: int, **fields) -> str:
     return json.dumps({"payment_id": payment_id, "amount_cents": cents} | usual | fields)
 
 
-@pytest.mark.parametrize("name", INCREMENTAL_LOADS)
+@pytest.mark.parametrize("name", FIRST_ROWS)
 def test_loading_some_then_all_then_all_again(spark, messy_shop, tmp_path, output_dir, name):
-    JOBS[name](spark, copy_tables(messy_shop, tmp_path / "some", **INCREMENTAL_LOADS[name]), output_dir)
+    JOBS[name](spark, copy_tables(messy_shop, tmp_path / "some", **FIRST_ROWS[name]), output_dir)
     JOBS[name](spark, messy_shop, output_dir)
     stored = data_files(output_dir)
 
@@ -132,9 +132,9 @@ def test_rejected_price_lines_say_why(spark, shop, output_dir):
         {"upload_line_id": number, "file_name": "a.csv", "uploaded_ts": at(), "raw_line": raw_line}
         for number, raw_line in enumerate([' sk-1 ,"2.5",007,', *reasons])
     ]
-    prices = import_price_lists(spark, shop(price_uploads=uploads, products=[product(1)]), output_dir)
+    data_dir = shop(price_uploads=uploads, products=[product(1)])
 
-    assert rows_of(prices) == [(1, money(2.5), 7, 0, 1)]
+    assert rows_of(import_price_lists(spark, data_dir, output_dir)) == [(1, money(2.5), 7, 0, 1)]
     quarantine = spark.read.parquet(f"{output_dir}/quarantine").where("file_name = 'a.csv'")
     assert dict(rows_of(quarantine, "raw_line", "reason")) == reasons
 
@@ -146,7 +146,18 @@ def test_a_late_older_change_does_not_revive_an_account(spark, shop, output_dir)
     feed = [deletion, change(5, 1, ts=at(days=1), city="Late"), change(6, 3, ts=at(days=1))]
     grown = shop(shoppers=[shopper(1), shopper(2, city="New")], shopper_feed=feed)
     accounts = merge_shopper_changes(spark, grown, output_dir)
-    assert rows_of(accounts, "user_id", "city", "last_change_id") == [(2, "New", None), (3, None, 6)]
+    assert rows_of(accounts) == [(2, None, "New", None, None), (3, None, None, None, 6)]
+
+
+def test_account_changes_may_be_merged_out_of_order_and_twice(
+    spark, messy_shop, tmp_path, output_dir
+):
+    is_early = pc.field("received_ts") < at(days=20)
+    early = copy_tables(messy_shop, tmp_path / "early", shopper_feed=is_early)
+    late = copy_tables(messy_shop, tmp_path / "late", shopper_feed=~is_early)
+    for data_dir in (late, early, early):
+        accounts = merge_shopper_changes(spark, data_dir, output_dir, batches=1)
+    assert_matches_sql(accounts, "merge_shopper_changes", messy_shop)
 
 
 def test_history_has_a_gap_while_an_account_is_deleted(spark, shop, output_dir):
@@ -248,7 +259,8 @@ def test_any_text_comes_back_from_an_export(spark, output_dir, file_format):
         (n, first, at(days=6, hours=2, microseconds=n), last, at(days=n % 2).date())
         for n, (first, last) in enumerate(zip(texts, reversed(texts)))
     ]
-    df = spark.createDataFrame(rows, "id LONG, first STRING, ts TIMESTAMP_NTZ, last STRING, day DATE")
+    schema = "id LONG, first STRING, ts TIMESTAMP_NTZ, last STRING, day DATE"
+    df = spark.createDataFrame(rows, schema)
 
     write_export(df, output_dir, file_format, "day")
     assert rows_of(read_export(spark, output_dir, file_format, df.schema)) == rows

@@ -77,7 +77,7 @@ def test_one_group_at_one_instant_is_shared_between_tasks(spark):
 
 
 def test_a_flood_of_copies_is_thinned_before_it_is_sorted(spark):
-    df = spark.range(9_000).select(F.lit("a").alias("key"), F.greatest("id", F.lit(3_000)).alias("id"))
+    df = spark.range(9_000).selectExpr("'a' AS key", "greatest(id, 3000) AS id")
     thinned = OrderedGroups(["key"], ["id"], sized_by=df).thin_floods(df)
     assert rows_of(thinned, "id") == [(row_id,) for row_id in range(3_000, 9_000)]
 
@@ -105,7 +105,8 @@ def test_values_at_are_exact(spark, rows):
     expected = []
     for group in sorted_groups(keyed):
         values = sorted(row[3] for row in group)
-        expected.append((group[0][0], len(values), values[math.ceil(len(values) / 4) - 1], values[-1]))
+        low = values[math.ceil(len(values) / 4) - 1]
+        expected.append((group[0][0], len(values), low, values[-1]))
     assert_same_rows(found.collect(), expected)
 
 
@@ -146,5 +147,6 @@ def test_sessions_of_busy_and_ordinary_keys_follow_the_same_rule(spark, rows):
 
 def test_distinct_ids_are_counted_exactly_at_any_size(spark):
     ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 2**32, 2**63 - 1, *range(100, 300)]
-    df = spark.createDataFrame([(key, n) for key in ("a", None) for n in ids * 2], "key STRING, id LONG")
+    twice = [(key, row_id) for key in ("a", None) for row_id in ids * 2]
+    df = spark.createDataFrame(twice, "key STRING, id LONG")
     assert rows_of(count_distinct_ids(df, "id", "n")) == [(None, len(ids)), ("a", len(ids))]

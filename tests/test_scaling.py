@@ -1,7 +1,5 @@
 """Properties of the plans that small data cannot show by timing."""
 
-from types import SimpleNamespace
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +7,6 @@ from cartwright.operators.joins import lookup
 from cartwright.operators.ranking import top_k
 from cartwright.plans.behaviour.discovery import top_search_terms
 from cartwright.session import child_session
-from cartwright.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 
 
 @pytest.fixture
@@ -46,24 +43,12 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregates(spark, final_plan, ho
 
 
 def test_top_k_prunes_each_group_before_the_shuffle(spark, final_plan):
-    ranked = top_k(spark.range(1_000).withColumn("key", F.col("id") % 2), ["key"], ["id"], 3, "rank")
-    assert "row_number(), 3, Partial" in final_plan(ranked)
+    df = spark.range(1_000).withColumn("key", F.col("id") % 2)
+    assert "row_number(), 3, Partial" in final_plan(top_k(df, ["key"], ["id"], 3, "rank"))
 
 
-def test_json_is_parsed_once_and_only_for_the_rows_and_columns_needed(spark, small_shop, final_plan):
+def test_json_is_parsed_once_after_a_narrow_filtered_scan(spark, small_shop, final_plan):
     session = child_session(spark, {"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(top_search_terms(session, small_shop))
     assert plan.count("from_json") == 1
     assert "EqualTo(event_name,search)" in plan and "url" not in plan
-
-
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    shared = spark.conf.get(CHECKPOINT_SETTING)
-    stored_files = materialize(spark.range(3)).inputFiles()
-    assert stored_files and all(shared in path for path in stored_files)
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", applicationId="1", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")

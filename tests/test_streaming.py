@@ -1,4 +1,4 @@
-"""Streams give the same result however they are cut, stopped and restarted, and free their state."""
+"""Streams give one result however they are cut, stopped and restarted, and free their state."""
 
 from datetime import timedelta
 from pathlib import Path
@@ -75,7 +75,7 @@ def test_a_stream_resumes_and_repeats_a_batch_without_harm(
         ("stream_abandoned_carts", "carts"),
     ],
 )
-def test_a_stream_that_dies_within_a_batch_loses_nothing(spark, messy_shop, output_dir, name, table):
+def test_dying_within_a_batch_loses_nothing(spark, messy_shop, output_dir, name, table):
     with stopped_before_publishing(f"/{table}/versions/0000000002"):
         JOBS[name](spark, messy_shop, output_dir, deliveries=3)
     assert_matches_sql(JOBS[name](spark, messy_shop, output_dir, deliveries=1), name, messy_shop)
@@ -101,7 +101,8 @@ def test_copies_in_later_batches_count_once_and_old_hours_are_forgotten(spark, l
 
 def test_a_catalogue_too_large_to_broadcast_gives_the_same_counts(spark, messy_shop, monkeypatch):
     monkeypatch.setattr(event_counts, "MAX_BROADCAST_PRODUCTS", 0)
-    assert_matches_sql(stream_category_views(spark, messy_shop), "stream_category_views", messy_shop)
+    counts = stream_category_views(spark, messy_shop)
+    assert_matches_sql(counts, "stream_category_views", messy_shop)
 
 
 def test_a_delayed_event_bridges_two_sessions(spark, shop, output_dir):
@@ -120,8 +121,10 @@ def test_a_payment_may_arrive_a_day_before_its_order(spark, shop, output_dir):
     hour, tick = timedelta(hours=1), timedelta(microseconds=1)
     times = [at() - tick, at(), at() + hour, at() + hour + tick, at(hours=23), at(days=4)]
     inbox = [message(number, ts=ts) for number, ts in enumerate(times)]
-    orders = [revision(1, ts=at(hours=24))] + [
-        revision(number, ts=ts, ordered_ts=ts) for number, ts in [(2, at(hours=23)), (3, at(days=5))]
+    orders = [
+        revision(1, ts=at(hours=24)),
+        revision(2, ts=at(hours=23), ordered_ts=at(hours=23)),
+        revision(3, ts=at(days=5), ordered_ts=at(days=5)),
     ]
     data_dir = shop(order_feed=orders * 2, payment_inbox=inbox)
 
