@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from cartwright.jobs import JOBS
 from cartwright.session import build_session
-from cartwright.sources.folders import replace_folder
+from cartwright.sources.folders import job_folder, replace_folder
 from cartwright.sources.scratch import discard_materialized
 
 # The optional parameters of jobs: how to read each from the command line, and what it means.
@@ -40,10 +40,11 @@ def parse_arguments(argv: list[str] | None = None) -> argparse.Namespace:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a job, and write what it returns to ``result`` beside the tables it keeps."""
     job = JOBS[arguments.job]
+    output_dir = job_folder(spark, arguments.job, arguments.output)
     options = {name: value for name, value in vars(arguments).items() if name in OPTIONS}
     if "output_dir" in inspect.signature(job).parameters:
-        options["output_dir"] = arguments.output
-    replace_folder(job(spark, arguments.input, **options), f"{arguments.output}/result")
+        options["output_dir"] = output_dir
+    replace_folder(job(spark, arguments.input, **options), f"{output_dir}/result")
 
 
 def main() -> None:

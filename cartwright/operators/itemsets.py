@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.operators.joins import lookup
+from cartwright.operators.joins import lookup, salted_lookup
 from cartwright.operators.ranking import top_k
 from cartwright.sources.scratch import materialize
 
@@ -26,7 +26,7 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     propose no pairs at all.
     """
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = lookup(contents, sizes, "basket").withColumn("place", F.struct("size", "basket"))
+    sized = salted_lookup(contents, sizes, "basket").withColumn("place", F.struct("size", "basket"))
     largest = top_k(sized, ["item"], [F.desc("size"), F.desc("basket")], min_baskets, "rank")
     limits = materialize(
         largest.groupBy("item")

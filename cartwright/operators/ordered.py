@@ -7,7 +7,6 @@ The sample decides only how work is shared out; it never changes a result.
 """
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -34,7 +33,7 @@ class OrderedGroups:
 
     ``sized_by`` is counted and sampled to place the cuts. It needs the key and order columns,
     spread roughly as in the rows processed later, and should be cheap to scan. With no keys,
-    all rows form one group. The column ``is_cut`` tells the rows of groups that were cut.
+    all rows form one group.
     """
 
     def __init__(self, keys: list[str], order: list[str], sized_by: DataFrame):
@@ -42,35 +41,16 @@ class OrderedGroups:
         self._order = order
         positions = sized_by.select(*keys, *order)
         position = F.struct(*keys, *order)
-        group_hash, position_hash = F.xxhash64(F.lit(0), *keys), F.xxhash64(position)
-        cuts = (
-            self._draw_cuts(positions)
-            .select(
-                F.to_json(position, _EXACT_TIMES).alias("position"),
-                group_hash.alias("group_hash"),
-                position_hash.alias("position_hash"),
-            )
-            .collect()
-        )
+        group = F.xxhash64(F.lit(0), *keys)
+        cuts = self._draw_cuts(positions).select(F.to_json(position, _EXACT_TIMES), group).collect()
 
-        self.is_cut = group_hash.isin(sorted({cut.group_hash for cut in cuts}))
-        self._slice = self._is_flood = None
+        self._slice = None
         if cuts:
-            listed = F.lit("[" + ",".join(cut.position for cut in cuts) + "]")
+            # Spark folds this into one literal array, of at most MAX_CUTS positions.
+            listed = F.lit("[" + ",".join(cut for cut, _ in cuts) + "]")
             sorted_cuts = F.from_json(listed, ArrayType(positions.schema), _EXACT_TIMES)
-            self._slice = F.when(self.is_cut, _count_below(sorted_cuts, len(cuts), position))
-        if floods := {cut.position_hash for cut, next_cut in pairwise(cuts) if cut == next_cut}:
-            self._is_flood = position_hash.isin(sorted(floods))
-
-    def thin_floods(self, df: DataFrame) -> DataFrame:
-        """Drop the copies of any row that repeats often enough to fill a slice by itself.
-
-        No cut can part equal rows. Lesser copies are left for the caller, who can drop them
-        without a shuffle once they are sorted next to each other.
-        """
-        if self._is_flood is None:
-            return df
-        return df.where(~self._is_flood).union(df.where(self._is_flood).distinct())
+            self._is_cut = group.isin(sorted({cut_group for _, cut_group in cuts}))
+            self._slice = F.when(self._is_cut, _count_below(sorted_cuts, len(cuts), position))
 
     def running_sum(self, df: DataFrame, **values: ColumnOrName) -> DataFrame:
         """Add the sum of each value, which must not be null, up to and including the row."""
@@ -148,7 +128,7 @@ class OrderedGroups:
         slices = Window.partitionBy(*self._keys).orderBy("_slice")
         carried = F.struct(*(across(name, slices).alias(name) for name in values))
         carries = (
-            sliced.where(self.is_cut)
+            sliced.where(self._is_cut)
             .groupBy(*self._keys, "_slice")
             .agg(*(summarize(value).alias(name) for name, value in values.items()))
             .select(slice_id.alias("_id"), carried.alias("_carried"))

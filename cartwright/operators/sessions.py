@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.times import time_slot
 from cartwright.operators.joins import lookup
-from cartwright.operators.ordered import OrderedGroups
+from cartwright.operators.skew import hot_keys
 
 
 def with_slot(events: DataFrame, key: str, ts: str, gap: timedelta) -> DataFrame:
@@ -42,21 +42,26 @@ def aggregate_sessions(
     An ordinary key is deduplicated, numbered and aggregated after a single shuffle. A key too
     busy for one task gets its numbers from its slots, and its events are never brought together.
     """
-    is_busy = OrderedGroups([key], [ts], sized_by=events).is_cut
-
-    in_time_order = Window.partitionBy(key).orderBy(ts, event_id)
-    ordinary = (
-        _numbered(events.where(~is_busy), in_time_order, ts, ts, gap)
-        .withColumn("_previous_id", F.lag(event_id).over(in_time_order))
-        .where(~F.col(event_id).eqNullSafe(F.col("_previous_id")))
-    )
-    slots = session_slots(events.where(is_busy), key, ts, gap)
-    busy = lookup(with_slot(events.where(is_busy).distinct(), key, ts, gap), slots, "slot")
 
     def per_session(numbered: DataFrame) -> DataFrame:
         return numbered.groupBy(key, "session_no").agg(*aggregates)
 
-    return per_session(ordinary).union(per_session(busy))
+    def by_sorting(rows: DataFrame) -> DataFrame:
+        in_time_order = Window.partitionBy(key).orderBy(ts, event_id)
+        return per_session(
+            _numbered(rows, in_time_order, ts, ts, gap)
+            .withColumn("_previous_id", F.lag(event_id).over(in_time_order))
+            .where(~F.col(event_id).eqNullSafe(F.col("_previous_id")))
+        )
+
+    def by_slots(rows: DataFrame) -> DataFrame:
+        slotted = with_slot(rows.distinct(), key, ts, gap)
+        return per_session(lookup(slotted, session_slots(rows, key, ts, gap), "slot"))
+
+    is_busy = hot_keys(events, [key])
+    if is_busy is None:
+        return by_sorting(events)
+    return by_sorting(events.where(~is_busy)).union(by_slots(events.where(is_busy)))
 
 
 def _numbered(

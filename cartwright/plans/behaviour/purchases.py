@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartwright.functions.columns import sum_or_zero
 from cartwright.functions.strict_json import json_integer, with_json_object
 from cartwright.functions.text import url_parameter
-from cartwright.operators.joins import asof_join, lookup
+from cartwright.operators.joins import asof_join, salted_lookup
 from cartwright.plans.shop import events_once, is_event
 from cartwright.sources.scratch import materialize
 from cartwright.sources.tables import read_table
@@ -52,19 +52,20 @@ def funnel(app_log: DataFrame, steps: tuple[str, ...], span: timedelta) -> DataF
     """
     events = app_log.dropna(subset=["user_id", "event_ts"])
     ts = F.col("event_ts")
-    reached = [
-        events.where(is_event(steps[0]))
-        .groupBy("user_id")
-        .agg((F.min(ts) + F.lit(span)).alias("deadline"), F.min(ts).alias("reached_ts"))
-    ]
+    is_later = ts > F.col("reached_ts")
+    started = materialize(
+        events.where(is_event(steps[0])).groupBy("user_id").agg(F.min(ts).alias("reached_ts"))
+    )
+    within_span = materialize(
+        salted_lookup(events.where(is_event(*steps[1:])), started, "user_id", "inner")
+        .where(is_later & (ts <= F.col("reached_ts") + F.lit(span)))
+        .select("user_id", "event_name", "event_ts")
+        .distinct()
+    )
+    reached = [started]
     for step in steps[1:]:
-        reached[-1] = materialize(reached[-1])
-        reached.append(
-            lookup(events.where(is_event(step)), reached[-1], "user_id", "inner")
-            .where((ts > F.col("reached_ts")) & (ts <= F.col("deadline")))
-            .groupBy("user_id", "deadline")
-            .agg(F.min(ts).alias("reached_ts"))
-        )
+        taken = lookup(within_span.where(is_event(step)), reached[-1], "user_id", "inner")
+        reached.append(taken.where(is_later).groupBy("user_id").agg(F.min(ts).alias("reached_ts")))
 
     index, users = F.col("index"), F.col("users")
     numbered = (step.select(F.lit(n).alias("index")) for n, step in enumerate(reached))

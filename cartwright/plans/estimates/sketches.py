@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from cartwright.functions.columns import or_unknown
 from cartwright.functions.times import month_start, week_start
 from cartwright.plans.shop import events_once
-from cartwright.sources.folders import replace_folder
-from cartwright.sources.scratch import scratch_folder
+from cartwright.sources.folders import job_folder, replace_folder
 from cartwright.sources.tables import read_table
 
 ALL_PLATFORMS = "(all)"
@@ -55,7 +54,7 @@ def approx_device_reach(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store daily ``device_sketches``, and estimate distinct devices from them alone."""
-    output_dir = output_dir or scratch_folder(spark, "approx_device_reach")
+    output_dir = job_folder(spark, "approx_device_reach", output_dir)
     sketches = daily_device_sketches(read_table(spark, data_dir, "app_log"))
     return reach_from_sketches(replace_folder(sketches, f"{output_dir}/device_sketches"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.operators.components import connected_components
-from cartwright.operators.joins import lookup
+from cartwright.operators.joins import salted_lookup
 from cartwright.operators.trees import trace_to_roots
 from cartwright.sources.scratch import materialize
 from cartwright.sources.tables import read_table
@@ -19,7 +19,7 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     app_log = read_table(spark, data_dir, "app_log").where(F.col("user_id").isNotNull())
     sign_ins = materialize(app_log.select("user_id", "device_id").distinct())
     owners = sign_ins.groupBy("device_id").agg(F.min("user_id").alias("owner_id"))
-    owned = lookup(sign_ins, owners, "device_id")
+    owned = salted_lookup(sign_ins, owners, "device_id")
 
     components = connected_components(owned.select("user_id", "owner_id").toDF("a", "b"))
     users = materialize(
@@ -33,7 +33,7 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("n_users"),
         F.sum("n_owned").alias("n_devices"),
     )
-    return lookup(users, clusters, "component").select(
+    return salted_lookup(users, clusters, "component").select(
         "user_id", "cluster_id", "n_users", "n_devices"
     )
 

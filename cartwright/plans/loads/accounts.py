@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cartwright.operators.ordered import OrderedGroups
 from cartwright.operators.ranking import latest
 from cartwright.sources.arrivals import DEFAULT_BATCHES, ArrivalPeriods
-from cartwright.sources.folders import replace_folder
-from cartwright.sources.scratch import materialize, scratch_folder
+from cartwright.sources.folders import job_folder, replace_folder
+from cartwright.sources.scratch import materialize
 from cartwright.sources.tables import read_tables
 from cartwright.sources.versioned import VersionedTable, id_block
 
@@ -26,7 +26,7 @@ def merge_shopper_changes(
     more than once. A deleted account stays stored as a marker without personal data, so that a
     late, older change cannot bring it back.
     """
-    output_dir = output_dir or scratch_folder(spark, "merge_shopper_changes")
+    output_dir = job_folder(spark, "merge_shopper_changes", output_dir)
     shoppers, shopper_feed = read_tables(spark, data_dir, "shoppers", "shopper_feed")
     registered = shoppers.select("user_id", *ACCOUNT_FIELDS).withColumns(
         {"last_change_id": F.lit(None).cast("long"), "is_deleted": F.lit(False)}
@@ -87,6 +87,6 @@ def build_shopper_history(
     A period runs from ``valid_from`` to just before ``valid_to``. A deletion ends a period
     without starting one, and of several changes at one instant only the last counts.
     """
-    output_dir = output_dir or scratch_folder(spark, "build_shopper_history")
+    output_dir = job_folder(spark, "build_shopper_history", output_dir)
     periods = validity_periods(*read_tables(spark, data_dir, "shoppers", "shopper_feed"))
     return replace_folder(periods, f"{output_dir}/shopper_history")

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from cartwright.plans.shop import EVENT_NAMES, is_event
 from cartwright.session import side_by_side
-from cartwright.sources.folders import append_new
-from cartwright.sources.scratch import scratch_folder
+from cartwright.sources.folders import append_new, job_folder
 from cartwright.sources.tables import is_small_table, read_table
 
 
@@ -28,7 +27,7 @@ def load_app_log(spark: SparkSession, data_dir: str, output_dir: str | None = No
     are skipped, and late ones are added to their day. Returns the stored events, their dropped
     copies and the late arrivals per day of arrival and outcome.
     """
-    output_dir = output_dir or scratch_folder(spark, "load_app_log")
+    output_dir = job_folder(spark, "load_app_log", output_dir)
     app_log = read_table(spark, data_dir, "app_log")
     events = (
         app_log.groupBy(*app_log.columns)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from cartwright.functions.money import money_sum
 from cartwright.plans.shop import highest_revisions, is_sold
 from cartwright.sources.arrivals import DEFAULT_BATCHES, ArrivalPeriods
-from cartwright.sources.folders import read_folder, replace_partitions
-from cartwright.sources.scratch import scratch_folder
+from cartwright.sources.folders import job_folder, read_folder, replace_partitions
 from cartwright.sources.tables import read_table
 from cartwright.sources.versioned import VersionedTable, id_block
 
@@ -41,7 +40,7 @@ def refresh_daily_sales(
     Days are recomputed from the stored current ``orders``, never adjusted, and a batch counts as
     loaded only after its days are written. Repeating a batch therefore writes the same figures.
     """
-    output_dir = output_dir or scratch_folder(spark, "refresh_daily_sales")
+    output_dir = job_folder(spark, "refresh_daily_sales", output_dir)
     daily_path = f"{output_dir}/daily_sales"
     order_feed = read_table(spark, data_dir, "order_feed")
     orders = VersionedTable(spark, f"{output_dir}/orders", ORDERS_SCHEMA, id_block("order_id"))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.columns import sum_or_zero
 from cartwright.operators.checks import DataQualityError
-from cartwright.operators.joins import lookup
+from cartwright.operators.joins import lookup, salted_lookup
 from cartwright.session import side_by_side
 from cartwright.sources import files
-from cartwright.sources.folders import replace_folder
-from cartwright.sources.scratch import materialize, scratch_folder
+from cartwright.sources.folders import job_folder, replace_folder
+from cartwright.sources.scratch import materialize
 from cartwright.sources.tables import read_table, table_bytes, table_path
 
 RECEIPT_SCHEMA = """
@@ -28,13 +28,14 @@ def deleted_accounts(shopper_feed: DataFrame) -> DataFrame:
 
 def remove_rows(table: DataFrame, deleted: DataFrame) -> DataFrame:
     """The table without the rows of deleted accounts."""
-    return lookup(table, deleted, "user_id", "left_anti").select(*table.columns)
+    return salted_lookup(table, deleted, "user_id", "left_anti").select(*table.columns)
 
 
 def anonymize_rows(table: DataFrame, deleted: DataFrame) -> DataFrame:
     """The table with the ids of deleted accounts set to null."""
     kept_id = F.when(F.col("is_deleted").isNull(), F.col("user_id"))
-    return lookup(table, deleted, "user_id").withColumn("user_id", kept_id).select(*table.columns)
+    marked = salted_lookup(table, deleted, "user_id")
+    return marked.withColumn("user_id", kept_id).select(*table.columns)
 
 
 # Orders are business records and must be kept.
@@ -54,7 +55,7 @@ def erase_deleted_shoppers(
     A copy gets its receipt once it has been read back and found clean. A restart skips the
     copies that have a receipt for the same input and the same deleted accounts.
     """
-    output_dir = output_dir or scratch_folder(spark, "erase_deleted_shoppers")
+    output_dir = job_folder(spark, "erase_deleted_shoppers", output_dir)
     deleted = materialize(deleted_accounts(read_table(spark, data_dir, "shopper_feed")))
     (accounts_digest,) = deleted.agg(F.hex(F.bit_xor(F.xxhash64("user_id")))).first()
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.sources.arrivals import DEFAULT_BATCHES, ArrivalPeriods
-from cartwright.sources.scratch import scratch_folder
+from cartwright.sources.folders import job_folder
 from cartwright.sources.tables import read_table
 from cartwright.sources.versioned import VersionedTable, id_block
 
@@ -24,7 +24,7 @@ def load_orders_incrementally(
     batch is committed together with the time up to which the feed is loaded, so a restart
     neither skips nor repeats a revision.
     """
-    output_dir = output_dir or scratch_folder(spark, "load_orders_incrementally")
+    output_dir = job_folder(spark, "load_orders_incrementally", output_dir)
     order_feed = read_table(spark, data_dir, "order_feed")
     schema = _as_order_rows(order_feed).schema
     orders = VersionedTable(spark, f"{output_dir}/orders", schema, id_block("order_id"))

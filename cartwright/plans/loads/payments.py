@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from cartwright.functions.strict_json import json_integer, json_string, with_json_object
 from cartwright.operators.ranking import earliest
 from cartwright.plans.shop import current_orders, is_sold
-from cartwright.sources.folders import append_new, replace_folder
-from cartwright.sources.scratch import materialize, scratch_folder
+from cartwright.sources.folders import append_new, job_folder, replace_folder
+from cartwright.sources.scratch import materialize
 from cartwright.sources.tables import is_small_table, read_table, read_tables
 
 PAYLOAD_FIELDS = ("payment_id", "kind", "amount_cents", "paid_at", "method")
@@ -51,7 +51,7 @@ def load_payment_messages(
     message. Returns every message with its outcome: ``malformed``, ``invalid``, ``repeat`` or
     ``loaded``.
     """
-    output_dir = output_dir or scratch_folder(spark, "load_payment_messages")
+    output_dir = job_folder(spark, "load_payment_messages", output_dir)
     fault = (
         F.when(F.col("is_malformed"), "malformed")
         .when(moves_money() & F.col("paid_ts").isNotNull(), None)
@@ -128,7 +128,7 @@ def reconcile_payments(
 
     Returns all orders. Those not settled replace the content of ``exceptions``, split by verdict.
     """
-    output_dir = output_dir or scratch_folder(spark, "reconcile_payments")
+    output_dir = job_folder(spark, "reconcile_payments", output_dir)
     inputs = read_tables(spark, data_dir, "order_feed", "payment_inbox")
     balances = materialize(order_balances(*inputs))
     unsettled = balances.where(F.col("verdict") != "settled")

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.text import ascii_upper, csv_field, is_csv_record
-from cartwright.operators.joins import lookup
+from cartwright.operators.joins import lookup, salted_lookup
 from cartwright.operators.ranking import latest
 from cartwright.session import side_by_side
-from cartwright.sources.folders import append_new
-from cartwright.sources.scratch import materialize, scratch_folder
+from cartwright.sources.folders import append_new, job_folder
+from cartwright.sources.scratch import materialize
 from cartwright.sources.tables import read_tables
 from cartwright.sources.versioned import VersionedTable, id_block
 
@@ -35,7 +35,7 @@ def check_price_lines(price_uploads: DataFrame, products: DataFrame) -> DataFram
         .when(~F.col("stock").rlike(STOCK_PATTERN), "bad_stock")
     )
     return (
-        lookup(lines, known.distinct(), "sku")
+        salted_lookup(lines, known.distinct(), "sku")
         .withColumns({"reason": reason, "price": amount, "stock": F.col("stock").try_cast("int")})
         .drop("is_known")
     )
@@ -50,7 +50,7 @@ def import_price_lists(
     Lines are kept in ``accepted`` or, with file name and reason, in ``quarantine``. A product
     without an accepted line shows its list price.
     """
-    output_dir = output_dir or scratch_folder(spark, "import_price_lists")
+    output_dir = job_folder(spark, "import_price_lists", output_dir)
     price_uploads, products = read_tables(spark, data_dir, "price_uploads", "products")
     lines = materialize(check_price_lines(price_uploads, products))
     catalogue = products.select("product_id", ascii_upper("sku").alias("sku"), "list_price")

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.columns import sum_or_zero
 from cartwright.functions.times import month_start
-from cartwright.operators.joins import lookup
+from cartwright.operators.joins import salted_lookup
 from cartwright.session import side_by_side
+from cartwright.sources.folders import job_folder
 from cartwright.sources.formats import FILE_FORMATS, read_export, write_export
-from cartwright.sources.scratch import materialize, scratch_folder
+from cartwright.sources.scratch import materialize
 from cartwright.sources.tables import read_tables
 
 
@@ -20,9 +21,9 @@ def export_reviews(spark: SparkSession, data_dir: str, output_dir: str | None =
     Returns a manifest of control totals per format and month. It is taken from the files read
     back, so a recipient can check a delivery against it.
     """
-    output_dir = output_dir or scratch_folder(spark, "export_reviews")
+    output_dir = job_folder(spark, "export_reviews", output_dir)
     reviews, products = read_tables(spark, data_dir, "reviews", "products")
-    titled = lookup(reviews, products.select("product_id", "title"), "product_id").select(
+    titled = salted_lookup(reviews, products.select("product_id", "title"), "product_id").select(
         *reviews.columns, "title", month_start("written_ts").alias("review_month")
     )
     # Joined and grouped into months once, for all formats.

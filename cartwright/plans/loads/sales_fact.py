@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from cartwright.functions.money import MONEY
 from cartwright.functions.times import instant, month_start
 from cartwright.operators.checks import require_unique
-from cartwright.operators.joins import asof_join, lookup
+from cartwright.operators.joins import asof_join, lookup, salted_lookup
 from cartwright.plans.shop import current_orders, is_sold, line_value
 from cartwright.session import side_by_side
-from cartwright.sources.folders import replace_folder
-from cartwright.sources.scratch import materialize, scratch_folder
+from cartwright.sources.folders import job_folder, replace_folder
+from cartwright.sources.scratch import materialize
 from cartwright.sources.tables import read_table, read_tables
 
 
@@ -36,7 +36,7 @@ def build_sales_fact(
     Lines without an order, or with a bad quantity or price, go to ``quarantine``. A missing
     product or account only leaves nulls. If a line occurs twice, nothing is published.
     """
-    output_dir = output_dir or scratch_folder(spark, "build_sales_fact")
+    output_dir = job_folder(spark, "build_sales_fact", output_dir)
     order_lines, products, categories = read_tables(
         spark, data_dir, "order_lines", "products", "categories"
     )
@@ -50,7 +50,7 @@ def build_sales_fact(
         .when(F.col("quantity").isNull() | (F.col("quantity") <= 0), "bad_quantity")
         .when(F.col("unit_price").isNull() | (F.col("unit_price") < 0), "bad_price")
     )
-    lines = lookup(lookup(order_lines, orders, "order_id"), catalogue, "product_id")
+    lines = lookup(salted_lookup(order_lines, orders, "order_id"), catalogue, "product_id")
     lines = materialize(lines.withColumn("reason", reason))
 
     rejected = lines.where(F.col("reason").isNotNull()).select(*order_lines.columns, "reason")

@@ -15,7 +15,8 @@ from cartwright.plans.models.training import (
     with_feature_vector,
 )
 from cartwright.plans.shop import events_once, is_event
-from cartwright.sources.scratch import materialize, scratch_folder
+from cartwright.sources.folders import job_folder
+from cartwright.sources.scratch import materialize
 from cartwright.sources.tables import read_tables
 
 PAID_TIERS = ("plus", "premium")
@@ -32,7 +33,7 @@ def predict_churn(
     A logistic model learns from the same question asked 28 days earlier, whose answers are known
     at the cutoff. It is stored as ``churn_model``. ``churned`` is what really happened.
     """
-    output_dir = output_dir or scratch_folder(spark, "predict_churn")
+    output_dir = job_folder(spark, "predict_churn", output_dir)
     app_log, shoppers = read_tables(spark, data_dir, "app_log", "shoppers")
     user_days = materialize(_user_days(app_log))
     history = _users_at(user_days, shoppers, cutoff - HORIZON)

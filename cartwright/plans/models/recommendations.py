@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.columns import sum_or_zero
 from cartwright.functions.times import instant
-from cartwright.operators.joins import lookup
+from cartwright.operators.joins import lookup, salted_lookup
 from cartwright.operators.ordered import OrderedGroups
 from cartwright.operators.ranking import top_k
 from cartwright.plans.models.training import DEFAULT_CUTOFF
 from cartwright.plans.shop import is_event, with_previous_event
-from cartwright.sources.folders import replace_folder
-from cartwright.sources.scratch import materialize, scratch_folder
+from cartwright.sources.folders import job_folder, replace_folder
+from cartwright.sources.scratch import materialize
 from cartwright.sources.tables import read_tables
 
 N_RECOMMENDATIONS = 10
@@ -40,10 +40,10 @@ def recommend_products(
     user's own, plus a little for its popularity. The ten are the exact best of the whole
     catalogue, though only neighbours and enough popular products have to be scored to find them.
     """
-    output_dir = output_dir or scratch_folder(spark, "recommend_products")
+    output_dir = job_folder(spark, "recommend_products", output_dir)
     app_log, products = read_tables(spark, data_dir, "app_log", "products")
     browsing = app_log.where(is_event("view", "cart") & (F.col("event_ts") < instant(cutoff)))
-    known = lookup(browsing, products.select("product_id"), "product_id", "left_semi")
+    known = salted_lookup(browsing, products.select("product_id"), "product_id", "left_semi")
     interactions = materialize(known.select("event_id", "user_id", "event_ts", "product_id"))
     steps = materialize(
         with_previous_event(interactions, "user_id", "product_id")

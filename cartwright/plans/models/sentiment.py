@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartwright.functions.text import words
 from cartwright.functions.times import instant
 from cartwright.plans.models.training import DEFAULT_CUTOFF, saved
-from cartwright.sources.scratch import scratch_folder
+from cartwright.sources.folders import job_folder
 from cartwright.sources.tables import read_table
 
 HIGHEST_UNHAPPY_STARS = 3
@@ -33,7 +33,7 @@ def predict_review_sentiment(
     Naive Bayes learns from the words of the rated reviews before the cutoff, in a single pass,
     and is stored as ``sentiment_model``. ``unhappy`` is what the stars say, where there are any.
     """
-    output_dir = output_dir or scratch_folder(spark, "predict_review_sentiment")
+    output_dir = job_folder(spark, "predict_review_sentiment", output_dir)
     stars = F.col("stars")
     unhappy = F.when(stars.between(1, 5), stars <= HIGHEST_UNHAPPY_STARS)
     reviews = read_table(spark, data_dir, "reviews").withColumns(

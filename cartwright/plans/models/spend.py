@@ -16,7 +16,7 @@ from cartwright.plans.models.training import (
     with_feature_vector,
 )
 from cartwright.plans.shop import events_once, is_event, sold_orders
-from cartwright.sources.scratch import scratch_folder
+from cartwright.sources.folders import job_folder
 from cartwright.sources.tables import read_tables
 
 
@@ -32,7 +32,7 @@ def predict_spend(
     only rows received by the cutoff, and is stored as ``spend_model``. ``actual_spend`` is what
     really happened.
     """
-    output_dir = output_dir or scratch_folder(spark, "predict_spend")
+    output_dir = job_folder(spark, "predict_spend", output_dir)
     shoppers, order_feed, app_log = read_tables(
         spark, data_dir, "shoppers", "order_feed", "app_log"
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.operators.joins import lookup
+from cartwright.operators.joins import salted_lookup
 from cartwright.operators.ranking import share_of_count, values_at
 from cartwright.sources.tables import read_table
 
@@ -25,7 +25,7 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     reach = (q3 - q1) * FENCE_RANGES
     side = F.when(price < q1 - reach, "low").when(price > q3 + reach, "high")
     return (
-        lookup(lines, quartiles, "product_id", "inner")
+        salted_lookup(lines, quartiles, "product_id", "inner")
         .select("line_id", "product_id", "unit_price", "q1", "q3", side.alias("side"))
         .where(F.col("side").isNotNull())
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions.times import time_slot
-from cartwright.operators.joins import lookup
+from cartwright.operators.joins import salted_lookup
 from cartwright.operators.rolling import trailing_sum
 from cartwright.operators.summaries import count_distinct_ids
 from cartwright.sources.scratch import materialize
@@ -74,7 +74,7 @@ def burst_devices(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("device_id")
         .distinct()
     )
-    suspect_rows = lookup(app_log, materialize(suspects), "device_id", "left_semi")
+    suspect_rows = salted_lookup(app_log, materialize(suspects), "device_id", "left_semi")
     instants = count_distinct_ids(
         suspect_rows.select("device_id", "event_ts", "event_id"), "event_id", "n_events"
     )

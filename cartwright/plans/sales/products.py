@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.money import money_sum
-from cartwright.operators.joins import lookup
+from cartwright.operators.joins import salted_lookup
 from cartwright.operators.ordered import OrderedGroups
 from cartwright.plans.shop import charged_lines, line_value, sold_orders
 from cartwright.sources.scratch import materialize
@@ -21,7 +21,7 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     order_lines, order_feed = read_tables(spark, data_dir, "order_lines", "order_feed")
     sold = sold_orders(order_feed)
-    sold_lines = lookup(charged_lines(order_lines), sold, "order_id", "left_semi")
+    sold_lines = salted_lookup(charged_lines(order_lines), sold, "order_id", "left_semi")
     products = materialize(
         sold_lines.groupBy("product_id").agg(money_sum(line_value()).alias("revenue"))
     ).withColumn("minus_revenue", -F.col("revenue"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwright.operators.ordered import OrderedGroups
 from cartwright.operators.ranking import latest
+from cartwright.operators.skew import thin_floods
 
 SOLD_STATUSES = ("paid", "shipped", "delivered")
 EVENT_NAMES = ("open", "search", "view", "cart", "checkout", "purchase", "error")
@@ -70,7 +71,7 @@ def with_previous_event(app_log: DataFrame, actor: str, column: str) -> DataFram
     rows = app_log.select(actor, "event_ts", "event_id", column).dropna(subset=[actor, "event_ts"])
     in_time_order = OrderedGroups([actor], ["event_ts", "event_id"], sized_by=rows)
     linked = in_time_order.previous(
-        in_time_order.thin_floods(rows), before=F.struct("event_id", "event_ts", column)
+        thin_floods(rows, ["event_id"]), before=F.struct("event_id", "event_ts", column)
     )
     return linked.where(~F.col("event_id").eqNullSafe(F.col("before.event_id")))
 

@@ -33,6 +33,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last name in sort order that matches a glob pattern, without fetching all the others."""
+    system, location = resolve(spark, f"{folder}/{pattern}")
+    matches = system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = resolve(spark, folder)

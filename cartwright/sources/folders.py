@@ -7,6 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwright.sources import files
+from cartwright.sources.scratch import scratch_folder
+
+
+def job_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
+    """The folder for a job's output: ``output_dir``, or else a new one in shared scratch space.
+
+    A job replaces only what it wrote itself. So it marks an empty folder as its own, and refuses
+    one that holds anything else.
+    """
+    if output_dir is None:
+        return scratch_folder(spark, job)
+    marker = f"{output_dir}/_output_of_{job}"
+    if not files.exists(spark, marker):
+        if files.list_names(spark, output_dir):
+            raise FileExistsError(f"{output_dir} is neither empty nor the output of {job}")
+        files.publish_text(spark, marker, "")
+    return output_dir
 
 
 def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

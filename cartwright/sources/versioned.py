@@ -28,6 +28,19 @@ def read_versioned(spark: SparkSession, path: str) -> DataFrame:
     return _read_parts(spark, path, version, StructType.fromJson(version["schema"]))
 
 
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that only earlier versions use. They may go once nobody reads those any more."""
+    version = _newest_version(spark, path)
+    in_use = {folder for folders in version["parts"].values() for folder in folders}
+    written = [
+        f"data/{commit}/{part}"
+        for commit in files.list_names(spark, f"{path}/data")
+        if int(commit.partition("-")[0]) <= version["number"]
+        for part in files.list_names(spark, f"{path}/data/{commit}")
+    ]
+    return [f"{path}/{folder}" for folder in written if folder not in in_use]
+
+
 class VersionedTable:
     """A table in parts, of which a commit writes only those that change.
 
@@ -103,10 +116,10 @@ class VersionedTable:
 
 
 def _newest_version(spark: SparkSession, path: str) -> dict:
-    published = files.list_names(spark, f"{path}/versions")
-    if not published:
+    newest = files.last_name(spark, f"{path}/versions", "*.json")
+    if newest is None:
         return {"number": 0, "progress": None, "parts": {}}
-    return json.loads(files.read_text(spark, f"{path}/versions/{published[-1]}"))
+    return json.loads(files.read_text(spark, f"{path}/versions/{newest}"))
 
 
 def _read_parts(

@@ -20,7 +20,7 @@ from cartwright.functions.times import instant
 from cartwright.operators.joins import lookup
 from cartwright.operators.sessions import session_slots, with_slot
 from cartwright.plans.shop import is_event
-from cartwright.sources.scratch import scratch_folder
+from cartwright.sources.folders import job_folder
 from cartwright.sources.versioned import VersionedTable
 from cartwright.streaming.feeds import EVENT_COLUMNS, MAX_DELAY, arrived_on_time, read_feed
 from cartwright.streaming.replay import replay
@@ -75,7 +75,7 @@ def stream_abandoned_carts(
     deliveries: int | None = None,
 ) -> DataFrame:
     """Raise a reminder for each cart that no purchase or further cart follows within 24 hours."""
-    output_dir = output_dir or scratch_folder(spark, "stream_abandoned_carts")
+    output_dir = job_folder(spark, "stream_abandoned_carts", output_dir)
     replay(spark, abandoned_cart_writers, FEEDS, data_dir, output_dir, deliveries)
     return read_reminders(spark, output_dir).drop("stage")
 

@@ -6,8 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from cartwright.plans.shop import SESSION_GAP, is_event
-from cartwright.sources.folders import read_folder, replace_folder
-from cartwright.sources.scratch import scratch_folder
+from cartwright.sources.folders import job_folder, read_folder, replace_folder
 from cartwright.streaming.feeds import EVENT_COLUMNS, counted_events, read_feed
 from cartwright.streaming.replay import replay
 from cartwright.streaming.sinks import append_to_folder, read_state
@@ -50,7 +49,7 @@ def stream_device_sessions(
     Returns the finished ``sessions`` and the ``open_sessions``. The latter are copied from the
     stream's state rather than flushed out of it, so the stream can go on afterwards.
     """
-    output_dir = output_dir or scratch_folder(spark, "stream_device_sessions")
+    output_dir = job_folder(spark, "stream_device_sessions", output_dir)
     replay(spark, device_session_writers, FEEDS, data_dir, output_dir, deliveries)
 
     finished = read_folder(spark, f"{output_dir}/sessions", StructType.fromDDL(SESSIONS_SCHEMA))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cartwright.functions.columns import or_unknown
 from cartwright.functions.times import month_start
 from cartwright.plans.shop import is_event
-from cartwright.sources.scratch import scratch_folder
+from cartwright.sources.folders import job_folder
 from cartwright.sources.tables import read_table
 from cartwright.sources.versioned import VersionedTable
 from cartwright.streaming.feeds import (
@@ -82,7 +82,7 @@ def stream_window_counts(
 
     Events count if they arrive within 24 hours. An hour's state is dropped once no more can.
     """
-    output_dir = output_dir or scratch_folder(spark, "stream_window_counts")
+    output_dir = job_folder(spark, "stream_window_counts", output_dir)
     feeds = {"app_log": [*EVENT_COLUMNS, "user_id"]}
     replay(spark, window_count_writers, feeds, data_dir, output_dir, deliveries)
     return window_counts_table(spark, output_dir).read()
@@ -139,7 +139,7 @@ def stream_category_views(
     deliveries: int | None = None,
 ) -> DataFrame:
     """Count views and cart additions per category, in 24-hour windows that start every 6 hours."""
-    output_dir = output_dir or scratch_folder(spark, "stream_category_views")
+    output_dir = job_folder(spark, "stream_category_views", output_dir)
     job = partial(category_view_writers, catalogue_dir=data_dir)
     feeds = {"app_log": [*EVENT_COLUMNS, "product_id"]}
     replay(spark, job, feeds, data_dir, output_dir, deliveries)

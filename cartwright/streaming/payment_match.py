@@ -6,8 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from cartwright.functions.times import seconds_between
-from cartwright.sources.folders import read_folder, replace_folder
-from cartwright.sources.scratch import scratch_folder
+from cartwright.sources.folders import job_folder, read_folder, replace_folder
 from cartwright.streaming.feeds import WATERMARK_DELAY, arrived_on_time, read_feed, without_copies
 from cartwright.streaming.replay import replay
 from cartwright.streaming.sinks import checkpoint_path, read_state
@@ -78,7 +77,7 @@ def stream_order_payment_match(
     Either side may arrive first. An order without a message has one row with nulls. Those that
     the stream is still waiting on are copied from its state to ``waiting_orders``.
     """
-    output_dir = output_dir or scratch_folder(spark, "stream_order_payment_match")
+    output_dir = job_folder(spark, "stream_order_payment_match", output_dir)
     replay(spark, payment_match_writers, FEEDS, data_dir, output_dir, deliveries)
 
     written = read_folder(spark, f"{output_dir}/matches", StructType.fromDDL(MATCHES_SCHEMA))

@@ -8,6 +8,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from cartwright.operators.skew import thin_floods
 from cartwright.sources import files
 from cartwright.sources.arrivals import ArrivalPeriods
 from cartwright.sources.tables import read_table, table_bytes, table_path
@@ -49,6 +50,9 @@ def replay(
     into deliveries, of limited size unless their number is given, and the job catches up after
     each one lands in ``inbox``. A delivery is named after its end, which is where a later call,
     or one after a failure, goes on.
+
+    Copies are left for the job to drop, except floods of one row: a stream has no map-side step
+    that would keep those from meeting in a single task.
     """
     size = sum(table_bytes(spark, data_dir, name) for name in feeds)
     deliveries = deliveries or max(MIN_DELIVERIES, math.ceil(size / BYTES_PER_DELIVERY))
@@ -77,7 +81,8 @@ def _stage(table: DataFrame, landing_folder: str, deliveries: int) -> list[Move
         return []
 
     staging = f"{landing_folder}-staged-{uuid.uuid4().hex}"
-    periods.rows.withColumn("period", periods.number()).write.parquet(staging, partitionBy="period")
+    rows = thin_floods(periods.rows, table.columns)
+    rows.withColumn("period", periods.number()).write.parquet(staging, partitionBy="period")
     moves = [
         (f"{staging}/period={number}", f"{landing_folder}/{end.replace(':', '_')}")
         for number, end in enumerate(periods.ends)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cartwright.functions.money import money_sum
 from cartwright.functions.times import week_start
 from cartwright.plans.shop import highest_revisions
-from cartwright.sources.scratch import scratch_folder
+from cartwright.sources.folders import job_folder
 from cartwright.sources.versioned import VersionedTable, id_block
 from cartwright.streaming.feeds import read_feed
 from cartwright.streaming.replay import replay
@@ -59,7 +59,7 @@ def stream_order_status_totals(
     deliveries: int | None = None,
 ) -> DataFrame:
     """The number and value of orders per week of ordering and current status, kept live."""
-    output_dir = output_dir or scratch_folder(spark, "stream_order_status_totals")
+    output_dir = job_folder(spark, "stream_order_status_totals", output_dir)
     replay(spark, status_total_writers, FEEDS, data_dir, output_dir, deliveries)
     return status_totals_table(spark, output_dir).read()
 

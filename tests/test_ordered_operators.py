@@ -15,7 +15,6 @@ from cartwright.operators.ranking import earliest, latest, share_of_count, top_k
 from cartwright.operators.rolling import trailing_sum
 from cartwright.operators.sessions import aggregate_sessions
 from cartwright.operators.summaries import count_distinct_ids
-from cartwright.session import child_session
 from tests.comparing import assert_same_rows, in_order, rows_of
 from tests.tables import at
 
@@ -40,12 +39,7 @@ def sorted_groups(rows):
     return [list(group) for _, group in groupby(in_order(rows), key=lambda row: row[0])]
 
 
-def largest_task_share(df) -> float:
-    sizes = Counter(row[0] for row in df.select(F.spark_partition_id(), "*").collect())
-    return max(sizes.values()) / sizes.total()
-
-
-def test_running_sums_and_neighbours_carry_across_cuts(spark, rows):
+def test_running_sums_and_neighbours_carry_across_cuts(spark, rows, capsys):
     df = spark.createDataFrame(rows, SCHEMA)
     ordered = OrderedGroups(["key"], ["ts", "id"], sized_by=df)
     rare = F.when(F.col("value") < 0, F.col("id"))
@@ -64,24 +58,11 @@ def test_running_sums_and_neighbours_carry_across_cuts(spark, rows):
         expected["previous"] |= zip(ids, [None, *ids])
         expected["following"] |= zip(ids, [*ids[1:], None])
         expected["known"] |= zip(ids, accumulate(rare_ids, lambda a, b: a if b is None else b))
-    assert set(rows_of(df.where(ordered.is_cut), "key")) == {("hot",), (None,)}
+    results["sum"].explain()
+    assert "_slice" in capsys.readouterr().out
     assert {name: dict(rows_of(df, "id", "result")) for name, df in results.items()} == expected
 
 
-def test_one_group_at_one_instant_is_shared_between_tasks(spark):
-    session = child_session(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    df = session.range(20_000).withColumn("ts", F.lit(0))
-    ranked = OrderedGroups([], ["ts", "id"], sized_by=df).running_sum(df, rank=F.lit(1))
-    assert ranked.where("rank != id + 1").isEmpty()
-    assert largest_task_share(ranked) < 0.3
-
-
-def test_a_flood_of_copies_is_thinned_before_it_is_sorted(spark):
-    df = spark.range(9_000).selectExpr("'a' AS key", "greatest(id, 3000) AS id")
-    thinned = OrderedGroups(["key"], ["id"], sized_by=df).thin_floods(df)
-    assert rows_of(thinned, "id") == [(row_id,) for row_id in range(3_000, 9_000)]
-
-
 def test_asof_join_finds_the_latest_row_at_or_before(spark, rows):
     left, right = [*rows[:600], *rows[:5], ("hot", None, 0, 0)], [*rows[600:], ("hot", None, 1, 1)]
     joined = asof_join(

@@ -1,12 +1,18 @@
 """Properties of the plans that small data cannot show by timing."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from cartwright.operators.joins import lookup
+from cartwright.operators.joins import lookup, salted_lookup
+from cartwright.operators.ordered import OrderedGroups
 from cartwright.operators.ranking import top_k
+from cartwright.operators.skew import hot_keys, thin_floods
 from cartwright.plans.behaviour.discovery import top_search_terms
 from cartwright.session import child_session
+from cartwright.sources.scratch import materialize
+from tests.comparing import rows_of
 
 
 @pytest.fixture
@@ -21,6 +27,46 @@ def final_plan(capsys):
     return explain
 
 
+@pytest.fixture(scope="module")
+def unaided(spark):
+    """A session in which Spark neither broadcasts nor moves rows between tasks on its own."""
+    off = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    return child_session(spark, off)
+
+
+def largest_task_share(df) -> float:
+    sizes = Counter(row[0] for row in df.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
+def test_only_keys_with_a_large_share_are_hot(spark):
+    df = spark.range(30_000).withColumn("key", F.expr("decode(id % 3, 0, 7, 1, NULL, id)"))
+    assert rows_of(df.where(hot_keys(df, ["key"])).select("key").distinct()) == [(None,), (7,)]
+    assert hot_keys(df, ["id"]) is None
+
+
+def test_a_flood_of_copies_is_thinned_and_lesser_copies_stay(spark):
+    df = spark.range(9_000).selectExpr("greatest(id, 3000) AS id").union(spark.range(4_000, 4_001))
+    expected = sorted([4_000, *range(3_000, 9_000)])
+    assert rows_of(thin_floods(df, ["id"])) == [(row_id,) for row_id in expected]
+
+
+def test_one_group_at_one_instant_is_shared_between_tasks(unaided):
+    df = unaided.range(20_000).withColumn("ts", F.lit(0))
+    ranked = OrderedGroups([], ["ts", "id"], sized_by=df).running_sum(df, rank=F.lit(1))
+    assert ranked.where("rank != id + 1").isEmpty()
+    assert largest_task_share(ranked) < 0.3
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_shares_identical_rows_between_tasks(unaided, how):
+    rows = materialize(unaided.range(30_000).selectExpr("if(id < 2000, id, id % 2) AS key"))
+    table = unaided.range(1, 1_000).selectExpr("id AS key", "-id AS value")
+    joined = salted_lookup(rows, table, "key", how)
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+    assert largest_task_share(joined) < 0.3
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_splits_a_hot_key_even_between_aggregates(spark, final_plan, how):
     session = child_session(

@@ -7,14 +7,20 @@ import pytest
 from cartwright.operators.ranking import latest
 from cartwright.session import child_session
 from cartwright.sources.arrivals import ArrivalPeriods
-from cartwright.sources.folders import append_new
+from cartwright.sources.folders import append_new, job_folder
 from cartwright.sources.scratch import (
     CHECKPOINT_SETTING,
     discard_materialized,
     materialize,
     scratch_folder,
 )
-from cartwright.sources.versioned import IDS_PER_BLOCK, VersionedTable, id_block, read_versioned
+from cartwright.sources.versioned import (
+    IDS_PER_BLOCK,
+    VersionedTable,
+    id_block,
+    read_versioned,
+    superseded_folders,
+)
 from tests.comparing import rows_of
 from tests.failures import stopped_before_publishing
 from tests.tables import at, data_files
@@ -40,6 +46,8 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(spark, open_table, output_
     assert rows_of(current) == [(1, 2), (2, 1), (IDS_PER_BLOCK, 1)]
     assert [Path(kept).parent.name for kept in before & set(current.inputFiles())] == ["part=1"]
     assert open_table().progress == "second"
+    (superseded,) = superseded_folders(spark, output_dir)
+    assert Path(superseded).match("0000000001-*/part=0")
 
 
 def test_a_stopped_upsert_leaves_the_last_version_and_its_progress(spark, open_table):
@@ -64,14 +72,19 @@ def test_an_append_that_stopped_halfway_is_completed(spark, output_dir):
     assert rows_of(append_new(rows, output_dir, ["id", "part"], "part")) == rows_of(rows)
 
 
+def test_a_job_refuses_a_folder_with_anything_but_its_own_output(spark, output_dir):
+    Path(job_folder(spark, "first_job", output_dir), "table").mkdir()
+    assert job_folder(spark, "first_job", output_dir) == output_dir
+    with pytest.raises(FileExistsError, match="second_job"):
+        job_folder(spark, "second_job", output_dir)
+
+
 def test_arrival_periods_hold_each_new_row_once(spark):
     times = [at(seconds=second, microseconds=nudge) for second in range(9) for nudge in (-1, 0, 1)]
     feed = spark.createDataFrame([(ts,) for ts in times], "received_ts TIMESTAMP_NTZ")
     periods = ArrivalPeriods(feed, 3, after=times[0].isoformat())
 
-    batched = [
-        (ts, number) for number, (rows, _) in enumerate(periods.batches()) for (ts,) in rows_of(rows)
-    ]
+    batched = [(ts, n) for n, (rows, _) in enumerate(periods.batches()) for (ts,) in rows_of(rows)]
     assert [ts for ts, _ in batched] == times[1:] and len(periods.ends) == 3
     assert rows_of(periods.rows.select("received_ts", periods.number())) == batched
     assert ArrivalPeriods(feed, 3, after=periods.ends[-1]).ends == []
