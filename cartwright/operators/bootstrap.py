@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cartwright.operators.joins import lookup
 from cartwright.session import shuffle_partitions
 
-VALUES_PER_SHARD = 4096
+# A task holds one count per value of a shard and resample.
+VALUES_PER_SHARD = 1024
 
 
 def bootstrap_means(

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from cartwright.functions.columns import or_unknown
 from cartwright.functions.times import month_start, week_start
 from cartwright.plans.shop import events_once
-from cartwright.sources.folders import job_folder, replace_folder
+from cartwright.sources.folders import job_folder
 from cartwright.sources.tables import read_table
+from cartwright.sources.versioned import VersionedTable
 
 ALL_PLATFORMS = "(all)"
 
@@ -53,10 +54,18 @@ def reach_from_sketches(sketches: DataFrame) -> DataFrame:
 def approx_device_reach(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store daily ``device_sketches``, and estimate distinct devices from them alone."""
+    """Merge the log into the stored daily ``device_sketches``, and estimate reach from them alone.
+
+    Merging a device twice changes nothing, so the input may be the whole log or only its newest
+    part, late events included. The log's history need never be read again.
+    """
     output_dir = job_folder(spark, "approx_device_reach", output_dir)
     sketches = daily_device_sketches(read_table(spark, data_dir, "app_log"))
-    return reach_from_sketches(replace_folder(sketches, f"{output_dir}/device_sketches"))
+    path = f"{output_dir}/device_sketches"
+    stored = VersionedTable(spark, path, sketches.schema, F.year("event_date"))
+    merged = F.hll_union_agg("sketch").alias("sketch")
+    stored.upsert(sketches, lambda rows: rows.groupBy("event_date", "platform").agg(merged))
+    return reach_from_sketches(stored.read())
 
 
 def approx_load_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ from cartwright.plans.experiments.subjects import CONTROL, revenue_counts
 from cartwright.sources.scratch import materialize
 from cartwright.sources.tables import read_tables
 
-N_RESAMPLES = 2000
+# One dominant buyer splits the resamples into far-apart clusters, by how often that buyer is drawn.
+# With fewer resamples than this, a bound lands in the wrong cluster noticeably often.
+N_RESAMPLES = 5000
 
 
 def experiment_revenue_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:

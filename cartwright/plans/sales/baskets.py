@@ -27,14 +27,15 @@ def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         pairs = lookup(pairs, supports.toDF(f"item_{end}", f"support_{end}"), f"item_{end}")
 
     all_baskets = contents.agg(F.count_distinct("basket")).scalar()
-    confidence_a = F.col("n_baskets") / F.col("support_a")
+    together = F.col("n_baskets").cast("double")
+    support_a, support_b = F.col("support_a").cast("double"), F.col("support_b")
     return pairs.select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         "n_baskets",
-        confidence_a.alias("confidence_a"),
-        (F.col("n_baskets") / F.col("support_b")).alias("confidence_b"),
-        (confidence_a * all_baskets / F.col("support_b")).alias("lift"),
+        (together / support_a).alias("confidence_a"),
+        (together / support_b).alias("confidence_b"),
+        (together * all_baskets / (support_a * support_b)).alias("lift"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, path: str):
     """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

@@ -41,7 +41,8 @@ def partitioned_writer(
     one after another. A caller that knows ``df`` to be small has whole partitions dealt out.
     """
     if is_small:
-        arranged = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by)
+        n_tasks = df.sparkSession.sparkContext.defaultParallelism
+        arranged = df.repartition(n_tasks, F.xxhash64(*partition_by))
     else:
         arranged = df.hint("rebalance", *partition_by)
     return arranged.write.partitionBy(*partition_by)

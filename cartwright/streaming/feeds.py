@@ -26,6 +26,8 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of state, only for a metric, would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A busy device's events are merged into sessions before they are shuffled to its one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }

@@ -15,6 +15,7 @@ from cartwright.plans.estimates.sketches import (
     reach_from_sketches,
 )
 from cartwright.plans.experiments.intervals import experiment_revenue_bootstrap
+from cartwright.sources.versioned import read_versioned
 from tests.comparing import rows_of, sql_rows
 from tests.tables import event, exposure, revision, shopper
 
@@ -40,11 +41,12 @@ def test_reach_is_close_to_the_exact_count(spark, data_dir):
 
 def test_reach_of_many_devices_comes_from_small_stored_sketches(spark, shop, output_dir):
     events = [event(number, device_id=number * 7919) for number in range(200_000)]
-    reach = rows_of(approx_device_reach(spark, shop(app_log=events), output_dir))
+    approx_device_reach(spark, shop(app_log=events[:150_000]), output_dir)
+    reach = rows_of(approx_device_reach(spark, shop(app_log=events[50_000:]), output_dir))
 
-    sketches = spark.read.parquet(f"{output_dir}/device_sketches")
+    sketches = read_versioned(spark, f"{output_dir}/device_sketches")
     assert [row[3] for row in reach] == pytest.approx([200_000] * 6, rel=0.03)
-    assert len(sketches.first().sketch) < 40_000
+    assert [len(row.sketch) < 40_000 for row in sketches.collect()] == [True]
     assert rows_of(reach_from_sketches(sketches)) == reach
 
 
