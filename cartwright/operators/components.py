@@ -3,7 +3,7 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.joins import lookup
@@ -16,14 +16,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``node`` and ``component``, which is the id of some node of the component. Nodes
     that are linked only to themselves get no row.
 
-    In each pass every node merges into the first of itself and its neighbours in a fresh
-    pseudo-random order. That shrinks any graph by a constant factor, so chains need only
-    logarithmically many passes, and each pass is cheaper than the one before.
+    In each pass every node points to the first of itself and its neighbours in a fresh
+    pseudo-random order, and merges into the node two pointers on. That shrinks any graph by a
+    constant factor, so chains need only logarithmically many passes, each cheaper than the last.
     """
     edges = materialize(_simplified(edges))
-    merges = [_choose_merges(edges, seed=0)]
-    while not (edges := materialize(_contract(edges, merges[-1]))).isEmpty():
-        merges.append(_choose_merges(edges, seed=len(merges)))
+    merges = []
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_choose_merges(edges, seed=len(merges))))
+        edges = materialize(_contract(edges, merges[-1]))
 
     labels = merges.pop()
     for merge in reversed(merges):
@@ -40,12 +41,13 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    def place(node: str):
+    def place(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     first_end = F.when(place("a") < place("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", place("offer")).alias("component"))
+    pointers = offers.groupBy("node").agg(F.min_by("offer", place("offer")).alias("next"))
+    return lookup(pointers, pointers.toDF("next", "component"), "next").select("node", "component")
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
