@@ -63,7 +63,8 @@ def _users_at(user_days: DataFrame, shoppers: DataFrame, cutoff: date) -> DataFr
     is_past = age > 0
 
     def log_total(value: Column, days: int | None = None) -> Column:
-        return F.log1p(sum_or_zero(F.when(is_past & (age <= days) if days else is_past, value)))
+        is_counted = is_past if days is None else age.between(1, days)
+        return F.log1p(sum_or_zero(F.when(is_counted, value)))
 
     activity = user_days.groupBy("user_id").agg(
         (F.count_if(~is_past & (age > -HORIZON.days)) == 0).cast("double").alias("label"),

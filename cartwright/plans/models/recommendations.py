@@ -1,11 +1,14 @@
-"""New products to show each user, learned from what is browsed one after the other."""
+"""New products to show each user, learned from what is browsed one after the other.
+
+The model is a set of shelves, each a scored list of products. Every product has a shelf of all
+those browsed right before or after it, and one more shelf holds all products by popularity.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.functions.columns import sum_or_zero
 from cartwright.functions.times import instant
 from cartwright.operators.joins import lookup, salted_lookup
 from cartwright.operators.ordered import OrderedGroups
@@ -18,13 +21,11 @@ from cartwright.sources.tables import read_tables
 
 N_RECOMMENDATIONS = 10
 
-# The k of the k-nearest-neighbour model. Weaker links are mostly chance.
-NEIGHBOURS_PER_PRODUCT = 20
 # Added to a product's audience, so that a link seen once among few users does not look strong.
 SHRINKAGE = 10
-POPULARITY_WEIGHT = 0.1
+# The most popular product scores like one that this share of a product's audience went on to.
+POPULARITY_WEIGHT = 0.2
 
-_AFFINITY_UNITS = 10**12
 _RANKS_PER_ROW = 1000
 
 
@@ -36,9 +37,8 @@ def recommend_products(
 ) -> DataFrame:
     """Store and return ten products per user that they had not viewed or carted before ``cutoff``.
 
-    This is an item-based nearest-neighbour model: a product scores by how close it is to the
-    user's own, plus a little for its popularity. The ten are the exact best of the whole
-    catalogue, though only neighbours and enough popular products have to be scored to find them.
+    A product scores by how close it is to the user's favourite, the one they came back to most,
+    or by its popularity if that gives more.
     """
     output_dir = job_folder(spark, "recommend_products", output_dir)
     app_log, products = read_tables(spark, data_dir, "app_log", "products")
@@ -50,76 +50,73 @@ def recommend_products(
         .groupBy("user_id", "product_id", F.col("before.product_id").alias("previous_id"))
         .count()
     )
-    return replace_folder(recommend_from_steps(steps), f"{output_dir}/recommendations")
-
+    recommendations = best_unseen(steps, materialize(learn_shelves(steps)))
+    return replace_folder(recommendations, f"{output_dir}/recommendations")
 
-def recommend_from_steps(steps: DataFrame) -> DataFrame:
-    """Recommendations from how often each user went from ``previous_id`` to ``product_id``."""
-    seen = materialize(steps.groupBy("user_id", "product_id").agg(F.sum("count").alias("interest")))
-    audiences = materialize(seen.groupBy("product_id").agg(F.count("*").alias("audience")))
-    users = seen.groupBy("user_id").agg(
-        F.count("*").alias("n_seen"), F.sum("interest").alias("all_interest")
-    )
 
-    # Whole numbers add up to the same score in any order.
-    affinity = F.col("interest") / F.col("all_interest") * F.col("closeness") * _AFFINITY_UNITS
-    nearby = lookup(
-        lookup(seen, users, "user_id"), _neighbours(steps, audiences), "product_id", "inner"
-    ).select(
-        "user_id",
-        F.col("neighbour_id").alias("product_id"),
-        F.col("neighbour_audience").alias("audience"),
-        affinity.cast("long").alias("affinity"),
-    )
-    popularity = F.col("audience") / audiences.agg(F.max("audience")).scalar()
-    scored = (
-        nearby.unionByName(_popular_products(users, audiences), allowMissingColumns=True)
-        .unionByName(seen, allowMissingColumns=True)
-        .groupBy("user_id", "product_id")
-        .agg(
-            sum_or_zero("affinity").alias("affinity"),
-            F.max("audience").alias("audience"),
-            (F.count("interest") == 0).alias("is_new"),
-        )
-        .where("is_new")
-        .withColumn("score", F.col("affinity") / _AFFINITY_UNITS + POPULARITY_WEIGHT * popularity)
+def learn_shelves(steps: DataFrame) -> DataFrame:
+    """Rows of ``shelf``, ``product_id`` and ``score``, from users' steps between products."""
+    audiences = materialize(
+        steps.groupBy("product_id").agg(F.count_distinct("user_id").alias("audience"))
     )
-    best_first = [F.desc("score"), "product_id"]
-    ranked = top_k(scored, ["user_id"], best_first, N_RECOMMENDATIONS, "rec_rank")
-    return ranked.select("user_id", "rec_rank", "product_id", "score")
-
-
-def _neighbours(steps: DataFrame, audiences: DataFrame) -> DataFrame:
-    """Each product's nearest others, by the share of its audience that went between the two."""
     here, there = F.col("product_id"), F.col("previous_id")
-    both_ways = F.stack(F.lit(2), here, there, there, here).alias("product_id", "neighbour_id")
+    both_ways = F.stack(F.lit(2), here, there, there, here).alias("product_id", "other_id")
     links = (
         steps.where(here != there)
         .select("user_id", both_ways)
-        .groupBy("product_id", "neighbour_id")
+        .groupBy("product_id", "other_id")
         .agg(F.count_distinct("user_id").alias("n_users"))
     )
-    strongest_first = [F.desc("n_users"), "neighbour_id"]
-    nearest = (
-        top_k(links, ["product_id"], strongest_first, NEIGHBOURS_PER_PRODUCT, "rank")
-        .join(audiences, "product_id")
-        .withColumn("closeness", F.col("n_users") / (F.col("audience") + SHRINKAGE))
+    closeness = F.col("n_users") / (F.col("audience") + SHRINKAGE)
+    popularity = F.col("audience") / audiences.agg(F.max("audience")).scalar()
+    return (
+        lookup(links, audiences, "product_id")
+        .select(_shelf_of(here), "other_id", closeness)
+        .union(audiences.select(_popular_shelf(), "product_id", POPULARITY_WEIGHT * popularity))
+        .toDF("shelf", "product_id", "score")
     )
-    return lookup(nearest, audiences.toDF("neighbour_id", "neighbour_audience"), "neighbour_id")
 
 
-def _popular_products(users: DataFrame, audiences: DataFrame) -> DataFrame:
-    """For each user, enough of the most popular products that ten of them are new to the user.
+def best_unseen(steps: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Each user's exact ten best unseen products, from their favourite's and the popular shelf.
 
-    No other product can outscore those ten without being a neighbour.
+    A user who has seen n products finds those ten among the first n + 10 of either shelf. So the
+    work grows with the browsing, and not with users times products.
     """
-    by_audience = audiences.withColumn("minus_audience", -F.col("audience"))
-    chart = OrderedGroups([], ["minus_audience", "product_id"], sized_by=by_audience).running_sum(
-        by_audience, rank=F.lit(1)
+    seen = steps.groupBy("user_id", "product_id").agg(F.sum("count").alias("interest"))
+    users = seen.groupBy("user_id").agg(
+        F.max_by("product_id", F.struct("interest", "product_id")).alias("favourite"),
+        (F.count("*") + N_RECOMMENDATIONS).alias("depth"),
+    )
+    both_shelves = F.array(_shelf_of(F.col("favourite")), _popular_shelf())
+    places = _with_ranks_to_depth(users.withColumn("shelf", F.explode(both_shelves)))
+
+    shelves = shelves.withColumn("minus_score", -F.col("score"))
+    on_shelf = OrderedGroups(["shelf"], ["minus_score", "product_id"], sized_by=shelves)
+    stocked = on_shelf.running_sum(shelves, rank=F.lit(1))
+    unseen = (
+        lookup(places, stocked, ["shelf", "rank"], "inner")
+        .groupBy("user_id", "product_id")
+        .agg(F.max("score").alias("score"))
+        .join(seen, ["user_id", "product_id"], "left_anti")
     )
-    # Counting in two levels keeps rows short even for an account that has seen everything.
-    last, first = F.col("n_seen") + N_RECOMMENDATIONS, F.col("first_rank")
-    wanted = users.withColumn(
-        "first_rank", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW)))
-    ).withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))))
-    return lookup(wanted, chart, "rank", "inner").select("user_id", "product_id", "audience")
+    best_first = [F.desc("score"), "product_id"]
+    ranked = top_k(unseen, ["user_id"], best_first, N_RECOMMENDATIONS, "rec_rank")
+    return ranked.select("user_id", "rec_rank", "product_id", "score")
+
+
+def _with_ranks_to_depth(df: DataFrame) -> DataFrame:
+    """One row per ``rank`` from 1 to ``depth``, counted in two levels so that no row grows long."""
+    first, depth = F.col("first_rank"), F.col("depth")
+    firsts = F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))
+    ranks = F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))
+    return df.withColumn("first_rank", F.explode(firsts)).withColumn("rank", F.explode(ranks))
+
+
+def _shelf_of(product_id: Column) -> Column:
+    return F.struct(product_id.alias("product_id"))
+
+
+def _popular_shelf() -> Column:
+    """The shelf of no product. Inside a struct, null still matches itself in a join."""
+    return _shelf_of(F.lit(None).cast("long"))
