@@ -1,31 +1,33 @@
 """Reading JSON without Spark's leniency.
 
-``from_json`` ignores text after the first value and turns any value into a string if asked for
-one. Here a document must be exactly one object, and a field counts only if it has the right type.
+``from_json`` ignores text after the first value, reads on after some errors, and turns any value
+into a string if asked for one. Here a document must be exactly one object, and a field counts only
+if it has the right type.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_damaged",
+}
 
 
 def with_json_object(df: DataFrame, text: str, name: str, *fields: str) -> DataFrame:
     """Add a struct of the named top-level fields, as variants; null unless ``text`` is one object.
 
-    The text is parsed inside an envelope, whose closing field is reached only if the text ends
-    where the object does. The parse sits in a one-row generator because Spark would otherwise
-    repeat it in every filter that looks at a field.
+    The parse sits in a one-row generator, because Spark would otherwise repeat it in every filter
+    that looks at a field.
     """
-    declared = ", ".join(f"`{field}`: VARIANT" for field in fields)
-    parsed = F.from_json(
-        F.concat(F.lit('{"_objects":['), text, F.lit('],"_closed":true}')),
-        f"_objects ARRAY<STRUCT<{declared}>>, _closed BOOLEAN",
-        _STANDARD_JSON,
-    )
-    objects, closed = F.col(name)["_objects"], F.col(name)["_closed"]
-    only_object = F.when(closed & (F.size(objects) == 1), F.get(objects, 0))
-    return df.withColumn(name, F.explode(F.array(parsed))).withColumn(name, only_object)
+    objects, closed, damaged = (F.col(name)[part] for part in ("_objects", "_closed", "_damaged"))
+    # A value that no variant can hold, like an object with a repeated key, is reported as damage
+    # too. Only then is the text read again without its fields, and such a field is left null.
+    is_sound = damaged.isNull() | _parse_in_envelope(text)["_damaged"].isNull()
+    only_object = F.when(closed & (F.size(objects) == 1) & is_sound, F.get(objects, 0))
+    parsed = F.explode(F.array(_parse_in_envelope(text, *fields)))
+    return df.withColumn(name, parsed).withColumn(name, only_object)
 
 
 def json_string(value: Column) -> Column:
@@ -42,3 +44,13 @@ def json_number(value: Column) -> Column:
     """A variant's value if it is a JSON number in any notation, else null."""
     is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
     return F.when(is_number, value.try_cast("double"))
+
+
+def _parse_in_envelope(text: str, *fields: str) -> Column:
+    """The envelope's closing field is reached only if the text ends where its objects do."""
+    declared = ", ".join(f"`{field}`: VARIANT" for field in fields)
+    return F.from_json(
+        F.concat(F.lit('{"_objects":['), text, F.lit('],"_closed":true}')),
+        f"_objects ARRAY<STRUCT<{declared}>>, _closed BOOLEAN, _damaged STRING",
+        _STANDARD_JSON,
+    )

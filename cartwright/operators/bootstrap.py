@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.operators.joins import lookup
-from cartwright.session import shuffle_partitions
 
 # A task holds one count per value of a shard and resample.
 VALUES_PER_SHARD = 1024
@@ -56,7 +55,7 @@ def bootstrap_means(
     return (
         shards.join(layout, [*keys, "shard"])
         # Shards are small but slow to resample, so they must not be coalesced by size.
-        .repartition(shuffle_partitions(counts.sparkSession))
+        .repartition(counts.sparkSession.sparkContext.defaultParallelism)
         .select(*keys, F.posexplode(parts).alias("resample", "part"))
         .groupBy(*keys, "resample")
         .agg(mean.alias("mean"))

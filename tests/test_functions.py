@@ -1,5 +1,8 @@
 import csv
+import io
+import json
 import math
+import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -11,6 +14,7 @@ from cartwright.functions.money import whole_cents
 from cartwright.functions.strict_json import json_integer, json_string, with_json_object
 from cartwright.functions.text import csv_field, is_csv_record, tidy, url_parameter, words
 from cartwright.functions.times import seconds_between, time_slot, week_start
+from tests.comparing import rows_of
 
 
 @pytest.fixture
@@ -58,6 +62,18 @@ def test_csv_fields_match_the_standard_library(evaluate):
     assert evaluate(fields, records) == [next(csv.reader([record])) for record in records]
 
 
+def test_csv_written_by_the_standard_library_is_read_back(evaluate):
+    dice = random.Random(4)
+    texts = ["".join(dice.choices('a ,"\n\\é', k=n % 5)) for n in range(999)]
+    rows = [dice.sample(texts, 4) for _ in texts]
+    records = []
+    for row in rows:
+        csv.writer(text := io.StringIO()).writerow(row)
+        records.append(text.getvalue().removesuffix("\r\n"))
+    fields = F.when(is_csv_record("x", 4), F.array(*(csv_field("x", n) for n in range(4))))
+    assert evaluate(fields, records) == [[field.strip(" ") for field in row] for row in rows]
+
+
 def test_stray_and_unclosed_quotes_are_not_csv(evaluate):
     assert not any(evaluate(is_csv_record("x"), ['a,"b', 'a,"b"c', 'a,b"c', '"a""']))
 
@@ -81,6 +97,28 @@ def test_json_must_be_one_whole_object_with_fields_of_the_right_type(spark):
     assert {row[0]: row[1:] for row in read.collect()} == expected
 
 
+def test_damaged_json_is_accepted_exactly_when_the_standard_library_accepts_it(spark):
+    # A made-up document, deliberately damaged in a few random places or cut off.
+    whole = r'{"a": -12, "b": {"c": [1.5e3, true, {}], "d": "x\n"}, "z": [null, "y"], "s": "t"}'
+    dice = random.Random(2)
+    texts = {whole[:end] for end in range(len(whole) + 1)}
+    while len(texts) < 30_000:
+        characters = list(whole)
+        for _ in range(dice.randint(1, 3)):
+            characters[dice.randrange(len(whole))] = dice.choice([*'{}[]",:\\ \t0e.', "", ""])
+        texts.add("".join(characters))
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    df = spark.createDataFrame([(text,) for text in texts], "text STRING")
+    accepted = with_json_object(df, "text", "body", "a", "b", "s").where("body IS NOT NULL")
+    assert {text for (text,) in rows_of(accepted, "text")} == set(filter(is_object, texts))
+
+
 def test_time_arithmetic_ignores_daylight_saving_time(evaluate):
     times = [datetime(2024, 3, 10, hour, 30, 0, 1) for hour in (1, 2, 3)]
     midnight = F.to_date("x").cast("timestamp_ntz")

@@ -96,5 +96,5 @@ def test_top_k_prunes_each_group_before_the_shuffle(spark, final_plan):
 def test_json_is_parsed_once_after_a_narrow_filtered_scan(spark, small_shop, final_plan):
     session = child_session(spark, {"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(top_search_terms(session, small_shop))
-    assert plan.count("from_json") == 1
+    assert plan.count("StructField(q,") == 1
     assert "EqualTo(event_name,search)" in plan and "url" not in plan
