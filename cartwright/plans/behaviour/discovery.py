@@ -30,18 +30,18 @@ def top_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
         tidy(json_string(F.col("fields.q")), spaces=r"\s").alias("term"),
         (json_number(F.col("fields.hits")) == 0).alias("no_hits"),
     )
-    terms = (
-        searches.where(F.col("term").isNotNull())
-        .groupBy("week_start", "term")
-        .agg(
-            F.count("*").alias("n_searches"),
-            F.count_distinct("device_id").alias("n_devices"),
-            F.count_if("no_hits").alias("n_no_hits"),
-        )
+    terms = searches.groupBy("week_start", "term").agg(
+        F.count("*").alias("n_searches"),
+        F.count_distinct("device_id").alias("n_devices"),
+        F.count_if("no_hits").alias("n_no_hits"),
+    )
+    # Searches without a term go last and out at the end; an earlier filter would tidy each twice.
+    most_searched_first = [F.isnull("term"), F.desc("n_searches"), "term"]
+    return (
+        top_k(terms, ["week_start"], most_searched_first, TERMS_PER_WEEK, "term_rank")
+        .where(F.col("term").isNotNull())
+        .select("week_start", "term_rank", "term", "n_searches", "n_devices", "n_no_hits")
     )
-    most_searched_first = [F.desc("n_searches"), "term"]
-    ranked = top_k(terms, ["week_start"], most_searched_first, TERMS_PER_WEEK, "term_rank")
-    return ranked.select("week_start", "term_rank", "term", "n_searches", "n_devices", "n_no_hits")
 
 
 def tag_activity(spark: SparkSession, data_dir: str) -> DataFrame:

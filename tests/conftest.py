@@ -15,6 +15,9 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        # The tests run thousands of tiny queries, many of them alike.
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # No result may depend on the zone, so the tests run in one with daylight saving time.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -37,6 +40,11 @@ def messy_shop(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def empty_shop(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def shop(tmp_path_factory):
     """Write a data folder from rows per table; the tables not named are empty."""
