@@ -3,10 +3,11 @@
 from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.functions.times import instant, time_slot
+from cartwright.sources.scratch import materialize
 
 DEFAULT_BATCHES = 3
 
@@ -15,12 +16,15 @@ class ArrivalPeriods:
     """The rows of a feed received after a given time, in up to ``count`` periods of equal length.
 
     ``ends`` holds the last instant of each period as ISO text, and is empty if nothing is new.
-    Passing one of them as ``after`` resumes with the rows that follow it.
+    Passing one of them as ``after`` resumes with the rows that follow it. That relies on the feed
+    being complete up to its newest ``received_ts`` whenever it is read.
     """
 
     def __init__(self, feed: DataFrame, count: int, after: str | None = None):
-        self.rows = feed if after is None else feed.where(F.col("received_ts") > instant(after))
-        self._first, last = self.rows.agg(F.min("received_ts"), F.max("received_ts")).first()
+        if count < 1:
+            raise ValueError(f"cannot cut a feed into {count} periods")
+        self._rows = feed if after is None else feed.where(F.col("received_ts") > instant(after))
+        self._first, last = self._rows.agg(F.min("received_ts"), F.max("received_ts")).first()
         self.ends: list[str] = []
         if last is None:
             return
@@ -30,13 +34,18 @@ class ArrivalPeriods:
             self.ends.append((self._first + (number + 1) * self._length - microsecond).isoformat())
         self.ends.append(last.isoformat())
 
-    def number(self) -> Column:
-        """The position in ``ends`` of a row's period."""
-        return time_slot("received_ts", self._length, origin=self._first)
+    def numbered_rows(self) -> DataFrame:
+        """The new rows, each with its ``period``: a position in ``ends``."""
+        return self._rows.withColumn("period", time_slot("received_ts", self._length, self._first))
 
     def batches(self) -> Iterator[tuple[DataFrame, str]]:
-        """The rows and the end of each period, oldest first."""
-        remaining = self.rows
-        for end in self.ends:
-            yield remaining.where(F.col("received_ts") <= instant(end)), end
-            remaining = self.rows.where(F.col("received_ts") > instant(end))
+        """The rows and the end of each period, oldest first.
+
+        Spark cannot skip row groups by a time without a zone. So the new rows are copied out in
+        one scan, and however often a batch is used, the feed's history is not read again.
+        """
+        if not self.ends:
+            return
+        copied = materialize(self.numbered_rows(), partition_by="period")
+        for number, end in enumerate(self.ends):
+            yield copied.where(F.col("period") == number).drop("period"), end

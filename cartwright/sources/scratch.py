@@ -30,14 +30,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/cartwright-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once, into shared storage, and return a scan of the result.
 
     This cuts the lineage and outlives any executor. Being Parquet, the copy also lets later
     steps read single columns, and gives the planner a true size to choose joins by.
     """
     path = scratch_folder(df.sparkSession, "step")
-    df.write.parquet(path, mode="errorifexists")
+    df.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
     _materialized.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -81,8 +81,7 @@ def _stage(table: DataFrame, landing_folder: str, deliveries: int) -> list[Move
         return []
 
     staging = f"{landing_folder}-staged-{uuid.uuid4().hex}"
-    rows = thin_floods(periods.rows, table.columns)
-    rows.withColumn("period", periods.number()).write.parquet(staging, partitionBy="period")
+    thin_floods(periods.numbered_rows(), table.columns).write.parquet(staging, partitionBy="period")
     moves = [
         (f"{staging}/period={number}", f"{landing_folder}/{end.replace(':', '_')}")
         for number, end in enumerate(periods.ends)

@@ -1,3 +1,5 @@
+from bisect import bisect_left
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -86,7 +88,8 @@ def test_arrival_periods_hold_each_new_row_once(spark):
 
     batched = [(ts, n) for n, (rows, _) in enumerate(periods.batches()) for (ts,) in rows_of(rows)]
     assert [ts for ts, _ in batched] == times[1:] and len(periods.ends) == 3
-    assert rows_of(periods.rows.select("received_ts", periods.number())) == batched
+    ends = [datetime.fromisoformat(end) for end in periods.ends]
+    assert batched == [(ts, bisect_left(ends, ts)) for ts in times[1:]]
     assert ArrivalPeriods(feed, 3, after=periods.ends[-1]).ends == []
 
 
