@@ -80,15 +80,17 @@ def _with_known_parents(nodes: DataFrame) -> DataFrame:
 
 
 def _double_reach(state: DataFrame) -> DataFrame:
+    """Continue each unfinished walk with that of the node ``ahead``, and hand its size up to it."""
+    unfinished = state.where(F.col("ahead").isNotNull())
     above = state.select(F.col("node").alias("ahead"), F.struct("*").alias("above"))
-    below = state.groupBy(F.col("ahead").alias("node")).agg(F.sum("size").alias("size_below"))
+    continued = lookup(unfinished, above, "ahead", "inner").select(
+        "node", "above.ahead", "above.root", F.col("depth") + 1 + F.col("above.depth"), "size"
+    )
+    handed_up = unfinished.groupBy(F.col("ahead").alias("node")).agg(F.sum("size").alias("added"))
     return (
-        lookup(state.join(below, "node", "left"), above, "ahead")
-        .select(
-            "node",
-            F.col("above.ahead").alias("ahead"),
-            F.coalesce("above.root", "root").alias("root"),
-            F.coalesce(F.col("depth") + 1 + F.col("above.depth"), "depth").alias("depth"),
-            F.coalesce(F.col("size") + F.col("size_below"), "size").alias("size"),
-        )
+        state.where(F.col("ahead").isNull())
+        .union(continued)
+        .join(handed_up, "node", "left")
+        .withColumn("size", F.col("size") + F.coalesce("added", F.lit(0)))
+        .drop("added")
     )

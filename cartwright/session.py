@@ -1,5 +1,6 @@
 """Spark sessions set up the way the jobs run best."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -36,6 +37,11 @@ def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     return child
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session is in local mode."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,11 +1,11 @@
 """Working folders in the shared storage that the cluster names in ``spark.checkpoint.dir``."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwright.session import runs_on_one_machine
 from cartwright.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -18,7 +18,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not runs_on_one_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cartwright-"))
     return spark.sparkContext.getCheckpointDir()

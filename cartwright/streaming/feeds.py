@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.session import child_session
+from cartwright.session import child_session, runs_on_one_machine
 from cartwright.sources.tables import SCHEMAS, table_path
 
 MAX_DELAY = timedelta(hours=24)
@@ -32,11 +32,21 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a local disk, the default way of renaming checkpoint files starts several processes per file.
+ONE_MACHINE_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def streaming_session(spark: SparkSession, state_partitions: int) -> SparkSession:
     """The session to set streaming jobs up in. A checkpoint keeps its ``state_partitions``."""
-    partitions = {"spark.sql.shuffle.partitions": str(state_partitions)}
-    return child_session(spark, STREAM_SETTINGS | partitions)
+    settings = STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(state_partitions)}
+    if runs_on_one_machine(spark):
+        settings |= ONE_MACHINE_SETTINGS
+    return child_session(spark, settings)
 
 
 def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
