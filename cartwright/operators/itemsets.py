@@ -26,21 +26,20 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     propose no pairs at all.
     """
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    sized = salted_lookup(contents, sizes, "basket").withColumn("place", F.struct("size", "basket"))
+    sized = materialize(salted_lookup(contents, sizes, "basket"))
+    place = F.struct("size", "basket")
     largest = top_k(sized, ["item"], [F.desc("size"), F.desc("basket")], min_baskets, "rank")
     limits = materialize(
         largest.groupBy("item")
         .agg(
-            F.min("place").alias("limit"),
+            F.min(place).alias("limit"),
             F.collect_list(F.when(F.col("rank") < min_baskets, F.col("basket"))).alias("aside"),
             F.count("*").alias("n_largest"),
         )
         .where(F.col("n_largest") == min_baskets)
     )
-    prefixes = lookup(sized, limits.select("item", "limit"), "item", "inner").where(
-        F.col("place") <= F.col("limit")
-    )
-    candidates = _count_meetings(materialize(prefixes))
+    limited = salted_lookup(sized, limits.select("item", "limit"), "item", "inner")
+    candidates = _count_meetings(materialize(limited.where(place <= F.col("limit"))))
 
     # The leading item has the lower limit, so it set aside every common basket not yet counted.
     probes = lookup(candidates, limits.select("item", "aside"), "item").withColumn(
@@ -127,6 +126,6 @@ def _holders(smaller_holders: DataFrame, sets: DataFrame, contents: DataFrame) -
         F.slice("items", 1, F.size("items") - 1).alias("items"),
         F.element_at("items", -1).alias("item"),
     )
-    probes = lookup(smaller_holders, steps, "items", "inner")
+    probes = salted_lookup(smaller_holders, steps, "items", "inner")
     held = lookup(probes, contents, ["basket", "item"], "left_semi")
     return held.select("basket", F.array_append("items", F.col("item")).alias("items"))

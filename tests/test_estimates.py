@@ -132,6 +132,40 @@ def test_bootstrap_bounds_match_plain_resampling_and_repeat_exactly(spark, shop)
     assert experiment_revenue_bootstrap(spark, repeated).collect() == [row]
 
 
+@pytest.mark.parametrize("data", ["small_shop", "large_shop"])
+def test_bootstrap_bounds_hold_when_one_buyer_dominates_an_arm(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    listed = """
+        WITH subjects AS (
+            SELECT experiment, user_id, min(arm) AS arm, min(exposed_ts) AS start
+            FROM exposures WHERE user_id IS NOT NULL GROUP BY ALL HAVING count(DISTINCT arm) = 1
+        ),
+        orders AS (
+            FROM order_feed
+            QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY revision DESC) = 1
+        )
+        SELECT experiment, arm, coalesce(sum(total) FILTER (
+            status IN ('paid', 'shipped', 'delivered')
+            AND ordered_ts >= start AND ordered_ts < start + INTERVAL 14 DAY), 0)::DOUBLE
+        FROM subjects LEFT JOIN orders USING (user_id) GROUP BY experiment, arm, user_id"""
+    revenues = defaultdict(list)
+    for experiment, arm, revenue in sorted(sql_rows(listed, data_dir)):
+        revenues[experiment, arm].append(revenue)
+    random = np.random.default_rng(1)
+    means = {
+        arm: np.hstack([random.choice(values, (1_000, len(values))).mean(1) for _ in range(40)])
+        for arm, values in revenues.items()
+    }
+
+    intervals = rows_of(experiment_revenue_bootstrap(spark, data_dir))
+    assert [row[:2] for row in intervals] == [arm for arm in revenues if arm[1] != "control"]
+    for experiment, arm, mean_gain, *bounds in intervals:
+        tested, control = (experiment, arm), (experiment, "control")
+        low, high = np.percentile(means[tested] - means[control], [2.5, 97.5])
+        assert mean_gain == pytest.approx(np.mean(revenues[tested]) - np.mean(revenues[control]))
+        assert bounds == pytest.approx([low, high], abs=0.1 * (high - low))
+
+
 def test_resampling_in_shards_draws_as_many_as_there_are_members(spark):
     rows = [("wide", 1e6 + n, 1 + n % 3) for n in range(300)] + [("single", 4.0, 1)]
     counts = spark.createDataFrame(rows, "name STRING, value DOUBLE, weight BIGINT")
