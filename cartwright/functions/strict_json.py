@@ -13,6 +13,7 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_damaged",
 }
+_UTC_TIME = r"^((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z\z"
 
 
 def with_json_object(df: DataFrame, text: str, name: str, *fields: str) -> DataFrame:
@@ -46,6 +47,16 @@ def json_number(value: Column) -> Column:
     return F.when(is_number, value.try_cast("double"))
 
 
+def json_utc_time(value: Column) -> Column:
+    """A variant's time if it is a real one, written like ``2024-03-01T09:30:00Z``, else null."""
+    return F.regexp_extract(json_string(value), _UTC_TIME, 1).try_cast("timestamp_ntz")
+
+
+def json_member(value: Column, name: str) -> Column:
+    """A field of a variant that is a JSON object, else null."""
+    return F.try_variant_get(value, f"$.{name}", "variant")
+
+
 def _parse_in_envelope(text: str, *fields: str) -> Column:
     """The envelope's closing field is reached only if the text ends where its objects do."""
     declared = ", ".join(f"`{field}`: VARIANT" for field in fields)

@@ -62,7 +62,8 @@ def erase_deleted_shoppers(
     def erase_from(name: str) -> str:
         copy_path = table_path(f"{output_dir}/erased", name)
         input_size = table_bytes(spark, data_dir, name)
-        receipt_path = f"{copy_path}/_receipt-{accounts_digest}-{input_size}.json"
+        input_time = files.modified_at(spark, table_path(data_dir, name))
+        receipt_path = f"{copy_path}/_receipt-{accounts_digest}-{input_size}-{input_time}.json"
         if not files.exists(spark, receipt_path):
             table = read_table(spark, data_dir, name)
             copy = replace_folder(TREATMENTS[name](table, deleted), copy_path)

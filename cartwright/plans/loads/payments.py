@@ -3,33 +3,37 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.functions.strict_json import json_integer, json_string, with_json_object
+from cartwright.functions.strict_json import (
+    json_integer,
+    json_member,
+    json_string,
+    json_utc_time,
+    with_json_object,
+)
 from cartwright.operators.ranking import earliest
 from cartwright.plans.shop import current_orders, is_sold
 from cartwright.sources.folders import append_new, job_folder, replace_folder
 from cartwright.sources.scratch import materialize
 from cartwright.sources.tables import is_small_table, read_table, read_tables
 
-PAYLOAD_FIELDS = ("payment_id", "kind", "amount_cents", "paid_at", "method")
-PAYMENT_COLUMNS = ("payment_id", "kind", "amount_cents", "paid_ts", "pay_method")
-
-_UTC_TIME = r"^((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z\z"
+# A payment's columns: the payload field that each comes from, and the type that field must have.
+PAYLOAD_SCHEMA = {
+    "payment_id": ("payment_id", json_string),
+    "kind": ("kind", json_string),
+    "amount_cents": ("amount_cents", json_integer),
+    "paid_ts": ("paid_at", json_utc_time),
+    "pay_method": ("method", lambda method: json_string(json_member(method, "type"))),
+}
+PAYMENT_COLUMNS = list(PAYLOAD_SCHEMA)
 
 
 def parse_messages(payment_inbox: DataFrame) -> DataFrame:
-    """Add ``is_malformed`` and the payload's fields, each null unless it has its declared type."""
+    """Add ``is_malformed`` and a payment's columns, each null unless its field fits the schema."""
     body = F.col("body")
-    paid_at = F.regexp_extract(json_string(body["paid_at"]), _UTC_TIME, 1)
-    fields = {
-        "is_malformed": body.isNull(),
-        "payment_id": json_string(body["payment_id"]),
-        "kind": json_string(body["kind"]),
-        "amount_cents": json_integer(body["amount_cents"]),
-        "paid_ts": paid_at.try_cast("timestamp_ntz"),
-        "pay_method": json_string(F.try_variant_get(body["method"], "$.type", "variant")),
-    }
-    parsed = with_json_object(payment_inbox, "payload", "body", *PAYLOAD_FIELDS)
-    return parsed.withColumns(fields).drop("body")
+    fields = [field for field, _ in PAYLOAD_SCHEMA.values()]
+    typed = {column: read(body[field]) for column, (field, read) in PAYLOAD_SCHEMA.items()}
+    parsed = with_json_object(payment_inbox, "payload", "body", *fields)
+    return parsed.withColumns({"is_malformed": body.isNull(), **typed}).drop("body")
 
 
 def moves_money() -> Column:

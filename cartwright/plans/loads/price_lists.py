@@ -12,33 +12,36 @@ from cartwright.sources.scratch import materialize
 from cartwright.sources.tables import read_tables
 from cartwright.sources.versioned import VersionedTable, id_block
 
-LINE_FIELDS = ("sku", "price", "stock", "note")
-PRICE_PATTERN = r"^\d{1,10}(\.\d{1,2})?\z"
-STOCK_PATTERN = r"^\d{1,9}\z"
+# A line's fields in order, each with its type and the form its text must have, if any.
+LINE_SCHEMA = {
+    "sku": ("STRING", None),
+    "price": ("DECIMAL(12,2)", r"^\d{1,10}(\.\d{1,2})?\z"),
+    "stock": ("INT", r"^\d{1,9}\z"),
+    "note": ("STRING", None),
+}
 
 # Of several lines for a product, the last in this order wins.
 LINE_ORDER = ["uploaded_ts", "upload_line_id"]
 
 
 def check_price_lines(price_uploads: DataFrame, products: DataFrame) -> DataFrame:
-    """Add each line's ``sku``, ``price`` and ``stock``, and a ``reason`` if it must be rejected."""
-    sku, price, stock = (csv_field("raw_line", position) for position in range(3))
-    lines = price_uploads.withColumns({"sku": ascii_upper(sku), "price": price, "stock": stock})
+    """Add each line's fields, null unless they fit the schema, and any ``reason`` to reject it."""
+    fields = {}
+    for position, (name, (data_type, form)) in enumerate(LINE_SCHEMA.items()):
+        text = csv_field("raw_line", position)
+        fields[name] = (F.regexp_substr(text, F.lit(form)) if form else text).cast(data_type)
+    lines = price_uploads.withColumns(fields).withColumn("sku", ascii_upper("sku"))
     known = products.select(ascii_upper("sku").alias("sku"), F.lit(True).alias("is_known"))
 
-    amount = F.col("price").try_cast("decimal(12,2)")
     reason = (
         F.when(~is_csv_record("raw_line"), "malformed")
-        .when(~is_csv_record("raw_line", len(LINE_FIELDS)), "wrong_field_count")
+        .when(~is_csv_record("raw_line", len(LINE_SCHEMA)), "wrong_field_count")
         .when(F.col("is_known").isNull(), "unknown_sku")
-        .when(~F.col("price").rlike(PRICE_PATTERN) | (amount == 0), "bad_price")
-        .when(~F.col("stock").rlike(STOCK_PATTERN), "bad_stock")
-    )
-    return (
-        salted_lookup(lines, known.distinct(), "sku")
-        .withColumns({"reason": reason, "price": amount, "stock": F.col("stock").try_cast("int")})
-        .drop("is_known")
+        .when(F.col("price").isNull() | (F.col("price") == 0), "bad_price")
+        .when(F.col("stock").isNull(), "bad_stock")
     )
+    checked = salted_lookup(lines, known.distinct(), "sku").withColumn("reason", reason)
+    return checked.drop("is_known")
 
 
 def import_price_lists(

@@ -24,6 +24,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, or a folder last gained or lost an entry, in milliseconds."""
+    system, location = resolve(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those Spark treats as hidden; none if it is missing."""
     system, location = resolve(spark, folder)
