@@ -1,7 +1,11 @@
 """All jobs by name."""
 
 from cartwright.plans.behaviour.discovery import tag_activity, top_search_terms
-from cartwright.plans.behaviour.engagement import active_users, weekly_retention
+from cartwright.plans.behaviour.engagement import (
+    active_users,
+    attribute_signed_out_events,
+    weekly_retention,
+)
 from cartwright.plans.behaviour.purchases import (
     daily_trend,
     last_touch_attribution,
@@ -52,7 +56,7 @@ from cartwright.plans.sales.baskets import basket_pairs, frequent_baskets
 from cartwright.plans.sales.buyers import cohort_lifetime_value, rfm_scores
 from cartwright.plans.sales.channels import channel_payback
 from cartwright.plans.sales.durations import order_lead_times, repeat_purchase_curve
-from cartwright.plans.sales.products import product_abc_classes
+from cartwright.plans.sales.products import product_abc_classes, product_scorecard
 from cartwright.plans.trade.customers import customers_kept_lost_gained
 from cartwright.plans.trade.revenue import (
     revenue_by_region_year,
@@ -92,6 +96,7 @@ JOBS = {
         order_lead_times,
         repeat_purchase_curve,
         product_abc_classes,
+        product_scorecard,
         feed_delays,
         purchase_tracking_gaps,
         order_total_mismatches,
@@ -110,6 +115,7 @@ JOBS = {
         tag_activity,
         active_users,
         weekly_retention,
+        attribute_signed_out_events,
         daily_trend,
         purchase_funnel,
         last_touch_attribution,

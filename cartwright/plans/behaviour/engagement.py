@@ -1,4 +1,4 @@
-"""How many users are active, and how many come back."""
+"""Who is active, signed in or not, and how many come back."""
 
 from datetime import date
 
@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions.columns import or_unknown, sum_or_zero
+from cartwright.operators.joins import asof_join
+from cartwright.operators.skew import thin_floods
 from cartwright.operators.summaries import cohort_table
+from cartwright.plans.shop import events_once
 from cartwright.sources.scratch import materialize
 from cartwright.sources.tables import read_table, read_tables
 
@@ -71,3 +74,23 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_active",
         (F.col("n_active") / F.col("cohort_size")).alias("retention"),
     )
+
+
+def attribute_signed_out_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit each signed-out event to the account last seen on its device, at or before it.
+
+    Reports per user leave these events out. ``seen_ts`` tells how fresh the guess is; events
+    without a device, a time or an earlier sign-in stay, with nulls.
+    """
+    app_log = read_table(spark, data_dir, "app_log")
+    is_signed_in = F.col("user_id").isNotNull()
+    signed_out = events_once(app_log.where(~is_signed_in), "device_id", "event_ts")
+    sightings = app_log.where(is_signed_in).select(
+        "device_id",
+        F.col("user_id").alias("likely_user_id"),
+        F.col("event_ts").alias("seen_ts"),
+        F.col("event_id").alias("seen_id"),
+    )
+    sightings = thin_floods(sightings, ["seen_id"])
+    joined = asof_join(signed_out, sightings, "device_id", "event_ts", "seen_ts", "seen_id")
+    return joined.drop("seen_id")

@@ -1,18 +1,20 @@
-"""Which products carry the revenue."""
+"""Which products carry the revenue, and which disappoint their buyers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.money import money_sum
-from cartwright.operators.joins import salted_lookup
+from cartwright.operators.joins import lookup, salted_lookup
 from cartwright.operators.ordered import OrderedGroups
-from cartwright.plans.shop import charged_lines, line_value, sold_orders
+from cartwright.plans.shop import charged_lines, current_orders, line_value, sold_orders
 from cartwright.sources.scratch import materialize
 from cartwright.sources.tables import read_tables
 
 CLASS_A_PERCENT = 80
 CLASS_B_PERCENT = 95
 
+TYPICAL_CASES = 10
+
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all sold products by revenue, and class them by the share of those ranked before.
@@ -41,3 +43,49 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("running").cast("double") / total.cast("double")).alias("running_share"),
         abc_class.alias("abc_class"),
     )
+
+
+def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each product in the catalogue is rated, and how often its orders come back.
+
+    A product with one bad review or one return would top any list of plain averages. So both
+    figures are pulled towards the shop's own, as if ten typical cases had been added. An order
+    counts, once for each of its products, when it is delivered or returned.
+    """
+    products, reviews, order_lines, order_feed = read_tables(
+        spark, data_dir, "products", "reviews", "order_lines", "order_feed"
+    )
+    ratings = (
+        reviews.where(F.col("stars").between(1, 5))
+        .groupBy("product_id")
+        .agg(F.count("*").alias("n_ratings"), F.sum("stars").alias("stars"))
+    )
+    arrived = current_orders(order_feed).where(F.col("status").isin("delivered", "returned"))
+    contents = order_lines.select("order_id", "product_id").distinct()
+    returns = (
+        lookup(contents, arrived, "order_id", "inner")
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("n_arrived"),
+            F.count_if(F.col("status") == "returned").alias("n_returned"),
+        )
+    )
+    cards = materialize(
+        products.select("product_id")
+        .join(ratings, "product_id", "left")
+        .join(returns, "product_id", "left")
+        .fillna(0)
+    )
+
+    def steadied(total: str, n_cases: str) -> Column:
+        typical = cards.agg(F.try_divide(F.sum(total), F.sum(n_cases))).scalar()
+        return (F.col(total) + TYPICAL_CASES * typical) / (F.col(n_cases) + TYPICAL_CASES)
+
+    return cards.select(
+        "product_id",
+        "n_ratings",
+        steadied("stars", "n_ratings").alias("rating"),
+        "n_arrived",
+        "n_returned",
+        steadied("n_returned", "n_arrived").alias("return_rate"),
+    )
