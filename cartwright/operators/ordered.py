@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from cartwright.functions.arrays import count_below
 from cartwright.functions.columns import ColumnOrName
 from cartwright.session import shuffle_partitions
 
@@ -50,7 +51,7 @@ class OrderedGroups:
             listed = F.lit("[" + ",".join(cut for cut, _ in cuts) + "]")
             sorted_cuts = F.from_json(listed, ArrayType(positions.schema), _EXACT_TIMES)
             self._is_cut = group.isin(sorted({cut_group for _, cut_group in cuts}))
-            self._slice = F.when(self._is_cut, _count_below(sorted_cuts, len(cuts), position))
+            self._slice = F.when(self._is_cut, count_below(sorted_cuts, position))
 
     def running_sum(self, df: DataFrame, **values: ColumnOrName) -> DataFrame:
         """Add the sum of each value, which must not be null, up to and including the row."""
@@ -145,14 +146,3 @@ class OrderedGroups:
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, offset)
-
-
-def _count_below(sorted_values: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are below ``value``, by binary search."""
-    strides = F.lit([2**power for power in reversed(range(length.bit_length()))])
-
-    def advance(found: Column, stride: Column) -> Column:
-        is_below = F.get(sorted_values, found + stride - 1) < value
-        return F.when(is_below, found + stride).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)

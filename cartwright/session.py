@@ -1,8 +1,9 @@
 """Spark sessions set up the way the jobs run best."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -37,6 +38,22 @@ def child_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     return child
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a SQL setting within a block, unless the session has a value of its own.
+
+    Other threads see it too, so this is only for settings that cannot change a result.
+    """
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether the session is in local mode."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

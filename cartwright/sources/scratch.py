@@ -1,17 +1,25 @@
-"""Working folders in the shared storage that the cluster names in ``spark.checkpoint.dir``."""
+"""Working folders in the shared storage that the cluster names in ``spark.checkpoint.dir``.
 
-import tempfile
+A cluster must have that setting. In local mode the folder named by the environment variable
+``CARTWRIGHT_SCRATCH_DIR`` stands in for it, or else the session's warehouse.
+"""
+
+import os
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwright.session import runs_on_one_machine
+from cartwright.session import runs_on_one_machine, temporary_setting
 from cartwright.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_MODE_VARIABLE = "CARTWRIGHT_SCRATCH_DIR"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# The folders that `materialize` has created in this process.
-_materialized: list[str] = []
+# The folders that `materialize` has created in this process, and the scans it returned for them.
+_materialized: set[str] = set()
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -20,8 +28,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not runs_on_one_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cartwright-"))
-    return spark.sparkContext.getCheckpointDir()
+    return os.environ.get(LOCAL_MODE_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -33,17 +40,33 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``df`` once, into shared storage, and return a scan of the result.
 
-    This cuts the lineage and outlives any executor. Being Parquet, the copy also lets later
-    steps read single columns, and gives the planner a true size to choose joins by.
+    This cuts the lineage and outlives any executor, so the shuffle files that fed it are freed
+    at once. Being Parquet, the copy also lets later steps read single columns, and gives the
+    planner a true size to choose joins by.
     """
-    path = scratch_folder(df.sparkSession, "step")
-    df.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
-    _materialized.append(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_folder(spark, "step")
+    with temporary_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        df.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
+    scan = spark.read.schema(df.schema).parquet(path)
+    _materialized.add(path)
+    _folder_of[scan] = path
+    return scan
+
+
+def release(*scans: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` that nothing will read again."""
+    for scan in scans:
+        _remove(scan.sparkSession, _folder_of.pop(scan))
 
 
 def discard_materialized(spark: SparkSession) -> None:
     """Remove what ``materialize`` wrote in this process, once no result still reads from it."""
-    while _materialized:
-        system, location = files.resolve(spark, _materialized.pop())
-        system.delete(location, True)
+    for path in list(_materialized):
+        _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    system, location = files.resolve(spark, path)
+    system.delete(location, True)
+    _materialized.discard(path)
