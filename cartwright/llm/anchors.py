@@ -4,69 +4,104 @@ See Roberts et al., "Reducing storage requirements for biological sequence compa
 """
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_128_digest
 
-_NUMBERS = ["doc_id", "checksum", "base", "start", "end", "anchor", "digest_high", "digest_low"]
-SEGMENT_SCHEMA = ", ".join([*(f"{name} long" for name in _NUMBERS), "periodic boolean"])
+_PASSAGE = ["doc_id", "checksum", "base"]
+_SEGMENT = [*_PASSAGE, "start", "end", "anchor", "digest_high", "digest_low"]
+SEGMENT_SCHEMA = ", ".join(f"{name} long" for name in _SEGMENT)
 
 # The base of a polynomial hash modulo 2**64. Collisions only make more segments meet.
 _BASE = 0x9E3779B97F4A7C15
 _WINDOWS_PER_STEP = 2**16
+_SEGMENTS_PER_BATCH = 2**17
 
+# Ten bytes that never occur in UTF-8, to stand for the decimal digits.
+_FOREIGN_DIGITS = bytes.maketrans(b"0123456789", bytes(range(0xF5, 0xFF)))
 
-def cut_into_segments(
-    passages: Iterable[pa.RecordBatch], window: int, slack: int
-) -> Iterator[pa.RecordBatch]:
-    """Describe the segments of passages, which have ``doc_id``, ``checksum``, ``base``, ``text``.
 
-    Every run of ``window`` bytes belongs to one segment. A segment has up to ``slack`` + 1 of
-    them, all with the same ``anchor``. It is ``periodic`` if two of them may be equal.
+class Anchors:
+    """Anchors for runs of ``window`` bytes, each ``slack`` bytes shorter than its run.
+
+    A window's anchor is its first substring of that length with the smallest hash. A segment is
+    a maximal run of overlapping windows that share one occurrence of their anchor. Equal windows
+    therefore lie in different segments with equal anchors.
     """
-    powers, inverse_powers = (
-        np.cumprod(np.full(_WINDOWS_PER_STEP + window, base, np.uint64)).view(np.int64)
-        for base in (_BASE, pow(_BASE, -1, 2**64))
-    )
 
-    def substring_hashes(text: bytes) -> np.ndarray:
+    def __init__(self, window: int, slack: int):
+        self.window, self.slack = window, slack
+
+    def cut(self, passages: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The segments of passages, which have ``doc_id``, ``checksum``, ``base`` and ``text``."""
+        held, n_held = [], 0
+        for passage, first, text in self._steps(passages):
+            starts, ends, *others = self._segments(text)
+            held.append((passage, first + starts, first + ends, *others))
+            n_held += len(starts)
+            if n_held >= _SEGMENTS_PER_BATCH:
+                yield _as_batch(held)
+                held, n_held = [], 0
+        if held:
+            yield _as_batch(held)
+
+    def abridge(self, segments: list[bytes]) -> tuple[list[bytes], int]:
+        """Spell each distinct anchor as a short number; return the results and a window's length.
+
+        Windows keep their offsets, and are equal afterwards exactly if they were before.
+        """
+        n_digits, numbers, abridged = len(str(len(segments))), {}, []
+        for segment in segments:
+            start = self._hashes(segment).argmin()
+            end = start + self.window - self.slack
+            number = b"%0*d" % (n_digits, numbers.setdefault(segment[start:end], len(numbers)))
+            abridged.append(segment[:start] + number.translate(_FOREIGN_DIGITS) + segment[end:])
+        return abridged, self.slack + n_digits
+
+    @cached_property
+    def _powers(self) -> list[np.ndarray]:
+        """Those of the base, and of its inverse."""
+        return [
+            np.cumprod(np.full(_WINDOWS_PER_STEP + self.window, base, np.uint64)).view(np.int64)
+            for base in (_BASE, pow(_BASE, -1, 2**64))
+        ]
+
+    def _hashes(self, text: bytes) -> np.ndarray:
+        powers, inverse_powers = self._powers
         sums = np.zeros(len(text) + 1, np.int64)
-        np.cumsum(np.frombuffer(text, np.uint8) * inverse_powers[: len(text)], out=sums[1:])
-        length = window - slack
+        (np.frombuffer(text, np.uint8) * inverse_powers[: len(text)]).cumsum(out=sums[1:])
+        length = self.window - self.slack
         return (sums[length:] - sums[:-length]) * powers[length : len(sums)]
 
-    for batch in passages:
-        rows, described = [], []
-        for row, value in enumerate(batch["text"]):
-            text = value.as_py()
-            for first in range(0, len(text) - window + 1, _WINDOWS_PER_STEP):
-                part = text[first : first + _WINDOWS_PER_STEP + window - 1]
-                starts, ends, *others = _segments(part, substring_hashes(part), window, slack)
-                rows += [row] * len(starts)
-                described.append((first + starts, first + ends, *others))
-        if rows:
-            ids, checksums, bases = (batch[name].to_numpy()[rows] for name in _NUMBERS[:3])
-            starts, ends, *others = map(np.concatenate, zip(*described))
-            columns = [ids, checksums, bases, bases + starts, bases + ends, *others]
-            yield pa.record_batch(columns, [*_NUMBERS, "periodic"])
-
-
-def _segments(text: bytes, hashes: np.ndarray, window: int, slack: int) -> tuple[np.ndarray, ...]:
-    """Starts, ends, anchors, both halves of the digests, and which segments are periodic."""
-    anchors = _sliding_minima(hashes, slack + 1)
-    stays = anchors[1:] == anchors[:-1]
-    changes = [0, *(np.flatnonzero(~stays) + 1).tolist(), len(anchors)]
-    starts = [start for run in zip(changes, changes[1:]) for start in range(*run, slack + 1)]
-    ends = [start + window - 1 for start in starts[1:]] + [len(text)]
-    digests = b"".join(xxh3_128_digest(text[start:end]) for start, end in zip(starts, ends))
-    halves = np.frombuffer(digests, np.int64)
-
-    # An anchor that outlasts the substring it came from must occur a second time.
-    recurring = np.flatnonzero(stays & (hashes[: len(stays)] == anchors[:-1]))
-    starts, periodic = np.array(starts), np.zeros(len(starts), bool)
-    periodic[starts.searchsorted(recurring, "right") - 1] = True
-    return starts, np.array(ends), anchors[starts], halves[::2], halves[1::2], periodic
+    def _steps(self, passages: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, int, bytes]]:
+        """Overlapping parts of limited size, each with its passage and its place in the text."""
+        for batch in passages:
+            keys = zip(*(batch[name].to_pylist() for name in _PASSAGE))
+            for (doc_id, checksum, base), value in zip(keys, batch["text"]):
+                text = value.as_py()
+                for first in range(0, len(text) - self.window + 1, _WINDOWS_PER_STEP):
+                    part = text[first : first + _WINDOWS_PER_STEP + self.window - 1]
+                    yield (doc_id, checksum, base), base + first, part
+
+    def _segments(self, text: bytes) -> tuple[np.ndarray, ...]:
+        """The starts, ends and anchor hashes of a text's segments, and their digests in halves."""
+        hashes = self._hashes(text)
+        anchors = _sliding_minima(hashes, self.slack + 1)
+        is_first = np.ones(len(anchors) + 1, bool)
+        is_first[1:-1] = (anchors[1:] < anchors[:-1]) | (hashes[: len(anchors) - 1] == anchors[:-1])
+        (edges,) = is_first.nonzero()
+        starts, ends = edges[:-1], edges[1:] + (self.window - 1)
+        contents = (text[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+        halves = np.frombuffer(b"".join(map(xxh3_128_digest, contents)), np.int64)
+        return starts, ends, anchors[starts], halves[::2], halves[1::2]
+
+
+def _as_batch(held: list[tuple]) -> pa.RecordBatch:
+    passages, *columns = zip(*held)
+    owners = np.repeat(np.array(passages).T, [len(starts) for starts in columns[0]], axis=1)
+    return pa.record_batch([*owners, *map(np.concatenate, columns)], _SEGMENT)
 
 
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:

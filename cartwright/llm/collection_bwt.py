@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
-BLOCK_ROWS = 2**16
+BLOCK_ROWS = 2**18
 
 # Symbols are bytes plus one, modulo 256. That makes this byte, which UTF-8 lacks, the smallest.
 _SEPARATOR = b"\xff"
@@ -147,7 +147,7 @@ def _plan_next_pass(
     """
     next_row = n_strings + np.cumsum(totals) - totals - totals[0]
     smallest_since = np.full(256, -1, _PREFIX_TYPE)
-    planned = []
+    n_rows_left, planned = totals.sum(), []
     for symbols, prefixes, is_old, new_rows, cursors in blocks:
         by_symbol = symbols.argsort(kind="stable")
         ends = symbols.searchsorted(np.arange(256, dtype=np.uint8), "right", by_symbol)
@@ -156,27 +156,25 @@ def _plan_next_pass(
         new = ends[0] + np.flatnonzero(~is_old.take(by_symbol[ends[0] :], mode="wrap"))
 
         # A prefix changes at a new suffix and after it, which may be in a later block.
-        changed = np.unique(np.concatenate([new, new + 1, starts[present], ends[-1:]]))[:-1]
-        changed_symbols = symbols[by_symbol[changed]]
-        is_first = changed == starts[changed_symbols]
-        since = np.where(is_first, 0, by_symbol[changed - 1] + 1)
-        smallest = _range_minima(prefixes, since, by_symbol[changed] + 1)
+        marked = np.sort(np.concatenate([new, new + 1, starts[present]]), kind="stable")
+        changed = marked[np.diff(marked, append=len(symbols)) > 0]
+        rows = by_symbol[changed]
+        is_first = changed == starts[symbols[rows]]
+        since = by_symbol[changed - 1] + 1
+        since[is_first] = np.where(smallest_since[present] > 0, 0, rows[is_first])
+        smallest = _range_minima(prefixes, since, rows + 1)
         smallest[is_first] = np.minimum(smallest[is_first], smallest_since[present])
 
-        shift = next_row - starts
-        extended = by_symbol[new]
-        planned.append(
-            (
-                new + shift[symbols[extended]],
-                cursors[new_rows.searchsorted(extended)] - 1,
-                changed + shift[changed_symbols],
-                smallest + 1,
-            )
-        )
-        next_row += ends - starts
-        np.minimum(smallest_since, prefixes.min(), out=smallest_since)
-        after_last = by_symbol[ends[present] - 1] + 1
-        smallest_since[present] = _range_minima(prefixes, after_last, np.full_like(present, ends[-1]))
+        shift, extended = next_row - starts, by_symbol[new]
+        insertions = new + shift[symbols[extended]], cursors[new_rows.searchsorted(extended)] - 1
+        planned.append((*insertions, changed + shift[symbols[rows]], smallest + 1))
+
+        if n_rows_left := n_rows_left - len(symbols):
+            next_row += ends - starts
+            after_last = by_symbol[ends[present] - 1] + 1
+            block_ends = np.full_like(after_last, len(symbols))
+            np.minimum(smallest_since, prefixes.min(), out=smallest_since)
+            smallest_since[present] = _range_minima(prefixes, after_last, block_ends)
 
     rows, cursors, prefix_rows, prefixes = map(np.concatenate, zip(*planned))
     by_row, by_prefix_row = rows.argsort(kind="stable"), prefix_rows.argsort(kind="stable")
@@ -187,7 +185,7 @@ def _plan_next_pass(
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The minimum of each range. Going backwards spares ``reduceat`` the gaps between them."""
-    backwards = starts.argsort(kind="stable")[::-1]
+    backwards = starts.argsort()[::-1]
     edges = np.empty(2 * len(starts), np.intp)
     edges[::2], edges[1::2] = starts[backwards], ends[backwards]
     minima = np.empty(len(starts), values.dtype)

@@ -8,7 +8,8 @@ have equal anchors, and so meet in one shard's suffix array wherever they come f
 
 Segments are thinned out first, without losing a match. One whose anchor occurs nowhere else has
 nothing to meet. Copies of a segment, known by a 128-bit digest, repeat as a whole and are indexed
-once. If an anchor still has too many segments, those are cut again by longer substrings.
+once. If an anchor still has too many segments, those are cut again by longer substrings. Within a
+shard each anchor is spelled as a short dictionary number, which saves most of the passes.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.llm.anchors import SEGMENT_SCHEMA, cut_into_segments
+from cartwright.llm.anchors import SEGMENT_SCHEMA, Anchors
 from cartwright.llm.collection_bwt import build_suffix_index
 from cartwright.llm.corpus import bytes_of
 from cartwright.llm.spans import merge_spans
@@ -30,6 +31,9 @@ from cartwright.session import shuffle_partitions
 from cartwright.sources.scratch import materialize, release, scratch_folder
 
 SHARD_SEGMENTS = 1000
+MAX_ANCHOR_SEGMENTS = 5000
+
+_MAX_SLACK = 100
 
 # The checksum keeps apart different texts that were given the same id.
 _TEXT = ["doc_id", "checksum"]
@@ -38,7 +42,7 @@ _VARIANT = ["anchor", "digest_high", "digest_low"]
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 400, shard_segments: int = SHARD_SEGMENTS
+    docs: DataFrame, min_bytes: int = 400, max_anchor_segments: int = MAX_ANCHOR_SEGMENTS
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the removed byte ``spans``, and the bytes ``kept``.
 
@@ -47,18 +51,18 @@ def remove_repeats(
     to break, and a repeated row is a copy like any other. Shorter texts are left as they are. A
     span may end inside a character, which is why ``kept`` is binary.
 
-    A suffix array holds up to twice ``shard_segments`` segments. Its files lie in the shared
-    scratch folder, which PyArrow must be able to open on the executors.
+    A suffix array holds under ``SHARD_SEGMENTS`` plus ``max_anchor_segments`` segments. Its files
+    lie in the shared scratch folder, which PyArrow must be able to open on the executors.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     texts = bytes_of(docs).withColumn("checksum", F.crc32("text"))
-    passages, slack = texts.withColumn("base", F.lit(0).cast("long")), min_bytes // 2
-    found = []
+    passages = texts.withColumn("base", F.lit(0).cast("long"))
+    slack, found = min(min_bytes // 4, _MAX_SLACK), []
     while not found or not passages.isEmpty():
-        ranges, passages = _search(passages, min_bytes, slack, shard_segments)
+        ranges, passages = _search(passages, Anchors(min_bytes, slack), max_anchor_segments)
         found.append(ranges)
-        slack //= 4
+        slack //= 10
 
     spans = merge_spans(reduce(DataFrame.union, found), _TEXT)
     return (
@@ -74,34 +78,28 @@ def remove_repeats(
 
 
 def _search(
-    passages: DataFrame, min_bytes: int, slack: int, shard_segments: int
+    passages: DataFrame, anchors: Anchors, max_anchor_segments: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The repeated ranges found with anchors ``slack`` bytes short of a window, and what is left.
+    """The repeated ranges that are found with these anchors, and what is left to search.
 
     A passage is the part of a text that starts at byte ``base``. Left over, as passages, are the
     segments of the anchors that have too many for one shard. With no slack there are none.
     """
     spark = passages.sparkSession
-    cut = partial(cut_into_segments, window=min_bytes, slack=slack)
-    segments = materialize(passages.mapInArrow(cut, SEGMENT_SCHEMA))
-    anchors = segments.groupBy("anchor").agg((F.count("*") > 1) | F.max("periodic"))
-    shared = anchors.toDF("anchor", "is_shared").where("is_shared")
+    segments = materialize(passages.mapInArrow(anchors.cut, SEGMENT_SCHEMA))
+    shared = segments.groupBy("anchor").count().where("count > 1")
     candidates = materialize(lookup(segments, shared, "anchor", "semi"))
     release(segments)
 
     variants = materialize(
         candidates.groupBy(*_VARIANT).agg(
-            (F.count("*") > 1).alias("has_copies"),
-            F.max("periodic").alias("periodic"),
-            F.min(F.struct(*_RANGE, "base")).alias("first"),
+            (F.count("*") > 1).alias("has_copies"), F.min(F.struct(*_RANGE, "base")).alias("first")
         )
     )
-    rivalries = variants.groupBy("anchor").agg(F.count("*").alias("n_variants"))
-    wanted = (
-        lookup(variants, rivalries, "anchor")
-        .where("n_variants > 1 OR periodic")
-        .withColumn("crowded", (F.col("n_variants") > shard_segments) & F.lit(slack > 0))
-        .select("first.*", "anchor", "crowded")
+    contested = variants.groupBy("anchor").count().where("count > 1")
+    is_crowded = (F.col("count") > max_anchor_segments) & F.lit(anchors.slack > 0)
+    wanted = lookup(variants, contested, "anchor", "inner").select(
+        "first.*", "anchor", is_crowded.alias("crowded")
     )
     content = _between(F.col("text"), F.col("start") - F.col("base"), F.col("end") - F.col("base"))
     fetched = materialize(
@@ -110,8 +108,7 @@ def _search(
         .distinct()
     )
 
-    folder = scratch_folder(spark, "suffixes")
-    index = partial(_index_shards, window=min_bytes, shard_segments=shard_segments, folder=folder)
+    index = partial(_index_shards, anchors=anchors, folder=scratch_folder(spark, "suffixes"))
     matched = (
         fetched.where("NOT crowded")
         .repartition(shuffle_partitions(spark), "anchor")
@@ -125,23 +122,24 @@ def _search(
 
 
 def _index_shards(
-    batches: Iterable[pa.RecordBatch], window: int, shard_segments: int, folder: str
+    batches: Iterable[pa.RecordBatch], anchors: Anchors, folder: str
 ) -> Iterator[pa.RecordBatch]:
     """Fill shards with whole anchors from segments sorted by anchor, and search each."""
     segments = (segment for batch in batches for segment in batch.to_pylist())
     shard = []
     for _, of_anchor in groupby(segments, itemgetter("anchor")):
         shard.extend(of_anchor)
-        if len(shard) >= shard_segments:
-            yield _repeated_ranges(shard, window, folder)
+        if len(shard) >= SHARD_SEGMENTS:
+            yield _repeated_ranges(shard, anchors, folder)
             shard = []
     if shard:
-        yield _repeated_ranges(shard, window, folder)
+        yield _repeated_ranges(shard, anchors, folder)
 
 
-def _repeated_ranges(shard: list[dict], window: int, folder: str) -> pa.RecordBatch:
+def _repeated_ranges(shard: list[dict], anchors: Anchors, folder: str) -> pa.RecordBatch:
     """The runs of suffixes that share a whole window with a neighbour, as ranges of their texts."""
-    index = build_suffix_index([segment["text"] for segment in shard], folder)
+    strings, window = anchors.abridge([segment["text"] for segment in shard])
+    index = build_suffix_index(strings, folder)
     matches_above = index.common_prefixes >= window
     rows = np.flatnonzero(matches_above | np.roll(matches_above, -1))
     places = np.sort((index.strings[rows] << 32) + index.offsets[rows])
@@ -149,7 +147,7 @@ def _repeated_ranges(shard: list[dict], window: int, folder: str) -> pa.RecordBa
     owners, offsets = np.divmod(firsts, 2**32)
     doc_ids, checksums, bases = np.array([itemgetter(*_TEXT, "base")(row) for row in shard]).T
     starts = bases[owners] + offsets
-    ends = starts + (lasts - firsts) + window
+    ends = starts + (lasts - firsts) + anchors.window
     return pa.record_batch([doc_ids[owners], checksums[owners], starts, ends], _RANGE)
 
 
