@@ -1,15 +1,18 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain, filterfalse, pairwise
+from functools import cached_property
+from itertools import chain, count, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from cartwright.llm.corpus import texts_of
 
@@ -17,9 +20,11 @@ ID_TYPE = np.dtype("<u4")
 
 # The characters with the Unicode property White_Space.
 _WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACED_WORD = re.compile(f"[{_WHITE_SPACE}]*+[^{_WHITE_SPACE}]*+")
-_MAX_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 256
+_SPACE_RUN = re.compile(f"[{_WHITE_SPACE}][{_WHITE_SPACE}]+")
+
+# How byte-level BPE splits a text in which no run of white space is followed by a word.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+
 _TEXTS_PER_STEP = 128
 
 
@@ -29,57 +34,63 @@ def default_tokenizer_path() -> str:
 
 
 class Encoder:
-    """Gives a text's token ids as ``ID_TYPE`` bytes, exactly as its tokenizer does.
+    """Gives the token ids that a ``tokenizers`` definition gives, without adding special tokens.
 
-    A plain byte-level tokenizer never lets a token run from a word into the white space after it.
-    With such a tokenizer each distinct word is encoded once and remembered, which is several
-    times faster. Any other tokenizer is given whole texts.
+    A plain byte-level BPE is run by ``tiktoken`` on the same vocabulary, which is several times
+    faster. Any other tokenizer, and any text that spells a special token, is left to the library.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, without added special tokens."""
-        if not self._stops_at_word_ends():
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-        if len(self._known) > _MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        worded = [_SPACED_WORD.findall(text) for text in texts]
-        self._learn(list(set(filterfalse(self._known.__contains__, chain.from_iterable(worded)))))
-        return [b"".join(map(self._known.__getitem__, words)) for words in worded]
-
-    def _stops_at_word_ends(self) -> bool:
-        splitter = self._tokenizer.pre_tokenizer
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        return (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and all(re.fullmatch("[!-~]+", token.content) for token in added)
-            and not any(token.lstrip or token.rstrip for token in added)
+        parsed = json.loads(definition)
+        self._definition = definition
+        self._added_tokens = [token["content"] for token in parsed["added_tokens"]]
+        self._ranks = _merge_ranks(parsed)
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a whole text."""
+        if not self._ranks or any(token in text for token in self._added_tokens):
+            (encoding,) = self._general.encode_batch_fast([text], add_special_tokens=False)
+            return np.array(encoding.ids, ID_TYPE)
+        # The last character of a run of white space goes with the word after it.
+        cuts = [run.end() - 1 for run in _SPACE_RUN.finditer(text) if run.end() < len(text)]
+        parts = (text[start:end] for start, end in pairwise([0, *cuts, len(text)]))
+        return np.concatenate([self._fast.encode_to_numpy(part) for part in parts], dtype=ID_TYPE)
+
+    @cached_property
+    def _general(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _fast(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "byte-level", pat_str=_WORD_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
         )
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode many words per call, and part their ids by the bytes that each token spells."""
-        calls = [words[i : i + _WORDS_PER_CALL] for i in range(0, len(words), _WORDS_PER_CALL)]
-        encodings = (
-            self._tokenizer.encode_batch_fast([call], True, add_special_tokens=False)[0]
-            for call in calls
-        )
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
-        word_ends = np.cumsum([len(word.encode()) for word in words])
-        id_ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
-        packed, edges = ids.tobytes(), [0, *(id_ends * ID_TYPE.itemsize).tolist()]
-        self._known.update(zip(words, (packed[start:end] for start, end in pairwise(edges))))
+
+def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
+    """Each token's bytes and id, for a byte-level BPE with no options and ids in merge order."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if (
+        (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
+        or any([definition["normalizer"], splitter["add_prefix_space"], *map(model.get, options)])
+        or not splitter.get("use_regex", True)
+    ):
+        return None
+    # A vocabulary writes printable bytes as themselves, and the others as U+0100 onwards.
+    stand_ins = map(chr, count(256))
+    byte_of = {
+        chr(byte) if chr(byte).isprintable() and byte != ord(" ") else next(stand_ins): byte
+        for byte in range(256)
+    }
+    ids = model["vocab"]
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    if byte_of.keys() - ids.keys() or any(ids[a] >= ids[b] for a, b in pairwise(merged)):
+        return None
+    return {bytes(map(byte_of.get, token)): ids[token] for token in [*byte_of, *merged]}
 
 
 def token_pieces(
@@ -91,25 +102,23 @@ def token_pieces(
     Only a document longer than ``capacity`` is cut: its first piece takes the remainder, and all
     others are full. The tokenizer file is read here and sent to the executors.
     """
-    source = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
-    definition = docs.sparkSession.sparkContext.broadcast(source)
-    end_mark, width = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
+    definition = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
     numbers = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64()}
     row_type = pa.struct({**numbers, "ids": pa.binary()})
 
-    def pieces_of(doc_id: int, ids: bytes) -> Iterator[tuple]:
-        ids += end_mark
-        ends = reversed(range(len(ids) // width, 0, -capacity))
-        for piece, (start, end) in enumerate(pairwise([0, *ends])):
-            yield doc_id, piece, start, end - start, ids[start * width : end * width]
+    def pieces_of(doc_id: int, ids: np.ndarray) -> Iterator[tuple]:
+        ids = np.append(ids, np.array(end_id, ID_TYPE))
+        for piece, (start, end) in enumerate(pairwise([0, *range(len(ids), 0, -capacity)[::-1]])):
+            yield doc_id, piece, start, end - start, ids[start:end].tobytes()
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(definition.value)
+            encoder = encoder or Encoder(shared.value)
             for first in range(0, len(batch), _TEXTS_PER_STEP):
                 step = batch.slice(first, _TEXTS_PER_STEP).to_pydict()
-                rows = map(pieces_of, step["doc_id"], encoder.encode(step["text"]))
+                rows = map(pieces_of, step["doc_id"], map(encoder.encode, step["text"]))
                 yield pa.RecordBatch.from_struct_array(pa.array(chain(*rows), row_type))
 
     return texts_of(docs).mapInArrow(
