@@ -55,17 +55,17 @@ _COMPRESSION_LEVEL = 19
 
 # The alphabets that keys are written in, smallest first, and their sizes.
 _ALPHABETS = (
-    (re.compile(r"[0-9a-f-]+|[0-9A-F-]+"), 16),
-    (re.compile(r"(?=\D*\d)(?:[0-9a-z]+|[0-9A-Z]+)"), 36),
+    (re.compile(r"[0-9a-f-]+"), 16),
+    (re.compile(r"(?=\D*\d)[0-9a-z]+"), 36),
     (re.compile(r".+"), 64),
 )
 
 
 class NoveltyMeter:
-    """Measures strings against a zstandard dictionary of identifiers, in their usual casings."""
+    """Measures strings against a zstandard dictionary of identifiers, in snake and camel case."""
 
     def __init__(self, identifiers: Iterable[str] = IDENTIFIER_WORDS):
-        casings = (f"{word}_{word.upper()}_{word.title()}" for word in identifiers)
+        casings = (f"{word}_{word.title()}" for word in identifiers)
         dictionary = zstandard.ZstdCompressionDict(
             "_".join(casings).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT
         )
@@ -81,6 +81,9 @@ class NoveltyMeter:
         nearby = text[max(0, start - _SURROUNDING_CHARS) : end + _SURROUNDING_CHARS]
         # The first and last string may be the cut-off remains of such a copy.
         surroundings = nearby.replace(candidate, "").strip(candidate)
+        if candidate.isupper():
+            # Capitals throughout say nothing, but would be dear among lower-case text.
+            candidate, surroundings = candidate.lower(), surroundings.lower()
         marginal_bytes = self._size(f"{surroundings} {candidate}") - self._size(f"{surroundings} ")
         alphabet = next(size for pattern, size in _ALPHABETS if pattern.fullmatch(candidate))
         return 8 * marginal_bytes / (len(candidate) * math.log2(alphabet))
