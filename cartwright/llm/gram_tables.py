@@ -18,7 +18,7 @@ from cartwright.operators.joins import lookup
 KeysOf = Callable[[bytes], np.ndarray]
 
 MAX_HOT_KEYS = 2**20
-KEYS_PER_COUNT = 2**22
+KEYS_PER_COUNT = 2**21
 KEYS_PER_LOOKUP = 2**19
 
 # A Bloom filter of fixed size: a key's low bits choose a word, and three higher fields its bits.

@@ -6,21 +6,26 @@ around them. So a string is reported if it stands where a secret would, and addi
 surroundings costs about as many compressed bytes as a random string of its alphabet.
 """
 
-import math
+import random
 import re
+import string
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
+from statistics import fmean
 
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from zstandard import DICT_TYPE_RAWCONTENT, ZstdCompressionDict, ZstdCompressor
 
 from cartwright.llm.corpus import text_or_empty, texts_of
 
 KINDS = ("assign", "access", "hex", "novel")
 PLACEHOLDER = "[REDACTED]"
 
+# Names made of known words measure up to about 0.5, and random keys from about 0.8.
+MIN_NOVELTY = 0.7
+
 # Words of which names and placeholder values in code and configuration are commonly made.
 IDENTIFIER_WORDS = """
     access account address admin algorithm api application authentication authorization base
@@ -49,31 +54,32 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _SENSITIVE_WORDS = ("auth", "bearer", "credential", "key", "pass", "pwd", "secret", "token")
 _SENSITIVE_LEAD = re.compile(rf"(?:{'|'.join(_SENSITIVE_WORDS)})[^\n]*\s*\Z|://[^\s/:]*:\Z")
 _PRIVATE_KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*")
+_JOINERS_AS_SPACES = bytes.maketrans(b"_-", b"  ")
 _LEAD_CHARS = 40
 _SURROUNDING_CHARS = 512
 _COMPRESSION_LEVEL = 19
+_N_CONTROLS = 3
 
-# The alphabets that keys are written in, smallest first, and their sizes.
+# The forms that keys take, narrowest first, and the alphabet of each.
 _ALPHABETS = (
-    (re.compile(r"[0-9a-f-]+"), 16),
-    (re.compile(r"(?=\D*\d)[0-9a-z]+"), 36),
-    (re.compile(r".+"), 64),
+    (re.compile(r"[0-9a-f-]+"), string.digits + "abcdef"),
+    (re.compile(r"(?=\D*\d)[0-9a-z]+"), string.digits + string.ascii_lowercase),
+    (re.compile(r".+"), string.digits + string.ascii_letters),
 )
 
 
 class NoveltyMeter:
-    """Measures strings against a zstandard dictionary of identifiers, in snake and camel case."""
+    """Measures what a string adds to a list of identifiers, with its surroundings as dictionary.
+
+    The string can be copied in part from either. The list, in snake and camel case, also teaches
+    the compressor which letters are usual, however little text there is around the string.
+    """
 
     def __init__(self, identifiers: Iterable[str] = IDENTIFIER_WORDS):
-        casings = (f"{word}_{word.title()}" for word in identifiers)
-        dictionary = zstandard.ZstdCompressionDict(
-            "_".join(casings).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT
-        )
-        dictionary.precompute_compress(level=_COMPRESSION_LEVEL)
-        self._compressor = zstandard.ZstdCompressor(_COMPRESSION_LEVEL, dictionary)
+        self._primer = " ".join(f"{word.title()} {word}" for word in identifiers)
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        """A span's marginal compressed size, as a share of the entropy of a random string.
+        """A span's marginal compressed size, as a share of that of random strings in its place.
 
         Copies of the span are taken out of its surroundings, since a key used twice is no safer.
         """
@@ -84,15 +90,19 @@ class NoveltyMeter:
         if candidate.isupper():
             # Capitals throughout say nothing, but would be dear among lower-case text.
             candidate, surroundings = candidate.lower(), surroundings.lower()
-        marginal_bytes = self._size(f"{surroundings} {candidate}") - self._size(f"{surroundings} ")
-        alphabet = next(size for pattern, size in _ALPHABETS if pattern.fullmatch(candidate))
-        return 8 * marginal_bytes / (len(candidate) * math.log2(alphabet))
-
-    def _size(self, text: str) -> int:
-        return len(self._compressor.compress(text.encode()))
+        alphabet = next(letters for pattern, letters in _ALPHABETS if pattern.fullmatch(candidate))
+        dice = random.Random(0)
+        controls = ["".join(dice.choices(alphabet, k=len(candidate))) for _ in range(_N_CONTROLS)]
+
+        dictionary = ZstdCompressionDict(_spaced(surroundings), DICT_TYPE_RAWCONTENT)
+        compress = ZstdCompressor(_COMPRESSION_LEVEL, dictionary).compress
+        alone, own, *others = (
+            len(compress(_spaced(f"{self._primer} {added} "))) for added in ["", candidate, *controls]
+        )
+        return (own - alone) / (fmean(others) - alone)
 
 
-def find_secrets(text: str, meter: NoveltyMeter, min_novelty: float = 0.9) -> list[Span]:
+def find_secrets(text: str, meter: NoveltyMeter, min_novelty: float = MIN_NOVELTY) -> list[Span]:
     """The kind, start and end of each finding, by start and then in the order of ``KINDS``."""
     spans = [("access", *match.span()) for match in _ACCESS_KEY.finditer(text)]
     spans += [("hex", *match.span()) for match in _HEX_STRING.finditer(text)]
@@ -112,7 +122,7 @@ def find_secrets(text: str, meter: NoveltyMeter, min_novelty: float = 0.9) -> li
 
 
 def scan_secrets(
-    docs: DataFrame, identifiers: Sequence[str] = IDENTIFIER_WORDS, min_novelty: float = 0.9
+    docs: DataFrame, identifiers: Sequence[str] = IDENTIFIER_WORDS, min_novelty: float = MIN_NOVELTY
 ) -> DataFrame:
     """Per row: ``doc_id`` and ``spans``, each a ``kind`` with ``start`` and ``end`` in code points.
 
@@ -127,7 +137,7 @@ def scan_secrets(
 
 
 def redact_secrets(
-    docs: DataFrame, identifiers: Sequence[str] = IDENTIFIER_WORDS, min_novelty: float = 0.9
+    docs: DataFrame, identifiers: Sequence[str] = IDENTIFIER_WORDS, min_novelty: float = MIN_NOVELTY
 ) -> DataFrame:
     """``docs`` with each run of what ``scan_secrets`` finds replaced by ``PLACEHOLDER``.
 
@@ -137,6 +147,10 @@ def redact_secrets(
     return docs.withColumn("text", F.coalesce(findings["redacted"], "text"))
 
 
+def _spaced(text: str) -> bytes:
+    return text.encode().translate(_JOINERS_AS_SPACES)
+
+
 def _sensitive_candidates(text: str) -> Iterator[tuple[int, int]]:
     block_edges = [edge for block in _PRIVATE_KEY_BLOCK.finditer(text) for edge in block.span()]
     for match in _CANDIDATE.finditer(text):

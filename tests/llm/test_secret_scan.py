@@ -5,7 +5,13 @@ import string
 
 import pytest
 
-from cartwright.llm.secret_scan import NoveltyMeter, find_secrets, redact_secrets, scan_secrets
+from cartwright.llm.secret_scan import (
+    MIN_NOVELTY,
+    NoveltyMeter,
+    find_secrets,
+    redact_secrets,
+    scan_secrets,
+)
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, prose
 
@@ -64,9 +70,9 @@ def test_names_and_placeholders_compress_too_well_to_be_reported(value):
 def test_the_surrounding_text_and_the_dictionary_both_explain_a_name():
     text = "auth(quixoticZebraWombatFjord)"
     span = (5, len(text) - 1)
-    assert NoveltyMeter().novelty(text, *span) > 0.9
-    assert NoveltyMeter().novelty(f"{text} quixoticZebra ZebraWombatFjord;", *span) < 0.9
-    assert NoveltyMeter(["quixoticZebra", "WombatFjord"]).novelty(text, *span) < 0.9
+    assert NoveltyMeter().novelty(text, *span) > MIN_NOVELTY
+    assert NoveltyMeter().novelty(f"{text} quixoticZebra ZebraWombatFjord;", *span) < MIN_NOVELTY
+    assert NoveltyMeter(["quixoticZebra", "WombatFjord"]).novelty(text, *span) < MIN_NOVELTY
 
 
 @pytest.mark.parametrize("alphabet", [string.ascii_letters + string.digits, "0123456789ABCDEF"])
