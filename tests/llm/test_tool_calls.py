@@ -115,8 +115,9 @@ def test_every_fault_is_reported_and_no_event_is_dropped(link):
         answers(0, "open", conv_id=2),
     )
     assert [row[2:] for row in rows_of(events.drop("kind", "json"))] == [
-        *((call[0], problems) for call, problems in faulty),
-        *((call[0], []) for call, _ in faulty),
+        *((call[0], problems) for call, problems in faulty[:-2]),
+        *((call[0], []) for call, _ in faulty[:-2]),
+        *[("hen", ["cyclic_dependency"]), ("egg", ["cyclic_dependency"]), ("hen", []), ("egg", [])],
         *[("late", []), ("late", ["duplicate"]), ("open", ["unanswered"]), (None, ["unanswered"])],
         *[("late", []), ("late", ["duplicate"]), (None, ["orphan"]), ("open", ["orphan"])],
     ]
