@@ -99,7 +99,8 @@ def _passages(text: Column, is_license_file: Column) -> Column:
 
 def _term_frequencies(texts: DataFrame, text: str, *keys: str) -> DataFrame:
     """A row per text and ``term``, with the logarithmic frequency ``tf``."""
-    plain = F.replace(F.regexp_replace(F.lower(text), _NOISE, " "), F.lit("licenc"), F.lit("licens"))
+    one_spelling = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    plain = F.regexp_replace(one_spelling, _NOISE, " ")
     return (
         texts.select(*keys, F.explode(F.regexp_extract_all(plain, F.lit(_TERM), 0)).alias("term"))
         .groupBy(*keys, "term")
@@ -117,23 +118,25 @@ def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -
     idf = F.ln((n_licenses + 1) / F.coalesce(F.col("n_using"), F.lit(1)))
     weight = F.col("tf") * idf
 
-    rows = [{"template": i, "license": name, "text": text} for i, (name, text) in enumerate(templates)]
-    wordings = passages.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
+    def unit_weight(vector: str) -> Column:
+        return weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy(vector)))
+
+    listed = pa.table([range(len(templates)), *zip(*templates)], ["template", "license", "text"])
+    wordings = passages.sparkSession.createDataFrame(listed)
     wording_terms = _term_frequencies(wordings, "text", "template", "license")
     using = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("template")))
     postings = (
         wording_terms.withColumn("n_using", using)
-        .withColumn("posting", F.struct("template", "license", (weight / length).alias("unit")))
+        .withColumn("unit", unit_weight("template"))
         .groupBy("term", "n_using")
-        .agg(F.collect_list("posting").alias("postings"))
+        .agg(F.collect_list(F.struct("template", "license", "unit")).alias("postings"))
     )
 
     match = F.struct("license", "cosine", "n_shared")
     return (
         _term_frequencies(passages.distinct().repartition("digest"), "passage", "digest")
         .join(F.broadcast(postings), "term", "left")
-        .withColumn("own_unit", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("digest"))))
+        .withColumn("own_unit", unit_weight("digest"))
         .select("digest", "own_unit", F.inline("postings"))
         .groupBy("digest", "template", "license")
         .agg(

@@ -8,6 +8,8 @@ from cartwright.llm.kneser_ney import perplexities, train_kneser_ney
 from cartwright.operators.joins import lookup
 from cartwright.sources.scratch import materialize, release
 
+MIN_HELD_OUT_TEXTS = 3
+
 # Quantiles are read from a histogram of log10 perplexity with this many bins per unit.
 _BINS_PER_DECADE = 1000
 
@@ -29,9 +31,9 @@ def classify_quality(
     depends neither on the share of junk in the corpus nor on the number of copies of a text.
 
     A document is kept unless it is above its threshold; ties are kept. A null language is a
-    language of its own. A language without held-out trusted text has no threshold, and all its
-    documents are kept. An empty text is judged by how likely a trusted text is to end at once.
-    Rows that share an id are scored together and give one row.
+    language of its own. A language with under ``MIN_HELD_OUT_TEXTS`` such texts has no threshold,
+    and all its documents are kept. An empty text is judged by how likely a trusted text is to end
+    at once. Rows that share an id are scored together and give one row.
     """
     catalogue = materialize(
         texts_of(docs, F.col("lang").cast("string"))
@@ -64,14 +66,14 @@ def classify_quality(
 def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     """Each language's ``quantile`` of perplexity over distinct texts, rounded up to a bin edge."""
     language = Window.partitionBy("language")
-    share = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
+    n_up_to, n_all = (F.sum("count").over(rows) for rows in (language.orderBy("bin"), language))
     return (
         scored.groupBy("language", "text_hash")
         .agg(F.ceil(_BINS_PER_DECADE * F.log10(F.min("perplexity"))).alias("bin"))
         .groupBy("language", "bin")
         .count()
-        .withColumn("share", share)
-        .where(F.col("share") >= quantile)
+        .withColumn("is_reached", (n_up_to / n_all >= quantile) & (n_all >= MIN_HELD_OUT_TEXTS))
+        .where("is_reached")
         .groupBy("language")
         .agg(F.pow(10.0, F.min("bin") / _BINS_PER_DECADE).alias("quantile"))
     )

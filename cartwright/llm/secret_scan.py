@@ -96,9 +96,8 @@ class NoveltyMeter:
 
         dictionary = ZstdCompressionDict(_spaced(surroundings), DICT_TYPE_RAWCONTENT)
         compress = ZstdCompressor(_COMPRESSION_LEVEL, dictionary).compress
-        alone, own, *others = (
-            len(compress(_spaced(f"{self._primer} {added} "))) for added in ["", candidate, *controls]
-        )
+        frames = (_spaced(f"{self._primer} {added} ") for added in ["", candidate, *controls])
+        alone, own, *others = (len(compress(frame)) for frame in frames)
         return (own - alone) / (fmean(others) - alone)
 
 
@@ -141,10 +140,14 @@ def redact_secrets(
 ) -> DataFrame:
     """``docs`` with each run of what ``scan_secrets`` finds replaced by ``PLACEHOLDER``.
 
-    Every row and column is kept. Texts without a finding, null ones included, are unchanged.
+    Every row and column is kept. Texts without a finding, null ones included, are unchanged. A
+    column ``n_chars`` follows the texts that change.
     """
-    findings = _findings(text_or_empty(), identifiers, min_novelty)
-    return docs.withColumn("text", F.coalesce(findings["redacted"], "text"))
+    redacted = _findings(text_or_empty(), identifiers, min_novelty)["redacted"]
+    changes = {"text": redacted, "n_chars": F.length(redacted)}
+    return docs.withColumns(
+        {name: F.coalesce(value, name) for name, value in changes.items() if name in docs.columns}
+    )
 
 
 def _spaced(text: str) -> bytes:

@@ -72,7 +72,12 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2, n_blocks: int =
         splits = [(mask, part) for mask in masks for part in _choices(mask, n_blocks, max_distance)]
         masks = {part for _, part in splits}
         choices = spark.createDataFrame(pa.table(list(zip(*splits)), ["free", "part"]))
-        levels.append(materialize(_shared_buckets(members, choices)))
+        placed = _in_buckets(members, choices)
+        if levels:
+            # Two crowded buckets can be split into the same smaller one.
+            placed = placed.distinct()
+        shared = placed.groupBy(*_BUCKET).count().where("count > 1")
+        levels.append(materialize(lookup(placed, shared, _BUCKET, "inner")))
         members = levels[-1].where(is_crowded)
 
     settled = reduce(DataFrame.union, levels).where(~is_crowded)
@@ -114,13 +119,10 @@ def _choices(mask: int, n_blocks: int, n_free: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(blocks, min(n_free, len(blocks)))]
 
 
-def _shared_buckets(members: DataFrame, choices: DataFrame) -> DataFrame:
-    """Put each member in a bucket per choice of free blocks, and keep those that have company."""
-    # The number of choices follows from the block counts alone.
-    placed = members.join(F.broadcast(choices), "free").select(
+def _in_buckets(members: DataFrame, choices: DataFrame) -> DataFrame:
+    """A row per member and choice of free blocks, whose number follows from the block counts."""
+    return members.join(F.broadcast(choices), "free").select(
         "fingerprint",
         F.col("part").alias("free"),
         F.col("fingerprint").bitwiseAND(F.bitwise_not("part")).alias("fixed"),
     )
-    placed = placed.distinct()
-    return lookup(placed, placed.groupBy(*_BUCKET).count().where("count > 1"), _BUCKET, "inner")

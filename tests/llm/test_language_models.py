@@ -13,7 +13,7 @@ from tests.llm.corpora import by_id, documents, prose
 
 
 def decisions(text: str | None, depth: int):
-    """Each bit of a text, with the bits before it in its byte and the bytes before, nearest first."""
+    """Each bit, after the bits before it in its byte and the bytes before, nearest first."""
     padded = b"\xff" * depth + (text or "").encode().lower() + b"\xff"
     for i in range(depth, len(padded)):
         bits = f"{padded[i]:08b}"

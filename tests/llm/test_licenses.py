@@ -21,7 +21,8 @@ def commented(text: str, marker: str) -> str:
 
 def test_the_cosine_is_that_of_tf_idf_vectors(spark):
     templates = [("A", "license alpha"), ("B", "license beta")]
-    scanned = scan_licenses(files(spark, [(1, "r", "f", "Licence alpha ALPHA new")]), templates, 0.1)
+    noticed = files(spark, [(1, "r", "f", "Licence alpha ALPHA new")])
+    scanned = scan_licenses(noticed, templates, min_cosine=0.1)
     common, rare, twice = math.log(3 / 2), math.log(3), 1 + math.log(2)
     lengths = math.hypot(common, twice * rare, rare) * math.hypot(common, rare)
     cosine = (common**2 + twice * rare**2) / lengths
@@ -40,7 +41,7 @@ def test_every_wording_is_recognised_in_a_comment_and_mere_mentions_are_not(spar
         "My driving license ran out, so I asked for permission to renew it.": None,
     }
     rows = [(n, "r", f"f{n}", text) for n, text in enumerate([*texts, *others])]
-    found = [license for _, license in rows_of(scan_licenses(files(spark, rows)), "doc_id", "license")]
+    found = [name for _, name in rows_of(scan_licenses(files(spark, rows)), "doc_id", "license")]
     assert found == [*(identifier for identifier, _ in TEMPLATES), *others.values()]
 
 

@@ -50,7 +50,8 @@ def test_repeats_of_400_bytes_go_and_odd_rows_have_their_results(spark):
         *(f"{mark}{passage[500:899]}{mark}" for mark in "[]"),
         f"{prose(3, 100)}+{prose(4, 30)}-{prose(3, 100)}",
         *(f"{letter}{prose(5, 100)}{letter}" for letter in "éè"),
-        *["a" * 400, "b" * 401, "xyz" * 1000, long, long[55_000:70_000], "", None, "short", "short"],
+        *["a" * 400, "b" * 401, "xyz" * 1000, long, long[55_000:70_000]],
+        *["", None, "short", "short"],
     ]
     repeated = (50, prose(6, 100))
     rows = [*enumerate(texts), repeated, repeated, (50, prose(7, 100)), (None, "a" * 400)]

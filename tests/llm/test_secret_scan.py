@@ -61,7 +61,12 @@ def test_a_key_used_twice_does_not_hide_itself():
 
 @pytest.mark.parametrize(
     "value",
-    ["YOUR_API_KEY_GOES_HERE", "getAuthenticationProviderName", "x" * 32, "current_session_manager"],
+    [
+        "YOUR_API_KEY_GOES_HERE",
+        "getAuthenticationProviderName",
+        "current_session_manager",
+        "x" * 32,
+    ],
 )
 def test_names_and_placeholders_compress_too_well_to_be_reported(value):
     assert found(f"{CODE}auth({value})", "novel") == []

@@ -124,7 +124,7 @@ def test_every_fault_is_reported_and_no_event_is_dropped(link):
 
 
 def test_a_huge_conversation_and_odd_rows_are_numbered_without_gaps(link):
-    odd = [says(None, None, None), says(0, "x" * 2_000_000), says(0, ""), says(0, "?", conv_id=None)]
+    odd = [says(None, None, None), says(0, "x" * 2_000_000), says(0, ""), says(0, "", conv_id=None)]
     events = rows_of(link(*odd, *(says(turn, f"{turn}") for turn in range(1, 3000))))
     contents = [json.loads(text)["content"] for *_, text in events]
     assert [position for _, position, *_ in events] == list(range(3002))
