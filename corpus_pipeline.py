@@ -45,8 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with its credentials replaced by a placeholder and ``n_chars`` to match."""
-    n_chars = F.coalesce(F.length("text").cast("long"), "n_chars")
-    return redact_secrets(docs).withColumn("n_chars", n_chars)
+    return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
