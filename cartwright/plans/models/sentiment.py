@@ -2,24 +2,25 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.functions.columns import sum_or_zero
 from cartwright.functions.text import words
 from cartwright.functions.times import instant
-from cartwright.plans.models.training import DEFAULT_CUTOFF, saved
-from cartwright.sources.folders import job_folder
+from cartwright.operators.joins import salted_lookup
+from cartwright.plans.models.training import DEFAULT_CUTOFF
+from cartwright.sources.folders import job_folder, replace_folder
+from cartwright.sources.scratch import materialize, release
 from cartwright.sources.tables import read_table
 
 HIGHEST_UNHAPPY_STARS = 3
 
-# The model knows the most common words, as far as enough reviews show what they mean.
-VOCABULARY_SIZE = 2**16
-MIN_REVIEWS_PER_WORD = 6
+# Each word is taken to have this many more uses that say nothing, so that a rare one says little.
+NEUTRAL_USES = 20
+
+# Every review has this word once. Its log-odds are those of a review with no other.
+PRIOR_WORD = ""
 
 
 def predict_review_sentiment(
@@ -30,23 +31,39 @@ def predict_review_sentiment(
 ) -> DataFrame:
     """Score reviews that are unrated or written from ``cutoff`` on by how unhappy they sound.
 
-    Naive Bayes learns from the words of the rated reviews before the cutoff, in a single pass,
-    and is stored as ``sentiment_model``. ``unhappy`` is what the stars say, where there are any.
+    Naive Bayes learns from every word of the rated reviews before the cutoff. The model is the
+    table ``sentiment_model`` of each word's log-odds, and scoring is a join to it, so there is no
+    limit on the vocabulary. ``unhappy`` is what the stars say, where there are any.
     """
     output_dir = job_folder(spark, "predict_review_sentiment", output_dir)
     stars = F.col("stars")
     unhappy = F.when(stars.between(1, 5), stars <= HIGHEST_UNHAPPY_STARS)
-    reviews = read_table(spark, data_dir, "reviews").withColumns(
-        {"unhappy": unhappy, "words": words("body")}
+    uses = read_table(spark, data_dir, "reviews").withColumns(
+        {"unhappy": unhappy, "word": F.explode(F.array_append(words("body"), PRIOR_WORD))}
     )
     is_example = unhappy.isNotNull() & (F.col("written_ts") < instant(cutoff))
-    examples = reviews.where(is_example).select(unhappy.cast("long").alias("label"), "words")
-    # A few blank reviews of each kind keep both classes and one word in even the smallest model.
-    prior = spark.range(MIN_REVIEWS_PER_WORD, numPartitions=1).select(F.col("id") % 2, F.lit([""]))
-
-    counter = CountVectorizer(vocabSize=VOCABULARY_SIZE, minDF=MIN_REVIEWS_PER_WORD)
-    learner = Pipeline(stages=[counter.setInputCol("words").setOutputCol("features"), NaiveBayes()])
-    model = saved(learner.fit(examples.union(prior)), f"{output_dir}/sentiment_model")
-    return model.transform(reviews.where(~is_example)).select(
-        "review_id", "unhappy", vector_to_array("probability")[1].alias("unhappy_score")
+    counts = materialize(
+        uses.where(is_example)
+        .groupBy("word")
+        .agg(F.count_if("unhappy").alias("n_unhappy"), F.count_if(~unhappy).alias("n_happy"))
+    )
+    model = replace_folder(_log_odds(counts), f"{output_dir}/sentiment_model")
+    release(counts)
+
+    to_score = uses.where(~is_example).select("review_id", "unhappy", "word")
+    return (
+        salted_lookup(to_score, model, "word")
+        .groupBy("review_id", "unhappy")
+        .agg((1 / (1 + F.exp(-sum_or_zero("log_odds")))).alias("unhappy_score"))
+    )
+
+
+def _log_odds(counts: DataFrame) -> DataFrame:
+    """How far each word speaks for an unhappy review; decimals add up alike in any order."""
+    n_unhappy, n_happy, is_prior = F.col("n_unhappy"), F.col("n_happy"), F.col("word") == PRIOR_WORD
+    unhappy_share = (sum_or_zero(n_unhappy) + 1) / (sum_or_zero(n_unhappy + n_happy) + 2)
+    (share,) = counts.where(~is_prior).agg(unhappy_share).first()
+    odds = F.when(is_prior, (n_unhappy + 1) / (n_happy + 1)).otherwise(
+        (n_unhappy / share + NEUTRAL_USES) / (n_happy / (1 - share) + NEUTRAL_USES)
     )
+    return counts.select("word", F.ln(odds).cast("decimal(12,9)").alias("log_odds"))
