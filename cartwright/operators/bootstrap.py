@@ -2,10 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.joins import lookup
+from cartwright.sources.scratch import materialize
 
 # A task holds one count per value of a shard and resample.
 VALUES_PER_SHARD = 1024
@@ -22,38 +23,31 @@ def bootstrap_means(
     """Per group and ``resample``, the ``mean`` of as many draws with replacement as it has members.
 
     ``counts`` is a stored table with one row per group and value; ``weight`` counts its members.
-    A group's values are hashed into shards. Every shard works out the same multinomial split of
-    the draws between shards, and then draws its own part. Seeds depend only on the group and the
-    shard, so reruns and retried tasks give the same means.
+    A group's values are hashed into shards, which are the leaves of a binary tree. Each node
+    splits its draws between its halves by a binomial. A shard repeats the splits on its own path
+    from the root, and then draws its part, so its work grows only with the tree's height. Seeds
+    depend only on the group and the node, so reruns and retried tasks give the same means.
     """
     groups = counts.groupBy(*keys).agg(F.ceil(F.count("*") / values_per_shard).alias("n_shards"))
-    shards = (
+    shards = materialize(
         lookup(counts, groups, keys)
-        .groupBy(*keys, F.pmod(F.xxhash64(value), "n_shards").alias("shard"))
+        .groupBy(*keys, "n_shards", F.pmod(F.xxhash64(value), "n_shards").alias("shard"))
         .agg(
             F.sort_array(F.collect_list(F.struct(value, weight))).alias("rows"),
             F.sum(weight).alias("size"),
         )
     )
-    by_shard = Window.partitionBy(*keys).orderBy("shard")
-    whole_group = by_shard.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    layout = shards.select(
-        *keys,
-        "shard",
-        (F.row_number().over(by_shard) - 1).alias("position"),
-        F.collect_list("size").over(whole_group).alias("sizes"),
-    )
     parts = _resampler(n_resamples)(
         F.shiftrightunsigned(F.xxhash64(*keys), 1),
-        "position",
-        "sizes",
+        "shard",
+        "path",
         F.col("rows")[value].cast("array<double>"),
         F.col("rows")[weight],
     )
     # Decimals add up to the same mean in any order.
     mean = F.sum(F.col("part").cast("decimal(30,12)")).cast("double")
     return (
-        shards.join(layout, [*keys, "shard"])
+        shards.join(_paths(shards, keys), [*keys, "shard"])
         # Shards are small but slow to resample, so they must not be coalesced by size.
         .repartition(counts.sparkSession.sparkContext.defaultParallelism)
         .select(*keys, F.posexplode(parts).alias("resample", "part"))
@@ -62,19 +56,36 @@ def bootstrap_means(
     )
 
 
+def _paths(shards: DataFrame, keys: list[str]) -> DataFrame:
+    """Each shard's ancestors from the root down: their height, members, and those on the left."""
+    root_height = F.greatest(F.ceil(F.log2("n_shards")), F.lit(1)).cast("int")
+    steps = (
+        shards.drop("rows")
+        .withColumn("height", F.explode(F.sequence(F.lit(1), root_height)))
+        .withColumn("node", F.expr("shiftright(shard, height)"))
+    )
+    on_the_left = F.col("size") * (1 - F.getbit("shard", F.col("height") - 1))
+    node = [*keys, "height", "node"]
+    nodes = steps.groupBy(*node).agg(F.sum("size").alias("total"), F.sum(on_the_left).alias("left"))
+    path = F.sort_array(F.collect_list(F.array("height", "total", "left")), asc=False)
+    return lookup(steps, nodes, node).groupBy(*keys, "shard").agg(path.alias("path"))
+
+
 def _resampler(n_resamples: int):
     """A function from shards to their part of each resample's mean.
 
     It is a closure so that it travels by value: executors need numpy, but not this package.
     """
 
-    def resample(seed, position, sizes, values, weights):
-        n_members = sum(sizes)
-        split = np.random.default_rng(seed)
-        shares = np.divide(sizes, n_members)
-        n_draws = [split.multinomial(n_members, shares)[position] for _ in range(n_resamples)]
-        own = np.random.default_rng([seed, position + 1])
-        draws = own.multinomial(n_draws, np.divide(weights, sizes[position]))
+    def resample(seed, shard, path, values, weights):
+        _, n_members, _ = path[0]
+        n_draws = np.full(n_resamples, n_members)
+        for height, total, left in path:
+            node = np.random.default_rng([seed, height, shard >> height])
+            to_the_left = node.binomial(n_draws, left / total)
+            n_draws = n_draws - to_the_left if shard >> (height - 1) & 1 else to_the_left
+        own = np.random.default_rng([seed, 0, shard])
+        draws = own.multinomial(n_draws, np.divide(weights, sum(weights)))
         return (draws * values).sum(axis=1) / n_members
 
     def resample_shards(*columns: pa.Array) -> pa.Array:
