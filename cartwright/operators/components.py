@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.joins import lookup
-from cartwright.sources.scratch import materialize
+from cartwright.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not merges or not edges.isEmpty():
         merges.append(materialize(_choose_merges(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        spent, edges = edges, materialize(_contract(edges, merges[-1]))
+        release(spent)
 
     labels = merges.pop()
     for merge in reversed(merges):

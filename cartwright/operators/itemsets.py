@@ -5,8 +5,10 @@ them several times, so pass a stored table.
 """
 
 from functools import reduce
+from itertools import combinations, count
+from math import comb
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.joins import lookup, salted_lookup
@@ -14,46 +16,33 @@ from cartwright.operators.ranking import top_k
 from cartwright.sources.scratch import materialize
 
 ITEMS_PER_BLOCK = 256
+MAX_SIGNATURES_PER_ITEM = 64
 
 
 def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     """The pairs ``item_a`` < ``item_b`` found in at least ``min_baskets``, with ``n_baskets``.
 
-    Candidates come from a prefix filter (Chaudhuri, Ganti and Kaushik, "A primitive operator for
-    similarity joins in data cleaning", 2006). Each item sets its ``min_baskets - 1`` largest
-    baskets aside. A frequent pair still meets in a basket that neither has set aside, and the
-    rest of its count is then looked up. So rare items, and baskets larger than all others,
-    propose no pairs at all.
+    An item is scarce if its baskets give few choices of ``min_baskets``. Two scarce items are
+    joined on those choices, so they meet only if they are a frequent pair, however large their
+    baskets. All other pairs go through a prefix filter.
     """
+    n_many = next(n for n in count(min_baskets) if comb(n, min_baskets) > MAX_SIGNATURES_PER_ITEM)
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     sized = materialize(salted_lookup(contents, sizes, "basket"))
-    place = F.struct("size", "basket")
-    largest = top_k(sized, ["item"], [F.desc("size"), F.desc("basket")], min_baskets, "rank")
-    limits = materialize(
-        largest.groupBy("item")
+    rank = F.col("rank")
+    items = materialize(
+        top_k(sized, ["item"], [F.desc("size"), F.desc("basket")], n_many, "rank")
+        .groupBy("item")
         .agg(
-            F.min(place).alias("limit"),
-            F.collect_list(F.when(F.col("rank") < min_baskets, F.col("basket"))).alias("aside"),
-            F.count("*").alias("n_largest"),
+            F.max(F.when(rank == min_baskets, F.struct("size", "basket"))).alias("limit"),
+            F.collect_list(F.when(rank < min_baskets, F.col("basket"))).alias("aside"),
+            F.sort_array(F.collect_list("basket")).alias("baskets"),
+            (F.count("*") < n_many).alias("is_scarce"),
         )
-        .where(F.col("n_largest") == min_baskets)
-    )
-    limited = salted_lookup(sized, limits.select("item", "limit"), "item", "inner")
-    candidates = _count_meetings(materialize(limited.where(place <= F.col("limit"))))
-
-    # The leading item has the lower limit, so it set aside every common basket not yet counted.
-    probes = lookup(candidates, limits.select("item", "aside"), "item").withColumn(
-        "basket", F.explode_outer("aside")
-    )
-    present = contents.select("basket", F.col("item").alias("other"), F.lit(True).alias("found"))
-    return (
-        lookup(probes, present, ["basket", "other"])
-        .groupBy(
-            F.least("item", "other").alias("item_a"), F.greatest("item", "other").alias("item_b")
-        )
-        .agg((F.max("n_meetings") + F.count("found")).alias("n_baskets"))
-        .where(F.col("n_baskets") >= min_baskets)
+        .where(F.col("limit").isNotNull())
     )
+    of_scarce_items = _pairs_by_signature(items.where("is_scarce"), min_baskets, n_many - 1)
+    return _pairs_by_prefix(sized, items, min_baskets).unionByName(of_scarce_items)
 
 
 def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
@@ -87,18 +76,68 @@ def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
     return found.join(covered.distinct(), "items", "left").fillna(True, "is_maximal")
 
 
-def _count_meetings(prefixes: DataFrame) -> DataFrame:
-    """How often two items meet in their prefixes; large baskets are joined block by block."""
+def _pairs_by_signature(scarce: DataFrame, min_baskets: int, max_baskets: int) -> DataFrame:
+    """Items that share n baskets share n-choose-``min_baskets`` signatures, which tells n."""
+    choices = F.from_json(
+        F.lit(str([list(choice) for choice in combinations(range(max_baskets), min_baskets)])),
+        "array<array<int>>",
+    )
+    possible = F.filter(choices, lambda choice: F.array_max(choice) < F.size("baskets"))
+    signed = scarce.withColumn("choice", F.explode(possible)).select(
+        "item", "limit", F.transform("choice", lambda i: F.get("baskets", i)).alias("venue")
+    )
+    shared = signed.groupBy("venue").agg(F.count("*").alias("size")).where("size > 1")
+    members = materialize(lookup(signed, shared, "venue", "inner"))
+    n_shared = F.lit([comb(n, min_baskets) for n in range(1, max_baskets + 1)]).cast("array<long>")
+    n_baskets = F.array_position(n_shared, F.col("n_meetings")).alias("n_baskets")
+    return _count_meetings(members, members).select(*_in_order(), n_baskets)
+
+
+def _pairs_by_prefix(sized: DataFrame, items: DataFrame, min_baskets: int) -> DataFrame:
+    """The frequent pairs in which at most one item is scarce.
+
+    See Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins in data
+    cleaning", 2006. Each item sets its ``min_baskets - 1`` largest baskets aside. A frequent pair
+    still meets in a basket that neither has set aside, and the rest of its count is then looked
+    up. So baskets larger than all others propose no pairs at all.
+    """
+    limited = salted_lookup(sized, items.select("item", "limit", "is_scarce"), "item", "inner")
+    prefixes = materialize(limited.where(F.struct("size", "basket") <= F.col("limit")))
+    # A basket has a venue for its scarce leaders, to which only the other items follow.
+    venue = F.array("basket", F.col("is_scarce").cast(sized.schema["basket"].dataType))
+    visited = F.when(F.col("is_scarce"), F.lit([False])).otherwise(F.lit([False, True]))
+    followers = prefixes.withColumn("is_scarce", F.explode(visited)).withColumn("venue", venue)
+    candidates = _count_meetings(prefixes.withColumn("venue", venue), followers)
+
+    # The leading item has the lower limit, so it set aside every common basket not yet counted.
+    probes = lookup(candidates, items.select("item", "aside"), "item").withColumn(
+        "basket", F.explode_outer("aside")
+    )
+    present = sized.select("basket", F.col("item").alias("other"), F.lit(True).alias("found"))
+    return (
+        lookup(probes, present, ["basket", "other"])
+        .groupBy(*_in_order())
+        .agg((F.max("n_meetings") + F.count("found")).alias("n_baskets"))
+        .where(F.col("n_baskets") >= min_baskets)
+    )
+
+
+def _in_order() -> tuple[Column, Column]:
+    return F.least("item", "other").alias("item_a"), F.greatest("item", "other").alias("item_b")
+
+
+def _count_meetings(leaders: DataFrame, followers: DataFrame) -> DataFrame:
+    """In how many venues an ``item`` meets an ``other`` after it; large ones are cut in blocks."""
     n_blocks = F.ceil(F.col("size") / ITEMS_PER_BLOCK)
     turn = F.struct("limit", "item")
-    leaders = prefixes.select(
-        "basket", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"), turn.alias("leader")
+    leaders = leaders.select(
+        "venue", F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"), turn.alias("leader")
     )
-    followers = prefixes.select(
-        "basket", F.pmod(F.xxhash64("item"), n_blocks).alias("block"), turn.alias("follower")
+    followers = followers.select(
+        "venue", F.pmod(F.xxhash64("item"), n_blocks).alias("block"), turn.alias("follower")
     )
     return (
-        leaders.join(followers, ["basket", "block"])
+        leaders.join(followers, ["venue", "block"])
         .where(F.col("leader") < F.col("follower"))
         .groupBy(F.col("leader.item").alias("item"), F.col("follower.item").alias("other"))
         .agg(F.count("*").alias("n_meetings"))

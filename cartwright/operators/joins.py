@@ -25,20 +25,23 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, on: str, how: str = "left") -> DataFrame:
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left"
+) -> DataFrame:
     """``lookup`` for ``rows`` that are read straight from files, with their hot keys salted.
 
     Adaptive execution sees only compressed bytes, and overlooks hot keys whose rows compress
     well. Here those rows are dealt out by their position, and only their keys' table rows are
     repeated. A retried task reads its files in the same order, and so deals the same way.
     """
-    is_hot = hot_keys(rows, [on])
+    keys = [on] if isinstance(on, str) else on
+    is_hot = hot_keys(rows, keys)
     if is_hot is None:
         return lookup(rows, table, on, how)
     n_salts = F.when(is_hot, min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.monotonically_increasing_id()), n_salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(repeated, [on, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def asof_join(

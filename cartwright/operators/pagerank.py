@@ -12,12 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.joins import lookup
-from cartwright.sources.scratch import materialize
+from cartwright.session import shuffle_partitions
+from cartwright.sources.scratch import materialize, release
 
 STEPS_PER_PASS = 8
 
-# The ranks of one pass take 80 bytes per node, so a broadcast stays below about 100 MB.
-MAX_BROADCAST_NODES = 1_000_000
+# A step sends ten rows of about 60 bytes per node, so a broadcast stays below about 120 MB.
+MAX_BROADCAST_NODES = 200_000
+
+# A source's links are dealt into lanes of about this many, each of which may go to another task.
+LINKS_PER_LANE = 100_000
+
+# The lane of the one link by which each node hands its earlier ranks on to itself.
+_HISTORY_LANE = -1
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -26,13 +33,34 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     ``links`` has ``source``, ``target`` and ``weight``. A link of weight 0 only declares its
     nodes. Iteration ends when a step changes no score by more than ``tolerance`` of itself.
     """
-    links = materialize(_link_shares(links, damping))
-    ranks = links.where("source = target").select(F.col("source").alias("node"), F.lit(1.0))
-    can_broadcast = ranks.count() <= MAX_BROADCAST_NODES
+    shares = materialize(_link_shares(links, damping))
+    nodes = shares.where(F.col("lane") == _HISTORY_LANE)
+    can_broadcast = nodes.count() <= MAX_BROADCAST_NODES
+    # The links are shuffled once. If an executor is lost, its cached part is read again.
+    keys = ["target"] if can_broadcast else ["source", "lane"]
+    n_partitions = shuffle_partitions(links.sparkSession)
+    arranged = shares.repartition(n_partitions, *keys).sortWithinPartitions(*keys).persist()
+    try:
+        arranged.count()
+        start = nodes.select(F.col("source").alias("node"), "n_lanes", F.lit(1.0).alias("rank"))
+        ranks = _converge(arranged, start, can_broadcast, damping, tolerance)
+    finally:
+        arranged.unpersist()
+    release(shares)
+    total = ranks.agg(F.sum("rank")).scalar()
+    return ranks.select("node", (F.col("rank") / total).alias("score"))
+
+
+def _converge(
+    links: DataFrame, ranks: DataFrame, can_broadcast: bool, damping: float, tolerance: float
+) -> DataFrame:
+    spent = []
     guaranteed = float("inf")
     extrapolate = True
     while True:
         iterates = materialize(_iterate(links, ranks, can_broadcast))
+        release(*spent)
+        spent = [iterates]
         change, relative_change, products = _measure(iterates)
         # Plain steps always shrink the change by the damping factor. Should extrapolation ever
         # do worse than that, it is given up, so that convergence is certain.
@@ -41,45 +69,65 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
 
         rank = F.col(iterates.columns[-1])
         if extrapolate:
-            blend = zip(iterates.columns[2:], _blend_weights(products))
+            blend = zip(iterates.columns[-STEPS_PER_PASS:], _blend_weights(products))
             rank = F.greatest(sum(F.col(name) * weight for name, weight in blend), F.lit(1.0))
-        ranks = iterates.select("node", rank.alias("rank"))
+        ranks = iterates.select("node", "n_lanes", rank.alias("rank"))
         if relative_change <= tolerance:
-            total = ranks.agg(F.sum("rank")).scalar()
-            return ranks.select("node", (F.col("rank") / total).alias("score"))
+            return ranks
 
 
 def _link_shares(links: DataFrame, damping: float) -> DataFrame:
-    """The share of its source's rank that each link passes on, with one self-link per node."""
+    """The ``share`` of its source's rank that each link passes on, and the link's ``lane``.
+
+    Every node has two links to itself, which also tell its ``n_lanes``. One adds the ``jump``
+    that each step gives it, and the other carries its history.
+    """
     self_links = links.select(F.explode(F.array("source", "target")).alias("source")).withColumns(
         {"target": F.col("source"), "weight": F.lit(0)}
     )
     weights = links.unionByName(self_links).groupBy("source", "target").agg(
         F.sum("weight").alias("weight")
     )
-    totals = links.groupBy("source").agg(F.sum("weight").alias("out_weight"))
+    totals = links.groupBy("source").agg(
+        F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / LINKS_PER_LANE).alias("n_lanes")
+    )
+    n_lanes = F.coalesce("n_lanes", F.lit(1)).cast("int")
+    lane = F.pmod(F.hash("target"), n_lanes)
+    is_self, is_history = F.col("source") == F.col("target"), F.col("lane") == _HISTORY_LANE
+    lanes = F.when(is_self, F.array(lane, F.lit(_HISTORY_LANE))).otherwise(F.array(lane))
     share = F.coalesce(damping * F.try_divide("weight", "out_weight"), F.lit(0.0))
-    return lookup(weights, totals, "source").select("source", "target", share.alias("share"))
+    return (
+        lookup(weights, totals, "source")
+        .withColumn("lane", F.explode(lanes))
+        .select(
+            "source",
+            "lane",
+            "target",
+            F.when(is_history, 1.0).otherwise(share).alias("share"),
+            (is_self & ~is_history).cast("int").alias("jump"),
+            F.when(is_self, n_lanes).alias("n_lanes"),
+        )
+    )
 
 
 def _iterate(links: DataFrame, ranks: DataFrame, can_broadcast: bool) -> DataFrame:
     """Each node with its rank at the start and after every step of one pass.
 
-    Earlier ranks travel along the self-links, so that each step reads its predecessor only once.
-    If ranks are broadcast, one shuffle of the links by target serves all the steps.
+    Only a node's newest rank goes along its links. The earlier ones take its history link, so
+    each step reads its predecessor once, and the links never move.
     """
-    by_target = links.repartition("target")
-    iterates = ranks.toDF("node", "rank_0")
+    iterates = ranks.withColumn("step", F.lit(0))
     for step in range(STEPS_PER_PASS):
-        senders = iterates.withColumnRenamed("node", "source")
-        if can_broadcast:
-            sent = by_target.join(F.broadcast(senders), "source")
-        else:
-            sent = lookup(links, senders, "source", "inner")
-        kept = [f"max(if(source = target, rank_{n}, NULL)) AS rank_{n}" for n in range(step + 1)]
-        received = f"1 + sum(share * rank_{step}) AS rank_{step + 1}"
-        iterates = sent.groupBy(F.col("target").alias("node")).agg(*map(F.expr, [*kept, received]))
-    return iterates
+        lanes = f"explode(sequence({_HISTORY_LANE}, if(step = {step}, n_lanes, 0) - 1)) AS lane"
+        senders = iterates.selectExpr("node AS source", lanes, "step", "rank")
+        iterates = (
+            links.join(senders.hint("broadcast" if can_broadcast else "merge"), ["source", "lane"])
+            .withColumn("step", F.expr(f"if(lane = {_HISTORY_LANE}, step, step + 1)"))
+            .groupBy(F.col("target").alias("node"), "step")
+            .agg(F.expr("max(n_lanes) AS n_lanes"), F.expr("sum(share * rank + jump) AS rank"))
+        )
+    columns = (f"max(if(step = {n}, rank, NULL)) AS rank_{n}" for n in range(STEPS_PER_PASS + 1))
+    return iterates.groupBy("node").agg(F.max("n_lanes").alias("n_lanes"), *map(F.expr, columns))
 
 
 def _measure(iterates: DataFrame) -> tuple[float, float, np.ndarray]:

@@ -3,10 +3,12 @@
 import random
 from collections import Counter
 from itertools import combinations, pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from cartwright.operators import itemsets
 from cartwright.operators import pagerank as pagerank_module
 from cartwright.operators.components import connected_components
 from cartwright.operators.itemsets import frequent_pairs, frequent_sets
@@ -75,6 +77,26 @@ def test_pagerank_converges_on_cycles_sinks_and_lone_nodes(spark, monkeypatch, b
     assert dict(rows_of(scores)) == pytest.approx(solve_pagerank(links), rel=1e-7)
 
 
+def test_without_broadcasts_a_hub_is_split_and_the_links_never_move(spark, monkeypatch, capsys):
+    monkeypatch.setattr(pagerank_module, "MAX_BROADCAST_NODES", 0)
+    monkeypatch.setattr(pagerank_module, "LINKS_PER_LANE", 10)
+    iterate = pagerank_module._iterate
+
+    def inspected(links, *others):
+        hub_tasks = links.where("source = 0 AND target > 0").selectExpr("spark_partition_id()")
+        assert hub_tasks.distinct().count() > 4
+        iterate(links, *others).explain()
+        plan = [step.strip(" :+-") for step in capsys.readouterr().out.splitlines()]
+        scans = [n for n, step in enumerate(plan) if step.startswith("InMemoryTableScan")]
+        assert scans and not any("Exchange" in step for n in scans for step in plan[n - 3 : n])
+        return iterate(links, *others)
+
+    monkeypatch.setattr(pagerank_module, "_iterate", inspected)
+    links = [(0, leaf, leaf) for leaf in range(1, 200)]
+    scores = pagerank(spark.createDataFrame(links, "source LONG, target LONG, weight LONG"))
+    assert dict(rows_of(scores)) == pytest.approx(solve_pagerank(links), rel=1e-7)
+
+
 @pytest.mark.parametrize("data", ["small_shop", "messy_shop"])
 def test_product_ranks_solve_the_browsing_graph(spark, request, data):
     data_dir = request.getfixturevalue(data)
@@ -127,6 +149,19 @@ def test_giant_baskets_count_without_their_billions_of_pairs_being_listed(spark)
     assert rows_of(pairs) == [(*pair, 3) for pair in small]
 
 
+def test_many_bulk_baskets_propose_no_pairs_that_are_not_frequent(spark, monkeypatch):
+    # Each item is in the three baskets named by its digits, so no two share all of theirs.
+    items = range(24**3)
+    bulk = [[n for n in items if n // 24**p % 24 == d] for p in range(3) for d in range(24)]
+    twinned = [[*basket, -1] if 0 in basket else basket for basket in bulk]
+    count_meetings = itemsets._count_meetings
+    spy = Mock(wraps=count_meetings)
+    monkeypatch.setattr(itemsets, "_count_meetings", spy)
+
+    assert rows_of(frequent_pairs(contents_of(spark, twinned), 3)) == [(-1, 0, 3)]
+    assert sum(count_meetings(*call.args).count() for call in spy.call_args_list) == 1
+
+
 def test_frequent_sets_of_any_size_are_exact(spark, baskets):
     counts = Counter(
         items
