@@ -7,6 +7,7 @@ The sample decides only how work is shared out; it never changes a result.
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -43,16 +44,28 @@ class OrderedGroups:
         positions = sized_by.select(*keys, *order)
         position = F.struct(*keys, *order)
         group = F.xxhash64(F.lit(0), *keys)
-        cuts = self._draw_cuts(positions).select(F.to_json(position, _EXACT_TIMES), group).collect()
+        described = F.to_json(position, _EXACT_TIMES), group, F.xxhash64(*keys, *order)
+        cuts = self._draw_cuts(positions).select(*described).collect()
 
+        self._floods = sorted({cut[2] for cut, following in pairwise(cuts) if cut == following})
         self._slice = None
         if cuts:
             # Spark folds this into one literal array, of at most MAX_CUTS positions.
-            listed = F.lit("[" + ",".join(cut for cut, _ in cuts) + "]")
+            listed = F.lit("[" + ",".join(cut for cut, _, _ in cuts) + "]")
             sorted_cuts = F.from_json(listed, ArrayType(positions.schema), _EXACT_TIMES)
-            self._is_cut = group.isin(sorted({cut_group for _, cut_group in cuts}))
+            self._is_cut = group.isin(sorted({cut_group for _, cut_group, _ in cuts}))
             self._slice = F.when(self._is_cut, count_below(sorted_cuts, position))
 
+    def thin_floods(self, df: DataFrame) -> DataFrame:
+        """Drop the exact copies among rows whose position fills a whole slice.
+
+        No cut can part such rows. They show as repeated cuts, so no further sample is needed.
+        """
+        if not self._floods:
+            return df
+        is_flood = F.xxhash64(*self._keys, *self._order).isin(self._floods)
+        return df.where(~is_flood).union(df.where(is_flood).distinct())
+
     def running_sum(self, df: DataFrame, **values: ColumnOrName) -> DataFrame:
         """Add the sum of each value, which must not be null, up to and including the row."""
         return self._scan(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartwright.functions.times import time_slot
 from cartwright.operators.joins import lookup
 from cartwright.operators.skew import hot_keys
+from cartwright.sources.scratch import materialize
 
 
 def with_slot(events: DataFrame, key: str, ts: str, gap: timedelta) -> DataFrame:
@@ -41,6 +42,7 @@ def aggregate_sessions(
 
     An ordinary key is deduplicated, numbered and aggregated after a single shuffle. A key too
     busy for one task gets its numbers from its slots, and its events are never brought together.
+    ``events`` is scanned twice: to find such keys, and to part their rows from the others.
     """
 
     def per_session(numbered: DataFrame) -> DataFrame:
@@ -61,7 +63,8 @@ def aggregate_sessions(
     is_busy = hot_keys(events, [key])
     if is_busy is None:
         return by_sorting(events)
-    return by_sorting(events.where(~is_busy)).union(by_slots(events.where(is_busy)))
+    parted = materialize(events.withColumn("_busy", is_busy.cast("int")), partition_by="_busy")
+    return by_sorting(parted.where("_busy = 0")).union(by_slots(parted.where("_busy = 1")))
 
 
 def _numbered(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwright.operators.ordered import OrderedGroups
 from cartwright.operators.ranking import latest
-from cartwright.operators.skew import thin_floods
+from cartwright.sources.scratch import materialize
 
 SOLD_STATUSES = ("paid", "shipped", "delivered")
 EVENT_NAMES = ("open", "search", "view", "cart", "checkout", "purchase", "error")
@@ -66,12 +66,14 @@ def with_previous_event(app_log: DataFrame, actor: str, column: str) -> DataFram
     """Each event once, with the ``column`` and time of the same actor's event ``before`` it.
 
     Events are ordered by time and then by id; those without an actor or a time are left out.
-    Copies are sorted next to each other, so dropping them takes no shuffle of its own.
+    Copies are sorted next to each other, so dropping them takes no shuffle of its own. The log is
+    scanned once, into a narrow copy that is sampled for busy actors and floods alike.
     """
-    rows = app_log.select(actor, "event_ts", "event_id", column).dropna(subset=[actor, "event_ts"])
+    narrow = app_log.select(actor, "event_ts", "event_id", column)
+    rows = materialize(narrow.dropna(subset=[actor, "event_ts"]))
     in_time_order = OrderedGroups([actor], ["event_ts", "event_id"], sized_by=rows)
     linked = in_time_order.previous(
-        thin_floods(rows, ["event_id"]), before=F.struct("event_id", "event_ts", column)
+        in_time_order.thin_floods(rows), before=F.struct("event_id", "event_ts", column)
     )
     return linked.where(~F.col("event_id").eqNullSafe(F.col("before.event_id")))
 

@@ -51,6 +51,12 @@ def test_a_flood_of_copies_is_thinned_and_lesser_copies_stay(spark):
     assert rows_of(thin_floods(df, ["id"])) == [(row_id,) for row_id in expected]
 
 
+def test_the_sample_that_places_the_cuts_also_finds_floods(spark):
+    df = spark.range(9_000).selectExpr("0 AS key", "greatest(id, 3000) AS id")
+    thinned = OrderedGroups(["key"], ["id"], sized_by=df).thin_floods(df)
+    assert rows_of(thinned, "id") == [(row_id,) for row_id in range(3_000, 9_000)]
+
+
 def test_one_group_at_one_instant_is_shared_between_tasks(unaided):
     df = unaided.range(20_000).withColumn("ts", F.lit(0))
     ranked = OrderedGroups([], ["ts", "id"], sized_by=df).running_sum(df, rank=F.lit(1))
