@@ -5,6 +5,8 @@ into a string if asked for one. Here a document must be exactly one object, and
 if it has the right type.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +19,19 @@ _UTC_TIME = r"^((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d)Z\z"
 
 
 def with_json_object(df: DataFrame, text: str, name: str, *fields: str) -> DataFrame:
-    """Add a struct of the named top-level fields, as variants; null unless ``text`` is one object.
+    """Add a struct of the named fields, as variants; null unless ``text`` is one object.
 
-    The parse sits in a one-row generator, because Spark would otherwise repeat it in every filter
-    that looks at a field.
+    A name with dots, like ``method.type``, reaches into nested objects. The parse sits in a
+    one-row generator, because Spark would otherwise repeat it in every filter on a field.
     """
     objects, closed, damaged = (F.col(name)[part] for part in ("_objects", "_closed", "_damaged"))
     # A value that no variant can hold, like an object with a repeated key, is reported as damage
     # too. Only then is the text read again without its fields, and such a field is left null.
     is_sound = damaged.isNull() | _parse_in_envelope(text)["_damaged"].isNull()
     only_object = F.when(closed & (F.size(objects) == 1) & is_sound, F.get(objects, 0))
-    parsed = F.explode(F.array(_parse_in_envelope(text, *fields)))
+    # A text could close the envelope's array by itself, but would then be no value of an object.
+    stays_inside = F.json_object_keys(F.concat(F.lit('{"_":'), text, F.lit("}"))).isNotNull()
+    parsed = F.explode(F.array(F.when(stays_inside, _parse_in_envelope(text, *fields))))
     return df.withColumn(name, parsed).withColumn(name, only_object)
 
 
@@ -52,16 +56,19 @@ def json_utc_time(value: Column) -> Column:
     return F.regexp_extract(json_string(value), _UTC_TIME, 1).try_cast("timestamp_ntz")
 
 
-def json_member(value: Column, name: str) -> Column:
-    """A field of a variant that is a JSON object, else null."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
+def _struct_type(fields: Iterable[str]) -> str:
+    members: dict[str, list[str]] = {}
+    for field in fields:
+        name, *inner = field.split(".", 1)
+        members.setdefault(name, []).extend(inner)
+    types = {name: _struct_type(inner) if inner else "VARIANT" for name, inner in members.items()}
+    return f"STRUCT<{', '.join(f'`{name}`: {kind}' for name, kind in types.items())}>"
 
 
 def _parse_in_envelope(text: str, *fields: str) -> Column:
     """The envelope's closing field is reached only if the text ends where its objects do."""
-    declared = ", ".join(f"`{field}`: VARIANT" for field in fields)
     return F.from_json(
         F.concat(F.lit('{"_objects":['), text, F.lit('],"_closed":true}')),
-        f"_objects ARRAY<STRUCT<{declared}>>, _closed BOOLEAN, _damaged STRING",
+        f"_objects ARRAY<{_struct_type(fields)}>, _closed BOOLEAN, _damaged STRING",
         _STANDARD_JSON,
     )

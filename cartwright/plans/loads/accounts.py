@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.operators.joins import salted_lookup
 from cartwright.operators.ordered import OrderedGroups
 from cartwright.operators.ranking import latest
 from cartwright.sources.arrivals import DEFAULT_BATCHES, ArrivalPeriods
@@ -24,7 +25,8 @@ def merge_shopper_changes(
 
     The change with the highest id decides, so parts of the feed may be merged in any order and
     more than once. A deleted account stays stored as a marker without personal data, so that a
-    late, older change cannot bring it back.
+    late, older change cannot bring it back. Changes that the table has already seen or outlived
+    are dropped first, so only the parts with news are rewritten.
     """
     output_dir = job_folder(spark, "merge_shopper_changes", output_dir)
     shoppers, shopper_feed = read_tables(spark, data_dir, "shoppers", "shopper_feed")
@@ -34,10 +36,15 @@ def merge_shopper_changes(
     accounts = VersionedTable(
         spark, f"{output_dir}/accounts", registered.schema, id_block("user_id")
     )
-    if not accounts.exists:
+    if accounts.exists:
+        newcomers = registered.join(accounts.read(), "user_id", "left_anti")
+        if not newcomers.isEmpty():
+            accounts.commit(newcomers)
+        applied = accounts.read().select("user_id", "last_change_id")
+        is_news = F.col("last_change_id").isNull() | (F.col("change_id") > F.col("last_change_id"))
+        shopper_feed = materialize(salted_lookup(shopper_feed, applied, "user_id").where(is_news))
+    else:
         accounts.commit(registered)
-    elif not (newcomers := registered.join(accounts.read(), "user_id", "left_anti")).isEmpty():
-        accounts.commit(newcomers)
 
     is_deleted = F.col("op") == "D"
     for batch, _ in ArrivalPeriods(shopper_feed, batches).batches():

@@ -3,10 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.operators.ranking import latest
 from cartwright.plans.shop import EVENT_NAMES, is_event
 from cartwright.session import side_by_side
 from cartwright.sources.folders import append_new, job_folder
-from cartwright.sources.tables import is_small_table, read_table
+from cartwright.sources.scratch import materialize, release
+from cartwright.sources.tables import read_table
+from cartwright.sources.versioned import VersionedTable
+
+REPORT_KEY = ["received_date", "outcome"]
+
+# A file that grows keeps its first event; another delivery under the same name does not.
+LEDGER_KEY = [*REPORT_KEY, "file_name", "first_event_id"]
 
 
 def event_outcome() -> Column:
@@ -25,36 +33,58 @@ def load_app_log(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     The input may be the whole log or only its newest delivery. Events that are already stored
     are skipped, and late ones are added to their day. Returns the stored events, their dropped
-    copies and the late arrivals per day of arrival and outcome.
+    copies and the late arrivals per day of arrival and outcome. Copies are the rows counted in
+    the ``ledger`` less the events stored, so they add up in whichever run they arrive.
     """
     output_dir = job_folder(spark, "load_app_log", output_dir)
     app_log = read_table(spark, data_dir, "app_log")
-    events = (
-        app_log.groupBy(*app_log.columns)
-        .agg((F.count("*") - 1).alias("n_copies"))
+    destination = F.when(F.col("outcome") == "loaded", "events").otherwise("quarantine")
+    events = materialize(
+        app_log.dropDuplicates(["event_id"])
         .withColumns({"outcome": event_outcome(), "event_date": F.to_date("event_ts")})
+        .withColumn("folder", destination),
+        partition_by="folder",
     )
-    is_clean = F.col("outcome") == "loaded"
-    is_small = is_small_table(spark, data_dir, "app_log")
 
-    def store(rows: DataFrame, folder: str, partition_by: str) -> DataFrame:
-        key = ["event_id", partition_by]
-        return append_new(rows, f"{output_dir}/{folder}", key, partition_by, is_small)
+    def store(folder: str, partition_by: str) -> DataFrame:
+        rows = events.where(F.col("folder") == folder).drop("folder")
+        return append_new(rows, f"{output_dir}/{folder}", ["event_id", partition_by], partition_by)
 
-    clean, rejected = side_by_side(
+    clean, rejected, counted = side_by_side(
         spark,
         [
-            lambda: store(events.where(is_clean), "events", "event_date"),
-            lambda: store(events.where(~is_clean), "quarantine", "outcome"),
+            lambda: store("events", "event_date"),
+            lambda: store("quarantine", "outcome"),
+            lambda: materialize(_rows_per_file(app_log)),
         ],
     )
-    received_date = F.to_date("received_ts")
+    stored = clean.unionByName(rejected).withColumn("received_date", F.to_date("received_ts"))
+    ledger = VersionedTable(spark, f"{output_dir}/ledger", counted.schema, F.year("received_date"))
+    # An input that has every stored event is the whole log, even if its files were rewritten.
+    entries = counted
+    if events.count() < stored.count():
+        entries = latest(counted.union(ledger.read()), LEDGER_KEY, ["n_rows"])
+    if not ledger.exists or not entries.exceptAll(ledger.read()).isEmpty():
+        ledger.replace(entries)
+    release(events, counted)
+
+    is_late = F.col("event_date") < F.col("received_date")
+    n_copies = (F.col("n_rows") - F.col("n_events")).alias("n_copies")
     return (
-        clean.unionByName(rejected)
-        .groupBy(received_date.alias("received_date"), "outcome")
-        .agg(
-            F.count("*").alias("n_events"),
-            F.sum("n_copies").alias("n_copies"),
-            F.count_if(F.col("event_date") < received_date).alias("n_late"),
-        )
+        stored.groupBy(*REPORT_KEY)
+        .agg(F.count("*").alias("n_events"), F.count_if(is_late).alias("n_late"))
+        .join(ledger.read().groupBy(*REPORT_KEY).agg(F.sum("n_rows").alias("n_rows")), REPORT_KEY)
+        .select(*REPORT_KEY, "n_events", n_copies, "n_late")
+    )
+
+
+def _rows_per_file(app_log: DataFrame) -> DataFrame:
+    """The ledger's entries for the raw rows, from a scan that leaves out the wide columns."""
+    return app_log.groupBy(
+        F.to_date("received_ts").alias("received_date"),
+        event_outcome().alias("outcome"),
+        F.col("_metadata.file_name"),
+    ).agg(
+        F.min_by("event_id", F.struct("_metadata.row_index", "event_id")).alias("first_event_id"),
+        F.count("*").alias("n_rows"),
     )

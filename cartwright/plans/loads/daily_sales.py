@@ -1,7 +1,5 @@
 """A daily sales table that late revisions correct in place."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,41 +35,56 @@ def refresh_daily_sales(
 ) -> DataFrame:
     """Rewrite the days of ``daily_sales`` that newly received revisions touch, and return all days.
 
-    Days are recomputed from the stored current ``orders``, never adjusted, and a batch counts as
-    loaded only after its days are written. Repeating a batch therefore writes the same figures.
+    Days are recomputed from the stored current ``orders``, never adjusted. Each commit of orders
+    records the days that it makes stale, for a restart to finish, and the range of days in each
+    part of the table, so that only the parts with a stale day are opened.
     """
     output_dir = job_folder(spark, "refresh_daily_sales", output_dir)
     daily_path = f"{output_dir}/daily_sales"
     order_feed = read_table(spark, data_dir, "order_feed")
     orders = VersionedTable(spark, f"{output_dir}/orders", ORDERS_SCHEMA, id_block("order_id"))
+    progress = orders.progress or {"loaded_to": None, "day_ranges": {}, "stale_days": []}
+    _rewrite_stale_days(orders, progress, daily_path)
 
     order_date = F.to_date("ordered_ts").alias("order_date")
-    for batch, end in ArrivalPeriods(order_feed, batches, after=orders.progress).batches():
+    for batch, end in ArrivalPeriods(order_feed, batches, after=progress["loaded_to"]).batches():
         revisions = batch.select("order_id", "revision", order_date, "user_id", "status", "total")
         parts = orders.parts_of(revisions)
-        if days := _touched_days(orders.read(parts), revisions):
-            figures = _figures_for(days, orders.read(), revisions)
-            replace_partitions(figures, daily_path, "order_date", is_small=True)
-        orders.commit(highest_revisions(orders.read(parts).unionByName(revisions)), parts, end)
-
-    daily = read_folder(spark, daily_path, sales_by_day(orders.read()).schema)
+        touched = _touched_days(orders.read(parts), revisions)
+        ranges = progress["day_ranges"]
+        spanned = {part: [*days, *ranges.get(part, [])] for part, days in touched.items()}
+        progress = {
+            "loaded_to": end,
+            "day_ranges": ranges | {part: [min(days), max(days)] for part, days in spanned.items()},
+            "stale_days": sorted(set().union(*touched.values())),
+        }
+        orders.commit(highest_revisions(orders.read(parts).unionByName(revisions)), parts, progress)
+        _rewrite_stale_days(orders, progress, daily_path)
+    if progress["stale_days"]:
+        orders.record(progress | {"stale_days": []})
+
+    daily = read_folder(spark, daily_path, sales_by_day(orders.read([])).schema)
     return daily.where(F.col("n_orders") > 0)
 
 
-def _touched_days(orders: DataFrame, revisions: DataFrame) -> list[date]:
-    """The days that any of the revisions names, or that their orders were on until now.
-
-    Superseded revisions count too: a run that stopped may have written their day from a shorter
-    batch.
-    """
+def _touched_days(orders: DataFrame, revisions: DataFrame) -> dict[str, list[str]]:
+    """Per part, the days that the revisions name, or that their orders were on until now."""
     replaced = orders.join(revisions.select("order_id").distinct(), "order_id", "left_semi")
-    days = revisions.unionByName(replaced).select("order_date").distinct()
-    return [day for (day,) in days.collect()]
-
-
-def _figures_for(days: list[date], orders: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The days' figures once the revisions are applied; zeros for a day that loses all orders."""
+    by_part = revisions.unionByName(replaced).groupBy(id_block("order_id").cast("string"))
+    return dict(by_part.agg(F.collect_set("order_date").cast("array<string>")).collect())
+
+
+def _rewrite_stale_days(orders: VersionedTable, progress: dict, daily_path: str) -> None:
+    """Write those days' figures; zeros for a day that has lost all its orders."""
+    if not (days := progress["stale_days"]):
+        return
+    holding = orders.read(
+        part
+        for part, (first, last) in progress["day_ranges"].items()
+        if any(first <= day <= last for day in days)
+    )
     dates = ", ".join(f"DATE '{day}'" for day in days)
-    current = highest_revisions(orders.where(f"order_date IN ({dates})").unionByName(revisions))
-    every_day = orders.sparkSession.sql(f"SELECT explode(array({dates})) AS order_date")
-    return sales_by_day(current.unionByName(every_day, allowMissingColumns=True))
+    every_day = holding.sparkSession.sql(f"SELECT explode(array({dates})) AS order_date")
+    rows = holding.where(f"order_date IN ({dates})")
+    figures = sales_by_day(rows.unionByName(every_day, allowMissingColumns=True))
+    replace_partitions(figures, daily_path, "order_date")

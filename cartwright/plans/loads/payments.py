@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.strict_json import (
     json_integer,
-    json_member,
     json_string,
     json_utc_time,
     with_json_object,
@@ -14,7 +13,7 @@ from cartwright.operators.ranking import earliest
 from cartwright.plans.shop import current_orders, is_sold
 from cartwright.sources.folders import append_new, job_folder, replace_folder
 from cartwright.sources.scratch import materialize
-from cartwright.sources.tables import is_small_table, read_table, read_tables
+from cartwright.sources.tables import read_table, read_tables
 
 # A payment's columns: the payload field that each comes from, and the type that field must have.
 PAYLOAD_SCHEMA = {
@@ -22,18 +21,17 @@ PAYLOAD_SCHEMA = {
     "kind": ("kind", json_string),
     "amount_cents": ("amount_cents", json_integer),
     "paid_ts": ("paid_at", json_utc_time),
-    "pay_method": ("method", lambda method: json_string(json_member(method, "type"))),
+    "pay_method": ("method.type", json_string),
 }
 PAYMENT_COLUMNS = list(PAYLOAD_SCHEMA)
 
 
 def parse_messages(payment_inbox: DataFrame) -> DataFrame:
     """Add ``is_malformed`` and a payment's columns, each null unless its field fits the schema."""
-    body = F.col("body")
     fields = [field for field, _ in PAYLOAD_SCHEMA.values()]
-    typed = {column: read(body[field]) for column, (field, read) in PAYLOAD_SCHEMA.items()}
+    typed = {name: read(F.col(f"body.{field}")) for name, (field, read) in PAYLOAD_SCHEMA.items()}
     parsed = with_json_object(payment_inbox, "payload", "body", *fields)
-    return parsed.withColumns({"is_malformed": body.isNull(), **typed}).drop("body")
+    return parsed.withColumns({"is_malformed": F.isnull("body"), **typed}).drop("body")
 
 
 def moves_money() -> Column:
@@ -74,13 +72,8 @@ def load_payment_messages(
 
     valid = messages.where(is_valid).select("message_id", "order_id", *PAYMENT_COLUMNS)
     payments = earliest(valid, ["payment_id"], ["message_id"])
-    stored = append_new(
-        payments.withColumn("paid_date", F.to_date("paid_ts")),
-        f"{output_dir}/payments",
-        ["payment_id"],
-        "paid_date",
-        is_small_table(spark, data_dir, "payment_inbox"),
-    )
+    dated = payments.withColumn("paid_date", F.to_date("paid_ts"))
+    stored = append_new(dated, f"{output_dir}/payments", ["payment_id"], "paid_date")
 
     loaded = stored.select("message_id", F.lit("loaded").alias("stored_as"))
     outcome = F.coalesce("fault", "stored_as", F.lit("repeat"))

@@ -50,15 +50,16 @@ def import_price_lists(
     """Update the stored ``prices`` from uploaded lists, and return every product's price and stock.
 
     The newest upload wins whatever the order of importing, so old or repeated files do no harm.
-    Lines are kept in ``accepted`` or, with file name and reason, in ``quarantine``. A product
-    without an accepted line shows its list price.
+    Lines are kept in ``accepted`` or, with file name and reason, in ``quarantine``, which a line
+    leaves if it is imported again once its product exists. A product without an accepted line
+    shows its list price.
     """
     output_dir = job_folder(spark, "import_price_lists", output_dir)
     price_uploads, products = read_tables(spark, data_dir, "price_uploads", "products")
     lines = materialize(check_price_lines(price_uploads, products))
     catalogue = products.select("product_id", ascii_upper("sku").alias("sku"), "list_price")
 
-    rejected = lines.where(F.col("reason").isNotNull()).select(*price_uploads.columns, "reason")
+    verdicts = lines.select(*price_uploads.columns, "reason")
     valid = lines.where(F.col("reason").isNull()).select("sku", "price", "stock", *LINE_ORDER)
     dated = valid.withColumn("upload_year", F.year("uploaded_ts"))
     winners = lookup(
@@ -71,7 +72,7 @@ def import_price_lists(
         spark,
         [
             lambda: append_new(dated, f"{output_dir}/accepted", ["upload_line_id"], "upload_year"),
-            lambda: append_new(rejected, f"{output_dir}/quarantine", ["upload_line_id"], "reason"),
+            lambda: _update_quarantine(verdicts, f"{output_dir}/quarantine"),
             lambda: prices.upsert(winners, lambda rows: latest(rows, ["product_id"], LINE_ORDER)),
         ],
     )
@@ -84,3 +85,16 @@ def import_price_lists(
         .fillna(0, "n_lines")
         .select("product_id", "price", "stock", "upload_line_id", "n_lines")
     )
+
+
+def _update_quarantine(verdicts: DataFrame, path: str) -> None:
+    """Store the rejected lines, and drop stored ones whose ``reason`` no longer holds."""
+    quarantine = VersionedTable(verdicts.sparkSession, path, verdicts.schema, F.col("reason"))
+    key, stored = ["upload_line_id", "reason"], quarantine.read()
+    new = verdicts.where(F.col("reason").isNotNull()).join(stored, key, "left_anti")
+    outdated = stored.join(verdicts, "upload_line_id", "left_semi").join(verdicts, key, "left_anti")
+    parts = quarantine.parts_of(outdated)
+    if parts:
+        new = new.unionByName(quarantine.read(parts).join(outdated, key, "left_anti"))
+    if parts or not quarantine.exists or not new.isEmpty():
+        quarantine.commit(new, parts)

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from cartwright.functions.money import MONEY, money_sum
 from cartwright.functions.times import week_start
 from cartwright.operators.summaries import count_distinct_ids
+from cartwright.plans.loads.payments import parse_messages
 from cartwright.plans.shop import current_orders, is_event, line_value
 from cartwright.sources.tables import read_table, read_tables
 
-# Each feed's own time, and the columns that tell one of its records from another.
+# Each feed's own time, and the columns that tell one of its records from another. A new order is
+# timed from when it was placed, as it is in the stream that matches payments.
 FEED_CLOCKS = {
     "app_log": ("event_ts", ["event_id"]),
-    "order_feed": ("updated_ts", ["order_id", "revision"]),
+    "order_feed": ("if(revision = 1, ordered_ts, updated_ts)", ["order_id", "revision"]),
+    "payment_inbox": ("paid_ts", ["message_id"]),
     "shopper_feed": ("changed_ts", ["change_id"]),
 }
 DELAY_BANDS = {
@@ -35,11 +38,12 @@ def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def banded(feed: str) -> DataFrame:
         own_ts, key = FEED_CLOCKS[feed]
-        delay = F.col("received_ts") - F.col(own_ts)
+        delay = F.col("received_ts") - F.expr(own_ts)
         band = F.when(delay.isNull(), "no_time").when(delay < F.lit(timedelta(0)), "from_future")
         for name, limit in DELAY_BANDS.items():
             band = band.when(delay <= F.lit(limit), name)
-        records = read_table(spark, data_dir, feed).select(
+        rows = read_table(spark, data_dir, feed)
+        records = (parse_messages(rows) if feed == "payment_inbox" else rows).select(
             *key,
             week_start("received_ts").alias("week_start"),
             band.otherwise("later").alias("band"),

@@ -1,7 +1,17 @@
-WITH records AS (
+WITH messages AS (
+    SELECT message_id, received_ts, if(json_valid(payload), payload, NULL) ->> '$.paid_at' AS paid_at,
+           try_strptime(paid_at, '%Y-%m-%dT%H:%M:%SZ') AS paid_ts
+    FROM payment_inbox
+),
+records AS (
     SELECT 'app_log' AS feed, [event_id] AS id, event_ts AS own_ts, received_ts FROM app_log
     UNION
-    SELECT 'order_feed', [order_id, revision], updated_ts, received_ts FROM order_feed
+    SELECT 'order_feed', [order_id, revision], if(revision = 1, ordered_ts, updated_ts), received_ts
+    FROM order_feed
+    UNION
+    SELECT 'payment_inbox', [message_id],
+           if(strftime(paid_ts, '%Y-%m-%dT%H:%M:%SZ') = paid_at, paid_ts, NULL), received_ts
+    FROM messages
     UNION
     SELECT 'shopper_feed', [change_id], changed_ts, received_ts FROM shopper_feed
 ),

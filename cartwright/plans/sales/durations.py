@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartwright.functions.columns import or_unknown
 from cartwright.functions.times import seconds_between, week_start
 from cartwright.operators.ranking import share_of_count, values_at
-from cartwright.plans.shop import SOLD_STATUSES, sold_orders
+from cartwright.plans.shop import SOLD_STATUSES, current_orders, sold_orders
 from cartwright.sources.scratch import materialize
 from cartwright.sources.tables import read_table, read_tables
 
@@ -14,10 +14,13 @@ from cartwright.sources.tables import read_table, read_tables
 def order_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and 90th percentile of the hours from ordering to payment, shipping and delivery.
 
-    An order reaches a ``milestone`` at its earliest revision with that status. Orders count in
-    the week they were placed, so the latest weeks show only their faster orders so far.
+    An order reaches a ``milestone`` at its earliest revision with that status, and counts in the
+    week it was placed. The times are those of the ``n_orders`` that have reached it; of two middle
+    values the median is the lower. ``n_pending`` orders are still at an earlier stage, so a week
+    that has many shows only its faster orders so far.
     """
-    revisions = read_table(spark, data_dir, "order_feed").withColumnRenamed("status", "milestone")
+    order_feed = read_table(spark, data_dir, "order_feed")
+    revisions = order_feed.withColumnRenamed("status", "milestone")
     reached = (
         revisions.where(F.col("milestone").isin(*SOLD_STATUSES))
         .groupBy("order_id", "milestone")
@@ -26,11 +29,22 @@ def order_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
             seconds_between(F.min("ordered_ts"), F.min("updated_ts")).alias("seconds"),
         )
     )
+    stages = F.lit(["created", *SOLD_STATUSES])
+    stage_no = F.nullifzero(F.array_position(stages, F.col("status")))
+    ahead = F.slice(stages, stage_no + 1, len(SOLD_STATUSES))
+    pending = (
+        current_orders(order_feed)
+        .select(week_start("ordered_ts").alias("order_week"), F.explode(ahead).alias("milestone"))
+        .groupBy("order_week", "milestone")
+        .agg(F.count("*").alias("n_pending"))
+    )
     quantiles = {"median_hours": share_of_count(1, 2), "p90_hours": share_of_count(9, 10)}
     return (
         values_at(reached, ["order_week", "milestone"], "seconds", **quantiles)
         .withColumns({name: F.col(name).cast("double") / 3600 for name in quantiles})
         .withColumnRenamed("n_values", "n_orders")
+        .join(pending, ["order_week", "milestone"], "full")
+        .fillna(0, ["n_orders", "n_pending"])
     )
 
 

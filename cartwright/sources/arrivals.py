@@ -1,19 +1,19 @@
 """Cutting a feed into consecutive batches by ``received_ts``."""
 
 from collections.abc import Iterator
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.functions.times import instant, time_slot
-from cartwright.sources.scratch import materialize
+from cartwright.functions.arrays import count_below
+from cartwright.functions.times import instant
+from cartwright.sources.scratch import materialize, release
 
 DEFAULT_BATCHES = 3
 
 
 class ArrivalPeriods:
-    """The rows of a feed received after a given time, in up to ``count`` periods of equal length.
+    """A feed's rows received after a given time, in up to ``count`` periods of about equal size.
 
     ``ends`` holds the last instant of each period as ISO text, and is empty if nothing is new.
     Passing one of them as ``after`` resumes with the rows that follow it. That relies on the feed
@@ -24,28 +24,21 @@ class ArrivalPeriods:
         if count < 1:
             raise ValueError(f"cannot cut a feed into {count} periods")
         self._rows = feed if after is None else feed.where(F.col("received_ts") > instant(after))
-        self._first, last = self._rows.agg(F.min("received_ts"), F.max("received_ts")).first()
-        self.ends: list[str] = []
-        if last is None:
-            return
-        second, microsecond = timedelta(seconds=1), timedelta(microseconds=1)
-        self._length = ((last - self._first) // second // count + 1) * second
-        for number in range((last - self._first) // self._length):
-            self.ends.append((self._first + (number + 1) * self._length - microsecond).isoformat())
-        self.ends.append(last.isoformat())
-
-    def numbered_rows(self) -> DataFrame:
-        """The new rows, each with its ``period``: a position in ``ends``."""
-        return self._rows.withColumn("period", time_slot("received_ts", self._length, self._first))
+        inner_ends = F.percentile_approx("received_ts", [n / count for n in range(1, count + 1)])
+        quantiles, last = self._rows.agg(inner_ends, F.max("received_ts")).first()
+        self.ends = [end.isoformat() for end in sorted({*quantiles[:-1], last})] if last else []
 
     def batches(self) -> Iterator[tuple[DataFrame, str]]:
         """The rows and the end of each period, oldest first.
 
         Spark cannot skip row groups by a time without a zone. So the new rows are copied out in
-        one scan, and however often a batch is used, the feed's history is not read again.
+        one scan, and however often a batch is used, the feed's history is not read again. The
+        copy is released after the last batch.
         """
         if not self.ends:
             return
-        copied = materialize(self.numbered_rows(), partition_by="period")
+        period = count_below(F.array(*map(instant, self.ends)), F.col("received_ts"))
+        copied = materialize(self._rows.withColumn("period", period), partition_by="period")
         for number, end in enumerate(self.ends):
             yield copied.where(F.col("period") == number).drop("period"), end
+        release(copied)

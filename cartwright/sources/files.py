@@ -30,6 +30,21 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(location).getModificationTime()
 
 
+def date_in_part_order(spark: SparkSession, folder: str) -> list[int]:
+    """Give the files that Spark just wrote ascending times, by part number; return their sizes."""
+    # Part numbers are padded to five digits only, so a longer name has a higher one.
+    names = sorted(list_names(spark, folder), key=len)
+    sizes = []
+    for time, name in enumerate(names, start=modified_at(spark, folder)):
+        system, location = resolve(spark, f"{folder}/{name}")
+        system.setTimes(location, time, -1)
+        status = system.getFileStatus(location)
+        if status.getModificationTime() != time:
+            raise OSError(f"the file system of {folder} does not keep the times it is given")
+        sizes.append(status.getLen())
+    return sizes
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those Spark treats as hidden; none if it is missing."""
     system, location = resolve(spark, folder)

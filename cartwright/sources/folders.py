@@ -2,13 +2,16 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartwright.session import temporary_setting
 from cartwright.sources import files
 from cartwright.sources.scratch import scratch_folder
 
+_MIN_TASK_SIZE_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 
 def job_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
     """The folder for a job's output: ``output_dir``, or else a new one in shared scratch space.
@@ -32,40 +35,33 @@ def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 
-def partitioned_writer(
-    df: DataFrame, *partition_by: str, is_small: bool = False
-) -> DataFrameWriter:
-    """A writer that gives a small partition one file and spreads a large one over many tasks.
+def write_partitioned(df: DataFrame, path: str, *partition_by: str, **options) -> None:
+    """Give a small partition one file, and spread a large one over many tasks.
 
-    Rebalancing would leave a small table to a single task, which then creates hundreds of files
-    one after another. A caller that knows ``df`` to be small has whole partitions dealt out.
+    ``options`` are those of ``DataFrameWriter.save``; the format is Parquet unless they name one.
     """
-    if is_small:
-        n_tasks = df.sparkSession.sparkContext.defaultParallelism
-        arranged = df.repartition(n_tasks, F.xxhash64(*partition_by))
-    else:
-        arranged = df.hint("rebalance", *partition_by)
-    return arranged.write.partitionBy(*partition_by)
+    writer = df.hint("rebalance", *partition_by).write.format("parquet").partitionBy(*partition_by)
+    # Creating a file takes time however little goes into it, so even tiny tasks are worth a core.
+    with temporary_setting(df.sparkSession, _MIN_TASK_SIZE_SETTING, "1k"):
+        writer.save(path, **options)
 
 
 def replace_folder(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Make ``df`` the whole content of a job's output folder, and return the stored rows."""
-    writer = partitioned_writer(df, *partition_by) if partition_by else df.write
-    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    if partition_by:
+        options = {"mode": "overwrite", "partitionOverwriteMode": "static"}
+        write_partitioned(df, path, *partition_by, **options)
+    else:
+        df.write.parquet(path, mode="overwrite")
     return read_folder(df.sparkSession, path, df.schema)
 
 
-def replace_partitions(
-    df: DataFrame, path: str, *partition_by: str, is_small: bool = False
-) -> None:
+def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions that ``df`` has rows for, and leave the others as they are."""
-    writer = partitioned_writer(df, *partition_by, is_small=is_small)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    write_partitioned(df, path, *partition_by, mode="overwrite", partitionOverwriteMode="dynamic")
 
 
-def append_new(
-    df: DataFrame, path: str, key: list[str], partition_by: str, is_small: bool = False
-) -> DataFrame:
+def append_new(df: DataFrame, path: str, key: list[str], partition_by: str) -> DataFrame:
     """Add the rows whose key is not stored yet, and return all stored rows.
 
     ``df`` must hold each key once. Repeating a call that finished, or stopped halfway, stores
@@ -83,5 +79,5 @@ def append_new(
             stored = stored.where(F.col(partition_by).between(first, last))
         df = df.join(stored.select(*key), key, "left_anti")
     load = df.withColumn("load_id", F.lit(f"load-{uuid.uuid4().hex}"))
-    replace_partitions(load, path, partition_by, "load_id", is_small=is_small)
+    replace_partitions(load, path, partition_by, "load_id")
     return read_folder(spark, path, schema)

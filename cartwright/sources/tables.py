@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwright.sources import files
 
-SMALL_TABLE_BYTES = 32 * 2**20
-
 SCHEMAS = {
     "app_log": """
         event_id BIGINT, user_id BIGINT, device_id BIGINT, event_name STRING,
@@ -73,11 +71,6 @@ def table_bytes(spark: SparkSession, data_dir: str, name: str) -> int:
     return files.size_in_bytes(spark, table_path(data_dir, name))
 
 
-def is_small_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether one task could hold the whole table, so that skew in it cannot matter."""
-    return table_bytes(spark, data_dir, name) <= SMALL_TABLE_BYTES
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema; a file with other types fails the read."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

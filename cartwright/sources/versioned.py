@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwright.sources import files
-from cartwright.sources.folders import partitioned_writer
+from cartwright.sources.folders import write_partitioned
 
 IDS_PER_BLOCK = 1_000_000
 MAX_PARTS = 4096
+MAX_FOLDERS_PER_PART = 16
 
 
 def id_block(id_column: str) -> Column:
@@ -82,10 +83,9 @@ class VersionedTable:
 
     def commit(self, rows: DataFrame, replacing: Iterable[str] = (), progress=None) -> None:
         """In one step, empty the parts in ``replacing``, add ``rows`` and record ``progress``."""
-        number = self._version["number"] + 1
-        folder = f"data/{number:010d}-{uuid.uuid4().hex}"
+        folder = f"data/{self._version['number'] + 1:010d}-{uuid.uuid4().hex}"
         location = f"{self._path}/{folder}"
-        partitioned_writer(rows.withColumn("part", self._part), "part").parquet(location)
+        write_partitioned(rows.withColumn("part", self._part), location, "part")
 
         parts = dict(self._version["parts"])
         for part in replacing:
@@ -93,11 +93,11 @@ class VersionedTable:
         for name in files.list_names(self._spark, location):
             part = name.removeprefix("part=")
             parts[part] = [*parts.get(part, []), f"{folder}/{name}"]
-        schema = self._schema.jsonValue()
-        version = {"number": number, "progress": progress, "schema": schema, "parts": parts}
-        listing = f"{self._path}/versions/{number:010d}.json"
-        files.publish_text(self._spark, listing, json.dumps(version))
-        self._version = version
+        self._publish(parts, progress)
+
+    def record(self, progress) -> None:
+        """Record ``progress`` without changing a row."""
+        self._publish(self._version["parts"], progress)
 
     def replace(self, rows: DataFrame, progress=None) -> None:
         """Make ``rows`` the whole table."""
@@ -114,6 +114,22 @@ class VersionedTable:
         touched = self.parts_of(changes)
         self.commit(combine(self.read(touched).unionByName(changes)), touched, progress)
 
+    def append(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Add ``changes`` beside the rows they supersede, which leaves ``combine`` to the readers.
+
+        For frequent small commits. A part is rewritten only once it has piled up many folders.
+        """
+        stored = self._version["parts"]
+        piled_up = [part for part in stored if len(stored[part]) >= MAX_FOLDERS_PER_PART]
+        self.commit(combine(self.read(piled_up).unionByName(changes)), piled_up)
+
+    def _publish(self, parts: dict[str, list[str]], progress) -> None:
+        number, schema = self._version["number"] + 1, self._schema.jsonValue()
+        version = {"number": number, "progress": progress, "schema": schema, "parts": parts}
+        listing = f"{self._path}/versions/{number:010d}.json"
+        files.publish_text(self._spark, listing, json.dumps(version))
+        self._version = version
+
 
 def _newest_version(spark: SparkSession, path: str) -> dict:
     newest = files.last_name(spark, f"{path}/versions", "*.json")

@@ -22,8 +22,14 @@ from cartwright.operators.sessions import session_slots, with_slot
 from cartwright.plans.shop import is_event
 from cartwright.sources.folders import job_folder
 from cartwright.sources.versioned import VersionedTable
-from cartwright.streaming.feeds import EVENT_COLUMNS, MAX_DELAY, arrived_on_time, read_feed
-from cartwright.streaming.replay import replay
+from cartwright.streaming.feeds import (
+    DEFAULT_BATCH_BYTES,
+    EVENT_COLUMNS,
+    MAX_DELAY,
+    arrived_on_time,
+    read_feed,
+)
+from cartwright.streaming.replay import MIN_DELIVERIES, replay
 from cartwright.streaming.sinks import commit_batches
 
 PATIENCE = timedelta(hours=24)
@@ -72,11 +78,12 @@ def stream_abandoned_carts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    deliveries: int | None = None,
+    deliveries: int = MIN_DELIVERIES,
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Raise a reminder for each cart that no purchase or further cart follows within 24 hours."""
     output_dir = job_folder(spark, "stream_abandoned_carts", output_dir)
-    replay(spark, abandoned_cart_writers, FEEDS, data_dir, output_dir, deliveries)
+    replay(spark, abandoned_cart_writers, FEEDS, data_dir, output_dir, deliveries, max_batch_bytes)
     return read_reminders(spark, output_dir).drop("stage")
 
 

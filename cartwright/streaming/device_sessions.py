@@ -1,21 +1,29 @@
 """Device sessions from the live event stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from cartwright.plans.shop import SESSION_GAP, is_event
 from cartwright.sources.folders import job_folder, read_folder, replace_folder
-from cartwright.streaming.feeds import EVENT_COLUMNS, counted_events, read_feed
-from cartwright.streaming.replay import replay
+from cartwright.sources.tables import read_table
+from cartwright.streaming.feeds import DEFAULT_BATCH_BYTES, EVENT_COLUMNS, counted_events, read_feed
+from cartwright.streaming.replay import MIN_DELIVERIES, replay
 from cartwright.streaming.sinks import append_to_folder, read_state
 
 FEEDS = {"app_log": [*EVENT_COLUMNS, "device_id", "user_id"]}
 
-SESSIONS_SCHEMA = """
-    device_id BIGINT, start_ts TIMESTAMP_NTZ, end_ts TIMESTAMP_NTZ, n_events BIGINT,
-    n_purchases BIGINT, signed_in BOOLEAN"""
+
+def _figures() -> list[Column]:
+    """A session's aggregates. Both its stored columns and its state's layout follow from them."""
+    return [
+        F.min("event_ts").alias("start_ts"),
+        F.max("event_ts").alias("end_ts"),
+        F.count("*").alias("n_events"),
+        F.count_if(is_event("purchase")).alias("n_purchases"),
+        F.max(F.col("user_id").isNotNull()).alias("signed_in"),
+    ]
 
 
 def device_session_writers(
@@ -26,13 +34,7 @@ def device_session_writers(
     sessions = (
         counted_events(app_log, "device_id", "event_name", "user_id")
         .groupBy(F.session_window("event_time", f"{SESSION_GAP.seconds} seconds"), "device_id")
-        .agg(
-            F.min("event_ts").alias("start_ts"),
-            F.max("event_ts").alias("end_ts"),
-            F.count("*").alias("n_events"),
-            F.count_if(is_event("purchase")).alias("n_purchases"),
-            F.max(F.col("user_id").isNotNull()).alias("signed_in"),
-        )
+        .agg(*_figures())
         .drop("session_window")
     )
     return [append_to_folder(sessions, output_dir, "sessions")]
@@ -42,7 +44,8 @@ def stream_device_sessions(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    deliveries: int | None = None,
+    deliveries: int = MIN_DELIVERIES,
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Build device sessions from the stream; a delayed event joins the sessions it bridges.
 
@@ -50,14 +53,15 @@ def stream_device_sessions(
     stream's state rather than flushed out of it, so the stream can go on afterwards.
     """
     output_dir = job_folder(spark, "stream_device_sessions", output_dir)
-    replay(spark, device_session_writers, FEEDS, data_dir, output_dir, deliveries)
+    replay(spark, device_session_writers, FEEDS, data_dir, output_dir, deliveries, max_batch_bytes)
 
-    finished = read_folder(spark, f"{output_dir}/sessions", StructType.fromDDL(SESSIONS_SCHEMA))
+    schema = read_table(spark, data_dir, "app_log").groupBy("device_id").agg(*_figures()).schema
+    finished = read_folder(spark, f"{output_dir}/sessions", schema)
     state = read_state(spark, output_dir, "sessions")
     if state is None:
         return finished
-    # The state holds the grouping keys and then one value per aggregate, in their order.
-    layout = f"span STRUCT<start: TIMESTAMP, end: TIMESTAMP>, {SESSIONS_SCHEMA}"
-    named = F.col("value").cast(StructType.fromDDL(layout)).alias("session")
-    still_open = state.select(named).select("session.*").drop("span")
-    return finished.union(replace_folder(still_open, f"{output_dir}/open_sessions"))
+    # The state holds the window, the device and then one value per aggregate, in their order.
+    layout = StructType([state.schema["value"].dataType[0], *schema]).toNullable()
+    named = state.select(F.col("value").cast(layout).alias("session")).select("session.*")
+    still_open = replace_folder(named.select(*schema.names), f"{output_dir}/open_sessions")
+    return finished.union(still_open)

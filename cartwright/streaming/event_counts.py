@@ -13,13 +13,15 @@ from cartwright.sources.folders import job_folder
 from cartwright.sources.tables import read_table
 from cartwright.sources.versioned import VersionedTable
 from cartwright.streaming.feeds import (
+    DEFAULT_BATCH_BYTES,
     EVENT_COLUMNS,
     arrived_on_time,
     counted_events,
+    from_stream_clock,
     read_feed,
     without_copies,
 )
-from cartwright.streaming.replay import replay
+from cartwright.streaming.replay import MIN_DELIVERIES, replay
 from cartwright.streaming.sinks import append_to_folder, commit_batches, replace_by_key
 
 WINDOW_COUNTS_SCHEMA = """
@@ -42,14 +44,14 @@ def window_counts_table(spark: SparkSession, output_dir: str) -> VersionedTable:
 def window_count_writers(
     spark: SparkSession, feed_dir: str, output_dir: str
 ) -> list[DataStreamWriter]:
-    """Keep ``window_counts`` current, and append the events that don't count to ``set_aside``."""
+    """Keep ``window_counts`` current, and append each uncounted event, whole, to ``set_aside``."""
     app_log = read_feed(spark, feed_dir, "app_log")
     counts = (
         counted_events(app_log, "event_name", "user_id")
         .groupBy(F.window("event_time", "1 hour"), or_unknown("event_name").alias("event_name"))
         .agg(F.count("*").alias("n_events"), F.count("user_id").alias("n_signed_in"))
-        .withColumn("window_start", F.col("window.start").cast("timestamp_ntz"))
-        .withColumn("window_end", F.col("window.end").cast("timestamp_ntz"))
+        .withColumn("window_start", from_stream_clock("window.start"))
+        .withColumn("window_end", from_stream_clock("window.end"))
         .drop("window")
     )
 
@@ -62,9 +64,7 @@ def window_count_writers(
         .when(F.col("event_ts") > F.col("received_ts"), "from_future")
         .otherwise("too_late")
     )
-    uncounted = app_log.where(~arrived_on_time("event_ts")).select(
-        *EVENT_COLUMNS, "user_id", reason.alias("reason")
-    )
+    uncounted = app_log.where(~arrived_on_time("event_ts")).withColumn("reason", reason)
     set_aside = without_copies(uncounted, "event_id", "received_ts").drop("event_time")
     return [
         commit_batches(counts, output_dir, "window_counts", store, "update"),
@@ -76,15 +76,16 @@ def stream_window_counts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    deliveries: int | None = None,
+    deliveries: int = MIN_DELIVERIES,
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Count events per clock hour and name as they stream in, each event once.
 
     Events count if they arrive within 24 hours. An hour's state is dropped once no more can.
     """
     output_dir = job_folder(spark, "stream_window_counts", output_dir)
-    feeds = {"app_log": [*EVENT_COLUMNS, "user_id"]}
-    replay(spark, window_count_writers, feeds, data_dir, output_dir, deliveries)
+    feeds = {"app_log": ["*"]}
+    replay(spark, window_count_writers, feeds, data_dir, output_dir, deliveries, max_batch_bytes)
     return window_counts_table(spark, output_dir).read()
 
 
@@ -121,7 +122,7 @@ def category_view_writers(
             F.count_if(is_event("view")).alias("n_views"),
             F.count_if(is_event("cart")).alias("n_carts"),
         )
-        .withColumn("window_start", F.col("window.start").cast("timestamp_ntz"))
+        .withColumn("window_start", from_stream_clock("window.start"))
         .drop("window")
     )
 
@@ -136,11 +137,12 @@ def stream_category_views(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    deliveries: int | None = None,
+    deliveries: int = MIN_DELIVERIES,
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Count views and cart additions per category, in 24-hour windows that start every 6 hours."""
     output_dir = job_folder(spark, "stream_category_views", output_dir)
     job = partial(category_view_writers, catalogue_dir=data_dir)
     feeds = {"app_log": [*EVENT_COLUMNS, "product_id"]}
-    replay(spark, job, feeds, data_dir, output_dir, deliveries)
+    replay(spark, job, feeds, data_dir, output_dir, deliveries, max_batch_bytes)
     return category_views_table(spark, output_dir).read()

@@ -1,13 +1,21 @@
 """Reading landing folders as streams, and the rule for which rows are on time."""
 
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.session import child_session, runs_on_one_machine
+from cartwright.session import child_session
 from cartwright.sources.tables import SCHEMAS, table_path
 
+# The most bytes of a feed's files that one batch takes, unless a single file is larger. With a dot
+# and a table's name appended, the setting applies to that feed alone.
+BATCH_BYTES_SETTING = "cartwright.streaming.maxBatchBytes"
+DEFAULT_BATCH_BYTES = 64 * 2**30
+
 MAX_DELAY = timedelta(hours=24)
 
 # What every job on the event stream reads.
@@ -18,6 +26,10 @@ EVENT_COLUMNS = ["event_id", "event_name", "event_ts", "received_ts"]
 WATERMARK_SLACK = "1 second"
 WATERMARK_DELAY = f"{MAX_DELAY // timedelta(hours=1)} hours {WATERMARK_SLACK}"
 
+# A watermark starts in 1970 and drops all before it. The streams' clock runs ahead by a whole
+# number of days, which brings even the year 1 after that and moves no window's borders.
+_CLOCK_LEAD = timedelta(days=720_000)
+
 STREAM_SETTINGS = {
     # Watermarks need zoned timestamps, and only in UTC do the stored times convert one to one.
     "spark.sql.session.timeZone": "UTC",
@@ -32,27 +44,34 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# On a local disk, the default way of renaming checkpoint files starts several processes per file.
-ONE_MACHINE_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-}
 
-
-def streaming_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+def streaming_session(
+    spark: SparkSession, state_partitions: int, max_batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> SparkSession:
     """The session to set streaming jobs up in. A checkpoint keeps its ``state_partitions``."""
-    settings = STREAM_SETTINGS | {"spark.sql.shuffle.partitions": str(state_partitions)}
-    if runs_on_one_machine(spark):
-        settings |= ONE_MACHINE_SETTINGS
-    return child_session(spark, settings)
+    sizes = {"spark.sql.shuffle.partitions": state_partitions, BATCH_BYTES_SETTING: max_batch_bytes}
+    return child_session(spark, STREAM_SETTINGS | {key: str(size) for key, size in sizes.items()})
 
 
 def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
-    """The files that land under ``<name>.parquet`` as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    return reader.parquet(table_path(feed_dir, name))
+    """The files that land under ``<name>.parquet`` as a stream with the table's declared schema.
+
+    A backlog is worked off in batches of limited size, oldest files first.
+    """
+    shared_limit = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    limit = spark.conf.get(f"{BATCH_BYTES_SETTING}.{name}", shared_limit)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=limit)
+    return reader.schema(SCHEMAS[name]).parquet(table_path(feed_dir, name))
+
+
+def to_stream_clock(ts: str) -> Column:
+    """A stored time as watermarks and windows need it."""
+    return F.col(ts).cast("timestamp") + F.lit(_CLOCK_LEAD)
+
+
+def from_stream_clock(ts: str) -> Column:
+    """The reverse of ``to_stream_clock``."""
+    return (F.col(ts) - F.lit(_CLOCK_LEAD)).cast("timestamp_ntz")
 
 
 def arrived_on_time(ts: str) -> Column:
@@ -62,11 +81,19 @@ def arrived_on_time(ts: str) -> Column:
 
 
 def without_copies(stream: DataFrame, key: str, ts: str, name: str = "event_time") -> DataFrame:
-    """Each row once, with ``ts`` as the watermarked column ``name``.
+    """Each row once, with ``ts`` on the streams' clock as the watermarked column ``name``.
 
     A key is remembered until the watermark passes it; a copy that comes even later is too late.
+    Spark shuffles a stream's copies before it drops any, so a flood of one row would land in one
+    task. Each reading task therefore first drops those that it can see by itself.
     """
-    timed = stream.withColumn(name, F.col(ts).cast("timestamp"))
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch[key], return_index=True)
+            yield batch.take(first_rows)
+
+    timed = stream.mapInArrow(thin, stream.schema).withColumn(name, to_stream_clock(ts))
     return timed.withWatermark(name, WATERMARK_DELAY).dropDuplicates([key, name])
 
 

@@ -7,8 +7,15 @@ from pyspark.sql.types import StructType
 
 from cartwright.functions.times import seconds_between
 from cartwright.sources.folders import job_folder, read_folder, replace_folder
-from cartwright.streaming.feeds import WATERMARK_DELAY, arrived_on_time, read_feed, without_copies
-from cartwright.streaming.replay import replay
+from cartwright.streaming.feeds import (
+    DEFAULT_BATCH_BYTES,
+    WATERMARK_DELAY,
+    arrived_on_time,
+    read_feed,
+    to_stream_clock,
+    without_copies,
+)
+from cartwright.streaming.replay import MIN_DELIVERIES, replay
 from cartwright.streaming.sinks import checkpoint_path, read_state
 
 FEEDS = {
@@ -40,7 +47,7 @@ def payment_match_writers(
             "message_id",
             F.col("order_id").alias("paid_order_id"),
             F.pmod(F.hash("message_id"), F.lit(LANES)).alias("message_lane"),
-            F.col("received_ts").cast("timestamp").alias("received_at"),
+            to_stream_clock("received_ts").alias("received_at"),
         )
         .withWatermark("received_at", WATERMARK_DELAY)
     )
@@ -70,7 +77,8 @@ def stream_order_payment_match(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    deliveries: int | None = None,
+    deliveries: int = MIN_DELIVERIES,
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """Pair each new order with the payment messages received within an hour of it.
 
@@ -78,7 +86,7 @@ def stream_order_payment_match(
     the stream is still waiting on are copied from its state to ``waiting_orders``.
     """
     output_dir = job_folder(spark, "stream_order_payment_match", output_dir)
-    replay(spark, payment_match_writers, FEEDS, data_dir, output_dir, deliveries)
+    replay(spark, payment_match_writers, FEEDS, data_dir, output_dir, deliveries, max_batch_bytes)
 
     written = read_folder(spark, f"{output_dir}/matches", StructType.fromDDL(MATCHES_SCHEMA))
     state = read_state(spark, output_dir, "matches", joinSide="left")

@@ -3,22 +3,19 @@
 import math
 import uuid
 from collections.abc import Callable
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartwright.operators.skew import thin_floods
+from cartwright.functions.times import instant
 from cartwright.sources import files
-from cartwright.sources.arrivals import ArrivalPeriods
 from cartwright.sources.tables import read_table, table_bytes, table_path
-from cartwright.streaming.feeds import streaming_session
+from cartwright.streaming.feeds import BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES, streaming_session
 
 StreamJob = Callable[[SparkSession, str, str], list[DataStreamWriter]]
-Move = tuple[str, str]
 
 MIN_DELIVERIES = 2
-BYTES_PER_DELIVERY = 64 * 2**30
 BYTES_PER_STATE_PARTITION = 128 * 2**20
 
 
@@ -41,49 +38,51 @@ def replay(
     feeds: dict[str, list[str]],
     data_dir: str,
     output_dir: str,
-    deliveries: int | None = None,
+    deliveries: int = MIN_DELIVERIES,
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> None:
     """Feed a job the rows of stored tables that it has not seen yet, in order of ``received_ts``.
 
     ``feeds`` names the tables and the columns the job needs. The files of a stored table are in
-    no particular order, and a watermark would drop rows read out of turn. So the rows are cut
-    into deliveries, of limited size unless their number is given, and the job catches up after
-    each one lands in ``inbox``. A delivery is named after its end, which is where a later call,
-    or one after a failure, goes on.
-
-    Copies are left for the job to drop, except floods of one row: a stream has no map-side step
-    that would keep those from meeting in a single task.
+    no particular order, and a watermark would drop rows read out of turn. So the new rows land in
+    ``inbox`` as evenly sized files in order of arrival. The job is started once, and works them
+    off like any backlog: in about ``deliveries`` batches, or as many as ``max_batch_bytes`` takes.
     """
     size = sum(table_bytes(spark, data_dir, name) for name in feeds)
-    deliveries = deliveries or max(MIN_DELIVERIES, math.ceil(size / BYTES_PER_DELIVERY))
+    deliveries = max(deliveries, math.ceil(size / max_batch_bytes))
     partitions = math.ceil(size / deliveries / BYTES_PER_STATE_PARTITION)
-    session = streaming_session(spark, max(partitions, spark.sparkContext.defaultParallelism))
+    partitions = max(partitions, spark.sparkContext.defaultParallelism)
+    session = streaming_session(spark, partitions, max_batch_bytes)
 
     inbox = f"{output_dir}/inbox"
-    tables = {name: read_table(spark, data_dir, name).select(*feeds[name]) for name in feeds}
-    staged = [_stage(table, table_path(inbox, name), deliveries) for name, table in tables.items()]
-    steps = [step for step in zip_longest(*staged) if any(step)] or [()]
-    for step in steps:
-        for source, target in filter(None, step):
-            files.move(spark, source, target)
-        # The next delivery applies the new watermark anyway; only the last needs a batch for it.
-        session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", step is steps[-1])
-        catch_up(job(session, inbox, output_dir))
+    for name, columns in feeds.items():
+        table = read_table(spark, data_dir, name).select(*columns)
+        if sizes := _land(table, table_path(inbox, name), deliveries * partitions):
+            # Each feed has its own limit, so that feeds of different sizes keep in step.
+            step = math.ceil(len(sizes) / deliveries)
+            largest = max(sum(sizes[first : first + step]) for first in range(0, len(sizes), step))
+            session.conf.set(f"{BATCH_BYTES_SETTING}.{name}", min(largest, max_batch_bytes))
+    catch_up(job(session, inbox, output_dir))
+
 
+def _land(table: DataFrame, landing_folder: str, n_files: int) -> list[int]:
+    """Add the new rows to a landing folder in one step, and return their files' sizes in order.
 
-def _stage(table: DataFrame, landing_folder: str, deliveries: int) -> list[Move | None]:
-    """Write the new rows beside the landing folder; return the move that lands each period."""
-    spark = table.sparkSession
+    They land as a folder named after their last arrival, which is where a later call goes on.
+    """
+    spark, received_ts = table.sparkSession, F.col("received_ts")
     files.make_folder(spark, landing_folder)
-    landed = [name.replace("_", ":") for name in files.list_names(spark, landing_folder)]
-    periods = ArrivalPeriods(table, deliveries, after=max(landed, default=None))
-    if not periods.ends:
+    if landed := files.list_names(spark, landing_folder):
+        table = table.where(received_ts > instant(landed[-1].replace("_", ":")))
+    (last,) = table.agg(F.max(received_ts)).first()
+    if last is None:
         return []
 
+    # Position breaks ties, so that even a flood of one row is spread evenly.
+    numbered = table.withColumn("position", F.monotonically_increasing_id())
     staging = f"{landing_folder}-staged-{uuid.uuid4().hex}"
-    thin_floods(periods.numbered_rows(), table.columns).write.parquet(staging, partitionBy="period")
-    moves = [
-        (f"{staging}/period={number}", f"{landing_folder}/{end.replace(':', '_')}")
-        for number, end in enumerate(periods.ends)
-    ]
-    return [move if files.exists(spark, move[0]) else None for move in moves]
+    in_order = numbered.repartitionByRange(n_files, received_ts, "position")
+    in_order.drop("position").write.parquet(staging)
+    sizes = files.date_in_part_order(spark, staging)
+    files.move(spark, staging, f"{landing_folder}/{last.isoformat().replace(':', '_')}")
+    return sizes

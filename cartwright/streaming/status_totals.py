@@ -9,8 +9,8 @@ from cartwright.functions.times import week_start
 from cartwright.plans.shop import highest_revisions
 from cartwright.sources.folders import job_folder
 from cartwright.sources.versioned import VersionedTable, id_block
-from cartwright.streaming.feeds import read_feed
-from cartwright.streaming.replay import replay
+from cartwright.streaming.feeds import DEFAULT_BATCH_BYTES, read_feed
+from cartwright.streaming.replay import MIN_DELIVERIES, replay
 from cartwright.streaming.sinks import commit_batches
 
 FEEDS = {"order_feed": ["order_id", "revision", "status", "total", "ordered_ts", "received_ts"]}
@@ -29,22 +29,21 @@ def status_total_writers(
 ) -> list[DataStreamWriter]:
     """After each batch, move the orders that changed from their old totals to their new ones.
 
-    No revision is ever too late, so no order can be forgotten. They are kept in a table, of
-    which a batch touches only some parts, and not in the stream's state.
+    No revision is ever too late, so no order can be forgotten. They are kept in a table, not in
+    the stream's state. A batch reads only the parts it touches, and appends only its own orders.
     """
 
     def apply(revisions: DataFrame, batch_id: int) -> None:
         orders = VersionedTable(spark, f"{output_dir}/orders", ORDERS_SCHEMA, id_block("order_id"))
         totals = status_totals_table(spark, output_dir)
-        touched = orders.parts_of(revisions)
-        stored = orders.read(touched)
         # The totals go first, as they need the orders from before the batch. If the batch comes
-        # again they are skipped, while merging the same revisions twice does no harm.
+        # again they are skipped, while appending the same revisions twice does no harm.
         if totals.progress != batch_id:
-            before = stored.join(revisions.select("order_id").distinct(), "order_id", "left_semi")
+            stored, ids = orders.read(orders.parts_of(revisions)), revisions.select("order_id")
+            before = highest_revisions(stored.join(ids.distinct(), "order_id", "left_semi"))
             after = highest_revisions(before.unionByName(revisions))
             totals.replace(_moved(totals.read(), before, after), batch_id)
-        orders.commit(highest_revisions(stored.unionByName(revisions)), touched)
+        orders.append(revisions, highest_revisions)
 
     revisions = read_feed(spark, feed_dir, "order_feed").select(
         "order_id", "revision", week_start("ordered_ts").alias("order_week"), "status", "total"
@@ -56,11 +55,12 @@ def stream_order_status_totals(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    deliveries: int | None = None,
+    deliveries: int = MIN_DELIVERIES,
+    max_batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """The number and value of orders per week of ordering and current status, kept live."""
     output_dir = job_folder(spark, "stream_order_status_totals", output_dir)
-    replay(spark, status_total_writers, FEEDS, data_dir, output_dir, deliveries)
+    replay(spark, status_total_writers, FEEDS, data_dir, output_dir, deliveries, max_batch_bytes)
     return status_totals_table(spark, output_dir).read()
 
 
