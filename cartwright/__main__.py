@@ -11,10 +11,18 @@ from cartwright.session import build_session
 from cartwright.sources.folders import job_folder, replace_folder
 from cartwright.sources.scratch import discard_materialized
 
+
+def dates(text: str) -> list[date]:
+    """The days in a comma-separated list."""
+    return [date.fromisoformat(day) for day in text.split(",")]
+
+
 # The optional parameters of jobs: how to read each from the command line, and what it means.
 OPTIONS = {
     "batches": (int, "number of batches to cut the newly received rows into"),
-    "deliveries": (int, "number of deliveries to replay the newly received rows in"),
+    "deliveries": (int, "number of batches to replay the newly received rows in"),
+    "max_batch_bytes": (int, "most bytes of a feed's files that one batch may take"),
+    "backfill": (dates, "first days of the months to rebuild, as YYYY-MM-DD with commas between"),
     "cutoff": (date.fromisoformat, "first day that the model may not learn from, as YYYY-MM-DD"),
     "seed": (str, "any text; another one draws another sample"),
     "table": (str, "name of the input table"),
@@ -33,7 +41,8 @@ def parse_arguments(argv: list[str] | None = None) -> argparse.Namespace:
         command.add_argument("--output", required=True, help="folder that belongs to this job")
         for option in OPTIONS.keys() & inspect.signature(job).parameters:
             parse, meaning = OPTIONS[option]
-            command.add_argument(f"--{option}", type=parse, default=argparse.SUPPRESS, help=meaning)
+            flag = f"--{option.replace('_', '-')}"
+            command.add_argument(flag, type=parse, default=argparse.SUPPRESS, help=meaning)
     return parser.parse_args(argv)
 
 

@@ -3,17 +3,19 @@
 import csv
 import json
 import random
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.compute as pc
 import pytest
 
 from cartwright.jobs import JOBS
 from cartwright.operators.checks import DataQualityError
-from cartwright.plans.loads import erasure
+from cartwright.plans.loads import daily_sales, erasure
 from cartwright.plans.loads.accounts import build_shopper_history, merge_shopper_changes
 from cartwright.plans.loads.app_log import load_app_log
+from cartwright.plans.loads.checked_orders import publish_checked_orders
 from cartwright.plans.loads.daily_sales import refresh_daily_sales
 from cartwright.plans.loads.erasure import erase_deleted_shoppers
 from cartwright.plans.loads.orders import load_orders_incrementally
@@ -21,7 +23,9 @@ from cartwright.plans.loads.payments import load_payment_messages, reconcile_pay
 from cartwright.plans.loads.price_lists import import_price_lists
 from cartwright.plans.loads.review_export import export_reviews
 from cartwright.plans.loads.sales_fact import build_sales_fact
+from cartwright.plans.loads.snapshots import build_shopper_snapshots
 from cartwright.sources.formats import FILE_FORMATS, read_export, write_export
+from cartwright.sources.versioned import IDS_PER_BLOCK, read_versioned
 from tests.comparing import assert_matches_sql, rows_of
 from tests.failures import stopped_before_publishing
 from tests.tables import (
@@ -43,6 +47,7 @@ FIRST_ROWS = {
     "load_app_log": {"app_log": pc.field("event_id") > 5_000},
     "load_payment_messages": {"payment_inbox": pc.field("message_id") < 250},
     "import_price_lists": {"price_uploads": pc.field("uploaded_ts") > at(days=1)},
+    "merge_shopper_changes": {"shopper_feed": pc.field("received_ts") > at(days=20)},
     "load_orders_incrementally": {"order_feed": pc.field("received_ts") < at(days=20)},
     "refresh_daily_sales": {"order_feed": pc.field("received_ts") < at(days=20)},
 }
@@ -93,6 +98,16 @@ def test_late_events_join_their_day_and_bad_ones_are_set_aside(spark, shop, outp
     assert folders_in(f"{output_dir}/quarantine") == ["outcome=bad_name", "outcome=from_future"]
 
 
+def test_copies_are_accounted_for_in_whichever_run_they_turn_up(spark, shop, output_dir):
+    def load(*event_ids):
+        report = load_app_log(spark, shop(app_log=list(map(event, event_ids))), output_dir)
+        return rows_of(report, "n_events", "n_copies")
+
+    assert load(1) == [(1, 0)]
+    assert load(1, 2, 1, 1) == [(2, 2)]
+    assert load(3, 2) == load(3, 2) == [(3, 3)]
+
+
 def test_payments_are_stored_once_and_broken_messages_keep_their_payload(spark, shop, output_dir):
     payloads = [charge("a", 5, paid_at="2024-02-30T00:00:00Z"), charge("a", 7), charge("a", 9), "{"]
     inbox = [message(number, payload) for number, payload in enumerate(payloads)]
@@ -135,9 +150,15 @@ def test_rejected_price_lines_say_why(spark, shop, output_dir):
     data_dir = shop(price_uploads=uploads, products=[product(1)])
 
     assert rows_of(import_price_lists(spark, data_dir, output_dir)) == [(1, money(2.5), 7, 0, 1)]
-    quarantine = spark.read.parquet(f"{output_dir}/quarantine").where("file_name = 'a.csv'")
+    quarantine = read_versioned(spark, f"{output_dir}/quarantine").where("file_name = 'a.csv'")
     assert dict(rows_of(quarantine, "raw_line", "reason")) == reasons
 
+    listed = shop(price_uploads=uploads, products=[product(1), product(2, sku="ſK-1")])
+    import_price_lists(spark, listed, output_dir)
+    del reasons["ſK-1,2,3,"]
+    quarantine = read_versioned(spark, f"{output_dir}/quarantine")
+    assert rows_of(quarantine, "raw_line", "reason") == sorted(reasons.items())
+
 
 def test_a_late_older_change_does_not_revive_an_account(spark, shop, output_dir):
     deletion = change(9, 1, "D")
@@ -197,6 +218,54 @@ def test_only_touched_days_are_rewritten_and_emptied_days_vanish(spark, shop, ou
     assert untouched and data_files(middle_day) == untouched
 
 
+def test_a_late_revision_opens_only_the_parts_with_its_day(spark, shop, output_dir, monkeypatch):
+    days = [0, 5, 5, 9]
+    feed = [revision(n * IDS_PER_BLOCK, ordered_ts=at(days=day)) for n, day in enumerate(days)]
+    refresh_daily_sales(spark, shop(order_feed=feed), output_dir)
+    spy = Mock(wraps=daily_sales.replace_partitions)
+    monkeypatch.setattr(daily_sales, "replace_partitions", spy)
+
+    late = revision(IDS_PER_BLOCK, 2, "returned", ts=at(days=30), ordered_ts=at(days=5))
+    daily = refresh_daily_sales(spark, shop(order_feed=[late]), output_dir)
+    assert rows_of(daily.where("n_returned = 1")) == [(at(days=5).date(), 2, 1, 0, 1, money(10), 1)]
+    opened = {Path(path).parent.name for path in spy.call_args.args[0].inputFiles()}
+    assert opened == {"part=1", "part=2"}
+
+
+def test_a_held_day_is_published_once_its_input_is_mended(spark, shop, output_dir):
+    def publish(n_with_lines: int):
+        lines = [line(order, order, 1) for order in range(n_with_lines)]
+        tables = {"order_feed": list(map(revision, range(20))), "order_lines": lines}
+        data_dir = shop(shoppers=[shopper(1)], products=[product(1)], **tables)
+        report = publish_checked_orders(spark, data_dir, output_dir).where("rule_name = 'no_lines'")
+        paths = f"{output_dir}/published", f"{output_dir}/quarantine"
+        stored = [read_versioned(spark, path) for path in paths]
+        return rows_of(report.drop("order_date", "rule_name")), *stored
+
+    report, published, quarantine = publish(18)
+    assert report == [(20, 2, False, False, 0)] and published.isEmpty()
+    assert rows_of(quarantine, "day_failed") == [(["no_lines"],)] * 20
+
+    report, published, quarantine = publish(19)
+    assert report == [(20, 1, True, True, 19)]
+    assert rows_of(published, "order_id") == [(order,) for order in range(19)]
+    assert rows_of(quarantine, "order_id", "failed", "day_failed") == [(19, ["no_lines"], [])]
+
+
+def test_a_closed_snapshot_changes_only_by_a_backfill_of_its_month(spark, shop, output_dir):
+    march, april = date(2024, 3, 1), date(2024, 4, 1)
+
+    def build(feed, **options):
+        data_dir = shop(shoppers=[shopper(1)], order_feed=feed)
+        snapshots = build_shopper_snapshots(spark, data_dir, output_dir, **options)
+        return dict(rows_of(snapshots, "snapshot_month", "revenue"))
+
+    feed = [revision(1), revision(1, 2, "returned", ts=at(days=30))]
+    assert build(feed) == {march: 10, april: 0}
+    assert build([*feed, revision(2, total=5)]) == {march: 10, april: 5}
+    assert build([*feed, revision(2, total=7)], backfill=[march]) == {march: 17, april: 5}
+
+
 def test_sales_facts_are_replaced_and_never_published_with_a_repeated_line(spark, shop, output_dir):
     lines = [line(1, 1, 5, 2, 1.5), line(2, 9, 5), line(3, 1, 5, 0), line(4, 1, 5, 1, None)]
     tables = {

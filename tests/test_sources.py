@@ -8,12 +8,14 @@ import pytest
 
 from cartwright.operators.ranking import latest
 from cartwright.session import child_session
+from cartwright.sources import versioned
 from cartwright.sources.arrivals import ArrivalPeriods
 from cartwright.sources.folders import append_new, job_folder
 from cartwright.sources.scratch import (
     CHECKPOINT_SETTING,
     discard_materialized,
     materialize,
+    release,
     scratch_folder,
 )
 from cartwright.sources.versioned import (
@@ -52,6 +54,15 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(spark, open_table, output_
     assert Path(superseded).match("0000000001-*/part=0")
 
 
+def test_appended_changes_pile_up_until_their_part_is_compacted(spark, open_table, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS_PER_PART", 2)
+    seen = []
+    for version in (1, 2, 3):
+        open_table().append(spark.createDataFrame([(1, version)], SCHEMA), newest)
+        seen.append(rows_of(open_table().read()))
+    assert seen == [[(1, 1)], [(1, 1), (1, 2)], [(1, 3)]]
+
+
 def test_a_stopped_upsert_leaves_the_last_version_and_its_progress(spark, open_table):
     open_table().commit(spark.createDataFrame([(1, 1)], SCHEMA), progress="first")
     with stopped_before_publishing("versions"):
@@ -93,6 +104,21 @@ def test_arrival_periods_hold_each_new_row_once(spark):
     assert ArrivalPeriods(feed, 3, after=periods.ends[-1]).ends == []
 
 
+def test_a_stray_time_leaves_arrival_periods_even(spark):
+    times = [datetime(2000, 1, 1), *(at(seconds=second) for second in range(299))]
+    feed = spark.createDataFrame([(ts,) for ts in times], "received_ts TIMESTAMP_NTZ")
+    assert [rows.count() for rows, _ in ArrivalPeriods(feed, 3).batches()] == [100] * 3
+
+
+def test_releasing_one_intermediate_result_leaves_the_others(spark):
+    spent, needed = materialize(spark.range(3)), materialize(spark.range(4))
+    stored = Path(urlparse(spent.inputFiles()[0]).path)
+    release(spent)
+    assert needed.count() == 4 and not stored.exists()
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(*needed.inputFiles()))
+
+
 def test_intermediate_results_live_in_the_shared_folder_until_discarded(spark):
     stored = Path(urlparse(materialize(spark.range(3)).inputFiles()[0]).path)
     job_output = Path(scratch_folder(spark, "job"))

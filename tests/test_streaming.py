@@ -1,6 +1,6 @@
 """Streams give one result however they are cut, stopped and restarted, and free their state."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -14,15 +14,16 @@ from cartwright.streaming.abandoned_carts import (
     stream_abandoned_carts,
 )
 from cartwright.streaming.device_sessions import stream_device_sessions
+from cartwright.streaming.error_incidents import error_incident_writers, incidents_table
 from cartwright.streaming.event_counts import (
     stream_category_views,
     window_count_writers,
     window_counts_table,
 )
-from cartwright.streaming.feeds import streaming_session
+from cartwright.streaming.feeds import counted_events, read_feed, streaming_session
 from cartwright.streaming.payment_match import stream_order_payment_match
-from cartwright.streaming.replay import catch_up
-from cartwright.streaming.sinks import read_state
+from cartwright.streaming.replay import catch_up, replay
+from cartwright.streaming.sinks import commit_batches, read_state
 from tests.comparing import assert_matches_sql, rows_of
 from tests.failures import stopped_before_publishing
 from tests.tables import at, copy_tables, event, message, revision
@@ -156,3 +157,80 @@ def test_an_endless_streak_of_carts_is_counted_across_batches(spark, shop):
     assert rows_of(stream_abandoned_carts(spark, data_dir, deliveries=4)) == [
         (19, 1, None, at(hours=12 * 19 + 24), 20)
     ]
+
+
+def test_delayed_events_join_and_split_incidents_until_they_are_final(spark, land, output_dir):
+    def errors(hour: int, **columns):
+        return [event(10 * hour + n, "error", at(hours=hour), **columns) for n in range(2)]
+
+    def stored():
+        rows = rows_of(incidents_table(spark, output_dir).read(), "stage", "start_ts", "end_ts")
+        return [(stage, start.hour, end.hour) for stage, start, end in rows]
+
+    land(error_incident_writers, *errors(0), *errors(2))
+    land(error_incident_writers, *errors(1, received_ts=at(hours=9)))
+    assert stored() == [("hour", 0, 1), ("hour", 1, 2), ("hour", 2, 3), ("open", 0, 3)]
+
+    views = [event(100 + n, ts=at(hours=1), received_ts=at(hours=25)) for n in range(19)]
+    land(error_incident_writers, *views, event(999, ts=at(hours=27)))
+    assert stored() == [("final", 0, 1), ("hour", 2, 3), ("open", 2, 3)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_window_counts",
+        "stream_category_views",
+        "stream_device_sessions",
+        "stream_order_payment_match",
+    ],
+)
+def test_rows_from_before_1970_count(spark, shop, name):
+    ts = datetime(1969, 7, 20, 20, 17)
+    data_dir = shop(
+        app_log=[event(1, ts=ts), event(2)],
+        order_feed=[revision(1, ts=ts, ordered_ts=ts), revision(2)],
+        payment_inbox=[message(1, ts=ts)],
+    )
+    assert_matches_sql(JOBS[name](spark, data_dir, deliveries=1), name, data_dir)
+
+
+def test_an_event_that_is_set_aside_keeps_all_its_columns(spark, shop, output_dir):
+    context = {"platform": "web", "app_version": None}
+    details = {"product_id": 2, "order_id": 3, "url": "/", "load_ms": 4, "props": "{}"}
+    late = event(1, received_ts=at(days=2), context=context, **details)
+    JOBS["stream_window_counts"](spark, shop(app_log=[late]), output_dir)
+    (stored,) = spark.read.parquet(f"{output_dir}/set_aside").collect()
+    assert stored.asDict(recursive=True) == late | {"reason": "too_late"}
+
+
+@pytest.mark.parametrize("limit", [{"deliveries": 4}, {"max_batch_bytes": 30_000}])
+def test_a_stray_time_leaves_batches_even_and_in_order_of_arrival(spark, shop, output_dir, limit):
+    times = [datetime(2000, 1, 1), *(at(seconds=second) for second in range(4_000))]
+    data_dir = shop(app_log=[event(n, ts=ts) for n, ts in enumerate(reversed(times))])
+    batches = []
+
+    def note_batches(session, feed_dir, folder):
+        feed = read_feed(session, feed_dir, "app_log").select("received_ts")
+        return [commit_batches(feed, folder, "noted", lambda df, _: batches.append(rows_of(df)))]
+
+    replay(spark, note_batches, {"app_log": ["*"]}, data_dir, output_dir, **limit)
+    assert [ts for batch in batches for (ts,) in batch] == times
+    assert max(map(len, batches)) < len(times) / 3
+
+
+def test_a_flood_in_a_landing_folder_is_thinned_before_it_is_shuffled(land):
+    dropped = []
+
+    def count_dropped_copies(session, feed_dir, folder):
+        events = counted_events(read_feed(session, feed_dir, "app_log"))
+        writer = commit_batches(events, folder, "events", lambda *_: None)
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        (state,) = query.recentProgress[0].stateOperators
+        dropped.append((state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]))
+        return []
+
+    land(count_dropped_copies, *[event(1)] * 50_000, event(2))
+    ((n_kept, n_shuffled_copies),) = dropped
+    assert n_kept == 2 and n_shuffled_copies < 10
