@@ -41,19 +41,27 @@ def train_context_tree(docs: DataFrame, depth: int = 4) -> ContextTreeModel:
 
 
 def code_lengths(
-    docs: DataFrame, model: ContextTreeModel, max_hot_keys: int = MAX_HOT_KEYS
+    docs: DataFrame,
+    model: ContextTreeModel,
+    is_unseen: Column | bool = True,
+    max_hot_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
     """Per ``doc_id``: ``n_bytes``, the code length in ``bits``, and ``bits_per_byte``.
 
     The end of a text is coded as one more byte, and counts in ``bits_per_byte``; so an empty text
-    has a finite rate too. Rows that share an id are pooled.
+    has a finite rate too. Rows that share an id are pooled. ``is_unseen`` may be false for rows
+    that the model was trained on, which spares listing their contexts a second time.
     """
     keys_of = partial(_byte_keys, depth=model.depth)
-    trained = model.counts.withColumnRenamed("n", "n_trained")
-    grams = materialize(count_keys(docs, keys_of).join(trained, "key", "full").fillna(0))
+    grams = materialize(
+        model.counts.withColumn("n_trained", F.col("n"))
+        .union(count_keys(docs.where(F.lit(is_unseen)), keys_of).withColumn("n_trained", F.lit(0)))
+        .groupBy("key")
+        .agg(F.sum("n").alias("n"), F.sum("n_trained").alias("n_trained"))
+    )
     levels = _weighted_levels(grams, model.depth)
     prices = materialize(
-        _decisions(grams.where("n > 0"))
+        _decisions(grams)
         .join(_mixed_estimates(levels), "node")
         .groupBy("key", "n")
         .agg(F.sum(-F.log2(F.when(F.col("is_one"), F.col("p1")).otherwise(F.col("p0")))))

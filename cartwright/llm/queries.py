@@ -97,7 +97,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     training = docs.where(~held_out)
-    coded = code_lengths(docs, train_context_tree(training))
+    coded = code_lengths(docs, train_context_tree(training), is_unseen=held_out)
     return (
         unigram_scores(docs, training)
         .join(coded, "doc_id")

@@ -21,6 +21,7 @@ from cartwright.sources.scratch import materialize, release
 HASH_SEED = 42
 MAX_BUCKET = 32
 
+_ALL_BITS = -1
 _HASHES_PER_STEP = 2**16
 _BUCKET = ["free", "fixed"]
 
@@ -66,11 +67,10 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2, n_blocks: int =
         raise ValueError("max_distance must be at least 0 and less than n_blocks")
     spark = fingerprints.sparkSession
     is_crowded = F.col("count") > max(MAX_BUCKET, 2**max_distance)
-    members, masks = fingerprints.select("fingerprint", F.lit(-1).cast("long").alias("free")), {-1}
-    levels = []
-    while not levels or not members.isEmpty():
+    members = fingerprints.select("fingerprint", F.lit(_ALL_BITS).cast("long").alias("free"))
+    masks, levels = [_ALL_BITS], []
+    while masks:
         splits = [(mask, part) for mask in masks for part in _choices(mask, n_blocks, max_distance)]
-        masks = {part for _, part in splits}
         choices = spark.createDataFrame(pa.table(list(zip(*splits)), ["free", "part"]))
         placed = _in_buckets(members, choices)
         if levels:
@@ -79,6 +79,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2, n_blocks: int =
         shared = placed.groupBy(*_BUCKET).count().where("count > 1")
         levels.append(materialize(lookup(placed, shared, _BUCKET, "inner")))
         members = levels[-1].where(is_crowded)
+        masks = [mask for (mask,) in members.select("free").distinct().collect()]
 
     settled = reduce(DataFrame.union, levels).where(~is_crowded)
     left, right = (settled.select(*_BUCKET, F.col("fingerprint").alias(end)) for end in "ab")
@@ -103,7 +104,7 @@ def near_duplicate_groups(
     components = connected_components(close_pairs(distinct, max_distance, max_distance + 4))
     linked = materialize(components.toDF("fingerprint", "component").join(distinct, "fingerprint"))
     smallest = linked.groupBy("component").agg(F.min("first").alias("smallest"))
-    merged = lookup(linked, smallest, "component").select("fingerprint", "smallest")
+    merged = salted_lookup(linked, smallest, "component").select("fingerprint", "smallest")
     groups = distinct.join(merged, "fingerprint", "left").select(
         "fingerprint", F.coalesce("smallest", "first").alias("component_id")
     )

@@ -48,7 +48,8 @@ def test_a_bit_costs_what_it_takes_from_the_weighted_probability_of_the_training
         ) / math.log(2)
 
     model = train_context_tree(documents(spark, enumerate(training)), depth=3)
-    coded = by_id(code_lengths(documents(spark, enumerate(texts)), model, max_hot_keys=10))
+    docs = documents(spark, enumerate(texts))
+    coded = by_id(code_lengths(docs, model, is_unseen=docs.doc_id > 0, max_hot_keys=10))
     assert [coded[n].bits for n in range(6)] == pytest.approx([bits_for(text) for text in texts])
     assert coded[1].bits_per_byte < 4 < coded[3].bits_per_byte
 
