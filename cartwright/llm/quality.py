@@ -10,6 +10,9 @@ from cartwright.sources.scratch import materialize, release
 
 MIN_HELD_OUT_TEXTS = 3
 
+# Each text is forgiven this much log10 probability, or a few rare words would sink a short one.
+FORGIVEN_SURPRISE = 12
+
 # Quantiles are read from a histogram of log10 perplexity with this many bins per unit.
 _BINS_PER_DECADE = 1000
 
@@ -28,7 +31,8 @@ def classify_quality(
     good. A Kneser-Ney model is fitted on half of the distinct trusted texts, but on no more than
     ``max_training_docs``, chosen by hash. It then scores every document. A language's threshold
     is ``tolerance`` times the ``quantile`` of perplexity over all its other trusted texts, so it
-    depends neither on the share of junk in the corpus nor on the number of copies of a text.
+    depends neither on the share of junk in the corpus nor on the number of copies of a text. It
+    is raised for short texts, by ``FORGIVEN_SURPRISE``.
 
     A document is kept unless it is above its threshold; ties are kept. A null language is a
     language of its own. A language with under ``MIN_HELD_OUT_TEXTS`` such texts has no threshold,
@@ -54,12 +58,11 @@ def classify_quality(
 
     scored = scored.withColumn("language", F.struct("lang"))
     held_out = scored.where("trusted").join(F.broadcast(sample), "text_hash", "anti")
-    thresholds = _quantiles(held_out, quantile).select(
-        "language", (tolerance * F.col("quantile")).alias("threshold")
-    )
-    keep = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
-    return lookup(scored, materialize(thresholds), "language").select(
-        "doc_id", "lang", "n_tokens", "perplexity", "threshold", keep.alias("keep")
+    threshold = tolerance * F.col("quantile") * F.pow(10.0, FORGIVEN_SURPRISE / F.col("n_tokens"))
+    return (
+        lookup(scored, materialize(_quantiles(held_out, quantile)), "language")
+        .select("doc_id", "lang", "n_tokens", "perplexity", threshold.alias("threshold"))
+        .withColumn("keep", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))
     )
 
 
