@@ -3,8 +3,8 @@
 See Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling", WWW 2007.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cartwright.llm.corpus import bytes_of
-from cartwright.operators.components import connected_components
+from cartwright.llm.link_groups import group_linked
 from cartwright.operators.joins import lookup, salted_lookup
-from cartwright.sources.scratch import materialize, release
+from cartwright.sources.scratch import materialize
 
 HASH_SEED = 42
 MAX_BUCKET = 32
 
 _ALL_BITS = -1
 _HASHES_PER_STEP = 2**16
+_PAIRS_PER_BATCH = 2**16
 _BUCKET = ["free", "fixed"]
 
 
@@ -55,39 +56,42 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = 2, n_blocks: int = 6) -> DataFrame:
-    """Every pair ``a`` < ``b`` of the distinct ``fingerprint`` values within ``max_distance`` bits.
+    """The ids ``a`` < ``b`` of all fingerprints within ``max_distance`` bits, some more than once.
 
-    Of ``n_blocks`` blocks, a close pair differs in at most ``max_distance``. So for each choice
-    of that many free blocks, fingerprints are bucketed by all their other blocks, joined within
-    the bucket, and verified. A bucket of over ``MAX_BUCKET`` members is not joined: its free bits
-    are split into blocks in the same way, until the buckets are small. No pair is lost, and the
-    work per fingerprint is bounded however dense its neighbourhood is.
+    ``fingerprints`` has distinct values of ``fingerprint``, each with an ``id``. Of ``n_blocks``
+    blocks, a close pair differs in at most ``max_distance``. So for each choice of that many free
+    blocks, fingerprints are joined on all their other blocks, and verified.
+
+    A bucket of over ``MAX_BUCKET`` members is not joined as it is: its free bits are split into
+    blocks in the same way, until the buckets are small. No pair is lost. A bucket cannot have more
+    members than its free bits have values, which by default is about four million.
     """
     if not 0 <= max_distance < n_blocks:
         raise ValueError("max_distance must be at least 0 and less than n_blocks")
-    spark = fingerprints.sparkSession
-    is_crowded = F.col("count") > max(MAX_BUCKET, 2**max_distance)
-    members = fingerprints.select("fingerprint", F.lit(_ALL_BITS).cast("long").alias("free"))
-    masks, levels = [_ALL_BITS], []
-    while masks:
-        splits = [(mask, part) for mask in masks for part in _choices(mask, n_blocks, max_distance)]
-        choices = spark.createDataFrame(pa.table(list(zip(*splits)), ["free", "part"]))
-        placed = _in_buckets(members, choices)
-        if levels:
-            # Two crowded buckets can be split into the same smaller one.
-            placed = placed.distinct()
-        shared = placed.groupBy(*_BUCKET).count().where("count > 1")
-        levels.append(materialize(lookup(placed, shared, _BUCKET, "inner")))
-        members = levels[-1].where(is_crowded)
-        masks = [mask for (mask,) in members.select("free").distinct().collect()]
-
-    settled = reduce(DataFrame.union, levels).where(~is_crowded)
-    left, right = (settled.select(*_BUCKET, F.col("fingerprint").alias(end)) for end in "ab")
-    distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    pairs = left.join(right, _BUCKET).where((F.col("a") < F.col("b")) & (distance <= max_distance))
-    pairs = materialize(pairs.select("a", "b").distinct())
-    release(*levels)
-    return pairs
+    masks = F.lit(_choices(_ALL_BITS, n_blocks, max_distance)).cast("array<long>")
+    placed = fingerprints.withColumn("free", F.explode(masks)).withColumn(
+        "fixed", F.col("fingerprint").bitwiseAND(F.bitwise_not("free"))
+    )
+    shared = placed.groupBy(*_BUCKET).count().where("count > 1")
+    members = materialize(lookup(placed, shared, _BUCKET, "inner"))
+
+    def search_crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket = pa.Table.from_batches(batches).sort_by("id")
+        listed = list(zip(bucket["id"].to_pylist(), bucket["fingerprint"].to_pylist()))
+        pairs = _pairs_within(listed, bucket["free"][0].as_py(), [], n_blocks, max_distance)
+        while some := list(islice(pairs, _PAIRS_PER_BATCH)):
+            yield pa.record_batch(list(np.array(some).T), ["a", "b"])
+
+    is_crowded = F.col("count") > MAX_BUCKET
+    crowded = members.where(is_crowded).groupBy(*_BUCKET)
+    small = members.where(~is_crowded).select(*_BUCKET, "id", "fingerprint")
+    left, right = (small.toDF(*_BUCKET, end, f"{end}_bits") for end in "ab")
+    return (
+        left.join(right, _BUCKET)
+        .where(f"a < b AND bit_count(a_bits ^ b_bits) <= {max_distance}")
+        .select("a", "b")
+        .union(crowded.applyInArrow(search_crowded, "a long, b long"))
+    )
 
 
 def near_duplicate_groups(
@@ -100,13 +104,10 @@ def near_duplicate_groups(
     A repeated row gives a repeated result. Equal fingerprints are searched for only once.
     """
     fingerprinted = materialize(fingerprint_documents(docs, shingle_words))
-    distinct = materialize(fingerprinted.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    components = connected_components(close_pairs(distinct, max_distance, max_distance + 4))
-    linked = materialize(components.toDF("fingerprint", "component").join(distinct, "fingerprint"))
-    smallest = linked.groupBy("component").agg(F.min("first").alias("smallest"))
-    merged = salted_lookup(linked, smallest, "component").select("fingerprint", "smallest")
-    groups = distinct.join(merged, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("smallest", "first").alias("component_id")
+    distinct = materialize(fingerprinted.groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
+    linked = group_linked(close_pairs(distinct, max_distance, max_distance + 4))
+    groups = distinct.join(linked, "id", "left").select(
+        "fingerprint", F.coalesce("smallest", "id").alias("component_id")
     )
     return salted_lookup(fingerprinted, groups, "fingerprint").select(
         "doc_id", "fingerprint", "component_id"
@@ -120,10 +121,20 @@ def _choices(mask: int, n_blocks: int, n_free: int) -> list[int]:
     return [sum(chosen) for chosen in combinations(blocks, min(n_free, len(blocks)))]
 
 
-def _in_buckets(members: DataFrame, choices: DataFrame) -> DataFrame:
-    """A row per member and choice of free blocks, whose number follows from the block counts."""
-    return members.join(F.broadcast(choices), "free").select(
-        "fingerprint",
-        F.col("part").alias("free"),
-        F.col("fingerprint").bitwiseAND(F.bitwise_not("part")).alias("fixed"),
-    )
+def _pairs_within(
+    members: list[tuple[int, int]], free: int, searched: list[int], n_blocks: int, max_distance: int
+) -> Iterator[tuple[int, int]]:
+    """The close pairs of a bucket, but for those that differ only within a ``searched`` mask."""
+    if len(members) <= MAX_BUCKET or (free % 2**64).bit_count() <= max_distance:
+        for (a, a_bits), (b, b_bits) in combinations(members, 2):
+            differing = (a_bits ^ b_bits) % 2**64
+            if differing.bit_count() <= max_distance and all(differing & ~m for m in searched):
+                yield a, b
+        return
+    choices = _choices(free, n_blocks, max_distance)
+    for number, part in enumerate(choices):
+        buckets, before = defaultdict(list), searched + choices[:number]
+        for member in members:
+            buckets[member[1] & ~part].append(member)
+        for bucket in buckets.values():
+            yield from _pairs_within(bucket, part, before, n_blocks, max_distance)

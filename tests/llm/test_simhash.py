@@ -2,11 +2,12 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 from xxhash import xxh64_intdigest
 
+from cartwright.llm.link_groups import group_linked
 from cartwright.llm.simhash import close_pairs, near_duplicate_groups
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, prose
@@ -38,9 +39,16 @@ def test_block_joins_find_all_close_pairs_also_in_crowded_buckets(spark, max_dis
     centres = [0, 2**64 - 1, *(dice.getrandbits(64) for _ in range(30))]
     values = {near(centre, range(64), n % 4) for centre in centres for n in range(12)}
     values |= {near(centres[2], range(3, 64, 6), dice.randrange(7)) for _ in range(250)}
-    fingerprints = spark.createDataFrame([(value,) for value in values], "fingerprint long")
+    fingerprints = spark.createDataFrame(list(zip(values, values)), "id long, fingerprint long")
     expected = [pair for pair in combinations(sorted(values), 2) if distance(*pair) <= max_distance]
-    assert rows_of(close_pairs(fingerprints, max_distance)) == expected
+    assert rows_of(close_pairs(fingerprints, max_distance).distinct()) == expected
+
+
+def test_links_that_fill_many_batches_give_whole_groups(spark):
+    chain, star, ring = range(300), range(1_000, 1_200), [-3, -2, -1]
+    links = [*pairwise(chain), *((1_100, leaf) for leaf in star), *pairwise(ring * 2)]
+    groups = group_linked(spark.createDataFrame(links, "a long, b long"), links_per_batch=120)
+    assert rows_of(groups) == [(n, members[0]) for members in (ring, chain, star) for n in members]
 
 
 def test_groups_follow_chains_of_links_and_odd_rows_have_their_results(spark):
