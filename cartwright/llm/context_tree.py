@@ -4,40 +4,82 @@ See Willems, Shtarkov and Tjalkens, "The context-tree weighting method: basic pr
 
 A byte is coded as eight binary decisions. Each decision, given the bits before it, has a tree of
 the preceding bytes, whose nodes mix their own Krichevsky-Trofimov estimate with that of their
-children. The trees are tables with one row per node, built a level at a time. Counts are frozen
-after training, so each distinct pair of context and byte is priced only once. The letters A to Z
-are read in lower case.
+children. Counts are frozen after training, so each distinct pair of context and byte is priced
+only once. The letters A to Z are read in lower case.
+
+The branches behind each two bytes of context are independent, and are weighted in separate tasks.
+They hold at most 256 ** (depth - 1) counts each. The trunk above them has a fixed size.
 """
 
 import math
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cartwright.llm.gram_tables import MAX_HOT_KEYS, count_keys, sum_weights
-from cartwright.sources.scratch import materialize, release
+from cartwright.sources.scratch import materialize
 
 # This byte is not part of UTF-8. It fills the context before a text, and marks the text's end.
 BOUNDARY = b"\xff"
-MAX_DEPTH = 6
+BRANCH_DEPTH = 2
+MAX_DEPTH = 4
+
+
+class _Nodes(NamedTuple):
+    """Nodes of one depth. An id is the context's bytes, then a 1 and the bits known so far.
+
+    ``log_weighted`` is the mixed probability of all that a node has seen, and ``trust`` the share
+    of it that comes from the node's own estimate.
+    """
+
+    ids: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    log_weighted: np.ndarray | None = None
+    trust: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
 class ContextTreeModel:
-    """A trained model: how often (``n``) each byte followed each ``depth`` bytes (``key``)."""
+    """A trained model: how often (``n``) each byte followed each ``depth`` bytes (``key``).
+
+    The ``trunk`` has every possible node of depths 1 and 0, each at the place of its id.
+    """
 
     depth: int
     counts: DataFrame
+    trunk: tuple[_Nodes, _Nodes]
 
 
 def train_context_tree(docs: DataFrame, depth: int = 4) -> ContextTreeModel:
     """Count every byte of every row in its context. With no rows, a byte will cost eight bits."""
-    if not 0 <= depth <= MAX_DEPTH:
-        raise ValueError(f"depth must be from 0 to {MAX_DEPTH}")
-    return ContextTreeModel(depth, materialize(count_keys(docs, partial(_byte_keys, depth=depth))))
+    if not BRANCH_DEPTH <= depth <= MAX_DEPTH:
+        raise ValueError(f"depth must be from {BRANCH_DEPTH} to {MAX_DEPTH}")
+    counts = materialize(count_keys(docs, partial(_byte_keys, depth=depth)))
+    names = ["id", "zeros", "ones", "log_weighted"]
+
+    def branch_tops(branch: pa.Table) -> pa.Table:
+        keys, n = branch["key"].to_numpy(), branch["n"].to_numpy()
+        tops = [_climb(keys, n, bit, depth)[0][:4] for bit in range(8)]
+        return pa.table([np.concatenate(column) for column in zip(*tops)], names)
+
+    sums = (
+        _branches(counts)
+        .applyInArrow(branch_tops, "id long, zeros double, ones double, log_weighted double")
+        .groupBy(F.col("id").bitwiseAND(_low_bytes(BRANCH_DEPTH)))
+        .sum(*names[1:])
+        .toArrow()
+    )
+    ids, *values = (column.to_numpy() for column in sums.columns)
+    dense = np.zeros((len(values), 256**BRANCH_DEPTH))
+    dense[:, ids] = values
+    last_byte, _ = _parents(_Nodes(np.arange(256**BRANCH_DEPTH), *dense), depth=1)
+    return ContextTreeModel(depth, counts, (last_byte, _parents(last_byte, depth=0)[0]))
 
 
 def code_lengths(
@@ -52,22 +94,24 @@ def code_lengths(
     has a finite rate too. Rows that share an id are pooled. ``is_unseen`` may be false for rows
     that the model was trained on, which spares listing their contexts a second time.
     """
-    keys_of = partial(_byte_keys, depth=model.depth)
-    grams = materialize(
-        model.counts.withColumn("n_trained", F.col("n"))
-        .union(count_keys(docs.where(F.lit(is_unseen)), keys_of).withColumn("n_trained", F.lit(0)))
-        .groupBy("key")
-        .agg(F.sum("n").alias("n"), F.sum("n_trained").alias("n_trained"))
-    )
-    levels = _weighted_levels(grams, model.depth)
-    prices = materialize(
-        _decisions(grams)
-        .join(_mixed_estimates(levels), "node")
-        .groupBy("key", "n")
-        .agg(F.sum(-F.log2(F.when(F.col("is_one"), F.col("p1")).otherwise(F.col("p0")))))
-        .toDF("key", "n", "bits")
-    )
-    release(grams, *levels)
+    depth, trunk = model.depth, model.trunk
+    keys_of = partial(_byte_keys, depth=depth)
+
+    def price(branch: pa.Table) -> pa.Table:
+        keys, places = np.unique(branch["key"].to_numpy(), return_inverse=True)
+        n, n_trained = (np.bincount(places, branch[name].to_numpy()) for name in ("n", "n_trained"))
+        bits = np.zeros(len(keys))
+        for bit in range(8):
+            _, chances = _climb(keys, n_trained, bit, depth)
+            ids, is_one = _decisions(keys, bit)
+            for nodes in trunk:
+                chances = _mixed(nodes, ids % len(nodes.ids), is_one, chances)
+            bits -= np.log2(chances)
+        return pa.table({"key": keys, "n": n.astype(np.int64), "bits": bits})
+
+    unseen = count_keys(docs.where(F.lit(is_unseen)), keys_of).withColumn("n_trained", F.lit(0))
+    grams = model.counts.withColumn("n_trained", F.col("n")).union(unseen)
+    prices = materialize(_branches(grams).applyInArrow(price, "key long, n long, bits double"))
     return sum_weights(docs, keys_of, prices, max_hot_keys).select(
         "doc_id",
         (F.col("n_keys") - F.col("n_rows")).alias("n_bytes"),
@@ -86,79 +130,51 @@ def _byte_keys(text: bytes, depth: int) -> np.ndarray:
     return np.ndarray(len(text) + 1, ">i8", padded, strides=1) & _low_bytes(depth + 1)
 
 
-def _decisions(grams: DataFrame) -> DataFrame:
-    """Eight rows per key. A ``node`` is the context, then a 1 followed by the bits known so far."""
-    return grams.withColumn("bit", F.explode(F.lit(list(range(8))))).withColumns(
-        {
-            "node": F.expr("(key & ~255) | shiftright(256 | (key & 255), bit + 1)"),
-            "is_one": F.getbit("key", "bit") == 1,
-        }
-    )
+def _branches(grams: DataFrame) -> GroupedData:
+    return grams.groupBy(F.shiftright("key", 8).bitwiseAND(_low_bytes(BRANCH_DEPTH)))
 
 
-def _parent(depth: int) -> Column:
-    """The node at ``depth`` above a node: the same decision with less context."""
-    return F.col("node").bitwiseAND(_low_bytes(depth + 1))
+def _decisions(keys: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The leaf at which one bit of each key's byte is decided, and that bit."""
+    return (keys & ~255) | (256 | keys & 255) >> (bit + 1), keys >> bit & 1
 
 
-def _weighted_levels(grams: DataFrame, depth: int) -> list[DataFrame]:
-    """The nodes of each depth from 0 on, computed from the leaves up.
+def _climb(keys: np.ndarray, n: np.ndarray, bit: int, depth: int) -> tuple[_Nodes, np.ndarray]:
+    """Weight a branch from its leaves up; return its top nodes, and its chance for each key's bit.
 
-    ``log_weighted`` is the mixed probability of all that a node has seen, and ``trust`` the share
-    of it that comes from the node's own estimate. Nodes that were never trained have zero counts,
-    which leaves their ancestors as they are.
-    """
-    leaves = _decisions(grams).groupBy("node").agg(
-        F.sum(F.col("n_trained") * (~F.col("is_one")).cast("long")).alias("zeros"),
-        F.sum(F.col("n_trained") * F.col("is_one").cast("long")).alias("ones"),
-    )
-    own, below = F.col("own"), F.col("below")
-    mixture = F.greatest(own, below) + F.log1p(F.exp(-F.abs(own - below))) - math.log(2)
-    log_estimate = _log_block_estimate(F.col("zeros"), F.col("ones"))
-    levels = [materialize(leaves.withColumns({"log_weighted": log_estimate, "trust": F.lit(1.0)}))]
-    for level in reversed(range(depth)):
-        nodes = (
-            levels[0]
-            .groupBy(_parent(level))
-            .sum("zeros", "ones", "log_weighted")
-            .toDF("node", "zeros", "ones", "below")
-            .withColumn("own", log_estimate)
-            .withColumns({"log_weighted": mixture, "trust": 1 / (1 + F.exp(below - own))})
-        )
-        levels.insert(0, materialize(nodes.drop("own", "below")))
-    return levels
-
-
-def _mixed_estimates(levels: list[DataFrame]) -> DataFrame:
-    """Each leaf's chances ``p0`` and ``p1``, from the root down. A node has up to 256 children.
-
-    Each node takes its trusted share of the weight that its ancestors have left ``unspent``.
+    A key that was never trained has a count of zero, which leaves all nodes as they are.
     """
-    share = F.col("unspent") * F.col("trust") / (F.col("zeros") + F.col("ones") + 1)
-    mixed = [
-        "node",
-        (F.col("p0") + share * (F.col("zeros") + 0.5)).alias("p0"),
-        (F.col("p1") + share * (F.col("ones") + 0.5)).alias("p1"),
-        (F.col("unspent") * (1 - F.col("trust"))).alias("unspent"),
-    ]
-    nothing_yet = {"p0": F.lit(0.0), "p1": F.lit(0.0), "unspent": F.lit(1.0)}
-    above = levels[0].withColumns(nothing_yet).select(*mixed)
-    for depth, nodes in enumerate(levels[1:]):
-        parents = above.withColumnRenamed("node", "parent")
-        above = nodes.withColumn("parent", _parent(depth)).join(parents, "parent").select(*mixed)
-    return above
-
-
-def _log_block_estimate(zeros: Column, ones: Column) -> Column:
-    """The log of the Krichevsky-Trofimov probability of a sequence with these counts."""
-    numerator = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5)
-    return numerator - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
-
-
-def _log_gamma(x: Column) -> Column:
+    ids, is_one = _decisions(keys, bit)
+    nodes, places, chances = _Nodes(ids, n * (1 - is_one), n * is_one), np.arange(len(keys)), 0.0
+    for level in range(depth, BRANCH_DEPTH - 1, -1):
+        nodes, parent_of = _parents(nodes, level)
+        places = parent_of[places]
+        chances = _mixed(nodes, places, is_one, chances)
+    return nodes, chances
+
+
+def _parents(children: _Nodes, depth: int) -> tuple[_Nodes, np.ndarray]:
+    """The nodes of ``depth``, and each child's place among them. Bare counts give leaves."""
+    ids, parent_of = np.unique(children.ids & _low_bytes(depth + 1), return_inverse=True)
+    zeros, ones = np.bincount(parent_of, children.zeros), np.bincount(parent_of, children.ones)
+    of_zeros, of_ones, of_both = _log_gamma(np.stack([zeros + 0.5, ones + 0.5, zeros + ones + 1]))
+    own = of_zeros + of_ones - of_both - math.log(math.pi)
+    if children.log_weighted is None:
+        return _Nodes(ids, zeros, ones, own, np.ones_like(own)), parent_of
+    both = np.logaddexp(own, np.bincount(parent_of, children.log_weighted))
+    return _Nodes(ids, zeros, ones, both - math.log(2), np.exp(own - both)), parent_of
+
+
+def _mixed(nodes: _Nodes, places: np.ndarray, is_one: np.ndarray, below) -> np.ndarray:
+    """The Krichevsky-Trofimov chance of each bit at its node, mixed with the chance from below."""
+    zeros, ones, trust = nodes.zeros[places], nodes.ones[places], nodes.trust[places]
+    return trust * (np.where(is_one, ones, zeros) + 0.5) / (zeros + ones + 1) + (1 - trust) * below
+
+
+def _log_gamma(x: np.ndarray) -> np.ndarray:
     """Stirling's series at x + 6, where it is good to ten decimals, brought back to x."""
     z = x + 6
     square = z * z
     series = (1 / 12 - (1 / 360 - (1 / 1260 - 1 / 1680 / square) / square) / square) / z
     rising = math.prod((x + step for step in range(1, 6)), start=x)
-    return (z - 0.5) * F.ln(z) - z + math.log(2 * math.pi) / 2 + series - F.ln(rising)
+    return (z - 0.5) * np.log(z) - z + math.log(2 * math.pi) / 2 + series - np.log(rising)

@@ -55,7 +55,7 @@ def test_a_bit_costs_what_it_takes_from_the_weighted_probability_of_the_training
 
 
 def test_an_untrained_model_spends_eight_bits_on_every_byte_of_odd_rows(spark):
-    model = train_context_tree(documents(spark, []), depth=1)
+    model = train_context_tree(documents(spark, []))
     docs = documents(spark, [(1, "é" * 400_000), (2, "ab"), (2, "ab"), (3, None), (None, "x")])
     expected = [(1, 800_000, 6_400_008.0, 8.0), (2, 4, 48.0, 8.0), (3, 0, 8.0, 8.0)]
     assert_same_rows(code_lengths(docs, model).collect(), expected)
