@@ -2,10 +2,14 @@ import os
 
 import pytest
 
-from cartwright.session import build_session
+from cartwright.session import build_session, child_session
 from tests.messy_shop import messy_tables
 from tests.tables import write_tables
 
+_CHECKPOINT_MANAGER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.{}BasedCheckpointFileManager"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +22,7 @@ def spark(tmp_path_factory):
         # The tests run thousands of tiny queries, many of them alike.
         "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.streaming.checkpointFileManagerClass": _CHECKPOINT_MANAGER.format("FileSystem"),
         # No result may depend on the zone, so the tests run in one with daylight saving time.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -25,6 +30,13 @@ def spark(tmp_path_factory):
         yield session
 
 
+@pytest.fixture(scope="session")
+def as_on_a_cluster(spark):
+    """A session that writes stream checkpoints in Spark's default way, which is slow locally."""
+    manager = _CHECKPOINT_MANAGER.format("FileContext")
+    return child_session(spark, {"spark.sql.streaming.checkpointFileManagerClass": manager})
+
+
 @pytest.fixture(scope="session")
 def small_shop():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

@@ -56,8 +56,9 @@ def forget_last_commit(output_dir: str) -> None:
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_resumes_and_repeats_a_batch_without_harm(
-    spark, messy_shop, tmp_path, output_dir, name
+    as_on_a_cluster, messy_shop, tmp_path, output_dir, name
 ):
+    spark = as_on_a_cluster
     so_far = pc.field("received_ts") <= at(days=9)
     early = copy_tables(
         messy_shop, tmp_path / "early", app_log=so_far, order_feed=so_far, payment_inbox=so_far
