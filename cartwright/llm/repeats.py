@@ -26,7 +26,7 @@ from cartwright.llm.anchors import SEGMENT_SCHEMA, Anchors
 from cartwright.llm.collection_bwt import build_suffix_index
 from cartwright.llm.corpus import bytes_of
 from cartwright.llm.spans import merge_spans
-from cartwright.operators.joins import lookup
+from cartwright.operators.joins import salted_lookup
 from cartwright.session import shuffle_partitions
 from cartwright.sources.scratch import materialize, release, scratch_folder
 
@@ -88,7 +88,7 @@ def _search(
     spark = passages.sparkSession
     segments = materialize(passages.mapInArrow(anchors.cut, SEGMENT_SCHEMA))
     shared = segments.groupBy("anchor").count().where("count > 1")
-    candidates = materialize(lookup(segments, shared, "anchor", "semi"))
+    candidates = materialize(salted_lookup(segments, shared, "anchor", "semi"))
     release(segments)
 
     variants = materialize(
@@ -98,7 +98,7 @@ def _search(
     )
     contested = variants.groupBy("anchor").count().where("count > 1")
     is_crowded = (F.col("count") > max_anchor_segments) & F.lit(anchors.slack > 0)
-    wanted = lookup(variants, contested, "anchor", "inner").select(
+    wanted = salted_lookup(variants, contested, "anchor", "inner").select(
         "first.*", "anchor", is_crowded.alias("crowded")
     )
     content = _between(F.col("text"), F.col("start") - F.col("base"), F.col("end") - F.col("base"))
@@ -115,7 +115,7 @@ def _search(
         .sortWithinPartitions("anchor")
         .mapInArrow(index, ", ".join(f"{column} long" for column in _RANGE))
     )
-    copied = lookup(candidates, variants.where("has_copies"), _VARIANT, "semi")
+    copied = salted_lookup(candidates, variants.where("has_copies"), _VARIANT, "semi")
     ranges = materialize(matched.union(copied.select(*_RANGE)))
     release(candidates, variants)
     return ranges, fetched.where("crowded").drop("anchor", "crowded")
