@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cartwright.llm.corpus import bytes_of
-from cartwright.operators.joins import lookup
 
 KeysOf = Callable[[bytes], np.ndarray]
 
@@ -87,7 +86,7 @@ def sum_weights(
 
     rows = bytes_of(docs).mapInArrow(look_up_hot_keys, ", ".join(map(" ".join, zip(names, types))))
     return (
-        lookup(rows, table.where(~is_hot).drop("n"), "key")
+        rows.join(table.where(~is_hot).drop("n"), "key", "left")
         .groupBy("doc_id")
         .agg(
             F.count("n_keys").alias("n_rows"),

@@ -1,6 +1,6 @@
 """A quality classifier: documents that perplex a model of trusted text are rejected."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.llm.corpus import texts_of
@@ -68,15 +68,12 @@ def classify_quality(
 
 def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:
     """Each language's ``quantile`` of perplexity over distinct texts, rounded up to a bin edge."""
-    language = Window.partitionBy("language")
-    n_up_to, n_all = (F.sum("count").over(rows) for rows in (language.orderBy("bin"), language))
+    # The aggregate keeps one count per distinct bin, however many texts a language has.
+    found = F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY bin)")
     return (
         scored.groupBy("language", "text_hash")
         .agg(F.ceil(_BINS_PER_DECADE * F.log10(F.min("perplexity"))).alias("bin"))
-        .groupBy("language", "bin")
-        .count()
-        .withColumn("is_reached", (n_up_to / n_all >= quantile) & (n_all >= MIN_HELD_OUT_TEXTS))
-        .where("is_reached")
         .groupBy("language")
-        .agg(F.pow(10.0, F.min("bin") / _BINS_PER_DECADE).alias("quantile"))
+        .agg(F.pow(10.0, found / _BINS_PER_DECADE).alias("quantile"), F.count("*").alias("n_texts"))
+        .where(F.col("n_texts") >= MIN_HELD_OUT_TEXTS)
     )
