@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from cartwright.operators.joins import lookup, salted_lookup
 from cartwright.operators.ordered import OrderedGroups
 from cartwright.operators.ranking import top_k
+from cartwright.operators.sessions import aggregate_sessions
 from cartwright.operators.skew import hot_keys, thin_floods
 from cartwright.plans.behaviour.discovery import top_search_terms
+from cartwright.plans.shop import SESSION_GAP, with_previous_event
 from cartwright.session import child_session
 from cartwright.sources.scratch import materialize
 from tests.comparing import rows_of
@@ -94,6 +96,24 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregates(spark, final_plan, ho
     assert "skew=true" not in final_plan(summed(rows.join(table, "key", how)))
 
 
+def test_a_busy_actor_does_not_make_the_log_be_scanned_again_and_again(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    ts = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, int(id)) AS event_ts"
+    log = spark.range(20_000).selectExpr("id AS event_id", "if(id % 2 = 0, 0, id) AS user_id", ts)
+    log = log.mapInArrow(counted, log.schema).withColumn("url", F.lit("/"))
+
+    with_previous_event(log, "user_id", "url").collect()
+    assert rows_read.value == 20_000
+    aggregate_sessions(log, "user_id", "event_ts", "event_id", SESSION_GAP, F.count("*")).collect()
+    assert rows_read.value == 3 * 20_000
+
+
 def test_top_k_prunes_each_group_before_the_shuffle(spark, final_plan):
     df = spark.range(1_000).withColumn("key", F.col("id") % 2)
     assert "row_number(), 3, Partial" in final_plan(top_k(df, ["key"], ["id"], 3, "rank"))
