@@ -28,6 +28,7 @@ from cartwright.llm.corpus import bytes_of
 from cartwright.llm.spans import merge_spans
 from cartwright.operators.joins import salted_lookup
 from cartwright.session import shuffle_partitions
+from cartwright.sources.files import as_uri
 from cartwright.sources.scratch import materialize, release, scratch_folder
 
 SHARD_SEGMENTS = 1000
@@ -108,7 +109,8 @@ def _search(
         .distinct()
     )
 
-    index = partial(_index_shards, anchors=anchors, folder=scratch_folder(spark, "suffixes"))
+    folder = as_uri(spark, scratch_folder(spark, "suffixes"))
+    index = partial(_index_shards, anchors=anchors, folder=folder)
     matched = (
         fetched.where("NOT crowded")
         .repartition(shuffle_partitions(spark), "anchor")
