@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from cartwright.llm.corpus import bytes_of
 from cartwright.llm.gram_tables import MAX_HOT_KEYS, sum_weights, word_keys
-from cartwright.operators.joins import lookup
 from cartwright.sources.scratch import materialize, release
 
 # The words, seen or not, among which the lowest order shares out what it has discounted.
@@ -58,7 +57,7 @@ def train_kneser_ney(docs: DataFrame, order: int = 3) -> KneserNeyModel:
     # Below the top order, an n-gram counts once per word that precedes it, unless it opens a text.
     preceded = counted.groupBy(F.col("suffix").alias("key")).agg(F.count("*").alias("n_before"))
     adjusted = materialize(
-        counted.join(preceded, "key", "left").select(
+        _joined_below(order, counted, preceded).select(
             *counted.columns, F.coalesce("n_before", "n").alias("mass")
         )
     )
@@ -72,18 +71,16 @@ def train_kneser_ney(docs: DataFrame, order: int = 3) -> KneserNeyModel:
     )
     no_context = contexts.where(F.col("prefix") == _NO_WORDS).first()
     shares = materialize(
-        lookup(adjusted, contexts, "prefix", "inner")
+        adjusted.join(contexts, "prefix")
         .withColumn("own", (F.col("mass") - discount) / F.col("total"))
         .select("order", "key", "suffix", "n", "own", "backoff")
     )
     release(adjusted)
 
     as_context = contexts.select(F.col("prefix").alias("key"), F.log10("backoff").alias("toll"))
-    grams = materialize(
-        _gains(shares, order)
-        .join(as_context, "key", "left")
-        .select("key", "n", (F.col("gain") + F.coalesce("toll", F.lit(0.0))).alias("weight"))
-    )
+    weight = (F.col("gain") + F.coalesce("toll", F.lit(0.0))).alias("weight")
+    gains = _joined_below(order, _gains(shares, order), as_context)
+    grams = materialize(gains.select("key", "n", weight))
     release(shares, contexts)
     unknown = (no_context.backoff if no_context else 1.0) / VOCABULARY_SIZE
     return KneserNeyModel(order, grams, math.log10(unknown))
@@ -154,6 +151,12 @@ def _count_grams(docs: DataFrame, order: int) -> DataFrame:
     return grams.groupBy(*names).agg(F.count("*").alias("n"))
 
 
+def _joined_below(order: int, grams: DataFrame, others: DataFrame) -> DataFrame:
+    """Add columns by ``key`` to the n-grams below the top order; the rest get nulls unshuffled."""
+    lower = grams.where(F.col("order") < order).join(others, "key", "left")
+    return lower.unionByName(grams.where(F.col("order") == order), allowMissingColumns=True)
+
+
 def _discount(adjusted: DataFrame, order: int) -> Column:
     rows = adjusted.where("mass <= 4").groupBy("order", "mass").count().collect()
     n_grams = {(n, mass): count for n, mass, count in rows}
@@ -172,6 +175,6 @@ def _gains(shares: DataFrame, order: int) -> DataFrame:
     levels = [shares.where("order = 1").withColumn("lower", F.lit(1 / VOCABULARY_SIZE))]
     for n in range(2, order + 1):
         below = levels[-1].select("key", F.col("own") + backed_off).toDF("suffix", "lower")
-        levels.append(lookup(shares.where(F.col("order") == n), below, "suffix", "inner"))
+        levels.append(shares.where(F.col("order") == n).join(below, "suffix"))
     gain = F.log10(1 + F.col("own") / backed_off)
-    return reduce(DataFrame.unionByName, levels).select("key", "n", gain.alias("gain"))
+    return reduce(DataFrame.unionByName, levels).select("order", "key", "n", gain.alias("gain"))
