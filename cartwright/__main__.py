@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from cartwright.jobs import JOBS
 from cartwright.session import build_session
 from cartwright.sources.folders import job_folder, replace_folder
-from cartwright.sources.scratch import discard_materialized
+from cartwright.sources.scratch import discard_materialized, own_intermediates
 
 
 def dates(text: str) -> list[date]:
@@ -23,6 +23,7 @@ OPTIONS = {
     "deliveries": (int, "number of batches to replay the newly received rows in"),
     "max_batch_bytes": (int, "most bytes of a feed's files that one batch may take"),
     "backfill": (dates, "first days of the months to rebuild, as YYYY-MM-DD with commas between"),
+    "kept_versions": (int, "number of newest versions that do not expire"),
     "cutoff": (date.fromisoformat, "first day that the model may not learn from, as YYYY-MM-DD"),
     "seed": (str, "any text; another one draws another sample"),
     "table": (str, "name of the input table"),
@@ -53,7 +54,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = {name: value for name, value in vars(arguments).items() if name in OPTIONS}
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir
-    replace_folder(job(spark, arguments.input, **options), f"{output_dir}/result")
+    with own_intermediates(spark):
+        replace_folder(job(spark, arguments.input, **options), f"{output_dir}/result")
 
 
 def main() -> None:

@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.money import MONEY, money_sum
 from cartwright.functions.times import month_start
-from cartwright.operators.ranking import latest
+from cartwright.operators.months import each_month, months_in_force
 from cartwright.plans.shop import events_once, is_sold
 from cartwright.sources.folders import job_folder
 from cartwright.sources.tables import read_tables
@@ -17,7 +17,8 @@ SNAPSHOTS_SCHEMA = """
     snapshot_month DATE, user_id BIGINT, n_sold BIGINT, revenue DECIMAL(38,2),
     last_order_ts TIMESTAMP_NTZ, n_events BIGINT, main_platform STRING, n_reviews BIGINT,
     mean_stars DOUBLE"""
-KEY = ["snapshot_month", "user_id"]
+MONTH = "snapshot_month"
+KEY = [MONTH, "user_id"]
 MONTHS_PER_COMMIT = 12
 
 
@@ -34,7 +35,7 @@ def build_shopper_snapshots(
     just the months that start on those days. Returns the whole table.
     """
     output_dir = job_folder(spark, "build_shopper_snapshots", output_dir)
-    table = VersionedTable(spark, f"{output_dir}/snapshots", SNAPSHOTS_SCHEMA, F.col(KEY[0]))
+    table = VersionedTable(spark, f"{output_dir}/snapshots", SNAPSHOTS_SCHEMA, F.col(MONTH))
     shoppers, order_feed, app_log, reviews = read_tables(
         spark, data_dir, "shoppers", "order_feed", "app_log", "reviews"
     )
@@ -46,7 +47,7 @@ def build_shopper_snapshots(
     for first in range(0, len(wanted), MONTHS_PER_COMMIT):
         some = wanted[first : first + MONTHS_PER_COMMIT]
         rows = (
-            shoppers.select("user_id", _each_month(some, month_start("signed_up_ts")))
+            shoppers.select("user_id", each_month(some, month_start("signed_up_ts")).alias(MONTH))
             .join(_sales(order_feed, some), KEY, "left")
             .join(_activity(app_log, some), KEY, "left")
             .join(_ratings(reviews, some), KEY, "left")
@@ -58,24 +59,13 @@ def build_shopper_snapshots(
     return table.read()
 
 
-def _each_month(months: list[date], start: Column, end: Column | None = None) -> Column:
-    """A row for each of the months from ``start`` on, and before ``end`` where there is one."""
-    end = F.coalesce(F.lit(None) if end is None else end, F.lit(date.max))
-    within = F.filter(F.lit(months), lambda month: (month >= start) & (month < end))
-    return F.explode(within).alias("snapshot_month")
-
-
 def _sales(order_feed: DataFrame, months: list[date]) -> DataFrame:
     """An order counts as its highest revision so far, until a month brings it another."""
     arrived = order_feed.withColumn("month", month_start("received_ts"))
-    monthly = latest(arrived.drop("updated_ts", "received_ts"), ["order_id", "month"], ["revision"])
-    history = Window.partitionBy("order_id").orderBy("month")
     return (
-        monthly.withColumn("highest", F.max("revision").over(history))
-        .where(F.col("revision") == F.col("highest"))
-        .withColumn("until", F.lead("month").over(history))
+        months_in_force(arrived.drop("updated_ts", "received_ts"), "order_id", "revision")
         .where(is_sold())
-        .select("*", _each_month(months, F.col("month"), F.col("until")))
+        .select("*", each_month(months, F.col("month"), F.col("until")).alias(MONTH))
         .groupBy(*KEY)
         .agg(
             F.count("*").alias("n_sold"),
@@ -90,7 +80,7 @@ def _activity(app_log: DataFrame, months: list[date]) -> DataFrame:
     known_in_time = app_log.where(month.isin(months) & (month_start("received_ts") <= month))
     most_used_first = F.when(platform.isNotNull(), F.struct(-F.col("count"), platform))
     return (
-        events_once(known_in_time, month.alias("snapshot_month"), "user_id", "context.platform")
+        events_once(known_in_time, month.alias(MONTH), "user_id", "context.platform")
         .groupBy(*KEY, platform)
         .count()
         .groupBy(*KEY)
@@ -103,8 +93,9 @@ def _activity(app_log: DataFrame, months: list[date]) -> DataFrame:
 
 def _ratings(reviews: DataFrame, months: list[date]) -> DataFrame:
     stars = F.when(F.col("stars").between(1, 5), F.col("stars"))
+    since_written = each_month(months, month_start("written_ts"))
     return (
-        reviews.select("user_id", "stars", _each_month(months, month_start("written_ts")))
+        reviews.select("user_id", "stars", since_written.alias(MONTH))
         .groupBy(*KEY)
         .agg(F.count("*").alias("n_reviews"), F.avg(stars).alias("mean_stars"))
     )

@@ -4,6 +4,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -66,6 +67,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable]) -> list:
     """Run independent steps at once, so that one's last tasks don't leave the cluster idle."""
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [step.result() for step in running]

@@ -84,6 +84,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with all it holds. Only for one that the caller has made in this run."""
+    system, location = resolve(spark, folder)
+    system.delete(location, True)
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all."""
     draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"

@@ -6,6 +6,9 @@ A cluster must have that setting. In local mode the folder named by the environm
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +23,7 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 # The folders that `materialize` has created in this process, and the scans it returned for them.
 _materialized: set[str] = set()
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_of_running_job: ContextVar[list[str]] = ContextVar("intermediates")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -46,6 +50,7 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_folder(spark, "step")
+    _of_running_job.get([]).append(path)
     with temporary_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
         df.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
     scan = spark.read.schema(df.schema).parquet(path)
@@ -60,6 +65,22 @@ def release(*scans: DataFrame) -> None:
         _remove(scan.sparkSession, _folder_of.pop(scan))
 
 
+@contextmanager
+def own_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove what ``materialize`` writes within the block when it ends, even by an error.
+
+    Jobs in other threads keep theirs. Store or collect a result before leaving the block.
+    """
+    paths: list[str] = []
+    token = _of_running_job.set(paths)
+    try:
+        yield
+    finally:
+        _of_running_job.reset(token)
+        for path in paths:
+            _remove(spark, path)
+
+
 def discard_materialized(spark: SparkSession) -> None:
     """Remove what ``materialize`` wrote in this process, once no result still reads from it."""
     for path in list(_materialized):
@@ -67,6 +88,5 @@ def discard_materialized(spark: SparkSession) -> None:
 
 
 def _remove(spark: SparkSession, path: str) -> None:
-    system, location = files.resolve(spark, path)
-    system.delete(location, True)
+    files.remove(spark, path)
     _materialized.discard(path)

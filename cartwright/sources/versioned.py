@@ -30,15 +30,16 @@ def read_versioned(spark: SparkSession, path: str) -> DataFrame:
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders that only earlier versions use. They may go once nobody reads those any more."""
+    """The folders of earlier versions and of failed commits. They may go once nobody reads them."""
     version = _newest_version(spark, path)
     in_use = {folder for folders in version["parts"].values() for folder in folders}
-    written = [
-        f"data/{commit}/{part}"
-        for commit in files.list_names(spark, f"{path}/data")
-        if int(commit.partition("-")[0]) <= version["number"]
-        for part in files.list_names(spark, f"{path}/data/{commit}")
-    ]
+    written = []
+    for commit in files.list_names(spark, f"{path}/data"):
+        if int(commit.partition("-")[0]) <= version["number"]:
+            folder = f"data/{commit}"
+            written += [f"{folder}/{part}" for part in files.list_names(spark, f"{path}/{folder}")]
+            if files.exists(spark, f"{path}/{folder}/_temporary"):
+                written.append(f"{folder}/_temporary")
     return [f"{path}/{folder}" for folder in written if folder not in in_use]
 
 
@@ -59,6 +60,7 @@ class VersionedTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._part = part.cast("string")
         self._version = _newest_version(spark, path)
+        self._drafts: list[str] = []
 
     @property
     def exists(self) -> bool:
@@ -70,6 +72,16 @@ class VersionedTable:
         """The JSON value that the last commit recorded about its input, or None."""
         return self._version["progress"]
 
+    @property
+    def parts(self) -> dict[str, list[str]]:
+        """The stored parts, each with a folder for every commit that has added to it."""
+        return dict(self._version["parts"])
+
+    def size_in_bytes(self, part: str) -> int:
+        """The size of a part's files."""
+        folders = self._version["parts"][part]
+        return sum(files.size_in_bytes(self._spark, f"{self._path}/{name}") for name in folders)
+
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of the current version: all, or those of some parts."""
         return _read_parts(self._spark, self._path, self._version, self._schema, parts)
@@ -83,21 +95,49 @@ class VersionedTable:
 
     def commit(self, rows: DataFrame, replacing: Iterable[str] = (), progress=None) -> None:
         """In one step, empty the parts in ``replacing``, add ``rows`` and record ``progress``."""
-        folder = f"data/{self._version['number'] + 1:010d}-{uuid.uuid4().hex}"
-        location = f"{self._path}/{folder}"
-        write_partitioned(rows.withColumn("part", self._part), location, "part")
-
-        parts = dict(self._version["parts"])
+        draft = self.new_draft()
+        write_partitioned(rows.withColumn("part", self._part), draft, "part")
+        self.publish(draft, replacing, progress)
+
+    def new_draft(self) -> str:
+        """Where to write rows, partitioned first by a column ``part``, to check them unseen."""
+        draft = f"{self._path}/data/{self._version['number'] + 1:010d}-{uuid.uuid4().hex}"
+        self._drafts.append(draft)
+        return draft
+
+    def read_draft(self, draft: str) -> DataFrame:
+        """The rows that were written to a draft."""
+        return self._spark.read.schema(self._schema).parquet(draft, recursiveFileLookup=True)
+
+    def publish(self, draft: str, replacing: Iterable[str] = (), progress=None) -> None:
+        """Commit the rows of a draft."""
+        folder = draft.removeprefix(f"{self._path}/")
+        parts = self.parts
         for part in replacing:
             parts.pop(part, None)
-        for name in files.list_names(self._spark, location):
+        for name in files.list_names(self._spark, draft):
             part = name.removeprefix("part=")
             parts[part] = [*parts.get(part, []), f"{folder}/{name}"]
-        self._publish(parts, progress)
+        self._write_listing(parts, progress)
+
+    def drop(self, parts: Iterable[str]) -> None:
+        """Take parts out of the table, and keep its progress."""
+        dropped = set(parts)
+        if dropped:
+            kept = {part: folders for part, folders in self.parts.items() if part not in dropped}
+            self._write_listing(kept, self.progress)
+
+    def discard_superseded(self) -> None:
+        """Delete the parts of this object's own drafts that the current version does not use."""
+        in_use = {f"{self._path}/{name}" for folders in self.parts.values() for name in folders}
+        for draft in self._drafts:
+            for name in files.list_names(self._spark, draft):
+                if f"{draft}/{name}" not in in_use:
+                    files.remove(self._spark, f"{draft}/{name}")
 
     def record(self, progress) -> None:
         """Record ``progress`` without changing a row."""
-        self._publish(self._version["parts"], progress)
+        self._write_listing(self._version["parts"], progress)
 
     def replace(self, rows: DataFrame, progress=None) -> None:
         """Make ``rows`` the whole table."""
@@ -123,7 +163,7 @@ class VersionedTable:
         piled_up = [part for part in stored if len(stored[part]) >= MAX_FOLDERS_PER_PART]
         self.commit(combine(self.read(piled_up).unionByName(changes)), piled_up)
 
-    def _publish(self, parts: dict[str, list[str]], progress) -> None:
+    def _write_listing(self, parts: dict[str, list[str]], progress) -> None:
         number, schema = self._version["number"] + 1, self._schema.jsonValue()
         version = {"number": number, "progress": progress, "schema": schema, "parts": parts}
         listing = f"{self._path}/versions/{number:010d}.json"
@@ -148,4 +188,4 @@ def _read_parts(
     stored = version["parts"]
     wanted = stored if parts is None else parts
     folders = [f"{path}/{folder}" for part in wanted for folder in stored.get(part, [])]
-    return spark.read.schema(schema).parquet(*folders)
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
