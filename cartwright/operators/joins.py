@@ -26,20 +26,28 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | list[str],
+    how: str = "left",
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """``lookup`` for ``rows`` that are read straight from files, with their hot keys salted.
+    """``lookup`` with the hot keys of ``rows`` salted.
 
     Adaptive execution sees only compressed bytes, and overlooks hot keys whose rows compress
     well. Here those rows are dealt out by their position, and only their keys' table rows are
     repeated. A retried task reads its files in the same order, and so deals the same way.
+
+    Rows that come out of a shuffle have no fixed order, and are dear to sample. For them, name in
+    ``sized_by`` a stored table with the same hot keys; they are then dealt out by their content.
     """
     keys = [on] if isinstance(on, str) else on
-    is_hot = hot_keys(rows, keys)
+    is_hot = hot_keys(rows if sized_by is None else sized_by, keys)
     if is_hot is None:
         return lookup(rows, table, on, how)
     n_salts = F.when(is_hot, min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.monotonically_increasing_id()), n_salts))
+    dealt_by = [F.monotonically_increasing_id()] if sized_by is None else rows.columns
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*dealt_by), n_salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

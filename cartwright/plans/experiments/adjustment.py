@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartwright.functions.columns import sum_or_zero
 from cartwright.functions.distributions import normal_two_sided
 from cartwright.functions.times import is_within
-from cartwright.operators.joins import lookup
+from cartwright.operators.joins import salted_lookup
 from cartwright.plans.experiments.subjects import (
     CONTROL,
     OBSERVATION_PERIOD,
@@ -69,7 +69,7 @@ def experiment_revenue_adjusted_test(spark: SparkSession, data_dir: str) -> Data
 def _arm_moments(exposures: DataFrame, order_feed: DataFrame) -> DataFrame:
     """Per arm, the means, variances and covariance of revenue after and before exposure."""
     enrolled = materialize(subjects(exposures))
-    sales = lookup(sold_orders(order_feed), enrolled, "user_id", "inner")
+    sales = salted_lookup(sold_orders(order_feed), enrolled, "user_id", "inner", order_feed)
 
     def revenue(start: Column, length: timedelta) -> Column:
         in_period = is_within("ordered_ts", start, length)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.columns import sum_or_zero
 from cartwright.functions.times import is_within
-from cartwright.operators.joins import lookup
+from cartwright.operators.joins import salted_lookup
 from cartwright.plans.shop import sold_orders
 from cartwright.sources.scratch import materialize
 
@@ -37,15 +37,17 @@ def subjects(exposures: DataFrame) -> DataFrame:
     )
 
 
-def outcome_counts(exposures: DataFrame, actions: DataFrame) -> DataFrame:
+def outcome_counts(
+    exposures: DataFrame, actions: DataFrame, sized_by: DataFrame | None = None
+) -> DataFrame:
     """How many subjects (``n_subjects``) of each experiment and arm had each ``outcome``.
 
     A subject's outcome is the sum of ``amount`` over their ``actions`` whose ``ts`` lies in the
     observation period, or 0. The tests need only these counts, and the many subjects who do
-    nothing collapse into one row.
+    nothing collapse into one row. Actions that were shuffled need their source as ``sized_by``.
     """
     enrolled = materialize(subjects(exposures))
-    observed = lookup(actions, enrolled, "user_id", "inner").where(
+    observed = salted_lookup(actions, enrolled, "user_id", "inner", sized_by).where(
         is_within("ts", "exposed_ts", OBSERVATION_PERIOD)
     )
     return (
@@ -59,5 +61,5 @@ def outcome_counts(exposures: DataFrame, actions: DataFrame) -> DataFrame:
 
 def revenue_counts(exposures: DataFrame, order_feed: DataFrame) -> DataFrame:
     """``outcome_counts`` for the total of a subject's sold orders."""
-    sales = sold_orders(order_feed).select("user_id", "ordered_ts", "total")
-    return outcome_counts(exposures, sales.toDF("user_id", "ts", "amount"))
+    sales = sold_orders(order_feed).select("order_id", "user_id", "ordered_ts", "total")
+    return outcome_counts(exposures, sales.toDF("order_id", "user_id", "ts", "amount"), order_feed)

@@ -50,7 +50,8 @@ def build_sales_fact(
         .when(F.col("quantity").isNull() | (F.col("quantity") <= 0), "bad_quantity")
         .when(F.col("unit_price").isNull() | (F.col("unit_price") < 0), "bad_price")
     )
-    lines = lookup(salted_lookup(order_lines, orders, "order_id"), catalogue, "product_id")
+    lines = salted_lookup(order_lines, orders, "order_id")
+    lines = salted_lookup(lines, catalogue, "product_id", sized_by=order_lines)
     lines = materialize(lines.withColumn("reason", reason))
 
     rejected = lines.where(F.col("reason").isNotNull()).select(*order_lines.columns, "reason")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.text import tidy
-from cartwright.operators.joins import lookup
+from cartwright.operators.joins import salted_lookup
 from cartwright.operators.ranking import earliest
 from cartwright.sources.tables import read_table
 
@@ -30,7 +30,8 @@ def clean_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     city_medians = accounts.groupBy("city").agg(_lower_median("own_year").alias("median_year"))
     overall_median = accounts.agg(_lower_median("own_year")).scalar()
 
-    return lookup(lookup(accounts, oldest, "email"), city_medians, "city").select(
+    linked = salted_lookup(accounts, oldest, "email")
+    return salted_lookup(linked, city_medians, "city", sized_by=accounts).select(
         "user_id",
         "email",
         "city",

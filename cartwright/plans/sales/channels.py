@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartwright.functions.columns import or_unknown
 from cartwright.functions.money import money_sum
 from cartwright.functions.times import is_within, month_start
-from cartwright.operators.joins import lookup
+from cartwright.operators.joins import salted_lookup
 from cartwright.operators.ranking import latest
 from cartwright.plans.shop import sold_orders
 from cartwright.sources.tables import read_tables
@@ -28,9 +28,8 @@ def channel_payback(spark: SparkSession, data_dir: str) -> DataFrame:
     signup_month = month_start("signed_up_ts").alias("month_start")
 
     spending = latest(ad_spend.drop("impressions"), ["campaign_id", "spend_date"], ["reported_ts"])
-    early_sales = lookup(sold_orders(order_feed), shoppers, "user_id", "inner").where(
-        is_within("ordered_ts", "signed_up_ts", PAYBACK_PERIOD)
-    )
+    sales = salted_lookup(sold_orders(order_feed), shoppers, "user_id", "inner", order_feed)
+    early_sales = sales.where(is_within("ordered_ts", "signed_up_ts", PAYBACK_PERIOD))
     ledger = (
         spending.select(channel, month_start("spend_date").alias("month_start"), "spend")
         .unionByName(shoppers.select(channel, signup_month, "user_id"), allowMissingColumns=True)

@@ -75,6 +75,15 @@ def test_a_salted_lookup_shares_identical_rows_between_tasks(unaided, how):
     assert largest_task_share(joined) < 0.3
 
 
+def test_a_salted_lookup_shares_out_shuffled_rows_by_the_hot_keys_of_their_source(unaided):
+    source = materialize(unaided.range(30_000).selectExpr("id", "if(id < 2000, id, id % 2) AS key"))
+    rows = source.groupBy("id").agg(F.max("key").alias("key"))
+    table = unaided.range(1, 1_000).selectExpr("id AS key", "-id AS value")
+    joined = salted_lookup(rows, table, "key", sized_by=source)
+    assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
+    assert largest_task_share(joined) < 0.3 < largest_task_share(lookup(rows, table, "key"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_splits_a_hot_key_even_between_aggregates(spark, final_plan, how):
     session = child_session(
