@@ -1,5 +1,8 @@
 """The wordings by which common licences are recognised, under their SPDX identifiers."""
 
+import re
+from importlib.resources import files
+
 # The names under which one-line notices refer to each licence.
 _NAMES = {
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
@@ -90,6 +93,58 @@ LICENSE_TEXTS = {
         https://mozilla.org/MPL/2.0/.""",
 }
 
+# The published texts of the long licences. Older versions are among them, or they would be taken
+# for their successors.
+FULL_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in sorted((files(__package__) / "license_texts").iterdir(), key=lambda file: file.name)
+}
+
+_AFFERO_PREAMBLE = """
+    Developers that use our General Public Licenses protect your rights with two steps: (1) assert
+    copyright on the software, and (2) offer you this License which gives you legal permission to
+    copy, distribute and/or modify the software. A secondary benefit of defending all users' freedom
+    is that improvements made in alternate versions of the program, if they receive widespread use,
+    become available for other developers to incorporate. Many developers of free software are
+    heartened and encouraged by the resulting cooperation. However, in the case of software used on
+    network servers, this result may fail to come about. The GNU General Public License permits
+    making a modified version and letting the public access it on a server without ever releasing
+    its source code to the public. The GNU Affero General Public License is designed specifically to
+    ensure that, in such cases, the modified source code becomes available to the community. It
+    requires the operator of a network server to provide the source code of the modified version
+    running there to the users of that server. Therefore, public use of a modified version, on a
+    publicly accessible server, gives the public access to the source code of the modified version.
+    An older license, called the Affero General Public License and published by Affero, was designed
+    to accomplish similar goals. This is a different license, not a version of the Affero GPL, but
+    Affero has released a new version of the Affero GPL which permits relicensing under this
+    license. """
+
+_AFFERO_NETWORK_CLAUSE = """
+    13. Remote Network Interaction; Use with the GNU General Public License. Notwithstanding any
+    other provision of this License, if you modify the Program, your modified version must
+    prominently offer all users interacting with it remotely through a computer network (if your
+    version supports such interaction) an opportunity to receive the Corresponding Source of your
+    version by providing access to the Corresponding Source from a network server at no charge,
+    through some standard or customary means of facilitating copying of software. This Corresponding
+    Source shall include the Corresponding Source for any work covered by version 3 of the GNU
+    General Public License that is incorporated pursuant to the following paragraph."""
+
+
+def _affero_wording(gpl: str) -> str:
+    """The GPL with the main passages in which the AGPL differs. It is not the published text."""
+    for passage, replacement in [
+        (r"GNU\s+General", "GNU Affero General"),
+        ("GNU GENERAL", "GNU AFFERO GENERAL"),
+        ("29 June", "19 November"),
+        (r"(?s)To protect your rights, we need.*?(?=The precise terms)", _AFFERO_PREAMBLE),
+        (r"13\. Use with the GNU.*", _AFFERO_NETWORK_CLAUSE),
+        (r"(?s)If the program does terminal interaction.*?(?=You should also get)", ""),
+        (r"(?s)The GNU Affero General Public License does not permit incorporating.*", ""),
+    ]:
+        gpl = re.sub(passage, replacement, gpl)
+    return gpl
+
+
 # Pairs of identifier and wording. A licence has several.
 TEMPLATES = [
     *LICENSE_TEXTS.items(),
@@ -100,4 +155,8 @@ TEMPLATES = [
         for name in names
         for opening in ("Licensed", "Released", "Distributed", "This work is licensed")
     ),
+    *FULL_TEXTS.items(),
+    ("AGPL-3.0", _affero_wording(FULL_TEXTS["GPL-3.0"])),
+    # This licence only adds to the GPL, and often comes in one file with it.
+    ("LGPL-3.0", FULL_TEXTS["LGPL-3.0"] + FULL_TEXTS["GPL-3.0"]),
 ]

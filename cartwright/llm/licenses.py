@@ -13,6 +13,9 @@ from cartwright.sources.scratch import materialize, release
 
 MAX_TEMPLATE_CHARS = 2**24
 
+# A longer wording is the full text of a long licence, rather than a header or notice.
+_MAX_HEADER_CHARS = 4000
+
 # A line or comment is compared with the templates if it holds one of these.
 CUES = ("licen", "rights reserved", "permission", "redistribut", "cc by", "cc-by")
 
@@ -31,9 +34,11 @@ def scan_licenses(
 
     ``files`` also needs ``repo`` and a ``path`` with slashes. Their headers (comment blocks and
     single lines, anywhere in the text) and whole licence files are compared with ``templates``,
-    pairs of identifier and wording, by the cosine of sparse TF-IDF vectors. Of a file's passages
-    that reach ``min_cosine``, the one sharing the most terms with its best template decides, so
-    a licence outweighs the "All rights reserved" within it. Ties go to the first identifier.
+    pairs of identifier and wording, by the cosine of sparse TF-IDF vectors. A licence file whose
+    whole text reaches ``min_cosine`` has that licence, whichever others its lines name. Of any
+    other file's passages that reach it, the one sharing the most terms with its best template
+    decides, so a licence outweighs the "All rights reserved" within it. Ties go to the first
+    identifier.
 
     The ``origin`` is ``header`` or ``license_file`` for a file that states its own licence. Any
     other file has ``inherited`` that of the recognised licence file in its nearest ancestor
@@ -44,24 +49,41 @@ def scan_licenses(
         raise ValueError(f"the templates are broadcast, and so limited to {MAX_TEMPLATE_CHARS}")
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     is_license_file = F.substring_index("path", "/", -1).rlike(_LICENSE_FILE)
+    may_state_license = is_license_file | _has_cue(F.lower("text"))
     listed = materialize(
         texts_of(files, F.col("repo").cast("string"), F.col("path").cast("string"))
         .withColumn("directory", F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))))
         .withColumn("is_license_file", is_license_file)
-        .withColumn("passages", _passages(F.lower("text"), is_license_file))
-        .drop("text")
+        .withColumn("text", F.when(may_state_license, F.col("text")))
+        .withColumn("digest", F.sha2("text", 256))
+    )
+
+    def recognised(passages: DataFrame) -> DataFrame:
+        matches = _best_templates(passages.toDF("digest", "passage"), templates)
+        return materialize(matches.where(F.col("cosine") >= min_cosine))
+
+    file = ["doc_id", "repo", "path", "directory", "is_license_file"]
+    license_files = listed.where("is_license_file")
+    whole_matches = recognised(license_files.select("digest", "text"))
+    wholes = lookup(license_files.select(*file, "digest"), whole_matches, "digest", "inner")
+
+    unsettled = lookup(license_files, whole_matches, "digest").where("license IS NULL")
+    others = listed.where("text IS NOT NULL AND is_license_file IS NOT TRUE")
+    passages = (
+        others.unionByName(unsettled.select(*listed.columns))
+        .select(*file, F.explode(_passages(F.lower("text"))).alias("passage"))
+        .withColumn("digest", F.sha2("passage", 256))
     )
+    matches = recognised(passages.select("digest", "passage"))
+    parts = lookup(passages.drop("passage"), matches, "digest", "inner")
 
-    passages = listed.withColumn("passage", F.explode("passages"))
-    passages = passages.withColumn("digest", F.sha2("passage", 256))
-    matches = materialize(_best_templates(passages.select("digest", "passage"), templates))
     evidence = F.struct(-F.col("n_shared"), -F.col("cosine"), "license")
     stated = materialize(
-        lookup(passages, matches.where(F.col("cosine") >= min_cosine), "digest", "inner")
-        .groupBy("doc_id", "repo", "path", "directory", "is_license_file")
+        wholes.unionByName(parts)
+        .groupBy(*file)
         .agg(F.min_by(F.struct("path", "license", "cosine"), evidence).alias("own"))
     )
-    release(matches)
+    release(whole_matches, matches)
 
     file_key, folder = F.struct("doc_id", "repo", "path"), F.struct("repo", "directory")
     inherited = _nearest_licenses(listed, stated).select(folder.alias("folder"), "inherited")
@@ -90,11 +112,10 @@ def _has_cue(text: Column) -> Column:
     return F.array_contains(F.array(*(text.contains(cue) for cue in CUES)), True)
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """The lines and comments of a lower-case text that have a cue, and all of a licence file."""
+def _passages(text: Column) -> Column:
+    """The lines and comments of a lower-case text that have a cue."""
     parts = F.concat(F.split(text, "\n"), F.regexp_extract_all(text, F.lit(_COMMENT), 0))
-    headers = F.when(_has_cue(text), F.filter(parts, _has_cue)).otherwise(F.array())
-    return F.array_union(headers, F.when(is_license_file, F.array(text)).otherwise(F.array()))
+    return F.array_distinct(F.filter(parts, _has_cue))
 
 
 def _term_frequencies(texts: DataFrame, text: str, *keys: str) -> DataFrame:
@@ -111,8 +132,9 @@ def _term_frequencies(texts: DataFrame, text: str, *keys: str) -> DataFrame:
 def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """For each distinct passage: the ``license``, ``cosine`` and ``n_shared`` of its best match.
 
-    A term's document frequency is the number of licences with a wording that has it. Terms that
-    none has get the highest weight, and so count against every template.
+    A term's document frequency is the number of licences with a header or notice that has it.
+    Full texts name one another, which would blur the notices, so they count only for other terms.
+    Terms that no wording has get the highest weight, and so count against every template.
     """
     n_licenses = len({identifier for identifier, _ in templates})
     idf = F.ln((n_licenses + 1) / F.coalesce(F.col("n_using"), F.lit(1)))
@@ -123,8 +145,14 @@ def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -
 
     listed = pa.table([range(len(templates)), *zip(*templates)], ["template", "license", "text"])
     wordings = passages.sparkSession.createDataFrame(listed)
-    wording_terms = _term_frequencies(wordings, "text", "template", "license")
-    using = F.size(F.collect_set("license").over(Window.partitionBy("term")))
+    header_of = F.when(F.length("text") <= _MAX_HEADER_CHARS, F.col("license"))
+    wordings = wordings.withColumn("header_of", header_of)
+    wording_terms = _term_frequencies(wordings, "text", "template", "license", "header_of")
+    in_headers, in_any = (
+        F.size(F.collect_set(name).over(Window.partitionBy("term")))
+        for name in ("header_of", "license")
+    )
+    using = F.when(in_headers > 0, in_headers).otherwise(in_any)
     postings = (
         wording_terms.withColumn("n_using", using)
         .withColumn("unit", unit_weight("template"))

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from cartwright.llm.license_templates import LICENSE_TEXTS, TEMPLATES
+from cartwright.llm.license_templates import FULL_TEXTS, LICENSE_TEXTS, TEMPLATES
 from cartwright.llm.licenses import scan_licenses
 from tests.comparing import rows_of
 from tests.llm.corpora import by_id, documents, prose
@@ -68,5 +68,25 @@ def test_files_inherit_from_the_nearest_directory_and_odd_rows_have_their_result
     assert rows_of(scanned, "doc_id", "license", "origin", "stated_in") == [expected[0], *expected]
 
 
+def test_full_length_licence_files_are_recognised_whole_and_inherited(spark):
+    gpl, terms_end = FULL_TEXTS["GPL-3.0"], "END OF TERMS AND CONDITIONS"
+    cases = [
+        *FULL_TEXTS.items(),
+        *((name, text.partition(terms_end)[0]) for name, text in FULL_TEXTS.items()),
+        ("LGPL-3.0", f"{gpl}\n{FULL_TEXTS['LGPL-3.0']}"),
+    ]
+    rows = []
+    for n, (_, text) in enumerate(cases):
+        rows += [
+            (3 * n, f"r{n}", "LICENSE", LICENSE_TEXTS["MIT"]),
+            (3 * n + 1, f"r{n}", "lib/COPYING", f"Widget toolkit, by Example Ltd\n\n{text}"),
+            (3 * n + 2, f"r{n}", "lib/a/b.c", "int x;"),
+        ]
+    scanned = by_id(scan_licenses(files(spark, rows)))
+    below = [scanned[3 * n + 2] for n in range(len(cases))]
+    assert [row.license for row in below] == [name for name, _ in cases]
+    assert all(row.stated_in == "lib/COPYING" and row.cosine > 0.85 for row in below)
+
+
 def test_no_files_give_no_rows(spark):
     assert by_id(scan_licenses(files(spark, []))) == {}
