@@ -9,8 +9,8 @@ surroundings costs about as many compressed bytes as a random string of its alph
 import random
 import re
 import string
-from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import zip_longest
 from statistics import fmean
 
 import pyarrow as pa
@@ -50,12 +50,34 @@ _ASSIGNMENT = re.compile(
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX_STRING = re.compile(r"[0-9a-f]{24,}")
 
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _SENSITIVE_WORDS = ("auth", "bearer", "credential", "key", "pass", "pwd", "secret", "token")
-_SENSITIVE_LEAD = re.compile(rf"(?:{'|'.join(_SENSITIVE_WORDS)})[^\n]*\s*\Z|://[^\s/:]*:\Z")
+_SENSITIVE_WORD = re.compile("|".join(_SENSITIVE_WORDS), re.ASCII | re.IGNORECASE)
+
+# The strings that are measured. An assigned value may hold spaces if quoted, but is not a call.
+_RUN = re.compile(r"([A-Za-z0-9+/_-]{16,}={0,2})")
+_DOTTED = re.compile(r"(?a)(?<![\w+/-])(?=[\w+/=.-]{16})([\w+/-]++(?:={0,2}\.[\w+/-]++)+={0,2})")
+_QUOTED = [
+    re.compile(rf"(?<!\\){quote}((?:\\\S|[^\s\\{quote}]){{8,}}+)(?={quote}(?!\w))")
+    for quote in "\"'`"
+]
+_ASSIGNED = re.compile(
+    r""""((?:\\.|[^\\"\n]){8,}+)"|'((?:\\.|[^\\'\n]){8,}+)'"""
+    r"""|(?![a-z_.]*[\[({])([^\s"'`,;]{7,}[^\s"'`,;.:!?)\]}])"""
+)
+_URL_PASSWORD = re.compile(
+    rf"://[^\s/:]*+:([^\s/]{{6,}}(?=@)|(?:(?!://)[^\s@]){{6,}}+(?=@)|{_RUN.pattern})"
+)
+
+_LINE_AND_NEXT_WORD = re.compile(r"([^\n]*)\s*\S*")
+_NAMED_VALUE = re.compile(r"""(?<![\w-])([\w-]++)["']?\]?[ \t]*[:=][ \t]*""")
+_STRING = re.compile(r""""(?:\\.|[^\\"\n])*+"|'(?:\\.|[^\\'\n])*+'|`[^`]*+`""")
+_LONG_STRING = re.compile(r"""(?s)\w?("{3}|'{3}).*?(?:\1|\Z)|\\\r?\n(?:\\\r?\n|[^\n])*+""")
+_BRACKET_OPENING = re.compile(r"[\w.]*+\s*+[\[({]")
+_BRACKET_OR_STRING = re.compile(rf"([\[({{])|([\])}}])|{_STRING.pattern}")
+_BLOCK_OPENING = re.compile(r"(?:[|>][+-]?)?[ \t\r]*(?=\n)")
+_INDENT = re.compile(r"[ \t]*")
 _PRIVATE_KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*")
-_JOINERS_AS_SPACES = bytes.maketrans(b"_-", b"  ")
-_LEAD_CHARS = 40
+_JOINERS_AS_SPACES = bytes.maketrans(b"_-.", b"   ")
 _SURROUNDING_CHARS = 512
 _COMPRESSION_LEVEL = 19
 _N_CONTROLS = 3
@@ -112,11 +134,7 @@ def find_secrets(text: str, meter: NoveltyMeter, min_novelty: float = MIN_NOVELT
             for match in _ASSIGNMENT.finditer(text)
             if len(match[2]) >= _MIN_ASSIGNED_CHARS
         ]
-        spans += [
-            ("novel", start, end)
-            for start, end in _sensitive_candidates(text)
-            if meter.novelty(text, start, end) >= min_novelty
-        ]
+        spans += [("novel", *span) for span in _novel_spans(text, meter, min_novelty)]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
@@ -127,9 +145,11 @@ def scan_secrets(
 
     The kinds are ``assign`` (a password, secret, token or API key being given a value of six or
     more characters), ``access`` (a cloud access key id), ``hex`` (24 or more lower-case hex
-    digits) and ``novel`` (an incompressible string soon after a sensitive word, in an address's
-    user part or in a private key block). Spans of different kinds may overlap. An empty text has
-    none, and a repeated row gives a repeated result. Nothing is shuffled.
+    digits) and ``novel`` (an incompressible string on a line with a sensitive word or opening the
+    next, in a value of any number of lines that has a sensitive name, as an address's password or
+    in a private key block). Dotted, quoted and assigned values are measured whole, and then in
+    parts. Spans of different kinds may overlap. An empty text has none, and a repeated row gives a
+    repeated result. Nothing is shuffled.
     """
     findings = _findings(F.col("text"), identifiers, min_novelty)
     return texts_of(docs).select("doc_id", findings["spans"].alias("spans"))
@@ -154,12 +174,65 @@ def _spaced(text: str) -> bytes:
     return text.encode().translate(_JOINERS_AS_SPACES)
 
 
+def _novel_spans(text: str, meter: NoveltyMeter, min_novelty: float) -> list[tuple[int, int]]:
+    """What the novel candidates cover. The parts of a value are measured if it is not novel."""
+    found, reach = [], 0
+    for start, end in sorted(set(_sensitive_candidates(text)), key=lambda at: (at[0], -at[1])):
+        if end > reach and meter.novelty(text, start, end) >= min_novelty:
+            found.append((found.pop()[0] if start < reach else start, end))
+            reach = end
+    return found
+
+
 def _sensitive_candidates(text: str) -> Iterator[tuple[int, int]]:
-    block_edges = [edge for block in _PRIVATE_KEY_BLOCK.finditer(text) for edge in block.span()]
-    for match in _CANDIDATE.finditer(text):
-        lead = text[max(0, match.start() - _LEAD_CHARS) : match.start()]
-        if _SENSITIVE_LEAD.search(lead.lower()) or bisect_right(block_edges, match.start()) % 2:
-            yield match.span()
+    yield from (match.span(1) for match in _URL_PASSWORD.finditer(text))
+    for block in _PRIVATE_KEY_BLOCK.finditer(text):
+        yield from (match.span() for match in _RUN.finditer(text, *block.span()))
+
+    line_end = value_end = assigned_end = 0
+    while first := _SENSITIVE_WORD.search(text, line_end):
+        line = _LINE_AND_NEXT_WORD.match(text, text.rfind("\n", 0, first.start()) + 1)
+        line_start, line_end = line.span(1)
+        *_, last = _SENSITIVE_WORD.finditer(text, first.start(), line_end)
+        # A string is not made sensitive by a word that lies within it.
+        for start, end in _candidates(text, *line.span()):
+            if first.end() <= start or end <= last.start():
+                yield start, end
+
+        indent = len(_INDENT.match(text, line_start)[0])
+        names = _NAMED_VALUE.finditer(text, line_start, line_end)
+        names = [name for name in names if _SENSITIVE_WORD.search(name[1])]
+        for name, following in zip_longest(names, names[1:]):
+            if name.end() >= value_end:
+                value_end = _value_end(text, name.end(), indent)
+                yield from _candidates(text, name.end(), value_end)
+            # Within another value, as in a query string, a value ends before the next name.
+            limit = following.start() - 1 if following and name.end() < assigned_end else line_end
+            if value := _ASSIGNED.match(text, name.end(), limit):
+                assigned_end = max(assigned_end, value.end())
+                yield value.span(value.lastindex)
+
+
+def _candidates(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    for pattern in (_RUN, _DOTTED, *_QUOTED):
+        yield from (match.span(1) for match in pattern.finditer(text, start, end))
+
+
+def _value_end(text: str, start: int, indent: int) -> int:
+    """Where a value that can span lines ends: a long string, brackets or an indented block."""
+    if long_string := _LONG_STRING.match(text, start):
+        return long_string.end()
+    if _BRACKET_OPENING.match(text, start):
+        depth = 0
+        for mark in _BRACKET_OR_STRING.finditer(text, start):
+            depth += bool(mark[1]) - bool(mark[2])
+            if not depth:
+                return mark.end()
+        return len(text)
+    if opening := _BLOCK_OPENING.match(text, start):
+        block = re.compile(rf"(?:\s*\n[ \t]{{{indent}}}(?:[ \t]|- )[^\n]*)*+")
+        return block.match(text, opening.end()).end()
+    return start
 
 
 def _redacted(text: str, spans: list[Span]) -> str | None:

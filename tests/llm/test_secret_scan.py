@@ -1,5 +1,6 @@
 """Secret scans. Every credential here is made up for the tests."""
 
+import base64
 import random
 import string
 
@@ -55,6 +56,58 @@ def test_a_random_string_is_reported_where_a_secret_would_stand(template):
     assert found(f"{CODE}build id {KEY}", "novel") == []
 
 
+def random_keys(count: int, length: int) -> list[str]:
+    alphabet = string.ascii_letters + string.digits
+    return ["".join(random.Random(n).choices(alphabet, k=length)) for n in range(count)]
+
+
+def test_a_web_token_is_reported_whole():
+    # A made-up token, whose signature is random.
+    parts = [b'{"alg":"HS256","typ":"JWT"}', b'{"sub":"48151623","name":"Example","iat":17040672}']
+    encoded = [base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts]
+    token = ".".join([*encoded, *random_keys(1, 43)])
+    assert found(f"Authorization: Bearer {token}.", "novel") == [token]
+
+
+@pytest.mark.parametrize(
+    "template",
+    [
+        'API_KEYS = ["{}", "{}", "{}"]',
+        'API_KEYS=["{}","{}","{}"]',
+        'API_KEYS = [\n    "{}",\n    "{}",\n\n    "{}",\n]',
+        "tokens:\n- {}\n- {}\n- {}",
+        "  secret: |\r\n    {}\r\n    {}\r\n    {}",
+        'SECRET = """\n{}\n{}\n{}\n"""',
+        "connect({}, {}, {})  # the signing keys",
+    ],
+)
+def test_every_key_of_a_line_or_value_is_reported_and_none_beyond(template):
+    keys = random_keys(3, 32)
+    assert found(f"{template.format(*keys)}\nbuild id {KEY}", "novel") == keys
+
+
+# Made-up passwords.
+@pytest.mark.parametrize(
+    ("template", "password"),
+    [
+        ("postgres://app:{}@db/shop", "x7Kq2ZpV9mWb"),
+        ("postgres://app:{}@db/shop", "x7K@2Z!V9m%4"),
+        ('password = "{}"', "r$8Vq!2Zk#7Wx4$Jm9!T"),
+        ('password = "{}"', "r$8V q!2Z k#7W x4$J"),
+        ("authenticate('app', '{}')", "r$8Vq!2Zk#7Wx4$Jm9!T"),
+        ("DB_PASS={}", "r$8Vq!2Zk#7Wx4$Jm9!T"),
+    ],
+)
+def test_short_passwords_and_those_with_symbols_are_measured_whole(template, password):
+    assert found(CODE + template.format(password), "novel") == [password]
+    for placeholder in ("your_password", "settings.database.password"):
+        assert found(CODE + template.format(placeholder), "novel") == []
+
+
+def test_a_key_is_found_within_a_value_that_compresses_well():
+    assert found(f'auth = "{"example." * 20}{KEY}"', "novel") == [KEY]
+
+
 def test_a_key_used_twice_does_not_hide_itself():
     assert found(f"bearer {KEY} and again bearer {KEY}", "novel") == [KEY, KEY]
 
