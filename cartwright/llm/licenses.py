@@ -1,5 +1,7 @@
 """Finding the licence of each file in a collection of repositories, in Spark SQL alone."""
 
+import math
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -16,11 +18,17 @@ MAX_TEMPLATE_CHARS = 2**24
 # A longer wording is the full text of a long licence, rather than a header or notice.
 _MAX_HEADER_CHARS = 4000
 
-# A line or comment is compared with the templates if it holds one of these.
+# A wording up to this length is a notice of one sentence.
+_MAX_NOTICE_CHARS = 120
+
+# A passage is compared with the templates if it holds one of these.
 CUES = ("licen", "rights reserved", "permission", "redistribut", "cc by", "cc-by")
 
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying|copyright)([-_][\w-]+)?(\.(md|rst|txt|lesser))?$"
 _COMMENT = r"(?ms)(?:^[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?)++|/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)"
+_DOCSTRING = r"""(?s)("{3}|'{3}).*?(?:\1|\z)"""
+_PARAGRAPH_END = r"\n\n++"
+_UNIT_ENDS = {"lines": r"\n", "sentences": rf"(?<=[.!?])(?<!\bv\.)\s++|{_PARAGRAPH_END}"}
 _TERM = r"\p{L}+|\d+(?:\.\d+)?"
 
 # Left out of the terms: the holder in a copyright line, and the "v" and ".0" of version numbers.
@@ -32,13 +40,13 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``repo``, ``path``, ``license``, ``cosine``, ``origin``, ``stated_in``.
 
-    ``files`` also needs ``repo`` and a ``path`` with slashes. Their headers (comment blocks and
-    single lines, anywhere in the text) and whole licence files are compared with ``templates``,
-    pairs of identifier and wording, by the cosine of sparse TF-IDF vectors. A licence file whose
-    whole text reaches ``min_cosine`` has that licence, whichever others its lines name. Of any
-    other file's passages that reach it, the one sharing the most terms with its best template
-    decides, so a licence outweighs the "All rights reserved" within it. Ties go to the first
-    identifier.
+    ``files`` also needs ``repo`` and a ``path`` with slashes. Whole licence files, and the
+    comments, docstrings, paragraphs, sentences, lines and runs of lines anywhere in a text, are
+    compared with ``templates``, pairs of identifier and wording, by the cosine of sparse TF-IDF
+    vectors. A licence file whose whole text reaches ``min_cosine`` has that licence, whichever
+    others its lines name. Of any other file's passages that reach it, the one sharing the most
+    terms with its best template decides, so a licence outweighs the "All rights reserved" within
+    it. Ties go to the first identifier.
 
     The ``origin`` is ``header`` or ``license_file`` for a file that states its own licence. Any
     other file has ``inherited`` that of the recognised licence file in its nearest ancestor
@@ -49,7 +57,7 @@ def scan_licenses(
         raise ValueError(f"the templates are broadcast, and so limited to {MAX_TEMPLATE_CHARS}")
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     is_license_file = F.substring_index("path", "/", -1).rlike(_LICENSE_FILE)
-    may_state_license = is_license_file | _has_cue(F.lower("text"))
+    may_state_license = is_license_file | _has_cue(F.col("text"))
     listed = materialize(
         texts_of(files, F.col("repo").cast("string"), F.col("path").cast("string"))
         .withColumn("directory", F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))))
@@ -59,8 +67,8 @@ def scan_licenses(
     )
 
     def recognised(passages: DataFrame) -> DataFrame:
-        matches = _best_templates(passages.toDF("digest", "passage"), templates)
-        return materialize(matches.where(F.col("cosine") >= min_cosine))
+        named = passages.toDF("digest", "passage")
+        return materialize(_best_templates(named, templates, min_cosine))
 
     file = ["doc_id", "repo", "path", "directory", "is_license_file"]
     license_files = listed.where("is_license_file")
@@ -69,11 +77,9 @@ def scan_licenses(
 
     unsettled = lookup(license_files, whole_matches, "digest").where("license IS NULL")
     others = listed.where("text IS NOT NULL AND is_license_file IS NOT TRUE")
-    passages = (
-        others.unionByName(unsettled.select(*listed.columns))
-        .select(*file, F.explode(_passages(F.lower("text"))).alias("passage"))
-        .withColumn("digest", F.sha2("passage", 256))
-    )
+    passages = _passages(others.unionByName(unsettled.select(*listed.columns)), templates, *file)
+    passages = _within_reach(passages, templates, min_cosine)
+    passages = materialize(passages.withColumn("digest", F.sha2("passage", 256)))
     matches = recognised(passages.select("digest", "passage"))
     parts = lookup(passages.drop("passage"), matches, "digest", "inner")
 
@@ -83,7 +89,7 @@ def scan_licenses(
         .groupBy(*file)
         .agg(F.min_by(F.struct("path", "license", "cosine"), evidence).alias("own"))
     )
-    release(whole_matches, matches)
+    release(whole_matches, passages, matches)
 
     file_key, folder = F.struct("doc_id", "repo", "path"), F.struct("repo", "directory")
     inherited = _nearest_licenses(listed, stated).select(folder.alias("folder"), "inherited")
@@ -109,28 +115,115 @@ def scan_licenses(
 
 
 def _has_cue(text: Column) -> Column:
-    return F.array_contains(F.array(*(text.contains(cue) for cue in CUES)), True)
+    def holds_cue(lowered: Column) -> Column:
+        return F.array_contains(F.array(*(lowered.contains(cue) for cue in CUES)), True)
+
+    return F.exists(F.array(F.lower(text)), holds_cue)
+
+
+def _passages(texts: DataFrame, templates: Sequence[tuple[str, str]], *keys: str) -> DataFrame:
+    """A row per text and ``passage`` at a cue.
+
+    Nothing need mark where a header ends. So the text from each line or sentence with a cue is
+    also taken to the length of every header, and from the title of a full text to that one's.
+    """
+    wordings = sorted({" ".join(text.split()) for _, text in templates})
+    headers = [wording for wording in wordings if len(wording) <= _MAX_HEADER_CHARS]
+    lengths = sorted({max(len(header), _MAX_NOTICE_CHARS) for header in ["", *headers]})
+    text, part = F.col("text"), F.col("part")
+
+    def opening(wording: str, n_words: int) -> str:
+        return r"\s+".join(map(re.escape, wording.split()[:n_words]))
+
+    def tagged(parts: Column, is_run: bool) -> Column:
+        distinct = F.array_distinct(F.filter(parts, _has_cue))
+        return F.transform(
+            distinct, lambda found: F.struct(found.alias("part"), F.lit(is_run).alias("is_run"))
+        )
+
+    # A wording's capitalised first words open a sentence, even with no full stop before them.
+    openings = "|".join(sorted({opening(header, 2) for header in headers})) or "(?!)"
+    full_texts = [
+        rf"(?is)(?={opening(wording, 6)}).{{0,{len(wording)}}}\S*"
+        for wording in wordings
+        if len(wording) > _MAX_HEADER_CHARS
+    ]
+    blocks = F.concat(
+        "lines",
+        "sentences",
+        *(_runs_at_cues(F.col("lines"), n_before, 2) for n_before in (0, 1)),
+        F.split(text, _PARAGRAPH_END),
+        *(F.regexp_extract_all(text, F.lit(p), 0) for p in [_COMMENT, _DOCSTRING, *full_texts]),
+    )
+    runs = F.concat(
+        *(_runs_at_cues(F.col(units), 0, lengths[-1] // 2, lengths[-1]) for units in _UNIT_ENDS),
+        F.regexp_extract_all(text, F.lit(f"(?s)(?={openings})(?=(.{{0,{lengths[-1] + 1}}}))"), 1),
+    )
+    padded = F.concat(part, F.lit(" "))
+    cuts = F.array(
+        *(F.split(part, end, 2)[0] for end in _UNIT_ENDS.values()),
+        *(F.regexp_replace(F.left(padded, F.lit(n + 1)), r"\s\S*+\z", "") for n in lengths),
+    )
+    passages = F.when(F.col("is_run"), F.array_distinct(cuts)).otherwise(F.array(part))
+    unindented = F.regexp_replace(F.regexp_replace(text, r"[\h\r\f]+", " "), r" ?\n ?", "\n")
+    return (
+        texts.withColumn("text", unindented)
+        .withColumns({units: F.split(text, end) for units, end in _UNIT_ENDS.items()})
+        .select(*keys, F.inline(F.concat(tagged(blocks, False), tagged(runs, True))))
+        .select(*keys, F.explode(passages).alias("passage"))
+    )
 
 
-def _passages(text: Column) -> Column:
-    """The lines and comments of a lower-case text that have a cue."""
-    parts = F.concat(F.split(text, "\n"), F.regexp_extract_all(text, F.lit(_COMMENT), 0))
-    return F.array_distinct(F.filter(parts, _has_cue))
+def _runs_at_cues(units: Column, n_before: int, n_units: int, n_chars: int = 2**30) -> Column:
+    """For each unit with a cue, the text of ``n_units`` around it, to just beyond ``n_chars``."""
+
+    def run(unit: Column, index: Column) -> Column:
+        near = F.slice(units, F.greatest(index + 1 - n_before, F.lit(1)), n_units)
+        return F.when(_has_cue(unit), F.left(F.array_join(near, "\n"), F.lit(n_chars + 1)))
+
+    return F.array_compact(F.transform(units, run))
+
+
+def _terms(text: str) -> Column:
+    one_spelling = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(F.regexp_replace(one_spelling, _NOISE, " "), F.lit(_TERM), 0)
+
+
+def _within_reach(
+    passages: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float
+) -> DataFrame:
+    """Leave out the passages whose terms outside all templates rule out ``min_cosine``.
+
+    Such a term has the highest weight, and n uses of any other add at most 4n/e times its square
+    to the squared length. A squared cosine cannot exceed those others' share of that length.
+    """
+    wordings = passages.sparkSession.createDataFrame(pa.table({"text": [t for _, t in templates]}))
+    vocabulary = {term for (terms,) in wordings.select(_terms("text")).collect() for term in terms}
+    listed = ", ".join(f"'{term}'" for term in ["", *sorted(vocabulary)])
+    known_part = 4 / math.e * (F.size("terms") - F.size("unknown"))
+    in_reach = known_part >= min_cosine**2 * (known_part + F.size(F.array_distinct("unknown")))
+    # Exploding a single value keeps the optimizer from computing it anew for each use.
+    return (
+        passages.withColumn("terms", F.explode(F.array(_terms("passage"))))
+        .withColumn("unknown", F.expr(f"explode(array(filter(terms, t -> t NOT IN ({listed}))))"))
+        .where(in_reach)
+        .select(*passages.columns)
+    )
 
 
 def _term_frequencies(texts: DataFrame, text: str, *keys: str) -> DataFrame:
     """A row per text and ``term``, with the logarithmic frequency ``tf``."""
-    one_spelling = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    plain = F.regexp_replace(one_spelling, _NOISE, " ")
     return (
-        texts.select(*keys, F.explode(F.regexp_extract_all(plain, F.lit(_TERM), 0)).alias("term"))
+        texts.select(*keys, F.explode(_terms(text)).alias("term"))
         .groupBy(*keys, "term")
         .agg((1 + F.ln(F.count("*"))).alias("tf"))
     )
 
 
-def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """For each distinct passage: the ``license``, ``cosine`` and ``n_shared`` of its best match.
+def _best_templates(
+    passages: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float
+) -> DataFrame:
+    """Per distinct passage with a match: the ``license``, ``cosine`` and ``n_shared`` of its best.
 
     A term's document frequency is the number of licences with a header or notice that has it.
     Full texts name one another, which would blur the notices, so they count only for other terms.
@@ -153,24 +246,23 @@ def _best_templates(passages: DataFrame, templates: Sequence[tuple[str, str]]) -
         for name in ("header_of", "license")
     )
     using = F.when(in_headers > 0, in_headers).otherwise(in_any)
-    postings = (
-        wording_terms.withColumn("n_using", using)
-        .withColumn("unit", unit_weight("template"))
-        .groupBy("term", "n_using")
-        .agg(F.collect_list(F.struct("template", "license", "unit")).alias("postings"))
-    )
+    wording_terms = wording_terms.withColumn("n_using", using)
+    frequencies = wording_terms.select("term", "n_using").distinct()
+    unit = unit_weight("template").alias("unit")
+    postings = wording_terms.select("term", "template", "license", unit)
 
     match = F.struct("license", "cosine", "n_shared")
     return (
         _term_frequencies(passages.distinct().repartition("digest"), "passage", "digest")
-        .join(F.broadcast(postings), "term", "left")
+        .join(F.broadcast(frequencies), "term", "left")
         .withColumn("own_unit", unit_weight("digest"))
-        .select("digest", "own_unit", F.inline("postings"))
+        .join(F.broadcast(postings), "term")
         .groupBy("digest", "template", "license")
         .agg(
             F.round(F.sum(F.col("own_unit") * F.col("unit")), 9).alias("cosine"),
             F.count("*").alias("n_shared"),
         )
+        .where(F.col("cosine") >= min_cosine)
         .groupBy("digest")
         .agg(F.min_by(match, F.struct(-F.col("cosine"), "license", "template")).alias("match"))
         .select("digest", "match.*")

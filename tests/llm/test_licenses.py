@@ -1,6 +1,7 @@
 """Licence scans. The repositories and their notices are made up for the tests."""
 
 import math
+import textwrap
 
 import pytest
 
@@ -88,5 +89,26 @@ def test_full_length_licence_files_are_recognised_whole_and_inherited(spark):
     assert all(row.stated_in == "lib/COPYING" and row.cosine > 0.85 for row in below)
 
 
+def test_wordings_are_recognised_without_comment_markers_or_lines_of_their_own(spark):
+    around = textwrap.fill(prose(2, 400), 70)
+    cases = [
+        ("MIT", f"{prose(3, 9)}. Released under the MIT License. {prose(4, 30)}"),
+        ("MIT", f"{prose(3, 9)} Released under the MIT License."),
+        ("GPL-2.0", f"{around}\nlicensed under the GNU General\nPublic License v2\n{around}"),
+        ("MPL-2.0", f"{around}\n{FULL_TEXTS['MPL-2.0']}\n{around}"),
+        ("LGPL-2.1", f"{around}\n{FULL_TEXTS['LGPL-2.1']}\n{around}"),
+        (None, f"{around}\nMy driving license ran out. I asked for\npermission to renew it."),
+    ]
+    for name, text in LICENSE_TEXTS.items():
+        wrapped = textwrap.fill(" ".join(text.split()), 60)
+        cases += [
+            (name, f'import os\n"""{wrapped}"""\nrun()'),
+            (name, f"{around}\n{wrapped}\n{around}"),
+            (name, "\r\n\r\n".join([around, *wrapped.split(". "), around])),
+        ]
+    scanned = scan_licenses(files(spark, [(n, "r", f"f{n}", t) for n, (_, t) in enumerate(cases)]))
+    assert [name for _, name in rows_of(scanned, "doc_id", "license")] == [n for n, _ in cases]
+
+
 def test_no_files_give_no_rows(spark):
     assert by_id(scan_licenses(files(spark, []))) == {}
