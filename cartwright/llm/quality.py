@@ -10,9 +10,6 @@ from cartwright.sources.scratch import materialize, release
 
 MIN_HELD_OUT_TEXTS = 3
 
-# Each text is forgiven this much log10 probability, or a few rare words would sink a short one.
-FORGIVEN_SURPRISE = 12
-
 # Quantiles are read from a histogram of log10 perplexity with this many bins per unit.
 _BINS_PER_DECADE = 1000
 
@@ -32,7 +29,9 @@ def classify_quality(
     ``max_training_docs``, chosen by hash. It then scores every document. A language's threshold
     is ``tolerance`` times the ``quantile`` of perplexity over all its other trusted texts, so it
     depends neither on the share of junk in the corpus nor on the number of copies of a text. It
-    is raised for short texts, by ``FORGIVEN_SURPRISE``.
+    is raised for lengths at which those texts are more perplexing, as short ones are: by the same
+    quantile of their perplexity relative to their language's, in bands of doubling length that
+    pool all languages. A band with under ``MIN_HELD_OUT_TEXTS`` such texts raises nothing.
 
     A document is kept unless it is above its threshold; ties are kept. A null language is a
     language of its own. A language with under ``MIN_HELD_OUT_TEXTS`` such texts has no threshold,
@@ -56,24 +55,30 @@ def classify_quality(
     scored = materialize(perplexities(docs, model).join(catalogue, "doc_id"))
     release(catalogue, model.grams)
 
-    scored = scored.withColumn("language", F.struct("lang"))
+    scored = scored.withColumns({"language": F.struct("lang"), "band": F.floor(F.log2("n_tokens"))})
     held_out = scored.where("trusted").join(F.broadcast(sample), "text_hash", "anti")
-    threshold = tolerance * F.col("quantile") * F.pow(10.0, FORGIVEN_SURPRISE / F.col("n_tokens"))
+    by_language = materialize(_quantiles(held_out, "language", quantile))
+    relative = lookup(held_out, by_language, "language", "inner").withColumn(
+        "perplexity", F.col("perplexity") / F.col("quantile")
+    )
+    by_band = materialize(_quantiles(relative, "band", quantile).toDF("band", "allowance"))
+    threshold = tolerance * F.col("quantile") * F.greatest("allowance", F.lit(1.0))
     return (
-        lookup(scored, materialize(_quantiles(held_out, quantile)), "language")
+        lookup(lookup(scored, by_language, "language"), by_band, "band")
         .select("doc_id", "lang", "n_tokens", "perplexity", threshold.alias("threshold"))
         .withColumn("keep", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)))
     )
 
 
-def _quantiles(scored: DataFrame, quantile: float) -> DataFrame:
-    """Each language's ``quantile`` of perplexity over distinct texts, rounded up to a bin edge."""
+def _quantiles(scored: DataFrame, group: str, quantile: float) -> DataFrame:
+    """Each group's ``quantile`` of perplexity over distinct texts, rounded up to a bin edge."""
     # The aggregate keeps one count per distinct bin, however many texts a language has.
     found = F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY bin)")
     return (
-        scored.groupBy("language", "text_hash")
+        scored.groupBy(group, "text_hash")
         .agg(F.ceil(_BINS_PER_DECADE * F.log10(F.min("perplexity"))).alias("bin"))
-        .groupBy("language")
+        .groupBy(group)
         .agg(F.pow(10.0, found / _BINS_PER_DECADE).alias("quantile"), F.count("*").alias("n_texts"))
         .where(F.col("n_texts") >= MIN_HELD_OUT_TEXTS)
+        .drop("n_texts")
     )

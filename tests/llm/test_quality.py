@@ -85,6 +85,17 @@ def test_junk_is_rejected_and_odd_rows_have_their_results(spark):
     assert verdicts[100].threshold != verdicts[101].threshold and verdicts[103].threshold is None
 
 
+def test_short_texts_are_judged_by_trusted_texts_of_their_length(spark):
+    good = [(n, prose(n, 100 if n < 300 else 4), "en") for n in range(420)]
+    # Deliberately corrupted text, made up for the test.
+    junk = [(n, f"{prose(n, 2)} x### y$$$", "en") for n in range(500, 510)]
+    trusted = spark.range(400).toDF("doc_id")
+    verdicts = by_id(classify_quality(documents(spark, [*good, *junk], "lang"), trusted))
+    assert not any(verdicts[n].keep for n in range(500, 510))
+    assert all(verdicts[n].keep for n in range(400, 420))
+    assert verdicts[400].threshold > verdicts[0].threshold
+
+
 def test_labels_that_were_held_out_are_predicted(spark, small_shop):
     labels = read_corpus_table(spark, small_shop, "labels")
     trusted = labels.where("quality = 1 AND doc_id % 2 = 0")
