@@ -55,7 +55,7 @@ def sum_weights(
     filter of 8 MiB has held back most of those that it lacks.
     """
     weights = [column for column in table.columns if column not in ("key", "n")]
-    is_hot = _among_most_frequent(table, max_hot_keys)
+    is_hot = among_most_frequent(table, max_hot_keys)
     hot = table.where(is_hot).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(
         (
@@ -112,7 +112,7 @@ def _key_groups(
                 yield ids[row - len(sizes) : row], sizes, keys
 
 
-def _among_most_frequent(table: DataFrame, limit: int) -> Column:
+def among_most_frequent(table: DataFrame, limit: int) -> Column:
     """A test that at most ``limit`` keys pass, and none that was seen only once."""
     band = F.floor(4 * F.log2("n"))
     bands = table.where("n > 1").groupBy(band).agg(F.min("n"), F.count("*")).collect()

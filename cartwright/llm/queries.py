@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from cartwright.llm.context_tree import code_lengths, train_context_tree
 from cartwright.llm.corpus import read_corpus_table, read_documents, read_trusted_ids
 from cartwright.llm.decontamination import find_benchmark_overlap
+from cartwright.llm.divergence import distinctive_terms, profile_sources, source_distances
 from cartwright.llm.packing import pack_pieces
 from cartwright.llm.quality import classify_quality
 from cartwright.llm.repeats import remove_repeats
 from cartwright.llm.secret_scan import scan_secrets
 from cartwright.llm.simhash import near_duplicate_groups
 from cartwright.llm.spans import covered
+from cartwright.llm.token_alignment import align_tokens, count_pairs, link_support
 from cartwright.llm.tokens import token_pieces
+from cartwright.llm.toxicity import score_toxicity, train_toxicity
+from cartwright.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary
 from cartwright.llm.word_baseline import unigram_scores
+from cartwright.sources.scratch import materialize, release
 
 # What `benchmark_decontamination` returns, for DuckDB, by comparing every stretch of every text.
 BENCHMARK_OVERLAP_SQL = r"""
@@ -48,6 +53,44 @@ FROM worded LEFT JOIN hits USING (id)
 WHERE NOT is_item
 """
 
+# What `source_divergence_audit` returns, for DuckDB, from a full table of groups and terms.
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS text
+    FROM documents
+), uses AS MATERIALIZED (
+    SELECT doc, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term,
+           1 + 1000000000 * (count(*) + 5)::HUGEINT // sum(count(*) + 5) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT doc) >= 30
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), shares AS (
+    SELECT lang, source, term, q, count(doc) AS n,
+           1 + 1000000000 * (count(doc) + 5)::HUGEINT
+               // sum(count(doc) + 5) OVER (PARTITION BY lang, source) AS p
+    FROM sources LEFT JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY lang, source, term, q
+), items AS (
+    SELECT own.lang, own.source, 'pair' AS part, peer.source AS item, sum(abs(own.p - peer.p)) AS gap
+    FROM shares own JOIN shares peer
+      ON own.lang = peer.lang AND own.term IS NOT DISTINCT FROM peer.term
+    WHERE own.source != peer.source
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, gap::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY gap DESC, item)::INT AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 50
+"""
+
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what each document loses when all repeated passages of 400 bytes are removed."""
@@ -137,3 +180,51 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose fingerprints of three-word shingles are within two bits."""
     groups = near_duplicate_groups(read_documents(spark, data_dir), shingle_words=3, max_distance=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each source's peers by how differently they write, and its 50 most overused terms.
+
+    The ``part`` says whether an ``item`` is another source (``pair``) or a ``term``. A ``value`` is
+    a difference of shares in billionths, over the terms in at least 30 of a language's documents.
+    """
+    profiles = profile_sources(read_documents(spark, data_dir), min_documents=30, smoothing=5)
+    pairs = source_distances(profiles).select(
+        "lang", "source", F.lit("pair"), "peer", "distance", "rank"
+    )
+    terms = distinctive_terms(profiles, 50).select(
+        "lang", "source", F.lit("term"), "term", "excess", "rank"
+    )
+    return pairs.union(terms).toDF("lang", "source", "part", "item", "value", "rank")
+
+
+def cross_tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how each document's byte-level and SentencePiece tokens align, and how typically."""
+    docs = read_documents(spark, data_dir)
+    aligned = align_tokens(docs, ByteLevelVocabulary(), PieceVocabulary())
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    stored = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    supported = link_support(stored, count_pairs(stored))
+    release(stored)
+    return supported.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and list its toxic passages as ``start:end``.
+
+    The labels of about one document in three are ``held_out`` from learning. A document is
+    ``predicted`` to be toxic from a score of 0.7.
+    """
+    docs = read_documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = train_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    spans = F.transform("passages", lambda passage: F.concat_ws(":", passage.start, passage.end))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        F.array_join(spans, ",").alias("passages"),
+    )

@@ -44,7 +44,7 @@ class Encoder:
         parsed = json.loads(definition)
         self._definition = definition
         self._added_tokens = [token["content"] for token in parsed["added_tokens"]]
-        self._ranks = _merge_ranks(parsed)
+        self._ranks = merge_ranks(parsed)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
@@ -70,7 +70,7 @@ class Encoder:
         )
 
 
-def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
+def merge_ranks(definition: dict) -> dict[bytes, int] | None:
     """Each token's bytes and id, for a byte-level BPE with no options and ids in merge order."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

@@ -2,14 +2,20 @@
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.llm.corpus import SCHEMAS
+
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = """
-    anchor base checksum component_id count directory end fingerprint keep key length n offset
-    partition passages perplexity piece position rank row signature spans start trusted words
+    anchor base bits checksum component_id count directory end fingerprint groups keep key label
+    length listed n offset pairs partition passages perplexity piece position rank row score
+    signature spans start term toxic trusted word words
 """.split()
 
 _SYLLABLES = "ka lo mi nu pe ra si to vé zü".split()
@@ -29,6 +35,24 @@ def documents(spark: SparkSession, rows: Iterable[tuple], *others: str) -> DataF
     return spark.createDataFrame(list(rows), schema).coalesce(2).withColumns(extra)
 
 
+def write_corpus(folder: Path, **tables: Iterable[tuple]) -> str:
+    """Write a data folder. Rows may lack their last columns, and tables not named are empty."""
+    types = {"BIGINT": pa.int64(), "INT": pa.int32(), "STRING": pa.string()}
+    folder.mkdir(exist_ok=True)
+    for name, declared in SCHEMAS.items():
+        columns = map(str.split, declared.split(","))
+        schema = pa.schema([(column, types[kind]) for column, kind in columns])
+        rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def stored_texts(data_dir: str) -> dict[int, str]:
+    """The texts of a data folder by ascending id, with null as empty."""
+    rows = pq.read_table(f"{data_dir}/documents.parquet").sort_by("doc_id").to_pylist()
+    return {row["doc_id"]: row["text"] or "" for row in rows}
+
+
 def by_id(result: DataFrame) -> dict:
     """The rows of a result that has one per document."""
     rows = result.collect()
