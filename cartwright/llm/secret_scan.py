@@ -3,7 +3,8 @@
 A random key cannot be compressed below its entropy, whatever the compressor has seen. Names,
 placeholders and words can, once zstandard is primed with a dictionary of identifiers and the text
 around them. So a string is reported if it stands where a secret would, and adding it to its
-surroundings costs about as many compressed bytes as a random string of its alphabet.
+surroundings costs about as many compressed bytes as a random string of its alphabet. A rare name
+is as new to the compressor as a key, so strings that are spelled like words are not measured.
 """
 
 import random
@@ -12,6 +13,7 @@ import string
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import zip_longest
 from statistics import fmean
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,6 +28,10 @@ PLACEHOLDER = "[REDACTED]"
 # Names made of known words measure up to about 0.5, and random keys from about 0.8.
 MIN_NOVELTY = 0.7
 
+# The compressed bytes that a string must add: as a secret's own value, or if it is only near one.
+MIN_VALUE_BYTES = 6
+MIN_NEARBY_BYTES = 12
+
 # Words of which names and placeholder values in code and configuration are commonly made.
 IDENTIFIER_WORDS = """
     access account address admin algorithm api application authentication authorization base
@@ -51,7 +57,22 @@ _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX_STRING = re.compile(r"[0-9a-f]{24,}")
 
 _SENSITIVE_WORDS = ("auth", "bearer", "credential", "key", "pass", "pwd", "secret", "token")
-_SENSITIVE_WORD = re.compile("|".join(_SENSITIVE_WORDS), re.ASCII | re.IGNORECASE)
+
+# Such a word counts by itself or as a part of an identifier, but not in "author" or "monkey".
+_SENSITIVE_WORD = re.compile(
+    r"(?:(?i:bearer|credential|pass(?:word|wd|phrase|code)|pwd|secret|token)"
+    r"|(?:(?<![^\W\d_])|(?<=[a-z])(?=[A-Z])|(?=[A-Z][a-z]))"
+    r"(?i:o?auth(?:[nz]|enticat(?:e|ion)|ori[sz](?:e|ation))?|(?:admin|db|root|user)?pass"
+    r"|(?:access|api|app|auth|master|pass|private|secret|session|signing|ssh)?key))"
+    r"[sS]?(?:(?![^\W\d_])|(?<=[a-z])(?=[A-Z])|(?=[A-Z][a-z]))"
+)
+
+# What is spelled like a word: a short number, an acronym, or a few syllables in camel case.
+_ALPHANUMERIC = re.compile(r"[^\W_]+")
+_WORD = re.compile(
+    r"\d{1,8}|[A-Z]{1,15}|[a-z]{1,15}|[A-Z][a-z]{1,14}"
+    r"|(?:[A-Z]{2,5}|[A-Za-z][a-z]{1,14})?(?:[A-Z][a-z]{2,14})++"
+)
 
 # The strings that are measured. An assigned value may hold spaces if quoted, but is not a call.
 _RUN = re.compile(r"([A-Za-z0-9+/_-]{16,}={0,2})")
@@ -73,7 +94,8 @@ _NAMED_VALUE = re.compile(r"""(?<![\w-])([\w-]++)["']?\]?[ \t]*[:=][ \t]*""")
 _STRING = re.compile(r""""(?:\\.|[^\\"\n])*+"|'(?:\\.|[^\\'\n])*+'|`[^`]*+`""")
 _LONG_STRING = re.compile(r"""(?s)\w?("{3}|'{3}).*?(?:\1|\Z)|\\\r?\n(?:\\\r?\n|[^\n])*+""")
 _BRACKET_OPENING = re.compile(r"[\w.]*+\s*+[\[({]")
-_BRACKET_OR_STRING = re.compile(rf"([\[({{])|([\])}}])|{_STRING.pattern}")
+# Passing over escapes keeps each escaped quote from starting a search to the end of its line.
+_BRACKET_OR_STRING = re.compile(rf"([\[({{])|([\])}}])|\\.|{_STRING.pattern}")
 _BLOCK_OPENING = re.compile(r"(?:[|>][+-]?)?[ \t\r]*(?=\n)")
 _INDENT = re.compile(r"[ \t]*")
 _PRIVATE_KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*")
@@ -90,6 +112,13 @@ _ALPHABETS = (
 )
 
 
+class Novelty(NamedTuple):
+    """A string's marginal compressed size, and that as a share of a random string's."""
+
+    n_bytes: int
+    share: float
+
+
 class NoveltyMeter:
     """Measures what a string adds to a list of identifiers, with its surroundings as dictionary.
 
@@ -100,8 +129,8 @@ class NoveltyMeter:
     def __init__(self, identifiers: Iterable[str] = IDENTIFIER_WORDS):
         self._primer = " ".join(f"{word.title()} {word}" for word in identifiers)
 
-    def novelty(self, text: str, start: int, end: int) -> float:
-        """A span's marginal compressed size, as a share of that of random strings in its place.
+    def novelty(self, text: str, start: int, end: int) -> Novelty:
+        """Measure a span against random strings in its place.
 
         Copies of the span are taken out of its surroundings, since a key used twice is no safer.
         """
@@ -120,7 +149,7 @@ class NoveltyMeter:
         compress = ZstdCompressor(_COMPRESSION_LEVEL, dictionary).compress
         frames = (_spaced(f"{self._primer} {added} ") for added in ["", candidate, *controls])
         alone, own, *others = (len(compress(frame)) for frame in frames)
-        return (own - alone) / (fmean(others) - alone)
+        return Novelty(own - alone, (own - alone) / max(fmean(others) - alone, 1))
 
 
 def find_secrets(text: str, meter: NoveltyMeter, min_novelty: float = MIN_NOVELTY) -> list[Span]:
@@ -148,8 +177,9 @@ def scan_secrets(
     digits) and ``novel`` (an incompressible string on a line with a sensitive word or opening the
     next, in a value of any number of lines that has a sensitive name, as an address's password or
     in a private key block). Dotted, quoted and assigned values are measured whole, and then in
-    parts. Spans of different kinds may overlap. An empty text has none, and a repeated row gives a
-    repeated result. Nothing is shuffled.
+    parts; those made of words and short numbers are not. Spans of different kinds may overlap. An
+    empty text has none, and a repeated row gives a repeated result. The time is linear in the
+    text, and nothing is shuffled.
     """
     findings = _findings(F.col("text"), identifiers, min_novelty)
     return texts_of(docs).select("doc_id", findings["spans"].alias("spans"))
@@ -177,17 +207,27 @@ def _spaced(text: str) -> bytes:
 def _novel_spans(text: str, meter: NoveltyMeter, min_novelty: float) -> list[tuple[int, int]]:
     """What the novel candidates cover. The parts of a value are measured if it is not novel."""
     found, reach = [], 0
-    for start, end in sorted(set(_sensitive_candidates(text)), key=lambda at: (at[0], -at[1])):
-        if end > reach and meter.novelty(text, start, end) >= min_novelty:
+    candidates = sorted(set(_sensitive_candidates(text)), key=lambda at: (at[0], -at[1], at[2]))
+    for start, end, min_bytes in candidates:
+        if end <= reach or _is_spelled_like_words(text[start:end]):
+            continue
+        novelty = meter.novelty(text, start, end)
+        if novelty.share >= min_novelty and novelty.n_bytes >= min_bytes:
             found.append((found.pop()[0] if start < reach else start, end))
             reach = end
     return found
 
 
-def _sensitive_candidates(text: str) -> Iterator[tuple[int, int]]:
-    yield from (match.span(1) for match in _URL_PASSWORD.finditer(text))
+def _is_spelled_like_words(candidate: str) -> bool:
+    runs = _ALPHANUMERIC.findall(candidate)
+    return all(not run.isascii() or _WORD.fullmatch(run) for run in runs)
+
+
+def _sensitive_candidates(text: str) -> Iterator[tuple[int, int, int]]:
+    """The start and end of each string that stands where a secret would, and its least cost."""
+    yield from ((*match.span(1), MIN_VALUE_BYTES) for match in _URL_PASSWORD.finditer(text))
     for block in _PRIVATE_KEY_BLOCK.finditer(text):
-        yield from (match.span() for match in _RUN.finditer(text, *block.span()))
+        yield from ((*run.span(), MIN_VALUE_BYTES) for run in _RUN.finditer(text, *block.span()))
 
     line_end = value_end = assigned_end = 0
     while first := _SENSITIVE_WORD.search(text, line_end):
@@ -197,7 +237,7 @@ def _sensitive_candidates(text: str) -> Iterator[tuple[int, int]]:
         # A string is not made sensitive by a word that lies within it.
         for start, end in _candidates(text, *line.span()):
             if first.end() <= start or end <= last.start():
-                yield start, end
+                yield start, end, MIN_NEARBY_BYTES
 
         indent = len(_INDENT.match(text, line_start)[0])
         names = _NAMED_VALUE.finditer(text, line_start, line_end)
@@ -205,12 +245,13 @@ def _sensitive_candidates(text: str) -> Iterator[tuple[int, int]]:
         for name, following in zip_longest(names, names[1:]):
             if name.end() >= value_end:
                 value_end = _value_end(text, name.end(), indent)
-                yield from _candidates(text, name.end(), value_end)
+                for start, end in _candidates(text, name.end(), value_end):
+                    yield start, end, MIN_VALUE_BYTES
             # Within another value, as in a query string, a value ends before the next name.
             limit = following.start() - 1 if following and name.end() < assigned_end else line_end
             if value := _ASSIGNED.match(text, name.end(), limit):
                 assigned_end = max(assigned_end, value.end())
-                yield value.span(value.lastindex)
+                yield *value.span(value.lastindex), MIN_VALUE_BYTES
 
 
 def _candidates(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:

@@ -30,9 +30,10 @@ def prose(seed: int, n_words: int) -> str:
 
 def documents(spark: SparkSession, rows: Iterable[tuple], *others: str) -> DataFrame:
     """Rows of id, text and any other strings, beside extra columns with clashing names."""
-    schema = ", ".join(["doc_id long", *(f"{name} string" for name in ("text", *others))])
+    schema = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(["text", *others], pa.string())})
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     extra = dict.fromkeys(CLASHING_COLUMNS, F.lit("clash"))
-    return spark.createDataFrame(list(rows), schema).coalesce(2).withColumns(extra)
+    return spark.createDataFrame(table).coalesce(2).withColumns(extra)
 
 
 def write_corpus(folder: Path, **tables: Iterable[tuple]) -> str:

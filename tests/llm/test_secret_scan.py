@@ -2,10 +2,14 @@
 
 import base64
 import random
+import re
 import string
+import time
+from hashlib import sha256
 
 import pytest
 
+from cartwright.llm.queries import secret_scan
 from cartwright.llm.secret_scan import (
     MIN_NOVELTY,
     NoveltyMeter,
@@ -14,7 +18,7 @@ from cartwright.llm.secret_scan import (
     scan_secrets,
 )
 from tests.comparing import rows_of
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import by_id, documents, prose, stored_texts
 
 KEY = "Zq7Xw2Rk9Tb4Vn8Lp3Hd6Jf1Gs5Mc0Ya"
 HEX = "9f1c04e7b2a85d36c0fe71ab"
@@ -128,9 +132,40 @@ def test_names_and_placeholders_compress_too_well_to_be_reported(value):
 def test_the_surrounding_text_and_the_dictionary_both_explain_a_name():
     text = "auth(quixoticZebraWombatFjord)"
     span = (5, len(text) - 1)
-    assert NoveltyMeter().novelty(text, *span) > MIN_NOVELTY
-    assert NoveltyMeter().novelty(f"{text} quixoticZebra ZebraWombatFjord;", *span) < MIN_NOVELTY
-    assert NoveltyMeter(["quixoticZebra", "WombatFjord"]).novelty(text, *span) < MIN_NOVELTY
+    used_again, primed = f"{text} quixoticZebra ZebraWombatFjord;", ["quixoticZebra", "WombatFjord"]
+    assert NoveltyMeter().novelty(text, *span).share > MIN_NOVELTY
+    assert NoveltyMeter().novelty(used_again, *span).share < MIN_NOVELTY
+    assert NoveltyMeter(primed).novelty(text, *span).share < MIN_NOVELTY
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Author: Wojciechowski",
+        'The passenger flew to "Reykjavik" by "Lufthansa".',
+        "The monkey lives at https://en.wikipedia.org/wiki/Kyrgyzstan today",
+        'The key to "Reykjavik" is at https://en.wikipedia.org/wiki/Kyrgyzstan#History_1991',
+        'A secret flight of the "B747-400" over the pass: Zugspitze',
+        'key: "Достопримечательность"',
+        f"The secretary's keyboard has the serial number {KEY}",
+    ],
+)
+def test_prose_has_no_findings(text):
+    assert find_secrets(text, NoveltyMeter()) == []
+
+
+@pytest.mark.parametrize(
+    "name", ["apikey", "X-Api-Key", "sshKeyData", "APIKey", "PGPASSWORD", "OAuth2", "DB_PASS_1"]
+)
+def test_a_sensitive_word_counts_as_part_of_an_identifier(name):
+    assert found(f"{name} {KEY}", "novel") == [KEY]
+
+
+@pytest.mark.parametrize("unit", ['\\"a\\":1,', "\\'", '"', "key=", "token={", "a.", "://a:", " "])
+def test_a_line_of_a_megabyte_takes_seconds(unit):
+    started = time.process_time()
+    find_secrets("token = {" + unit * (10**6 // len(unit)), NoveltyMeter())
+    assert time.process_time() - started < 30
 
 
 @pytest.mark.parametrize("alphabet", [string.ascii_letters + string.digits, "0123456789ABCDEF"])
@@ -155,3 +190,25 @@ def test_odd_rows_are_scanned_whole_and_redacted_in_place(spark):
         *[(2, None), (3, ""), (4, "fine")],
     ]
     assert scan_secrets(documents(spark, [])).collect() == []
+
+
+def test_the_report_has_the_fixed_patterns_of_the_sample_corpus(spark, small_shop):
+    value = r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = [
+        ("assign", rf"(?ai)(password|passwd|secret|token|api_?key){value}", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
+    report = by_id(secret_scan(spark, small_shop))
+    for doc_id, text in stored_texts(small_shop).items():
+        matches = sorted(
+            (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
+            for number, (kind, pattern, group, shortest) in enumerate(kinds)
+            for match in re.finditer(pattern, text)
+            if len(match[group]) >= shortest
+        )
+        row, base = report[doc_id], [span for *_, span in matches]
+        assert list(row[1:4]) == [sum(kind == n for _, kind, _ in matches) for n in range(3)]
+        assert row.base_sha256 == sha256(",".join(base).encode()).hexdigest()
+        assert set(base) <= set(row.spans.split(","))
+        assert ("novel" in row.spans) == ("token" in text.lower())
