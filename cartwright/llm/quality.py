@@ -34,9 +34,11 @@ def classify_quality(
     pool all languages. A band with under ``MIN_HELD_OUT_TEXTS`` such texts raises nothing.
 
     A document is kept unless it is above its threshold; ties are kept. A null language is a
-    language of its own. A language with under ``MIN_HELD_OUT_TEXTS`` such texts has no threshold,
-    and all its documents are kept. An empty text is judged by how likely a trusted text is to end
-    at once. Rows that share an id are scored together and give one row.
+    language of its own. A language with under ``MIN_HELD_OUT_TEXTS`` such texts takes the quantile
+    of all languages together, so even good text goes if nothing like it is trusted. Only with no
+    such text at all is there nothing to judge by, and every document is kept. An empty text is
+    judged by how likely a trusted text is to end at once. Rows that share an id are scored
+    together and give one row.
     """
     catalogue = materialize(
         texts_of(docs, F.col("lang").cast("string"))
@@ -55,14 +57,31 @@ def classify_quality(
     scored = materialize(perplexities(docs, model).join(catalogue, "doc_id"))
     release(catalogue, model.grams)
 
+    trained_on = F.broadcast(sample.select("text_hash", F.lit(True).alias("trained_on")))
+    held_out = F.col("trusted") & F.col("trained_on").isNull()
+    marked = scored.join(trained_on, "text_hash", "left").withColumn("held_out", held_out)
+    return apply_thresholds(marked, quantile, tolerance)
+
+
+def apply_thresholds(scored: DataFrame, quantile: float, tolerance: float) -> DataFrame:
+    """The verdicts of ``classify_quality``, from stored scores.
+
+    Beside ``doc_id``, ``lang``, ``n_tokens`` and ``perplexity``, a row has a ``text_hash`` and
+    says whether it is a ``held_out`` trusted text.
+    """
     scored = scored.withColumns({"language": F.struct("lang"), "band": F.floor(F.log2("n_tokens"))})
-    held_out = scored.where("trusted").join(F.broadcast(sample), "text_hash", "anti")
-    by_language = materialize(_quantiles(held_out, "language", quantile))
-    relative = lookup(held_out, by_language, "language", "inner").withColumn(
-        "perplexity", F.col("perplexity") / F.col("quantile")
+    held_out = scored.where("held_out")
+    is_enough = F.col("n_texts") >= MIN_HELD_OUT_TEXTS
+    by_language = materialize(_quantiles(held_out, quantile, "language").where(is_enough))
+    of_all_languages = _quantiles(held_out, quantile).first()["quantile"]
+    usual = F.coalesce("quantile", F.lit(of_all_languages))
+
+    relative = lookup(held_out, by_language, "language").withColumn(
+        "perplexity", F.col("perplexity") / usual
     )
-    by_band = materialize(_quantiles(relative, "band", quantile).toDF("band", "allowance"))
-    threshold = tolerance * F.col("quantile") * F.greatest("allowance", F.lit(1.0))
+    by_band = _quantiles(relative, quantile, "band").where(is_enough)
+    by_band = materialize(by_band.select("band", F.col("quantile").alias("allowance")))
+    threshold = tolerance * usual * F.greatest("allowance", F.lit(1.0))
     return (
         lookup(lookup(scored, by_language, "language"), by_band, "band")
         .select("doc_id", "lang", "n_tokens", "perplexity", threshold.alias("threshold"))
@@ -70,15 +89,13 @@ def classify_quality(
     )
 
 
-def _quantiles(scored: DataFrame, group: str, quantile: float) -> DataFrame:
+def _quantiles(scored: DataFrame, quantile: float, *group: str) -> DataFrame:
     """Each group's ``quantile`` of perplexity over distinct texts, rounded up to a bin edge."""
     # The aggregate keeps one count per distinct bin, however many texts a language has.
     found = F.expr(f"percentile_disc({quantile}) WITHIN GROUP (ORDER BY bin)")
     return (
-        scored.groupBy(group, "text_hash")
+        scored.groupBy(*group, "text_hash")
         .agg(F.ceil(_BINS_PER_DECADE * F.log10(F.min("perplexity"))).alias("bin"))
-        .groupBy(group)
+        .groupBy(*group)
         .agg(F.pow(10.0, found / _BINS_PER_DECADE).alias("quantile"), F.count("*").alias("n_texts"))
-        .where(F.col("n_texts") >= MIN_HELD_OUT_TEXTS)
-        .drop("n_texts")
     )

@@ -1,9 +1,11 @@
 """Kneser-Ney perplexity against the textbook recursion, and the classifier on held-out text."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from cartwright.llm.corpus import read_corpus_table, read_documents
 from cartwright.llm.kneser_ney import (
@@ -13,8 +15,9 @@ from cartwright.llm.kneser_ney import (
     tokens_of,
     train_kneser_ney,
 )
-from cartwright.llm.quality import classify_quality
-from tests.llm.corpora import by_id, documents, prose
+from cartwright.llm.quality import MIN_HELD_OUT_TEXTS, apply_thresholds, classify_quality
+from cartwright.llm.queries import quality_classifier
+from tests.llm.corpora import by_id, documents, prose, write_corpus
 
 
 class TextbookModel:
@@ -47,6 +50,30 @@ class TextbookModel:
         return (own + sum(taken.values()) * lower) / seen.total()
 
 
+def plain_thresholds(rows: list[tuple], tolerance: float = 3.0) -> list[float]:
+    """For rows of id, language, tokens, perplexity, text hash and whether they are held out."""
+
+    def high(values: dict[int, float]) -> float:
+        value = sorted(values.values())[math.ceil(0.95 * len(values)) - 1]
+        return 10 ** (math.ceil(1000 * math.log10(value)) / 1000)
+
+    by_language, by_band, pooled = defaultdict(dict), defaultdict(dict), {}
+    held_out = [row[1:5] for row in rows if row[5]]
+    for lang, _, perplexity, text in held_out:
+        by_language[lang][text] = pooled[text] = perplexity
+
+    def usual(lang: str | None) -> float:
+        return high(by_language[lang] if len(by_language[lang]) >= MIN_HELD_OUT_TEXTS else pooled)
+
+    for lang, n_tokens, perplexity, text in held_out:
+        by_band[n_tokens.bit_length()][text] = perplexity / usual(lang)
+    allowances = {band: high(of) for band, of in by_band.items() if len(of) >= MIN_HELD_OUT_TEXTS}
+    return [
+        tolerance * usual(lang) * max(allowances.get(n_tokens.bit_length(), 1), 1)
+        for _, lang, n_tokens, *_ in rows
+    ]
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert discounts_for([100, 50, 20, 10]) == pytest.approx([0.5, 1.4, 2.0])
     assert discounts_for([3, 1, 0, 0]) == discounts_for([1, 1, 50, 1]) == [0.5, 1.0, 1.5]
@@ -74,15 +101,55 @@ def test_junk_is_rejected_and_odd_rows_have_their_results(spark):
     good = [(n, prose(n, 100), None if n % 2 else "en") for n in range(80)]
     # Deliberately corrupted text.
     junk = prose(100, 100).replace(" ", "### ")
-    rejected = [(100, junk, "en"), (101, junk, None), (102, "kaka " * 100, "en")]
-    kept = [(103, junk, "xx"), (104, prose(104, 100_000), "en"), (105, "", "en"), (106, None, "en")]
+    rejected = [(100, junk, "en"), (101, junk, None), (102, "kaka " * 100, "en"), (103, junk, "xx")]
+    kept = [(104, prose(104, 100_000), "en"), (105, "", "en"), (106, None, "en")]
+    kept.append((107, prose(107, 100), "xx"))
     docs = documents(spark, [*good, good[0], *rejected, *kept, (None, junk, "en")], "lang")
     trusted = spark.createDataFrame([(n,) for n in [*range(60), 1, None, 999]], "doc_id long")
 
     verdicts = by_id(classify_quality(docs, trusted, max_training_docs=20))
-    assert set(verdicts) == {*range(80), *range(100, 107)}
-    assert {doc_id for doc_id, row in verdicts.items() if not row.keep} == {100, 101, 102}
-    assert verdicts[100].threshold != verdicts[101].threshold and verdicts[103].threshold is None
+    assert set(verdicts) == {*range(80), *range(100, 108)}
+    assert {doc_id for doc_id, row in verdicts.items() if not row.keep} == {100, 101, 102, 103}
+    assert verdicts[100].threshold != verdicts[101].threshold
+
+
+def test_thresholds_equal_plain_quantiles_and_a_tie_is_kept(spark):
+    dice = random.Random(1)
+    langs = [*["en"] * 200, *["de"] * 50, "pt", "pt", None]
+    rows = [
+        (n, lang, 2 ** dice.randrange(9), dice.lognormvariate(6 + (lang == "de"), 1), n, n % 3 > 0)
+        for n, lang in enumerate(langs)
+    ]
+    copies = [(n, "en", 8, 1e6, -1, True) for n in range(300, 400)]
+    tied = [(n, "fr", 5000, 100.0, n, True) for n in range(400, 403)]
+    rows += [*copies, *tied, (403, "fr", 5000, 100.001, 403, None)]
+    schema = "doc_id long, lang string, n_tokens long, perplexity double, text_hash long"
+    scored = spark.createDataFrame(rows, f"{schema}, held_out boolean").coalesce(1)
+
+    verdicts = by_id(apply_thresholds(scored, quantile=0.95, tolerance=1.0))
+    thresholds = plain_thresholds(rows, tolerance=1.0)
+    assert [verdicts[row[0]].threshold for row in rows] == pytest.approx(thresholds)
+    assert all(verdicts[row[0]].keep == (row[3] <= limit) for row, limit in zip(rows, thresholds))
+    assert (verdicts[400].threshold, verdicts[400].keep, verdicts[403].keep) == (100, True, False)
+
+
+def test_the_report_equals_the_textbook_model_with_plain_thresholds(spark, tmp_path):
+    texts = [prose(n, 5 + n) for n in range(120)]
+    # Deliberately corrupted text, made up for the test.
+    texts += [prose(n, 50).replace(" ", "### ") for n in range(3)]
+    langs = [*["en", "de"] * 60, "en", "pt", None]
+    hashes = [xxh64_intdigest(text.encode(), 42) for text in texts]
+    textbook = TextbookModel([text for text, n in zip(texts[:100], hashes) if n >= 2**63], 3)
+    rows = []
+    for n, grams in enumerate(map(textbook.grams, texts)):
+        perplexity = math.prod(textbook.probability(gram) ** (-1 / len(grams)) for gram in grams)
+        rows.append((n, langs[n], len(grams), perplexity, hashes[n], n < 100 and hashes[n] < 2**63))
+
+    labels = [(n, 1) for n in range(100)]
+    data_dir = write_corpus(tmp_path, documents=zip(range(123), texts, langs), labels=labels)
+    verdicts = by_id(quality_classifier(spark, data_dir))
+    for row, threshold in zip(rows, plain_thresholds(rows)):
+        assert tuple(verdicts[row[0]]) == pytest.approx((*row[:4], threshold, row[0] < 120))
 
 
 def test_short_texts_are_judged_by_trusted_texts_of_their_length(spark):
