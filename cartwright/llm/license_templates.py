@@ -3,6 +3,8 @@
 import re
 from importlib.resources import files
 
+RIGHTS_RESERVED = "LicenseRef-Proprietary"
+
 # The names under which one-line notices refer to each licence.
 _NAMES = {
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
@@ -73,7 +75,7 @@ LICENSE_TEXTS = {
     "GPL-3.0": _GNU_HEADER.format(kind="General", version="3"),
     "LGPL-2.1": _GNU_HEADER.format(kind="Lesser General", version="2.1"),
     "LGPL-3.0": _GNU_HEADER.format(kind="Lesser General", version="3"),
-    "LicenseRef-Proprietary": "All rights reserved.",
+    RIGHTS_RESERVED: "All rights reserved.",
     "MIT": """
         Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software

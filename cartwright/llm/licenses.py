@@ -1,38 +1,30 @@
 """Finding the licence of each file in a collection of repositories, in Spark SQL alone."""
 
-import math
-import re
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwright.functions.arrays import bind
 from cartwright.llm.corpus import texts_of
-from cartwright.llm.license_templates import TEMPLATES
+from cartwright.llm.license_matching import TemplateIndex, terms_of
+from cartwright.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from cartwright.operators.joins import lookup, salted_lookup
 from cartwright.sources.scratch import materialize, release
 
-MAX_TEMPLATE_CHARS = 2**24
+# The licence of a licence file that no template recognises.
+UNKNOWN = "LicenseRef-Unknown"
 
-# A longer wording is the full text of a long licence, rather than a header or notice.
-_MAX_HEADER_CHARS = 4000
+# A name in capitals may go on in any way. Any other must not look like source code.
+_LICENSE_FILE = (
+    r"^(?:[A-Z0-9]+[-_.])?(?:(?:UN)?LICEN[CS]E|COPYING|COPYRIGHT)(?:[-_.\dv].*)?$"
+    r"|(?i)^(?:(?:un)?licen[cs]e|copying|copyright)(?:[-_][\w-]+(?:\.\d+)*)?"
+    r"(?:\.(?:apache|bsd|gpl|lesser|lgpl|lib|mit))?(?:\.(?:markdown|md|rst|txt))?$"
+)
+_POINTER = r"\b(?:LICEN[CS]E|COPYING)\b|(?i)\blicen[cs]e[\s#/*]++file\b"
 
-# A wording up to this length is a notice of one sentence.
-_MAX_NOTICE_CHARS = 120
-
-# A passage is compared with the templates if it holds one of these.
-CUES = ("licen", "rights reserved", "permission", "redistribut", "cc by", "cc-by")
-
-_LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying|copyright)([-_][\w-]+)?(\.(md|rst|txt|lesser))?$"
-_COMMENT = r"(?ms)(?:^[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?)++|/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)"
-_DOCSTRING = r"""(?s)("{3}|'{3}).*?(?:\1|\z)"""
-_PARAGRAPH_END = r"\n\n++"
-_UNIT_ENDS = {"lines": r"\n", "sentences": rf"(?<=[.!?])(?<!\bv\.)\s++|{_PARAGRAPH_END}"}
-_TERM = r"\p{L}+|\d+(?:\.\d+)?"
-
-# Left out of the terms: the holder in a copyright line, and the "v" and ".0" of version numbers.
-_NOISE = r"copyright\W{0,3}(?:\(c\)|©|\d{4})[^\n]*?(?=all rights|licen|\n|\z)|v(?=\d)|(?<=\d)\.0\b"
+_SPDX_ID = r"\(*+[A-Za-z0-9]++(?:[-.:][A-Za-z0-9]++)*+\+?\)*+"
+_SPDX_TAG = rf"SPDX-License-Identifier:\h*+({_SPDX_ID}(?:\h++(?i:AND|OR|WITH)\h++{_SPDX_ID})*+)"
 
 
 def scan_licenses(
@@ -40,244 +32,125 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``repo``, ``path``, ``license``, ``cosine``, ``origin``, ``stated_in``.
 
-    ``files`` also needs ``repo`` and a ``path`` with slashes. Whole licence files, and the
-    comments, docstrings, paragraphs, sentences, lines and runs of lines anywhere in a text, are
-    compared with ``templates``, pairs of identifier and wording, by the cosine of sparse TF-IDF
-    vectors. A licence file whose whole text reaches ``min_cosine`` has that licence, whichever
-    others its lines name. Of any other file's passages that reach it, the one sharing the most
-    terms with its best template decides, so a licence outweighs the "All rights reserved" within
-    it. Ties go to the first identifier.
-
-    The ``origin`` is ``header`` or ``license_file`` for a file that states its own licence. Any
-    other file has ``inherited`` that of the recognised licence file in its nearest ancestor
-    directory, the first by path if there are several, or else has nulls. A file with a null repo
-    or path neither inherits nor passes on a licence. A repeated row gives a repeated result.
+    ``files`` also needs ``repo`` and a ``path`` with slashes. Texts are compared with ``templates``
+    as ``TemplateIndex`` describes. The first of these rules that applies gives a file's licence:
+
+    1. A licence file whose whole text matches has that licence, whichever others it names.
+    2. A file with SPDX tags has their expressions as written, joined by AND, and no cosine.
+    3. Of the passages that match, the one sharing the most terms with its best template decides, so
+       a licence outweighs the "All rights reserved" within it. Ties go to the higher cosine, and
+       then to the identifier that sorts first. That phrase alone yields to rule 5 in a file that
+       points to a licence file.
+    4. Any other licence file, even an empty one, is ``UNKNOWN``.
+    5. A file inherits from the licence file in its nearest ancestor directory. Of several there,
+       the first by path counts, those that are ``UNKNOWN`` last.
+
+    The ``origin`` is ``license_file``, ``header`` or ``inherited``; with no licence all is null. A
+    file with a null repo or path neither inherits nor passes on a licence. A repeated row gives a
+    repeated result.
     """
-    if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
-        raise ValueError(f"the templates are broadcast, and so limited to {MAX_TEMPLATE_CHARS}")
+    index = TemplateIndex(files.sparkSession, templates, min_cosine)
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
-    is_license_file = F.substring_index("path", "/", -1).rlike(_LICENSE_FILE)
-    may_state_license = is_license_file | _has_cue(F.col("text"))
+    is_license_file, text = F.col("is_license_file"), F.col("text")
+    name = F.substring_index(F.coalesce("path", F.lit("")), "/", -1)
     listed = materialize(
         texts_of(files, F.col("repo").cast("string"), F.col("path").cast("string"))
         .withColumn("directory", F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))))
-        .withColumn("is_license_file", is_license_file)
-        .withColumn("text", F.when(may_state_license, F.col("text")))
-        .withColumn("digest", F.sha2("text", 256))
+        .withColumn("is_license_file", name.rlike(_LICENSE_FILE))
+        .withColumn("tag", _tags(text))
+        .withColumn("terms", F.when(~is_license_file, terms_of(text)))
+        .withColumn("text", F.when(is_license_file | index.has_sign("terms"), text))
+        .withColumn("has_pointer", text.rlike(_POINTER))
+        .withColumn("digest", F.sha2(F.concat(is_license_file.cast("string"), text), 256))
+        .drop("terms")
     )
+    matches = _match_texts(listed.where(text.isNotNull()), index)
 
-    def recognised(passages: DataFrame) -> DataFrame:
-        named = passages.toDF("digest", "passage")
-        return materialize(_best_templates(named, templates, min_cosine))
-
-    file = ["doc_id", "repo", "path", "directory", "is_license_file"]
-    license_files = listed.where("is_license_file")
-    whole_matches = recognised(license_files.select("digest", "text"))
-    wholes = lookup(license_files.select(*file, "digest"), whole_matches, "digest", "inner")
-
-    unsettled = lookup(license_files, whole_matches, "digest").where("license IS NULL")
-    others = listed.where("text IS NOT NULL AND is_license_file IS NOT TRUE")
-    passages = _passages(others.unionByName(unsettled.select(*listed.columns)), templates, *file)
-    passages = _within_reach(passages, templates, min_cosine)
-    passages = materialize(passages.withColumn("digest", F.sha2("passage", 256)))
-    matches = recognised(passages.select("digest", "passage"))
-    parts = lookup(passages.drop("passage"), matches, "digest", "inner")
+    def stated(identifier: Column | str, cosine: Column | str) -> Column:
+        fields = F.struct("path", identifier, cosine)
+        return fields.cast("struct<path: string, license: string, cosine: double>")
 
-    evidence = F.struct(-F.col("n_shared"), -F.col("cosine"), "license")
-    stated = materialize(
-        wholes.unionByName(parts)
-        .groupBy(*file)
-        .agg(F.min_by(F.struct("path", "license", "cosine"), evidence).alias("own"))
+    own = (
+        F.when(F.col("is_whole"), stated("license", "cosine"))
+        .when(F.col("tag") != "", stated("tag", F.lit(None)))
+        .when(F.col("license").isNotNull(), stated("license", "cosine"))
+        .when(is_license_file, stated(F.lit(UNKNOWN), F.lit(None)))
+    )
+    described = listed.drop("text")
+    judged = materialize(
+        salted_lookup(described.where("digest IS NOT NULL"), matches, "digest")
+        .unionByName(described.where("digest IS NULL"), allowMissingColumns=True)
+        .withColumn("own", own)
+        .select("doc_id", "repo", "path", "directory", "is_license_file", "has_pointer", "own")
     )
-    release(whole_matches, passages, matches)
+    release(listed, matches)
 
-    file_key, folder = F.struct("doc_id", "repo", "path"), F.struct("repo", "directory")
-    inherited = _nearest_licenses(listed, stated).select(folder.alias("folder"), "inherited")
-    chosen = F.coalesce("own", "inherited")
+    folder = F.struct("repo", "directory").alias("folder")
+    inherited = _nearest_licenses(judged).select(folder, "inherited")
+    yields = (F.col("own.license") == RIGHTS_RESERVED) & F.col("has_pointer") & ~is_license_file
+    inherits = F.col("inherited").isNotNull() & (F.col("own").isNull() | yields)
+    chosen = F.when(inherits, F.col("inherited")).otherwise(F.col("own"))
     origin = (
-        F.when(F.col("own").isNotNull() & F.col("is_license_file"), "license_file")
+        F.when(inherits, "inherited")
+        .when(is_license_file, "license_file")
         .when(F.col("own").isNotNull(), "header")
-        .when(F.col("inherited").isNotNull(), "inherited")
-    )
-    return (
-        salted_lookup(listed.withColumns({"file": file_key, "folder": folder}), inherited, "folder")
-        .join(stated.select(file_key.alias("file"), "own"), "file", "left")
-        .select(
-            "doc_id",
-            "repo",
-            "path",
-            chosen["license"].alias("license"),
-            chosen["cosine"].alias("cosine"),
-            origin.alias("origin"),
-            chosen["path"].alias("stated_in"),
-        )
-    )
-
-
-def _has_cue(text: Column) -> Column:
-    def holds_cue(lowered: Column) -> Column:
-        return F.array_contains(F.array(*(lowered.contains(cue) for cue in CUES)), True)
-
-    return F.exists(F.array(F.lower(text)), holds_cue)
-
-
-def _passages(texts: DataFrame, templates: Sequence[tuple[str, str]], *keys: str) -> DataFrame:
-    """A row per text and ``passage`` at a cue.
-
-    Nothing need mark where a header ends. So the text from each line or sentence with a cue is
-    also taken to the length of every header, and from the title of a full text to that one's.
-    """
-    wordings = sorted({" ".join(text.split()) for _, text in templates})
-    headers = [wording for wording in wordings if len(wording) <= _MAX_HEADER_CHARS]
-    lengths = sorted({max(len(header), _MAX_NOTICE_CHARS) for header in ["", *headers]})
-    text, part = F.col("text"), F.col("part")
-
-    def opening(wording: str, n_words: int) -> str:
-        return r"\s+".join(map(re.escape, wording.split()[:n_words]))
-
-    def tagged(parts: Column, is_run: bool) -> Column:
-        distinct = F.array_distinct(F.filter(parts, _has_cue))
-        return F.transform(
-            distinct, lambda found: F.struct(found.alias("part"), F.lit(is_run).alias("is_run"))
-        )
-
-    # A wording's capitalised first words open a sentence, even with no full stop before them.
-    openings = "|".join(sorted({opening(header, 2) for header in headers})) or "(?!)"
-    full_texts = [
-        rf"(?is)(?={opening(wording, 6)}).{{0,{len(wording)}}}\S*"
-        for wording in wordings
-        if len(wording) > _MAX_HEADER_CHARS
-    ]
-    blocks = F.concat(
-        "lines",
-        "sentences",
-        *(_runs_at_cues(F.col("lines"), n_before, 2) for n_before in (0, 1)),
-        F.split(text, _PARAGRAPH_END),
-        *(F.regexp_extract_all(text, F.lit(p), 0) for p in [_COMMENT, _DOCSTRING, *full_texts]),
-    )
-    runs = F.concat(
-        *(_runs_at_cues(F.col(units), 0, lengths[-1] // 2, lengths[-1]) for units in _UNIT_ENDS),
-        F.regexp_extract_all(text, F.lit(f"(?s)(?={openings})(?=(.{{0,{lengths[-1] + 1}}}))"), 1),
     )
-    padded = F.concat(part, F.lit(" "))
-    cuts = F.array(
-        *(F.split(part, end, 2)[0] for end in _UNIT_ENDS.values()),
-        *(F.regexp_replace(F.left(padded, F.lit(n + 1)), r"\s\S*+\z", "") for n in lengths),
+    return salted_lookup(judged.select("*", folder), inherited, "folder").select(
+        "doc_id",
+        "repo",
+        "path",
+        chosen["license"].alias("license"),
+        chosen["cosine"].alias("cosine"),
+        origin.alias("origin"),
+        chosen["path"].alias("stated_in"),
     )
-    passages = F.when(F.col("is_run"), F.array_distinct(cuts)).otherwise(F.array(part))
-    unindented = F.regexp_replace(F.regexp_replace(text, r"[\h\r\f]+", " "), r" ?\n ?", "\n")
-    return (
-        texts.withColumn("text", unindented)
-        .withColumns({units: F.split(text, end) for units, end in _UNIT_ENDS.items()})
-        .select(*keys, F.inline(F.concat(tagged(blocks, False), tagged(runs, True))))
-        .select(*keys, F.explode(passages).alias("passage"))
-    )
-
-
-def _runs_at_cues(units: Column, n_before: int, n_units: int, n_chars: int = 2**30) -> Column:
-    """For each unit with a cue, the text of ``n_units`` around it, to just beyond ``n_chars``."""
-
-    def run(unit: Column, index: Column) -> Column:
-        near = F.slice(units, F.greatest(index + 1 - n_before, F.lit(1)), n_units)
-        return F.when(_has_cue(unit), F.left(F.array_join(near, "\n"), F.lit(n_chars + 1)))
-
-    return F.array_compact(F.transform(units, run))
-
-
-def _terms(text: str) -> Column:
-    one_spelling = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(F.regexp_replace(one_spelling, _NOISE, " "), F.lit(_TERM), 0)
-
-
-def _within_reach(
-    passages: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float
-) -> DataFrame:
-    """Leave out the passages whose terms outside all templates rule out ``min_cosine``.
 
-    Such a term has the highest weight, and n uses of any other add at most 4n/e times its square
-    to the squared length. A squared cosine cannot exceed those others' share of that length.
-    """
-    wordings = passages.sparkSession.createDataFrame(pa.table({"text": [t for _, t in templates]}))
-    vocabulary = {term for (terms,) in wordings.select(_terms("text")).collect() for term in terms}
-    listed = ", ".join(f"'{term}'" for term in ["", *sorted(vocabulary)])
-    known_part = 4 / math.e * (F.size("terms") - F.size("unknown"))
-    in_reach = known_part >= min_cosine**2 * (known_part + F.size(F.array_distinct("unknown")))
-    # Exploding a single value keeps the optimizer from computing it anew for each use.
-    return (
-        passages.withColumn("terms", F.explode(F.array(_terms("passage"))))
-        .withColumn("unknown", F.expr(f"explode(array(filter(terms, t -> t NOT IN ({listed}))))"))
-        .where(in_reach)
-        .select(*passages.columns)
-    )
 
+def _tags(text: Column) -> Column:
+    """A text's distinct SPDX expressions as one; empty if it has none."""
 
-def _term_frequencies(texts: DataFrame, text: str, *keys: str) -> DataFrame:
-    """A row per text and ``term``, with the logarithmic frequency ``tf``."""
-    return (
-        texts.select(*keys, F.explode(_terms(text)).alias("term"))
-        .groupBy(*keys, "term")
-        .agg((1 + F.ln(F.count("*"))).alias("tf"))
-    )
+    def joined(tags: Column) -> Column:
+        def operand(tag: Column) -> Column:
+            is_ambiguous = (F.size(tags) > 1) & tag.contains(" ")
+            return F.when(is_ambiguous, F.concat(F.lit("("), tag, F.lit(")"))).otherwise(tag)
 
+        return F.array_join(F.transform(tags, operand), " AND ")
 
-def _best_templates(
-    passages: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float
-) -> DataFrame:
-    """Per distinct passage with a match: the ``license``, ``cosine`` and ``n_shared`` of its best.
+    return bind(F.array_distinct(F.regexp_extract_all(text, F.lit(_SPDX_TAG), 1)), joined)
 
-    A term's document frequency is the number of licences with a header or notice that has it.
-    Full texts name one another, which would blur the notices, so they count only for other terms.
-    Terms that no wording has get the highest weight, and so count against every template.
-    """
-    n_licenses = len({identifier for identifier, _ in templates})
-    idf = F.ln((n_licenses + 1) / F.coalesce(F.col("n_using"), F.lit(1)))
-    weight = F.col("tf") * idf
-
-    def unit_weight(vector: str) -> Column:
-        return weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy(vector)))
 
-    listed = pa.table([range(len(templates)), *zip(*templates)], ["template", "license", "text"])
-    wordings = passages.sparkSession.createDataFrame(listed)
-    header_of = F.when(F.length("text") <= _MAX_HEADER_CHARS, F.col("license"))
-    wordings = wordings.withColumn("header_of", header_of)
-    wording_terms = _term_frequencies(wordings, "text", "template", "license", "header_of")
-    in_headers, in_any = (
-        F.size(F.collect_set(name).over(Window.partitionBy("term")))
-        for name in ("header_of", "license")
-    )
-    using = F.when(in_headers > 0, in_headers).otherwise(in_any)
-    wording_terms = wording_terms.withColumn("n_using", using)
-    frequencies = wording_terms.select("term", "n_using").distinct()
-    unit = unit_weight("template").alias("unit")
-    postings = wording_terms.select("term", "template", "license", unit)
+def _match_texts(texts: DataFrame, index: TemplateIndex) -> DataFrame:
+    """Per ``digest`` with a match, stored: ``license``, ``cosine`` and whether it ``is_whole``."""
+    license_texts = materialize(texts.where("is_license_file").select("digest", "text").distinct())
+    keyed = license_texts.select("digest", terms_of(F.col("text"))).toDF("key", "terms")
+    wholes = materialize(index.best_matches(keyed).withColumnRenamed("key", "digest"))
 
-    match = F.struct("license", "cosine", "n_shared")
-    return (
-        _term_frequencies(passages.distinct().repartition("digest"), "passage", "digest")
-        .join(F.broadcast(frequencies), "term", "left")
-        .withColumn("own_unit", unit_weight("digest"))
-        .join(F.broadcast(postings), "term")
-        .groupBy("digest", "template", "license")
-        .agg(
-            F.round(F.sum(F.col("own_unit") * F.col("unit")), 9).alias("cosine"),
-            F.count("*").alias("n_shared"),
-        )
-        .where(F.col("cosine") >= min_cosine)
+    others = texts.where("NOT is_license_file").select("digest", "text")
+    passages = index.passages(others.union(license_texts.join(wholes, "digest", "anti")))
+    passages = materialize(passages.withColumn("key", F.sha2(F.array_join("terms", " "), 256)))
+    found = index.best_matches(passages.select("key", "terms").distinct())
+    evidence = F.struct(-F.col("n_shared"), -F.col("cosine"), "license")
+    matches = materialize(
+        salted_lookup(passages.drop("terms"), found, "key", "inner")
         .groupBy("digest")
-        .agg(F.min_by(match, F.struct(-F.col("cosine"), "license", "template")).alias("match"))
-        .select("digest", "match.*")
+        .agg(F.min_by(F.struct("license", "cosine"), evidence).alias("match"))
+        .select("digest", "match.*", F.lit(False).alias("is_whole"))
+        .union(wholes.select("digest", "license", "cosine", F.lit(True)))
     )
+    release(license_texts, wholes, passages)
+    return matches
 
 
-def _nearest_licenses(listed: DataFrame, stated: DataFrame) -> DataFrame:
+def _nearest_licenses(files: DataFrame) -> DataFrame:
     """What each directory with files has ``inherited``, by joining its ancestors' paths."""
+    precedence = F.struct(F.col("own.license") == UNKNOWN, "own")
     declared = (
-        stated.where("is_license_file")
+        files.where("is_license_file")
         .groupBy("repo", F.col("directory").alias("ancestor"))
-        .agg(F.min("own").alias("inherited"))
+        .agg(F.min_by("own", precedence).alias("inherited"))
     )
     ancestors = (
-        listed.select("repo", "directory")
+        files.select("repo", "directory")
         .distinct()
         .withColumn("depth", F.explode(F.sequence(F.lit(0), F.array_size("directory"))))
         .withColumn("ancestor", F.slice("directory", 1, F.col("depth")))

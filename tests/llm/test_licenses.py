@@ -1,12 +1,16 @@
 """Licence scans. The repositories and their notices are made up for the tests."""
 
 import math
+import random
 import textwrap
+from collections import Counter
 
 import pytest
+import regex
 
+from cartwright.llm import license_matching as matching
 from cartwright.llm.license_templates import FULL_TEXTS, LICENSE_TEXTS, TEMPLATES
-from cartwright.llm.licenses import scan_licenses
+from cartwright.llm.licenses import UNKNOWN, scan_licenses
 from tests.comparing import rows_of
 from tests.llm.corpora import by_id, documents, prose
 
@@ -20,14 +24,100 @@ def commented(text: str, marker: str) -> str:
     return "".join(f"{marker} {line.strip()}\r\n" for line in lines)
 
 
-def test_the_cosine_is_that_of_tf_idf_vectors(spark):
-    templates = [("A", "license alpha"), ("B", "license beta")]
-    noticed = files(spark, [(1, "r", "f", "Licence alpha ALPHA new")])
+class PlainScan:
+    """Compares every passage of a text with every template, and rules nothing out beforehand."""
+
+    def __init__(self):
+        self.wordings = [regex.findall(matching.TERM, self.normal(text)) for _, text in TEMPLATES]
+        uses = [
+            (term, name, len(text) <= matching.MAX_HEADER_CHARS)
+            for (name, text), terms in zip(TEMPLATES, self.wordings)
+            for term in set(terms)
+        ]
+        self.in_any = Counter(term for term, _ in {use[:2] for use in uses})
+        self.in_headers = Counter(term for term, _ in {use[:2] for use in uses if use[2]})
+        self.vectors = list(map(self.vector, self.wordings))
+        self.wordings += [w[2:] for w in self.wordings if len(w) > matching.MAX_NOTICE_TERMS]
+        self.openings = {
+            (next(tuple(w[:n]) for n in range(2, 99) if self.places(w[:n], w) == [0]), len(w))
+            for w in self.wordings
+        }
+
+    def places(self, opening, terms: list[str]) -> list[int]:
+        starts = (i for i, term in enumerate(terms) if term == opening[0])
+        return [i for i in starts if terms[i : i + len(opening)] == list(opening)]
+
+    def normal(self, text: str) -> str:
+        noise = matching.NOISE.replace(r"\z", r"\Z")
+        return regex.sub(noise, " ", text.lower().replace("licenc", "licens"))
+
+    def vector(self, terms: list[str]) -> dict[str, float]:
+        n_licenses, weights = len(dict(TEMPLATES)), {}
+        for term, n in Counter(terms).items():
+            n_using = self.in_headers[term] or self.in_any[term] or 1
+            weights[term] = (1 + math.log(n)) * math.log((n_licenses + 1) / n_using)
+        length = math.hypot(*weights.values())
+        return {term: weight / length for term, weight in weights.items()}
+
+    def passages(self, text: str):
+        text = self.normal(text)
+        parts = [part for end in matching.BREAKS for part in regex.split(end, text)]
+        for block in matching.BLOCKS:
+            parts += [found[0] for found in regex.finditer(block.replace(r"\z", r"\Z"), text)]
+        yield from (regex.findall(matching.TERM, part) for part in set(parts))
+        terms = regex.findall(matching.TERM, text)
+        for opening, length in self.openings:
+            starts = self.places(opening, terms)
+            yield from (terms[i:j][:length] for i, j in zip(starts, [*starts[1:], None]))
+
+    def scan(self, text: str, min_cosine: float) -> tuple:
+        best_of_passages = []
+        for own in map(self.vector, self.passages(text)):
+            matches = []
+            for number, vector in enumerate(self.vectors):
+                shared = [own[term] * vector[term] for term in own if term in vector]
+                if len(shared) >= matching.MIN_SHARED_TERMS and round(sum(shared), 9) >= min_cosine:
+                    matches.append((-round(sum(shared), 9), TEMPLATES[number][0], number, len(shared)))
+            best_of_passages += [(-n, cosine, name) for cosine, name, _, n in sorted(matches)[:1]]
+        _, cosine, name = min(best_of_passages, default=(0, None, None))
+        return name, cosine and pytest.approx(-cosine)
+
+
+@pytest.mark.parametrize("min_cosine", [0.4, 0.8])
+def test_damaged_wordings_get_the_result_of_a_scan_without_bounds(spark, min_cosine):
+    dice, texts = random.Random(1), []
+    for n, wording in enumerate([*LICENSE_TEXTS.values()] * 8 + [text for _, text in TEMPLATES]):
+        if len(wording) <= matching.MAX_HEADER_CHARS and "SPDX" not in wording:
+            # Deliberately corrupted text.
+            odds = [dice.choice([2, 10, 50]), 1, 1, 1]
+            words = [dice.choices([w, "", "kaka", f"{w}\n"], odds)[0] for w in wording.split()]
+            joint = dice.choice([" ", ". ", "\n", "\n\n", '"""'])
+            texts.append(joint.join([prose(n, 8), " ".join(words), prose(-n, 8)]))
+
+    plain, rows = PlainScan(), [(n, "r", f"f{n}", text) for n, text in enumerate(texts)]
+    expected = [(n, *plain.scan(text, min_cosine)) for n, text in enumerate(texts)]
+    scanned = scan_licenses(files(spark, rows), min_cosine=min_cosine)
+    assert rows_of(scanned, "doc_id", "license", "cosine") == expected
+    assert len(texts) / 3 < sum(name is not None for _, name, _ in expected) < len(texts)
+
+
+def test_a_lock_file_full_of_licence_lines_is_not_multiplied(spark):
+    text = "".join(f'"p{n}": {{\n"version": "1.{n}",\n"license": "MIT"\n}},\n' for n in range(2000))
+    texts = documents(spark, [(1, text, "lock file")], "digest")
+    passages = matching.TemplateIndex(spark, TEMPLATES, 0.8).passages(texts).collect()
+    assert 0 < sum(len(" ".join(row.terms)) for row in passages) < len(text)
+
+
+def test_the_cosine_is_that_of_tf_idf_vectors_and_a_tie_goes_to_the_first_identifier(spark):
+    templates = [("B", "license beta"), ("A", "license alpha")]
+    texts = ["Licence alpha ALPHA new", "beta alpha license"]
+    noticed = files(spark, [(n, "r", "f", text) for n, text in enumerate(texts)])
     scanned = scan_licenses(noticed, templates, min_cosine=0.1)
     common, rare, twice = math.log(3 / 2), math.log(3), 1 + math.log(2)
     lengths = math.hypot(common, twice * rare, rare) * math.hypot(common, rare)
     cosine = (common**2 + twice * rare**2) / lengths
-    assert rows_of(scanned, "license", "cosine") == [("A", pytest.approx(cosine))]
+    first, tied = rows_of(scanned, "doc_id", "license", "cosine")
+    assert first == (0, "A", pytest.approx(cosine)) and tied[1] == "A"
 
 
 def test_every_wording_is_recognised_in_a_comment_and_mere_mentions_are_not(spark):
@@ -40,6 +130,10 @@ def test_every_wording_is_recognised_in_a_comment_and_mere_mentions_are_not(spar
             "LicenseRef-Proprietary"
         ),
         "My driving license ran out, so I asked for permission to renew it.": None,
+        "A. Student\nMIT\nCambridge": None,
+        "Released under MIT": "MIT",
+        "Copyright 2024 Example Ltd, distributed under the BSD 3-Clause": "BSD-3-Clause",
+        "Released under Apache 2.0": "Apache-2.0",
     }
     rows = [(n, "r", f"f{n}", text) for n, text in enumerate([*texts, *others])]
     found = [name for _, name in rows_of(scan_licenses(files(spark, rows)), "doc_id", "license")]
@@ -54,7 +148,7 @@ def test_files_inherit_from_the_nearest_directory_and_odd_rows_have_their_result
         ("r", "lib/COPYING.txt", mpl, ("MPL-2.0", "license_file", "lib/COPYING.txt")),
         ("r", "lib/LICENSE", mit, ("MIT", "license_file", "lib/LICENSE")),
         ("r", "./lib//a/b/c.py", None, ("MPL-2.0", "inherited", "lib/COPYING.txt")),
-        ("r", "lib/a/LICENSE", "ask us", ("MPL-2.0", "inherited", "lib/COPYING.txt")),
+        ("r", "lib/COPYING", None, (UNKNOWN, "license_file", "lib/COPYING")),
         ("r", "lib/a/own.py", "# SPDX-License-Identifier: ISC", ("ISC", "header", "lib/a/own.py")),
         ("r", "library/x.py", "x", ("MIT", "inherited", "LICENSE")),
         ("other", "lib/x.py", "x", (None, None, None)),
@@ -69,6 +163,29 @@ def test_files_inherit_from_the_nearest_directory_and_odd_rows_have_their_result
     assert rows_of(scanned, "doc_id", "license", "origin", "stated_in") == [expected[0], *expected]
 
 
+def test_what_a_file_or_directory_says_itself_is_never_replaced_by_the_licence_above(spark):
+    pointer = """// Copyright 2024 The Widget Authors. All rights reserved.
+        // Use of this source code is governed by a BSD-style
+        // license that can be found in the LICENSE file."""
+    tag = "SPDX-License-Identifier:"
+    cases = [
+        ("LICENSE", LICENSE_TEXTS["BSD-3-Clause"], "BSD-3-Clause"),
+        ("vendor/LICENSE", "You may not copy, distribute or train on this software", UNKNOWN),
+        ("vendor/deep/x.c", "int x;", UNKNOWN),
+        ("tools/license.py", "import os", "BSD-3-Clause"),
+        ("a.java", f"/* {tag} EPL-2.0*/", "EPL-2.0"),
+        ("b.rs", f"// {tag} MIT OR Apache-2.0\nor else", "MIT OR Apache-2.0"),
+        ("c.html", f"<!-- {tag} Zlib-->{tag} GPL-2.0+ OR MIT", "Zlib AND (GPL-2.0+ OR MIT)"),
+        ("d.go", pointer, "BSD-3-Clause"),
+        ("e.go", pointer.splitlines()[0], "LicenseRef-Proprietary"),
+    ]
+    names = {"COPYING.LIB": "LGPL-2.1", "LICENSE.APACHE": "Apache-2.0", "license-2.0.txt": "MPL-2.0"}
+    for n, (name, license) in enumerate({**names, "LICENSE-2.0.txt": "Apache-2.0"}.items()):
+        cases += [(f"{n}/{name}", FULL_TEXTS[license], license), (f"{n}/x.c", "int x;", license)]
+    scanned = scan_licenses(files(spark, [(n, "r", *case[:2]) for n, case in enumerate(cases)]))
+    assert rows_of(scanned, "path", "license") == sorted((path, name) for path, _, name in cases)
+
+
 def test_full_length_licence_files_are_recognised_whole_and_inherited(spark):
     gpl, terms_end = FULL_TEXTS["GPL-3.0"], "END OF TERMS AND CONDITIONS"
     cases = [
