@@ -2,12 +2,17 @@
 
 import random
 import re
+import struct
+import zlib
+from bisect import bisect_left
 from collections import Counter
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from cartwright.llm.neighbours import compare_fingerprints
 from cartwright.llm.order_minhash import (
     CHARACTER_TOKEN,
     as_hex,
@@ -40,6 +45,60 @@ def chance_of_agreeing(a: str, b: str, k: int) -> float:
     return agreeing / len(list(combinations(a | b, 2)))
 
 
+def murmur3(data: bytes, seed: int) -> int:
+    """The 32-bit MurmurHash3 of whole words, which Spark's ``hash`` chains over its arguments."""
+
+    def rotated(value: int, by: int) -> int:
+        return (value << by | value % 2**32 >> 32 - by) % 2**32
+
+    for (word,) in struct.iter_unpack("<I", data):
+        seed = rotated(seed ^ rotated(word * 0xCC9E2D51, 15) * 0x1B873593, 13) * 5 + 0xE6546B64
+    state = (seed ^ len(data)) % 2**32
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        state = (state ^ state >> shift) * factor % 2**32
+    return state
+
+
+def plain_signature(text: str) -> list[int]:
+    """64 slots of two numbered pairs of words each, one item at a time."""
+    tokens = re.findall(r"\S{1,12}\s*|\s+", text, re.ASCII)
+    kmers, ring, seen = [], [], Counter()
+    for place in range(max(len(tokens) - 1, 1)):
+        kmer = 42
+        for token in tokens[place : place + 2]:
+            kmer = xxh64_intdigest(token.encode(), kmer)
+        seed = xxh64_intdigest(struct.pack("<Q", kmer >> 32 << 32), 42)
+        ring.append((xxh64_intdigest(struct.pack("<i", seen[kmer]), seed) >> 32 ^ 2**31, place))
+        kmers.append(kmer)
+        seen[kmer] += 1
+    ring.sort()
+
+    signature = []
+    for slot in range(64):
+        first = bisect_left(ring, (slot * 2**26, 0))
+        hashed = murmur3(struct.pack("<i", slot), 42)
+        for place in sorted(place for _, place in (ring[first:] + ring[:first])[:2]):
+            hashed = murmur3(struct.pack("<Q", kmers[place]), hashed)
+        signature.append(hashed - 2**32 * (hashed >= 2**31))
+    return signature
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 90])
+def test_signatures_and_likenesses_equal_a_plain_version(spark, n_rows):
+    texts = [prose(1, 3000), None, "", " a", "中😀" * 40, "ha " * 500, *map(prose, range(80), range(80))]
+    rows = [*enumerate(texts), (0, texts[0]), (0, "same id"), (85, "last id"), (None, "x")][:n_rows]
+    compared = compare_fingerprints(documents(spark, rows), lambda a, b: F.concat(a, b.substr(1, 9)))
+
+    rows = [(doc_id, text or "") for doc_id, text in rows if doc_id is not None]
+    rows.sort(key=lambda row: (row[0], zlib.crc32(row[1].encode())))
+    expected = []
+    for (doc_id, text), (_, following) in zip(rows, rows[1:] + rows[:1]):
+        own, *others = map(plain_signature, (text, text + following[:9], following))
+        shares = [sum(a == b for a, b in zip(own, other)) / 64 for other in others]
+        expected.append((doc_id, text, text + following[:9], own, others[0], *shares))
+    assert rows_of(compared) == sorted(expected)
+
+
 def test_slots_agree_as_often_as_the_definition_says(spark):
     text = "".join(random.Random(1).choices("abcdefgh", k=900))
     others = [text, text[450:] + text[:450], text[:700] + "z" * 200, text + text, text[::-1]]

@@ -1,6 +1,7 @@
 """Linking tool calls. The conversations are made up for the tests."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,3 +135,71 @@ def test_a_huge_conversation_and_odd_rows_are_numbered_without_gaps(link):
 
 def test_no_messages_give_no_events(link):
     assert link().collect() == []
+
+
+def random_conversation(conv_id: int) -> list[tuple]:
+    """Calls with any dependencies and arguments, and results for any ids, in any order."""
+    dice, ids = random.Random(conv_id), [f"c{n}" for n in range(9)]
+    unused, messages = dice.sample(ids, 8), []
+    for turn in range(16):
+        if dice.random() < 0.3 and unused:
+            kinds = [
+                [*[add(one), add(one, dice.choice(ids))] * 3, (one, "add", "{"), (one, "add", "{}")]
+                + [(one, "guess", "{}")]
+                for one in unused[:4]
+            ]
+            unused = unused[4:]
+            messages.append(calls(turn, *map(dice.choice, kinds), conv_id=conv_id))
+        elif dice.random() < 0.8:
+            messages.append(answers(turn, dice.choice(ids), f"at {turn}", conv_id))
+        else:
+            messages.append(says(turn, "é", conv_id=conv_id))
+    return messages
+
+
+def linked_by_hand(messages: list[tuple]) -> list[tuple]:
+    """Replay one conversation, making each call once all that it needs of its turn is made."""
+    all_calls = {call[0] for message in messages for call in message[4] or []}
+    results = [(call_id, text) for *_, role, text, _, call_id in messages if role == "tool"]
+    events, made = [], set()
+
+    def emit(kind: str, problems: list[str], **fields) -> None:
+        events.append((kind, fields.get("id"), problems, canonical({"type": kind, **fields})))
+
+    def needed(call: tuple) -> str | None:
+        return json.loads(call[2])["a"]["$result"] if "$result" in call[2] else None
+
+    for _, _, role, text, waiting, call_id in messages:
+        if role == "user":
+            emit("message", [], role=role, content=text)
+        elif role == "tool" and call_id not in all_calls:
+            is_repeat = text != next(logged for one, logged in results if one == call_id)
+            emit("tool_result", ["orphan", *["duplicate"] * is_repeat], id=call_id, content=text)
+        while waiting:
+            ready = [call for call in waiting if needed(call) not in {one for one, *_ in waiting}]
+            for call in ready or waiting:
+                one, name, arguments = call
+                faults = {
+                    "unknown_tool": name != "add",
+                    "malformed_arguments": arguments == "{",
+                    "invalid_arguments: $.a is missing": (name, arguments) == ("add", "{}"),
+                    "cyclic_dependency": not ready,
+                    "unmet_dependency": ready and needed(call) not in {None, *made & set(dict(results))},
+                    "unanswered": one not in dict(results),
+                }
+                parsed = arguments if arguments == "{" else json.loads(arguments)
+                emit("tool_call", [*filter(faults.get, faults)], id=one, name=name, arguments=parsed)
+            for one, *_ in ready or waiting:
+                made.add(one)
+                for n, logged in enumerate(logged for other, logged in results if other == one):
+                    emit("tool_result", ["duplicate"] * (n > 0), id=one, content=logged)
+            waiting = [call for call in waiting if call[0] not in made]
+    return [(messages[0][0], position, *event) for position, event in enumerate(events)]
+
+
+def test_random_conversations_equal_a_replay_by_hand(link):
+    conversations = [random_conversation(conv_id) for conv_id in range(150)]
+    expected = [event for messages in conversations for event in linked_by_hand(messages)]
+    logged = [message for messages in conversations for message in messages]
+    assert rows_of(link(*reversed(logged), *logged[:50])) == expected
+    assert len({problem for event in expected for problem in event[4]}) == 8
