@@ -1,70 +1,124 @@
 """An exact self-join of texts that are at most two edits apart.
 
-A text is cut into even chunks, of which two edits can touch only two. So for each choice of two
-chunks, the rest of the shorter text is looked up in the longer one, at every shift that two edits
-allow. Texts meet only if three quarters of them agree, and a text of any length has equally many
-keys. See Li, Deng, Wang and Feng, "Pass-Join: a partition-based method for similarity joins", 2011.
+A text is cut into even chunks, of which each edit can touch only one. So for each choice of such
+free chunks, the rest of the shorter text is looked up in the longer one, at every shift that the
+edits allow. Texts meet only if three quarters of them agree, and a text of any length has equally
+many keys. See Li, Deng, Wang and Feng, "Pass-Join: a partition-based method for similarity joins",
+2011.
+
+The texts under a crowded key are not paired up. They differ only in their free chunks, so those
+are joined in the same way, as texts of a quarter of the length.
 """
 
+from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.joins import lookup
+from cartwright.sources.scratch import materialize
 
 MAX_EDITS = 2
 N_CHUNKS = 8
+MAX_TEXTS_PER_KEY = 16
 
-# By how much the two free chunks can be longer in the longer text.
-_GROWTHS = [
-    (first, second)
-    for first, second in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2)
-    if abs(first) + abs(second) <= MAX_EDITS and first + second >= 0
+# By number of edits: the two free chunks, and by how much each is longer in the longer text. A
+# single edit has the empty chunk after the last for its second.
+_CHOICES = [
+    [],
+    [[free, N_CHUNKS, growth, 0] for free in range(N_CHUNKS) for growth in (0, 1)],
+    [
+        [*free, first, second]
+        for free in combinations(range(N_CHUNKS), 2)
+        for first, second in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2)
+        if abs(first) + abs(second) <= MAX_EDITS and first + second >= 0
+    ],
 ]
 
 
-def close_texts(texts: DataFrame) -> DataFrame:
-    """Each pair of ids ``a`` < ``b`` within two edits, with ``distance`` and the ``longer`` length.
+def close_texts(texts: DataFrame, chars_per_edit: int = 1) -> DataFrame:
+    """Each pair of ids ``a`` < ``b`` whose texts are close, with their ``distance``.
 
-    ``texts`` is a stored table of distinct ``text`` values, each with a unique ``id``. Edits and
-    lengths are in code points.
+    ``texts`` is a stored table of distinct ``text`` values, each with a unique ``id``. Close means
+    two edits at most, and one for each ``chars_per_edit`` of the longer text, all in code points.
     """
-    probes, entries = _keyed(texts, "a", _GROWTHS), _keyed(texts, "b", [(0, 0)])
-    pairs = (
-        lookup(probes, entries, "key", "inner")
-        .where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
+    pairs = candidate_pairs(texts, chars_per_edit).distinct()
     for end in ("a", "b"):
         pairs = lookup(pairs, texts.select("id", "text").toDF(end, f"text_{end}"), end)
-    return pairs.select(
-        "a",
-        "b",
-        F.levenshtein("text_a", "text_b", MAX_EDITS).alias("distance"),
-        F.greatest(F.length("text_a"), F.length("text_b")).alias("longer"),
-    ).where(F.col("distance") >= 0)
-
-
-def _keyed(texts: DataFrame, id_name: str, growths: list[tuple[int, int]]) -> DataFrame:
-    """A hash of all but two chunks, for each choice of them and of how much they have grown."""
-    listed = [[*free, *grown] for free in combinations(range(N_CHUNKS), 2) for grown in growths]
-    choices = F.from_json(F.lit(str(listed)), "array<array<int>>")
-    first, second, first_growth, second_growth = (F.col("choice")[n] for n in range(4))
-    shorter = F.col("length") - first_growth - second_growth
+    allowed = _allowed_edits(F.greatest(F.length("text_a"), F.length("text_b")), chars_per_edit)
+    return (
+        pairs.withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
+        .where(F.col("distance").between(0, allowed))
+        .select("a", "b", "distance")
+    )
 
-    def chunks(start: Column | int, end: Column | int, shift: Column | int) -> Column:
-        start, end = (F.floor(shorter / N_CHUNKS * chunk).cast("int") for chunk in (start, end))
-        return F.substring("text", start + shift + 1, end - start)
 
-    kept = (
-        chunks(0, first, 0),
-        chunks(first + 1, second, first_growth),
-        chunks(second + 1, N_CHUNKS, first_growth + second_growth),
+def candidate_pairs(texts: DataFrame, chars_per_edit: int) -> DataFrame:
+    """All close pairs and some others, once for each key under which they meet."""
+    own, *of_longer = (
+        _allowed_edits(F.length("text") + growth, chars_per_edit) for growth in range(MAX_EDITS + 1)
+    )
+    whole = texts.select("id", "text", F.lit(0).alias("key"))
+    probes = whole.withColumns({"edits": own, "growth": F.lit(None).cast("int")})
+    entries = whole.withColumn("growth", F.lit(0)).withColumn(
+        "edits", F.explode(F.array_distinct(F.array(own, *of_longer)))
     )
+
+    meetings = []
+    while True:
+        probes, entries = _keyed(probes), _keyed(entries)
+        divisible = entries.where(F.length("text") > F.col("edits")).groupBy("key").count()
+        crowded = materialize(divisible.where(F.col("count") > MAX_TEXTS_PER_KEY).select("key"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, meetings, _meetings(probes, entries))
+        meetings.append(_meetings(probes, lookup(entries, crowded, "key", "anti")))
+        probes = materialize(lookup(probes, crowded, "key", "semi"))
+        entries = materialize(lookup(entries, crowded, "key", "semi"))
+
+
+def _allowed_edits(length: Column, chars_per_edit: int) -> Column:
+    return F.least(F.floor(length / chars_per_edit).cast("int"), F.lit(MAX_EDITS))
+
+
+def _meetings(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    others = entries.select("key", F.col("id").alias("other"))
+    return (
+        lookup(probes.select("key", "id"), others, "key", "inner")
+        .where(F.col("id") != F.col("other"))
+        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+    )
+
+
+def _keyed(texts: DataFrame) -> DataFrame:
+    """For each choice of free chunks: those as the ``text``, and the rest hashed into the ``key``.
+
+    ``growth`` is by how much a text is longer than its partners, or null while that is open.
+    """
+    choices = F.from_json(F.lit(str(_CHOICES)), "array<array<array<int>>>")
+    first, second, first_growth, second_growth = (F.col("choice")[n] for n in range(4))
+    growth = first_growth + second_growth
+    shorter = F.col("length") - growth
+
+    def border(chunk: Column) -> Column:
+        return F.least(F.floor(shorter / N_CHUNKS * chunk).cast("int"), shorter)
+
+    def between(start: Column | int, end: Column) -> Column:
+        return F.substring("text", start + 1, end - start)
+
+    start_1, end_1 = border(first), border(first + 1) + first_growth
+    start_2, end_2 = border(second) + first_growth, border(second + 1) + growth
+    kept = between(0, start_1), between(end_1, start_2), between(end_2, F.col("length"))
     return (
         texts.withColumn("length", F.length("text"))
-        .withColumn("choice", F.explode(choices))
-        .select(F.col("id").alias(id_name), F.xxhash64(shorter, first, second, *kept).alias("key"))
+        .withColumn("choice", F.explode(F.get(choices, "edits")))
+        .where(F.col("growth").isNull() | (F.col("growth") == growth))
+        .where((shorter >= 0) & (start_1 <= end_1) & (start_2 <= end_2))
+        .select(
+            "id",
+            "edits",
+            growth.alias("growth"),
+            F.concat(between(start_1, end_1), between(start_2, end_2)).alias("text"),
+            F.xxhash64("key", shorter, first, second, *kept).alias("key"),
+        )
     )

@@ -29,7 +29,7 @@ def match_product_titles(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(seconds.select("text", F.col("product_id").alias("second_id")), "text", "left")
     )
 
-    pairs = close_texts(names).where(F.col("distance") * CHARS_PER_SLIP <= F.col("longer"))
+    pairs = close_texts(names, CHARS_PER_SLIP)
     both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("own_id", "id")
     neighbours = (
         lookup(pairs.select("distance", both_ways), names, "id")

@@ -2,8 +2,13 @@
 
 import json
 import random
-from itertools import permutations
+import string
+from itertools import combinations, permutations
 
+import pyarrow as pa
+
+from cartwright.operators import edit_join
+from cartwright.operators.edit_join import candidate_pairs, close_texts
 from cartwright.plans.catalogue.duplicates import match_product_titles
 from cartwright.plans.catalogue.search import search_catalogue
 from tests.comparing import assert_matches_sql, rows_of
@@ -56,3 +61,30 @@ def test_titles_match_wherever_their_slips_are(spark, shop):
     data_dir = shop(products=[product(n, title=title) for n, title in enumerate(titles)])
     expected = [(own, len(found), *reversed(min(found))) for own, found in matches.items()]
     assert rows_of(match_product_titles(spark, data_dir)) == expected
+
+
+def numbered(spark, texts: list[str]):
+    return spark.createDataFrame(pa.table({"id": range(len(texts)), "text": texts}))
+
+
+def test_splitting_crowded_keys_loses_no_match(spark, monkeypatch):
+    monkeypatch.setattr(edit_join, "MAX_TEXTS_PER_KEY", 2)
+    dice = random.Random(4)
+    codes = ("".join(dice.choices("abé", k=dice.randint(2, 7))) for _ in range(150))
+    frames = ["{}", "{} steel bottle", "folding {} travel bottle"]
+    texts = sorted({dice.choice(frames).format(code) for code in codes})
+    assert rows_of(close_texts(numbered(spark, texts), chars_per_edit=5)) == [
+        (a, b, distance)
+        for (a, one), (b, other) in combinations(enumerate(texts), 2)
+        if (distance := edit_distance(one, other)) <= min(2, max(len(one), len(other)) // 5)
+    ]
+
+
+def test_titles_with_one_stem_or_too_short_for_a_slip_are_not_paired_up(spark):
+    dice, alphabet = random.Random(5), string.ascii_lowercase + string.digits
+    codes = ("".join(dice.choices(alphabet, k=10)) for _ in range(1500))
+    texts = [f"stainless steel folding travel bottle, model {code}" for code in codes]
+    texts += ["".join(pair) for pair in combinations(alphabet, 2)]
+    texts.append(f"{texts[0][:-1]}!")
+    candidates = rows_of(candidate_pairs(numbered(spark, texts), 5))
+    assert (0, len(texts) - 1) in candidates and len(candidates) < len(texts)
