@@ -1,13 +1,11 @@
 """Which fields the feeds' raw JSON really has."""
 
-import json
-from collections.abc import Iterator
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.operators.json_shapes import json_shapes
 from cartwright.sources.scratch import materialize
 from cartwright.sources.tables import read_table
 
@@ -22,64 +20,26 @@ def discover_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     The path ``$`` is the record itself, whose type is ``malformed`` unless it is one whole object.
     """
 
-    def shapes(feed: str) -> DataFrame:
-        record_id, text = JSON_COLUMNS[feed]
-        records = read_table(spark, data_dir, feed).select(record_id, "received_ts", text)
-        return (
-            records.dropna()
-            .distinct()
-            .select(F.lit(feed).alias("feed"), "received_ts", F.inline(json_shape(text)))
-        )
+    def records_of(feed: str) -> DataFrame:
+        records = read_table(spark, data_dir, feed).select("received_ts", *JSON_COLUMNS[feed])
+        return records.dropna().toDF("ts", "record_id", "text").withColumn("feed", F.lit(feed))
 
-    fields = materialize(
-        reduce(DataFrame.union, map(shapes, JSON_COLUMNS))
+    records, fields = json_shapes(reduce(DataFrame.union, map(records_of, JSON_COLUMNS)), "text")
+    shapes = materialize(
+        records.distinct()
+        .groupBy("feed", "shape")
+        .agg(F.count("*").alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    )
+    totals = F.broadcast(shapes.groupBy("feed").agg(F.sum("n").alias("n_all")))
+    return (
+        # Long paths compress so well that their stored size must not decide on a broadcast.
+        fields.join(shapes.hint("merge"), "shape")
+        .join(totals, "feed")
         .groupBy("feed", "field_path", "json_type")
         .agg(
-            F.count("*").alias("n_records"),
-            F.min("received_ts").alias("first_ts"),
-            F.max("received_ts").alias("last_ts"),
+            F.sum("n").alias("n_records"),
+            (F.sum("n") / F.max("n_all")).alias("record_share"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
         )
     )
-    totals = fields.where("field_path = '$'").groupBy("feed").agg(F.sum("n_records").alias("n_all"))
-    share = (F.col("n_records") / F.col("n_all")).alias("record_share")
-    return fields.join(F.broadcast(totals), "feed").select(
-        "feed", "field_path", "json_type", "n_records", share, "first_ts", "last_ts"
-    )
-
-
-def json_shape(text: str) -> Column:
-    """The distinct pairs of ``field_path`` and ``json_type`` in a JSON object, at any depth.
-
-    Of a repeated key the last counts. Spark's own functions cannot descend to an unknown depth,
-    so this is Python, in closures that reach the executors without this package.
-    """
-    type_names = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
-    pair = pa.struct({"field_path": pa.string(), "json_type": pa.string()})
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def walk(decoder: json.JSONDecoder, record: str) -> Iterator[tuple[bytes, str]]:
-        try:
-            root = decoder.decode(record)
-        except (ValueError, RecursionError):
-            root = None
-        if not isinstance(root, dict):
-            yield b"$", "malformed"
-            return
-        waiting = [("$", root)]
-        while waiting:
-            path, value = waiting.pop()
-            yield path.encode(errors="replace"), type_names.get(type(value), "null")
-            if isinstance(value, dict):
-                waiting += [(f"{path}.{key}", member) for key, member in value.items()]
-            elif isinstance(value, list):
-                waiting += [(f"{path}[]", element) for element in value]
-
-    @F.arrow_udf("array<struct<field_path: string, json_type: string>>")
-    def shape(records: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
-        shapes = [list(set(walk(decoder, record))) for record in records.to_pylist()]
-        return pa.array(shapes, pa.list_(pair))
-
-    return shape(text)
