@@ -5,44 +5,47 @@ them several times, so pass a stored table.
 """
 
 from functools import reduce
-from itertools import combinations, count
-from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.joins import lookup, salted_lookup
 from cartwright.operators.ranking import top_k
-from cartwright.sources.scratch import materialize
+from cartwright.sources.scratch import materialize, release
 
 ITEMS_PER_BLOCK = 256
-MAX_SIGNATURES_PER_ITEM = 64
+MAX_BASKETS_PER_BULK_ITEM = 512
+MIN_BULK_BASKET_SIZE = 32
+MAX_VENUE_SIZE = 8
 
 
 def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     """The pairs ``item_a`` < ``item_b`` found in at least ``min_baskets``, with ``n_baskets``.
 
-    An item is scarce if its baskets give few choices of ``min_baskets``. Two scarce items are
-    joined on those choices, so they meet only if they are a frequent pair, however large their
-    baskets. All other pairs go through a prefix filter.
+    A bulk item is one whose baskets are larger than they are many. Two of them meet only where they
+    share enough baskets to leave few others. All other pairs go through a prefix filter.
     """
-    n_many = next(n for n in count(min_baskets) if comb(n, min_baskets) > MAX_SIGNATURES_PER_ITEM)
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     sized = materialize(salted_lookup(contents, sizes, "basket"))
-    rank = F.col("rank")
+    rank, n_baskets, place = F.col("rank"), F.count("*"), F.struct("size", "basket")
+    mean_size = F.sum(F.when(rank >= min_baskets, F.col("size"))) / n_baskets
+    is_large = mean_size > F.greatest(n_baskets, F.lit(MIN_BULK_BASKET_SIZE))
+    is_bulk = is_large & (n_baskets <= MAX_BASKETS_PER_BULK_ITEM)
+    n_ranked = max(MAX_BASKETS_PER_BULK_ITEM + 1, min_baskets)
     items = materialize(
-        top_k(sized, ["item"], [F.desc("size"), F.desc("basket")], n_many, "rank")
+        top_k(sized, ["item"], [F.desc("size"), F.desc("basket")], n_ranked, "rank")
         .groupBy("item")
         .agg(
-            F.max(F.when(rank == min_baskets, F.struct("size", "basket"))).alias("limit"),
+            F.max(F.when(rank == min_baskets, place)).alias("limit"),
             F.collect_list(F.when(rank < min_baskets, F.col("basket"))).alias("aside"),
-            F.sort_array(F.collect_list("basket")).alias("baskets"),
-            (F.count("*") < n_many).alias("is_scarce"),
+            F.when(is_bulk, F.sort_array(F.collect_list(place))["basket"]).alias("baskets"),
+            is_bulk.alias("is_bulk"),
         )
         .where(F.col("limit").isNotNull())
     )
-    of_scarce_items = _pairs_by_signature(items.where("is_scarce"), min_baskets, n_many - 1)
-    return _pairs_by_prefix(sized, items, min_baskets).unionByName(of_scarce_items)
+    pairs = _pairs_by_prefix(sized, items, min_baskets)
+    bulk = items.where("is_bulk").select("item", "baskets")
+    return pairs if bulk.isEmpty() else pairs.unionByName(_pairs_by_narrowing(bulk, min_baskets))
 
 
 def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
@@ -76,37 +79,79 @@ def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
     return found.join(covered.distinct(), "items", "left").fillna(True, "is_maximal")
 
 
-def _pairs_by_signature(scarce: DataFrame, min_baskets: int, max_baskets: int) -> DataFrame:
-    """Items that share n baskets share n-choose-``min_baskets`` signatures, which tells n."""
-    choices = F.from_json(
-        F.lit(str([list(choice) for choice in combinations(range(max_baskets), min_baskets)])),
-        "array<array<int>>",
+def _pairs_by_narrowing(bulk: DataFrame, min_baskets: int) -> DataFrame:
+    """The frequent pairs among items that list their ``baskets``, smallest first.
+
+    A venue is a list of baskets, and is visited by the items that are in all of them. A frequent
+    pair shares the venue of its first common basket, that of its first two, and so on. So a crowded
+    venue can be replaced by all that are one basket longer, and is, if those have fewer meetings.
+    """
+    nowhere = bulk.select("item", F.slice("baskets", 1, 0).alias("venue"))
+    visits = _longer_venues(nowhere.withColumns({"at": F.lit(0), "size": F.lit(0)}), bulk, min_baskets)
+    size, settled = F.col("size"), []
+    is_crowded = (size > MAX_VENUE_SIZE) & (F.col("n_onward") < size * size / 2)
+    for n_wanted in range(min_baskets - 1, 0, -1):
+        crowded = visits.where(is_crowded)
+        if crowded.isEmpty():
+            break
+        longer = _longer_venues(crowded, bulk, n_wanted)
+        in_vain = materialize(
+            longer.groupBy("parent", "parent_size")
+            .agg(F.sum(size - 1).alias("n_meetings"))
+            .where("n_meetings >= parent_size * (parent_size - 1)")
+            .select("parent")
+        )
+        settled += [visits.where(~is_crowded), lookup(crowded, in_vain.toDF("venue"), "venue", "semi")]
+        visits = lookup(longer, in_vain, "parent", "anti")
+
+    visits = reduce(DataFrame.unionByName, settled, visits).withColumn("limit", F.lit(0))
+    candidates = lookup(_count_meetings(visits, visits), bulk, "item")
+    n_baskets = F.size(F.array_intersect("baskets", "others")).cast("long").alias("n_baskets")
+    return (
+        lookup(candidates, bulk.toDF("other", "others"), "other")
+        .select(*_in_order(), n_baskets)
+        .where(F.col("n_baskets") >= min_baskets)
     )
-    possible = F.filter(choices, lambda choice: F.array_max(choice) < F.size("baskets"))
-    signed = scarce.withColumn("choice", F.explode(possible)).select(
-        "item", "limit", F.transform("choice", lambda i: F.get("baskets", i)).alias("venue")
+
+
+def _longer_venues(visits: DataFrame, bulk: DataFrame, n_wanted: int) -> DataFrame:
+    """Extend each visit by every basket after place ``at`` that can be the first of ``n_wanted``.
+
+    Only shared venues are stored, each with its ``size`` and the visits that it leads ``n_onward``.
+    """
+    last = F.size("baskets") - (n_wanted - 1)
+    longer = materialize(
+        visits.join(bulk, "item")
+        .withColumn("at", F.explode(F.sequence(F.col("at") + 1, last)))
+        .select(
+            "item",
+            "at",
+            F.array_append("venue", F.element_at("baskets", F.col("at"))).alias("venue"),
+            F.col("venue").alias("parent"),
+            F.col("size").alias("parent_size"),
+            (last + 1 - F.col("at")).alias("n_later"),
+        )
     )
-    shared = signed.groupBy("venue").agg(F.count("*").alias("size")).where("size > 1")
-    members = materialize(lookup(signed, shared, "venue", "inner"))
-    n_shared = F.lit([comb(n, min_baskets) for n in range(1, max_baskets + 1)]).cast("array<long>")
-    n_baskets = F.array_position(n_shared, F.col("n_meetings")).alias("n_baskets")
-    return _count_meetings(members, members).select(*_in_order(), n_baskets)
+    sizes = longer.groupBy("venue").agg(F.count("*").alias("size"), F.sum("n_later").alias("n_onward"))
+    shared = materialize(salted_lookup(longer, sizes.where("size > 1"), "venue", "inner"))
+    release(longer)
+    return shared
 
 
 def _pairs_by_prefix(sized: DataFrame, items: DataFrame, min_baskets: int) -> DataFrame:
-    """The frequent pairs in which at most one item is scarce.
+    """The frequent pairs in which at most one is a bulk item.
 
     See Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins in data
     cleaning", 2006. Each item sets its ``min_baskets - 1`` largest baskets aside. A frequent pair
     still meets in a basket that neither has set aside, and the rest of its count is then looked
     up. So baskets larger than all others propose no pairs at all.
     """
-    limited = salted_lookup(sized, items.select("item", "limit", "is_scarce"), "item", "inner")
+    limited = salted_lookup(sized, items.select("item", "limit", "is_bulk"), "item", "inner")
     prefixes = materialize(limited.where(F.struct("size", "basket") <= F.col("limit")))
-    # A basket has a venue for its scarce leaders, to which only the other items follow.
-    venue = F.array("basket", F.col("is_scarce").cast(sized.schema["basket"].dataType))
-    visited = F.when(F.col("is_scarce"), F.lit([False])).otherwise(F.lit([False, True]))
-    followers = prefixes.withColumn("is_scarce", F.explode(visited)).withColumn("venue", venue)
+    # A basket has a venue for its bulk leaders, to which only the other items follow.
+    venue = F.array("basket", F.col("is_bulk").cast(sized.schema["basket"].dataType))
+    visited = F.when(F.col("is_bulk"), F.lit([False])).otherwise(F.lit([False, True]))
+    followers = prefixes.withColumn("is_bulk", F.explode(visited)).withColumn("venue", venue)
     candidates = _count_meetings(prefixes.withColumn("venue", venue), followers)
 
     # The leading item has the lower limit, so it set aside every common basket not yet counted.

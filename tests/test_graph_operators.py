@@ -162,6 +162,34 @@ def test_many_bulk_baskets_propose_no_pairs_that_are_not_frequent(spark, monkeyp
     assert sum(count_meetings(*call.args).count() for call in spy.call_args_list) == 1
 
 
+def test_items_in_nine_bulk_baskets_each_are_not_paired_up(spark, monkeypatch):
+    # An item is a parabola modulo 13, and a basket a point. Two items share two baskets at most.
+    items = range(13**3)
+    bulk = [
+        [n for n in items if (n // 169 * x * x + n // 13 * x + n) % 13 == y]
+        for x in range(9)
+        for y in range(13)
+    ]
+    twinned = [[*basket, -1] if 0 in basket else basket for basket in bulk]
+    count_meetings = itemsets._count_meetings
+    spy = Mock(wraps=count_meetings)
+    monkeypatch.setattr(itemsets, "_count_meetings", spy)
+
+    assert rows_of(frequent_pairs(contents_of(spark, twinned), 3)) == [(-1, 0, 9)]
+    assert sum(count_meetings(*call.args).count() for call in spy.call_args_list) < 9 * len(items)
+
+
+def test_standing_bulk_orders_that_differ_a_little_are_counted_exactly(spark):
+    dice = random.Random(1)
+    baskets = [dice.sample(range(90), 80) for _ in range(9)]
+    baskets += [dice.sample(range(60, 500), dice.choice([3, 150])) for _ in range(40)]
+    counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    assert_same_rows(
+        frequent_pairs(contents_of(spark, baskets), 5).collect(),
+        [(*pair, count) for pair, count in counts.items() if count >= 5],
+    )
+
+
 def test_frequent_sets_of_any_size_are_exact(spark, baskets):
     counts = Counter(
         items
