@@ -1,17 +1,21 @@
 """An event table that daily deliveries break into small files, and that is compacted week by week.
 
 The table's progress holds what was measured in its files: under ``delivered`` the rows and files
-of each week and day of arrival, and under ``compacted`` each week's figures afterwards.
+of each week and day of arrival, and under ``compacted`` each week's figures afterwards. If the
+events come from a plain Parquet folder, ``adopted`` has a checksum of each week's files there.
 """
 
 import math
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartwright.functions.times import week_start
 from cartwright.operators.checks import DataQualityError
 from cartwright.operators.skew import thin_floods
+from cartwright.sources.files import exists
 from cartwright.sources.folders import job_folder, write_partitioned
 from cartwright.sources.tables import SCHEMAS, read_table
 from cartwright.sources.versioned import VersionedTable
@@ -20,6 +24,9 @@ from cartwright.sources.versioned import VersionedTable
 MIN_FILE_BYTES = 64 * 2**20
 WEEKS_PER_COMMIT = 52
 
+# Where a plain folder keeps its compacted table. Those who read the folder itself do not see it.
+COMPACTED_FOLDER = "_compacted"
+
 REPORT_SCHEMA = """
     event_week STRING, n_deliveries BIGINT, rows_before BIGINT, rows_after BIGINT,
     text_bytes BIGINT, files_before BIGINT, files_after BIGINT, bytes_after BIGINT"""
@@ -37,6 +44,14 @@ GROUP BY ALL
 _AIMED_MULTIPLE, _LARGEST_MULTIPLE = 3, 8
 
 
+class _PlainFiles(NamedTuple):
+    """The events in a plain folder, and per week their bytes there and a checksum of those files."""
+
+    events: DataFrame
+    n_bytes: dict[str, float]
+    checksums: dict[str, int]
+
+
 def compact_event_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -93,36 +108,89 @@ def store_deliveries(table: VersionedTable, app_log: DataFrame) -> None:
 def compact_events(
     spark: SparkSession, path: str, min_file_bytes: int = MIN_FILE_BYTES
 ) -> list[str]:
-    """Rewrite the weeks of the ``event_table`` at ``path`` that have new files; return those weeks.
+    """Rewrite the weeks of the events at ``path`` that have new files, and return those weeks.
+
+    ``path`` is an ``event_table``, or any folder of Parquet files with the log's columns, however
+    they are laid out. For such a folder the result is the table in its ``COMPACTED_FOLDER``, and more
+    files may arrive between runs. If there is neither, that is an error.
 
     Each event is kept once, unchanged. The new files are read back, and replace the old ones in
     one step only if they hold the same events, so a stop at any point loses none. A run deletes
-    only replaced files that it wrote itself; ``superseded_folders`` lists those of earlier runs.
+    only replaced files that it wrote itself; ``superseded_folders`` and ``adopted_files`` list the
+    others.
     """
-    return _compact(event_table(spark, path), min_file_bytes)
+    table = event_table(spark, path)
+    if table.exists:
+        return _compact(table, min_file_bytes)
+    events = _read_plain(spark, path)
+    weeks = _holdings(events).groupBy("part").agg(F.sum("n_bytes"), F.bit_xor("stamp")).collect()
+    plain = _PlainFiles(events, *({week[0]: week[n] for week in weeks} for n in (1, 2)))
+    return _compact(event_table(spark, f"{path}/{COMPACTED_FOLDER}"), min_file_bytes, plain)
+
+
+def adopted_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path`` of each file in a plain folder that may go, as all its events are compacted."""
+    adopted = _progress(event_table(spark, f"{path}/{COMPACTED_FOLDER}"))["adopted"]
+    holdings = _holdings(_read_plain(spark, path))
+    checksums = holdings.groupBy("part").agg(F.bit_xor("stamp")).collect()
+    is_done = F.col("part").isin([week for week, found in checksums if adopted.get(week) == found])
+    files = holdings.groupBy("file_path").agg(F.bool_and(is_done).alias("is_done"))
+    return files.where("is_done").select("file_path")
+
+
+def _read_plain(spark: SparkSession, path: str) -> DataFrame:
+    schema = StructType.fromDDL(SCHEMAS["app_log"])
+    folders = [path] if exists(spark, path) else []
+    if not spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True).inputFiles():
+        raise FileNotFoundError(f"there are no events to compact at {path}")
+    events = spark.read.parquet(path, recursiveFileLookup=True, mergeSchema=True)
+    if dict(events.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
+        raise DataQualityError(f"the files at {path} have other columns: {events.dtypes}")
+    return events
+
+
+def _holdings(events: DataFrame) -> DataFrame:
+    """Per file and week in it: the week's part of its bytes, and a ``stamp`` that changes with it."""
+    file = ["file_path", "file_size", "file_modification_time"]
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("file_path"))
+    return (
+        events.groupBy(_week(), *(f"_metadata.{name}" for name in file))
+        .count()
+        .withColumns({"n_bytes": share * F.col("file_size"), "stamp": F.xxhash64(*file)})
+    )
 
 
-def _compact(table: VersionedTable, min_file_bytes: int) -> list[str]:
+def _compact(table: VersionedTable, min_file_bytes: int, plain: _PlainFiles | None = None) -> list[str]:
     def is_well_sized(week: str) -> bool:
         files = _progress(table)["compacted"][week]
         is_few = files["n_files"] <= 1 + files["n_bytes"] // min_file_bytes
         return is_few and files["largest"] <= _LARGEST_MULTIPLE * min_file_bytes
 
-    done = _progress(table)["compacted"]
-    due = sorted(week for week, stored in table.parts.items() if week not in done or stored[1:])
+    done, adopted = _progress(table)["compacted"], _progress(table)["adopted"]
+    if plain:
+        due = sorted(week for week, found in plain.checksums.items() if adopted.get(week) != found)
+    else:
+        due = sorted(week for week, stored in table.parts.items() if week not in done or stored[1:])
     for first in range(0, len(due), WEEKS_PER_COMMIT):
         weeks = due[first : first + WEEKS_PER_COMMIT]
-        _rewrite(table, weeks, _AIMED_MULTIPLE * min_file_bytes)
+        _rewrite(table, weeks, _AIMED_MULTIPLE * min_file_bytes, plain)
         # Small files can be a poor guide to the size of large ones, which is known by now.
         if misjudged := [week for week in weeks if not is_well_sized(week)]:
             _rewrite(table, misjudged, _AIMED_MULTIPLE * min_file_bytes)
     return due
 
 
-def _rewrite(table: VersionedTable, weeks: list[str], file_bytes: int) -> None:
+def _rewrite(
+    table: VersionedTable, weeks: list[str], file_bytes: int, plain: _PlainFiles | None = None
+) -> None:
     """Deal each week's events out to files by id, which is also where their copies meet."""
-    old = table.read(weeks)
-    n_files = {week: math.ceil(table.size_in_bytes(week) / file_bytes) for week in weeks}
+    old, progress = table.read(weeks), _progress(table)
+    n_bytes = {week: table.size_in_bytes(week) for week in weeks if week in table.parts}
+    if plain:
+        old = old.unionByName(plain.events.where(_week().isin(weeks)))
+        n_bytes = {week: n_bytes.get(week, 0) + plain.n_bytes[week] for week in weeks}
+        progress["adopted"] = progress["adopted"] | {week: plain.checksums[week] for week in weeks}
+    n_files = {week: math.ceil(n_bytes[week] / file_bytes) for week in weeks}
     files_of_week = F.map_from_arrays(F.lit(list(n_files)), F.lit(list(n_files.values())))
     place = {"part": _week(), "shard": F.pmod(F.xxhash64("event_id"), files_of_week[_week()])}
     events = thin_floods(old, ["event_id"]).withColumns(place).repartition(*place)
@@ -136,7 +204,6 @@ def _rewrite(table: VersionedTable, weeks: list[str], file_bytes: int) -> None:
     if differing := sorted({week for week, *_ in found ^ set(map(tuple, expected))}):
         raise DataQualityError(f"the compacted files hold other events in the weeks {differing}")
 
-    progress = _progress(table)
     table.publish(draft, weeks, progress | {"compacted": progress["compacted"] | written})
     table.discard_superseded()
 
@@ -169,4 +236,4 @@ def _row_hash(events: DataFrame) -> Column:
 
 
 def _progress(table: VersionedTable) -> dict[str, dict]:
-    return {"delivered": {}, "compacted": {}} | (table.progress or {})
+    return {"delivered": {}, "compacted": {}, "adopted": {}} | (table.progress or {})

@@ -12,6 +12,8 @@ import pytest
 from cartwright.operators.checks import DataQualityError
 from cartwright.plans.loads import compaction
 from cartwright.plans.loads.compaction import (
+    COMPACTED_FOLDER,
+    adopted_files,
     compact_event_table,
     compact_events,
     event_table,
@@ -158,6 +160,37 @@ def test_file_sizes_are_kept_although_small_files_mislead(spark, shop, output_di
     assert read_versioned(spark, output_dir).count() == len(log)
 
 
+def test_a_plain_folder_is_compacted_by_its_location_and_left_as_it_is(spark, shop, output_dir):
+    def deliver(name: str, *events: dict) -> None:
+        Path(output_dir, name).parent.mkdir(parents=True, exist_ok=True)
+        shutil.copy(f"{shop(app_log=list(events))}/app_log.parquet", f"{output_dir}/{name}.parquet")
+
+    def adopted() -> list[str]:
+        return sorted(Path(file).stem for (file,) in adopted_files(spark, output_dir).collect())
+
+    deliver("a", event(1), event(2, ts=at(days=7)), event(3, ts=None))
+    deliver("day=2/b", event(1), event(4, url="é"))
+    assert compact_events(spark, output_dir) == ["2024-03-04", "2024-03-11", "undated"]
+    assert compact_events(spark, output_dir) == []
+
+    deliver("c", event(5, ts=at(days=8)))
+    assert adopted() == ["b"]
+    assert compact_events(spark, output_dir) == ["2024-03-11"]
+    assert adopted() == ["a", "b", "c"]
+    plain = spark.read.parquet(output_dir, recursiveFileLookup=True).collect()
+    compacted = read_versioned(spark, f"{output_dir}/{COMPACTED_FOLDER}")
+    assert len(plain) == 6 and Counter(compacted.collect()) == Counter(set(plain))
+    assert len(compacted.inputFiles()) == 3
+
+
+def test_a_location_without_events_is_an_error(spark, shop, tmp_path):
+    for nothing in (tmp_path, tmp_path / "missing"):
+        with pytest.raises(FileNotFoundError):
+            compact_events(spark, str(nothing))
+    with pytest.raises(DataQualityError, match="other columns"):
+        compact_events(spark, shop())
+
+
 def test_the_remains_of_a_killed_write_are_listed(spark, changing_accounts, output_dir):
     expire_account_versions(spark, changing_accounts, output_dir)
     remains = Path(output_dir, "account_versions/data/0000000001-killed/_temporary")
