@@ -1,12 +1,28 @@
-"""Matching the stream of new orders with the stream of payment messages."""
+"""Matching the stream of new orders with the stream of payment messages.
 
-from pyspark.sql import DataFrame, SparkSession
+All messages of one order meet in one task of the join, so a storm of retries must not go through
+it. A reading task that sees a *burst* of one order's messages within one clock hour passes on only
+the first and the last, with a note of where the burst lies in its file. An order's window is as
+long as that hour, so it holds one of the two if it holds any. Once that one has matched, the burst
+is read from the file again, by as many tasks as read it before. Landed files must therefore stay
+for as long as a message can wait for its order.
+"""
+
+from collections.abc import Iterable, Iterator
+from datetime import timedelta
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from cartwright.functions.times import seconds_between
+from cartwright.functions.times import seconds_between, time_slot
+from cartwright.operators.joins import lookup
 from cartwright.sources.folders import job_folder, read_folder, replace_folder
+from cartwright.sources.tables import SCHEMAS
 from cartwright.streaming.feeds import (
     DEFAULT_BATCH_BYTES,
     WATERMARK_DELAY,
@@ -16,7 +32,7 @@ from cartwright.streaming.feeds import (
     without_copies,
 )
 from cartwright.streaming.replay import MIN_DELIVERIES, replay
-from cartwright.streaming.sinks import checkpoint_path, read_state
+from cartwright.streaming.sinks import commit_batches, read_state
 
 FEEDS = {
     "order_feed": ["order_id", "revision", "ordered_ts", "received_ts"],
@@ -24,11 +40,13 @@ FEEDS = {
 }
 MATCHES_SCHEMA = "order_id BIGINT, message_id BIGINT, ordered_ts TIMESTAMP_NTZ, wait_seconds DOUBLE"
 
-PAYMENT_WINDOW = "1 hour"
+PAYMENT_WINDOW = timedelta(hours=1)
+
+# A burst is at least this many messages in one block of a file's rows.
+MIN_BURST_MESSAGES = 8
+ROWS_PER_BLOCK = 10_000
 
-# Each order waits in this many lanes and each message takes one of them, so that a storm of
-# retries for one order is shared between tasks.
-LANES = 4
+_BURST = ["file", "block", "order_id", "hour"]
 
 
 def payment_match_writers(
@@ -40,37 +58,26 @@ def payment_match_writers(
     )
     orders = without_copies(
         placed.select("order_id", "ordered_ts"), "order_id", "ordered_ts", "ordered_at"
-    ).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+    )
     messages = (
-        read_feed(spark, feed_dir, "payment_inbox")
+        _abridge_bursts(_located(read_feed(spark, feed_dir, "payment_inbox")))
         .select(
             "message_id",
+            "received_ts",
             F.col("order_id").alias("paid_order_id"),
-            F.pmod(F.hash("message_id"), F.lit(LANES)).alias("message_lane"),
+            F.when(F.isnotnull("rows"), F.struct("file", "block", "hour", "rows")).alias("burst"),
             to_stream_clock("received_ts").alias("received_at"),
         )
         .withWatermark("received_at", WATERMARK_DELAY)
     )
-    is_match = F.expr(f"""
-        order_id = paid_order_id AND lane = message_lane
-        AND received_at >= ordered_at AND received_at <= ordered_at + INTERVAL {PAYMENT_WINDOW}""")
-    wait_seconds = seconds_between("ordered_at", "received_at").cast("double")
-    joined = orders.join(messages, is_match, "left").select(
-        "order_id", "message_id", "ordered_ts", wait_seconds.alias("wait_seconds")
-    )
+    is_match = (F.col("order_id") == F.col("paid_order_id")) & _in_window("ordered_at", "received_at")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        # An order's lanes expire in the same batch. It is unmatched if all of them were.
-        rows = (
-            batch.groupBy(*batch.columns)
-            .count()
-            .where(F.col("message_id").isNotNull() | (F.col("count") == LANES))
-            .drop("count")
-        )
+        wait_seconds = seconds_between("ordered_ts", "received_ts").cast("double")
+        rows = _restore_bursts(batch).withColumn("wait_seconds", wait_seconds).drop("received_ts")
         replace_folder(rows, f"{output_dir}/matches/batch_id={batch_id}")
 
-    writer = joined.writeStream.foreachBatch(store)
-    return [writer.option("checkpointLocation", checkpoint_path(output_dir, "matches"))]
+    return [commit_batches(orders.join(messages, is_match, "left"), output_dir, "matches", store)]
 
 
 def stream_order_payment_match(
@@ -92,7 +99,57 @@ def stream_order_payment_match(
     state = read_state(spark, output_dir, "matches", joinSide="left")
     if state is None:
         return written
-    held = state.where(F.col("value.lane") == 0).select("value.order_id", "value.ordered_ts")
+    held = state.select("value.order_id", "value.ordered_ts")
     waiting = held.join(written.select("order_id").distinct(), "order_id", "left_anti")
     stored = replace_folder(waiting, f"{output_dir}/waiting_orders")
     return written.unionByName(stored, allowMissingColumns=True)
+
+
+def _in_window(ordered: str, received: str) -> Column:
+    return F.col(received).between(F.col(ordered), F.col(ordered) + F.lit(PAYMENT_WINDOW))
+
+
+def _located(payment_inbox: DataFrame) -> DataFrame:
+    """The messages that name an order, each with its place in its file."""
+    return payment_inbox.select(
+        *FEEDS["payment_inbox"],
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("row"),
+        F.floor(F.col("_metadata.row_index") / ROWS_PER_BLOCK).alias("block"),
+        time_slot("received_ts", PAYMENT_WINDOW).alias("hour"),
+    ).dropna(subset=["order_id", "received_ts"])
+
+
+def _abridge_bursts(messages: DataFrame) -> DataFrame:
+    """Keep only the ends of each burst, with its first and last row in the file as ``rows``."""
+
+    def abridge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by("received_ts")
+            places = batch.select([*_BURST, "row"]).to_pandas().groupby(_BURST, sort=False)["row"]
+            number, size = places.cumcount(), places.transform("size")
+            ends = [pa.array(places.transform(end)) for end in ("min", "max")]
+            is_single = pa.array(size < MIN_BURST_MESSAGES)
+            rows = pa.StructArray.from_arrays(ends, ["first", "last"], mask=is_single)
+            is_end = pa.array((number == 0) | (number == size - 1))
+            yield batch.append_column("rows", rows).filter(pc.or_(is_single, is_end))
+
+    rows = StructType.fromDDL("rows STRUCT<first: BIGINT, last: BIGINT>")
+    return messages.mapInArrow(abridge, StructType([*messages.schema, *rows]))
+
+
+def _restore_bursts(matches: DataFrame) -> DataFrame:
+    """Replace the matches with ends of bursts by those with all their messages."""
+    columns = ["order_id", "message_id", "ordered_ts", "received_ts"]
+    singles = matches.where("burst IS NULL").select(columns)
+    bursts = matches.where("burst IS NOT NULL").select("order_id", "ordered_ts", "burst.*").distinct()
+    files = [unquote(file) for (file,) in bursts.select("file").distinct().collect()]
+    if not files:
+        return singles
+    messages = _located(matches.sparkSession.read.schema(SCHEMAS["payment_inbox"]).parquet(*files))
+    return singles.union(
+        lookup(messages, bursts, _BURST, "inner")
+        .where(F.col("row").between(F.col("rows.first"), F.col("rows.last")))
+        .where(_in_window("ordered_ts", "received_ts"))
+        .select(columns)
+    )

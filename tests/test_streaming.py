@@ -139,6 +139,18 @@ def test_a_payment_may_arrive_a_day_before_its_order(spark, shop, output_dir):
     assert rows_of(spark.read.parquet(f"{output_dir}/waiting_orders"), "order_id") == [(3,)]
 
 
+def test_a_storm_of_retries_is_matched_in_full_without_filling_the_state(spark, shop, output_dir):
+    storm = [message(n, ts=at(seconds=n / 4)) for n in range(40_000)]
+    of_others = [message(-n, order_id=[2, None][n % 2], ts=at(seconds=n)) for n in range(1, 100)]
+    orders = [revision(n, ts=at(hours=2), ordered_ts=at(minutes=50)) for n in (1, 2)]
+    data_dir = shop(order_feed=orders, payment_inbox=[*storm, *of_others])
+
+    matches = stream_order_payment_match(spark, data_dir, output_dir)
+    assert_matches_sql(matches, "stream_order_payment_match", data_dir)
+    assert read_state(spark, output_dir, "matches", joinSide="left").count() == 2
+    assert read_state(spark, output_dir, "matches", joinSide="right").count() < 400
+
+
 def test_a_reminder_is_withdrawn_by_a_delayed_purchase_or_becomes_final(spark, land, output_dir):
     def reminders():
         return rows_of(read_reminders(spark, output_dir), "event_id", "n_carts", "stage")
