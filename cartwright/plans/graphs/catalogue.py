@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.columns import sum_or_zero
 from cartwright.functions.money import money_sum
+from cartwright.operators.communities import communities
+from cartwright.operators.joins import lookup
 from cartwright.operators.pagerank import pagerank
 from cartwright.operators.trees import lineages
 from cartwright.plans.shop import charged_lines, is_event, line_value, with_previous_in_visit
@@ -65,3 +67,19 @@ def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     links = materialize(browsing_links(read_table(spark, data_dir, "app_log")))
     incoming = links.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("in_weight"))
     return incoming.join(pagerank(links), "node").withColumnRenamed("node", "product_id")
+
+
+def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide all viewed products into communities that visitors browse together.
+
+    Two products are linked once for each time that a device views one within 30 minutes after the
+    other, with no view between. A community is named after its lowest product, and is connected by
+    its own links; a product without links stays alone. The same log always gives the same result.
+    """
+    links = browsing_links(read_table(spark, data_dir, "app_log")).toDF("a", "b", "weight")
+    members = communities(materialize(links))
+    return (
+        lookup(members, members.groupBy("community").count(), "community", "inner")
+        .select("node", "strength", "community", "count")
+        .toDF("product_id", "link_weight", "community_id", "community_size")
+    )

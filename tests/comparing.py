@@ -4,7 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from cartwright.sql import sql_for
 
@@ -56,6 +56,8 @@ def assert_matches_sql(result: DataFrame, job_name: str, data_dir: str) -> None:
 def _same(got, wanted) -> bool:
     if type(got) is not type(wanted):
         return False
+    if isinstance(got, list) and wanted and isinstance(wanted[0], dict):
+        return list(map(Row.asDict, got)) == wanted
     if isinstance(got, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-13)
     return got == wanted
