@@ -27,7 +27,7 @@ OPTIONS = {
     "cutoff": (date.fromisoformat, "first day that the model may not learn from, as YYYY-MM-DD"),
     "last_month": (date.fromisoformat, "any day of the last month to close, as YYYY-MM-DD"),
     "baseline_dir": (str, "folder that holds the baseline, or is to hold it"),
-    "secret": (str, "key of the pseudonyms; CARTWRIGHT_RELEASE_SECRET keeps it off the command line"),
+    "secret": (str, "key of the pseudonyms; it is safer in CARTWRIGHT_RELEASE_SECRET"),
     "seed": (str, "any text; another one draws another sample"),
     "table": (str, "name of the input table"),
 }

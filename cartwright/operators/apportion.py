@@ -30,6 +30,7 @@ def apportion(parts: DataFrame, keys: list[str], tiebreak: str) -> DataFrame:
 
     left_over = floors.groupBy(*keys).agg((F.max("amount") - F.sum("floor")).alias("n_left"))
     nearest_first = OrderedGroups(keys, ["shortfall", tiebreak], sized_by=floors)
-    ranked = nearest_first.running_sum(salted_lookup(floors, left_over, keys, "inner"), rank=F.lit(1))
+    claims = salted_lookup(floors, left_over, keys, "inner")
+    ranked = nearest_first.running_sum(claims, rank=F.lit(1))
     share = F.col("floor") + (F.col("rank") <= F.col("n_left")).cast("long")
     return ranked.select(*parts.columns, share.alias("share"))

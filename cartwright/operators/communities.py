@@ -19,7 +19,7 @@ from cartwright.operators.components import connected_components
 from cartwright.operators.joins import lookup
 from cartwright.sources.scratch import materialize, release
 
-# A level ends after this many sweeps, or when the nodes that want to move hold this share of weight.
+# A level ends after this many sweeps, or when the nodes that would move hold this share of weight.
 SWEEPS_PER_LEVEL = 8
 SETTLED_WEIGHT = 0.02
 
@@ -63,7 +63,8 @@ def _coarsen(nodes: DataFrame, arcs: DataFrame, total: int) -> DataFrame:
 
     gathered = members.groupBy("community").agg(F.sum("strength")).toDF("node", "strength")
     between = _with_communities(arcs, members).where("of_node != of_other")
-    between = materialize(_summed(between.select("of_node", "of_other", "weight").toDF(*arcs.columns)))
+    between = between.select("of_node", "of_other", "weight").toDF(*arcs.columns)
+    between = materialize(_summed(between))
     above = _coarsen(materialize(gathered), between, total).select("node", "community")
     merged = lookup(members, above.toDF("community", "merged"), "community")
     release(between)
@@ -71,7 +72,7 @@ def _coarsen(nodes: DataFrame, arcs: DataFrame, total: int) -> DataFrame:
 
 
 def _refine(members: DataFrame, arcs: DataFrame, total: int) -> DataFrame:
-    """Move single nodes again, ever fewer at once, until they are settled in connected communities."""
+    """Move single nodes again, ever fewer at once, until they settle in connected communities."""
     members, is_connected = _split(members, arcs), True
     for sweep in count():
         wishes = _wishes(members, arcs, total)
@@ -85,7 +86,7 @@ def _refine(members: DataFrame, arcs: DataFrame, total: int) -> DataFrame:
 
 
 def _wishes(members: DataFrame, arcs: DataFrame, total: int) -> DataFrame:
-    """Store each member with its ``best`` community, and whether that ``is_larger`` than its own."""
+    """Store each member with its ``best`` community, and if that ``is_larger`` than its own."""
     volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
     places = members.select(F.col("node").alias("other"), "community")
     homes = members.select("node", "community", F.lit(0).alias("weight"))
@@ -110,7 +111,11 @@ def _wishes(members: DataFrame, arcs: DataFrame, total: int) -> DataFrame:
             F.max(F.when(is_home, size)).alias("own"),
         )
         .selectExpr(
-            "node", "strength", "home AS community", "wanted.community AS best", "wanted > own AS is_larger"
+            "node",
+            "strength",
+            "home AS community",
+            "wanted.community AS best",
+            "wanted > own AS is_larger",
         )
     )
 
@@ -136,7 +141,8 @@ def _split(members: DataFrame, arcs: DataFrame) -> DataFrame:
 
 def _with_communities(arcs: DataFrame, members: DataFrame) -> DataFrame:
     for end in ("node", "other"):
-        arcs = lookup(arcs, members.select("node", "community").toDF(end, f"of_{end}"), end, "inner")
+        places = members.select("node", "community").toDF(end, f"of_{end}")
+        arcs = lookup(arcs, places, end, "inner")
     return arcs
 
 

@@ -87,7 +87,8 @@ def _pairs_by_narrowing(bulk: DataFrame, min_baskets: int) -> DataFrame:
     venue can be replaced by all that are one basket longer, and is, if those have fewer meetings.
     """
     nowhere = bulk.select("item", F.slice("baskets", 1, 0).alias("venue"))
-    visits = _longer_venues(nowhere.withColumns({"at": F.lit(0), "size": F.lit(0)}), bulk, min_baskets)
+    nowhere = nowhere.withColumns({"at": F.lit(0), "size": F.lit(0)})
+    visits = _longer_venues(nowhere, bulk, min_baskets)
     size, settled = F.col("size"), []
     is_crowded = (size > MAX_VENUE_SIZE) & (F.col("n_onward") < size * size / 2)
     for n_wanted in range(min_baskets - 1, 0, -1):
@@ -101,7 +102,8 @@ def _pairs_by_narrowing(bulk: DataFrame, min_baskets: int) -> DataFrame:
             .where("n_meetings >= parent_size * (parent_size - 1)")
             .select("parent")
         )
-        settled += [visits.where(~is_crowded), lookup(crowded, in_vain.toDF("venue"), "venue", "semi")]
+        left_whole = lookup(crowded, in_vain.toDF("venue"), "venue", "semi")
+        settled += [visits.where(~is_crowded), left_whole]
         visits = lookup(longer, in_vain, "parent", "anti")
 
     visits = reduce(DataFrame.unionByName, settled, visits).withColumn("limit", F.lit(0))
@@ -132,7 +134,9 @@ def _longer_venues(visits: DataFrame, bulk: DataFrame, n_wanted: int) -> DataFra
             (last + 1 - F.col("at")).alias("n_later"),
         )
     )
-    sizes = longer.groupBy("venue").agg(F.count("*").alias("size"), F.sum("n_later").alias("n_onward"))
+    sizes = longer.groupBy("venue").agg(
+        F.count("*").alias("size"), F.sum("n_later").alias("n_onward")
+    )
     shared = materialize(salted_lookup(longer, sizes.where("size > 1"), "venue", "inner"))
     release(longer)
     return shared

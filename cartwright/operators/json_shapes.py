@@ -118,7 +118,7 @@ def shape_reader() -> Callable[[str], Shape]:
             found.add((path, _TYPE_NAMES.get(type(value), "null")))
             if isinstance(value, dict):
                 keys = (key.encode(errors="replace") for key in value)
-                waiting += [(path + b"." + key, member) for key, member in zip(keys, value.values())]
+                waiting += zip((path + b"." + key for key in keys), value.values())
             elif isinstance(value, list):
                 inner = path + b"[]"
                 waiting += [(inner, element) for element in value]

@@ -21,9 +21,9 @@ class LogisticFit(NamedTuple):
 def fit_logistic(cells: DataFrame, terms: list[str], penalty: float = 1.0) -> LogisticFit:
     """Maximise the log-likelihood, less ``penalty`` times half the sum of squared coefficients.
 
-    ``cells`` is a stored table with the ``terms``, the number ``n`` of cases that have those values,
-    and the number ``n_true`` of them with the outcome. The penalty keeps the maximum finite even
-    with no rows, or with terms that never vary or that decide the outcome.
+    ``cells`` is a stored table with the ``terms``, the number ``n`` of cases that have those
+    values, and the number ``n_true`` of them with the outcome. The penalty keeps the maximum finite
+    even with no rows, or with terms that never vary or that decide the outcome.
 
     Each of Newton's steps is one scan, which returns a single row of sums. A step that does not
     improve the objective is halved.
@@ -41,7 +41,8 @@ def fit_logistic(cells: DataFrame, terms: list[str], penalty: float = 1.0) -> Lo
         given = F.explode(F.lit([at.tolist()]))
         z = sum(F.col("coefficients")[n] * F.col(term) for n, term in enumerate(terms))
         scored = cells.withColumn("coefficients", given).withColumn("z", z)
-        scored = scored.selectExpr("*", "greatest(z, 0) + log1p(exp(-abs(z))) AS softplus").selectExpr(
+        softplus = F.expr("greatest(z, 0) + log1p(exp(-abs(z)))")
+        scored = scored.withColumn("softplus", softplus).selectExpr(
             *terms,
             "n_true * z - n * softplus AS log_likelihood",
             "n_true - n * exp(z - softplus) AS residual",

@@ -20,7 +20,7 @@ def screen(rows: DataFrame, ids: DataFrame, on: str) -> tuple[DataFrame, DataFra
     def place(table: DataFrame) -> tuple[Column, Column]:
         hashed = F.xxhash64(table[on].cast("long"))
         first, second, third = (
-            F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, by).cast("int"))
+            F.call_function("shiftleft", F.expr("1L"), F.shiftright(hashed, by).cast("int"))
             for by in (46, 52, 58)
         )
         return F.pmod(hashed, F.lit(n_words)), first.bitwiseOR(second).bitwiseOR(third)

@@ -45,7 +45,7 @@ _AIMED_MULTIPLE, _LARGEST_MULTIPLE = 3, 8
 
 
 class _PlainFiles(NamedTuple):
-    """The events in a plain folder, and per week their bytes there and a checksum of those files."""
+    """The events in a plain folder, and per week their bytes there and their files' checksum."""
 
     events: DataFrame
     n_bytes: dict[str, float]
@@ -111,8 +111,8 @@ def compact_events(
     """Rewrite the weeks of the events at ``path`` that have new files, and return those weeks.
 
     ``path`` is an ``event_table``, or any folder of Parquet files with the log's columns, however
-    they are laid out. For such a folder the result is the table in its ``COMPACTED_FOLDER``, and more
-    files may arrive between runs. If there is neither, that is an error.
+    they are laid out. For such a folder the result is the table in its ``COMPACTED_FOLDER``, and
+    more files may arrive between runs. If there is neither, that is an error.
 
     Each event is kept once, unchanged. The new files are read back, and replace the old ones in
     one step only if they hold the same events, so a stop at any point loses none. A run deletes
@@ -129,7 +129,7 @@ def compact_events(
 
 
 def adopted_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_path`` of each file in a plain folder that may go, as all its events are compacted."""
+    """The ``file_path`` of each file in a plain folder that may go, as its events are compacted."""
     adopted = _progress(event_table(spark, f"{path}/{COMPACTED_FOLDER}"))["adopted"]
     holdings = _holdings(_read_plain(spark, path))
     checksums = holdings.groupBy("part").agg(F.bit_xor("stamp")).collect()
@@ -150,7 +150,7 @@ def _read_plain(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _holdings(events: DataFrame) -> DataFrame:
-    """Per file and week in it: the week's part of its bytes, and a ``stamp`` that changes with it."""
+    """Per file and week in it: the week's part of its bytes, and a ``stamp`` of its version."""
     file = ["file_path", "file_size", "file_modification_time"]
     share = F.col("count") / F.sum("count").over(Window.partitionBy("file_path"))
     return (
@@ -160,7 +160,9 @@ def _holdings(events: DataFrame) -> DataFrame:
     )
 
 
-def _compact(table: VersionedTable, min_file_bytes: int, plain: _PlainFiles | None = None) -> list[str]:
+def _compact(
+    table: VersionedTable, min_file_bytes: int, plain: _PlainFiles | None = None
+) -> list[str]:
     def is_well_sized(week: str) -> bool:
         files = _progress(table)["compacted"][week]
         is_few = files["n_files"] <= 1 + files["n_bytes"] // min_file_bytes

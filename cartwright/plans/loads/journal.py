@@ -65,7 +65,7 @@ def post_revenue_journal(
 
 
 def _order_values(revisions: DataFrame, first_open: date) -> DataFrame:
-    """The ``amount`` that a sold order is worth from the close of ``month`` to that of ``until``."""
+    """The ``amount`` that a sale is worth from the close of ``month`` to that of ``until``."""
     changes = revisions.select(
         "order_id",
         "revision",
@@ -99,7 +99,8 @@ def _require_balanced(written: DataFrame, due: DataFrame) -> None:
     both = due.select(*keys, "posted_cents").union(written.select(*keys, _negated("posted_cents")))
     gaps = both.groupBy(*keys).agg(F.sum("posted_cents").alias("cents")).where("cents != 0")
     if gap := gaps.first():
-        raise DataQualityError(f"order {gap.order_id} is {gap.cents} cents off in {gap.close_month}")
+        month, order_id, cents = gap
+        raise DataQualityError(f"order {order_id} is {cents} cents off in {month}")
 
 
 def _negated(name: str) -> Column:

@@ -34,9 +34,11 @@ WITH traits AS (
 ), level_0 AS (
     SELECT *, count(*) OVER (PARTITION BY town, birth_year, month) AS n FROM traits
 ), level_1 AS (
-    SELECT * REPLACE (count(*) OVER (PARTITION BY town, decade, month) AS n) FROM level_0 WHERE n < 10
+    SELECT * REPLACE (count(*) OVER (PARTITION BY town, decade, month) AS n)
+    FROM level_0 WHERE n < 10
 ), level_2 AS (
-    SELECT * REPLACE (count(*) OVER (PARTITION BY town, decade, year) AS n) FROM level_1 WHERE n < 10
+    SELECT * REPLACE (count(*) OVER (PARTITION BY town, decade, year) AS n)
+    FROM level_1 WHERE n < 10
 ), level_3 AS (
     SELECT * REPLACE (count(*) OVER (PARTITION BY decade, year) AS n) FROM level_2 WHERE n < 10
 ), released (user_id, release_level, city, birth_from, signup_from, group_size) AS (
@@ -64,10 +66,11 @@ def release_masked_accounts(
     unreleased accounts share them, they are coarsened: to the decade of birth, then to the year of
     signing up, then to no city. An account that is still too rare is held back.
 
-    ``release`` is for the analysts, and is checked before they can see it. The private ``register``,
-    which is returned, ties it to the accounts. A pseudonym is the HMAC-SHA256 of the account's id
-    under ``secret``, which defaults to ``CARTWRIGHT_RELEASE_SECRET`` and is never stored. Without
-    either, one is drawn at random, so that this release cannot be linked to another.
+    ``release`` is for the analysts, and is checked before they can see it. The private
+    ``register``, which is returned, ties it to the accounts. A pseudonym is the HMAC-SHA256 of the
+    account's id under ``secret``, which defaults to ``CARTWRIGHT_RELEASE_SECRET`` and is never
+    stored. Without either, one is drawn at random, so that this release cannot be linked to
+    another.
     """
     output_dir = job_folder(spark, "release_masked_accounts", output_dir)
     secret = secret or os.environ.get(SECRET_VARIABLE) or secrets.token_hex()
@@ -90,7 +93,8 @@ def release_masked_accounts(
             ),
             f"{output_dir}/register",
         )
-    _publish(register.where("pseudonym IS NOT NULL").select(RELEASE_COLUMNS), f"{output_dir}/release")
+    released = register.where("pseudonym IS NOT NULL")
+    _publish(released.select(RELEASE_COLUMNS), f"{output_dir}/release")
     return register
 
 
@@ -112,14 +116,15 @@ def _released_groups(accounts: DataFrame) -> DataFrame:
     waiting = combinations = materialize(accounts.groupBy("traits").count())
     combinations = combinations.select("traits", F.lit(None).alias("released"))
     for level in range(4):
-        groups = waiting.groupBy(_coarsened(level).alias("traits")).agg(F.sum("count").alias("count"))
+        groups = waiting.groupBy(_coarsened(level)).sum("count").toDF("traits", "count")
         is_large = F.col("count") >= MIN_GROUP_SIZE
         group = F.struct(
             F.lit(level).alias("release_level"), "traits.*", F.col("count").alias("group_size")
         )
         large = groups.where(is_large).select(F.col("traits").alias("coarse"), group.alias("group"))
         combinations = lookup(combinations.withColumn("coarse", _coarsened(level)), large, "coarse")
-        combinations = combinations.select("traits", F.coalesce("released", "group").alias("released"))
+        earliest = F.coalesce("released", "group").alias("released")
+        combinations = combinations.select("traits", earliest)
         waiting = groups.where(~is_large)
     return combinations
 

@@ -32,7 +32,8 @@ def build_order_documents(
     )
     with own_intermediates(spark):
         named = order_lines.select("order_id").union(payment_inbox.select("order_id")).distinct()
-        unknown = materialize(named.join(order_feed.select("order_id").distinct(), "order_id", "anti"))
+        known = order_feed.select("order_id").distinct()
+        unknown = materialize(named.join(known, "order_id", "anti"))
         lines, messages = (
             without_ids(rows.dropna(subset="order_id"), unknown, "order_id")
             for rows in (order_lines, payment_inbox)
@@ -85,14 +86,16 @@ def _assemble(order_feed: DataFrame, lines: DataFrame, messages: DataFrame) -> D
     )
 
 
-def _require_each_once(documents: DataFrame, unclaimed: list[DataFrame], given: list[DataFrame]) -> None:
+def _require_each_once(
+    documents: DataFrame, unclaimed: list[DataFrame], given: list[DataFrame]
+) -> None:
     """Count each id up where it was written and down where it came from."""
 
     def counted(lines: DataFrame, messages: DataFrame, n: int) -> DataFrame:
         of_lines = lines.select(F.lit("line"), "line_id", F.lit(n))
         return of_lines.union(messages.select(F.lit("message"), "message_id", F.lit(n)))
 
-    lists = F.stack(F.lit(2), F.lit("line"), "lines.line_id", F.lit("message"), "messages.message_id")
+    lists = F.expr("stack(2, 'line', lines.line_id, 'message', messages.message_id)")
     misplaced = (
         documents.select(lists.alias("kind", "ids"))
         .select("kind", F.explode("ids").alias("id"), F.lit(1).alias("n"))

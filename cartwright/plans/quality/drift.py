@@ -24,7 +24,10 @@ BASELINE_SCHEMA = "field_name STRING, bin STRING, n_baseline BIGINT"
 
 
 def monitor_field_drift(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, baseline_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    baseline_dir: str | None = None,
 ) -> DataFrame:
     """Report per week and field how far its values have drifted from a stored baseline.
 

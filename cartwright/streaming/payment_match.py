@@ -70,7 +70,8 @@ def payment_match_writers(
         )
         .withWatermark("received_at", WATERMARK_DELAY)
     )
-    is_match = (F.col("order_id") == F.col("paid_order_id")) & _in_window("ordered_at", "received_at")
+    is_in_time = _in_window("ordered_at", "received_at")
+    is_match = (F.col("order_id") == F.col("paid_order_id")) & is_in_time
 
     def store(batch: DataFrame, batch_id: int) -> None:
         wait_seconds = seconds_between("ordered_ts", "received_ts").cast("double")
@@ -142,7 +143,8 @@ def _restore_bursts(matches: DataFrame) -> DataFrame:
     """Replace the matches with ends of bursts by those with all their messages."""
     columns = ["order_id", "message_id", "ordered_ts", "received_ts"]
     singles = matches.where("burst IS NULL").select(columns)
-    bursts = matches.where("burst IS NOT NULL").select("order_id", "ordered_ts", "burst.*").distinct()
+    ends = matches.where("burst IS NOT NULL")
+    bursts = ends.select("order_id", "ordered_ts", "burst.*").distinct()
     files = [unquote(file) for (file,) in bursts.select("file").distinct().collect()]
     if not files:
         return singles

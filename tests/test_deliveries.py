@@ -47,7 +47,7 @@ def test_shares_go_to_the_largest_remainders_even_in_a_hot_group(spark):
         total = sum(weights)
         floors, remainders = zip(*(divmod(amount * weight, total) for weight in weights))
         lucky = set(sorted(range(n_parts), key=lambda n: -remainders[n])[: amount - sum(floors)])
-        rows += [{"group": group, "n": n, "amount": amount, "weight": w} for n, w in enumerate(weights)]
+        rows += [dict(group=group, n=n, amount=amount, weight=w) for n, w in enumerate(weights)]
         expected += [(group, n, floor + (n in lucky)) for n, floor in enumerate(floors)]
     parts = materialize(spark.createDataFrame(pa.Table.from_pylist(rows)))
     assert rows_of(apportion(parts, ["group"], "n"), "group", "n", "share") == expected
@@ -57,7 +57,8 @@ def test_closed_months_stay_and_a_restart_posts_late_news_as_corrections(spark,
     lines = [line(1, 1, None), line(2, 1, 7), line(3, 1, 7), line(4, 1, 7, quantity=0)]
     feed = [revision(1, total=1), revision(2, 2), revision(2, 1, total=99, ts=at(days=30))]
     feed += [revision(1, 2, total=1.01, ts=at(days=30)), revision(2, 3, "returned", ts=at(days=60))]
-    closed = post_revenue_journal(spark, shop(order_feed=feed, order_lines=lines), output_dir, MARCH)
+    data_dir = shop(order_feed=feed, order_lines=lines)
+    closed = post_revenue_journal(spark, data_dir, output_dir, last_month=MARCH)
     march = [(MARCH, 1, n, cents, cents) for n, cents in ((1, 34), (2, 33), (3, 33))]
     march.append((MARCH, 2, None, 1000, 1000))
     assert rows_of(closed) == march
@@ -68,11 +69,12 @@ def test_closed_months_stay_and_a_restart_posts_late_news_as_corrections(spark,
     later = [(APRIL, 1, 2, 1, 34), (APRIL, 3, None, -500, -500), (MAY, 2, None, -1000, 0)]
     for _ in range(2):
         whole = post_revenue_journal(spark, grown, output_dir)
-        assert rows_of(whole) == march + later and set(closed.inputFiles()) < set(whole.inputFiles())
+        assert rows_of(whole) == march + later
+        assert set(closed.inputFiles()) < set(whole.inputFiles())
 
 
 def test_a_month_that_does_not_add_up_stays_invisible(spark, shop, output_dir, monkeypatch):
-    monkeypatch.setattr(journal, "apportion", lambda parts, *_: parts.selectExpr("*", "1L AS share"))
+    monkeypatch.setattr(journal, "apportion", lambda rows, *_: rows.selectExpr("*", "1L AS share"))
     data_dir = shop(order_feed=[revision(1)], order_lines=[line(1, 1, 1)])
     with pytest.raises(DataQualityError, match="order 1 is 999 cents off"):
         post_revenue_journal(spark, data_dir, output_dir)
@@ -84,7 +86,7 @@ def test_documents_keep_every_value_and_a_rerun_doubles_nothing(spark, shop, out
     # Deliberately awkward text.
     texts = [None, "", "null", ' "a"\\\r\n\t\0 😀', "x" * 100_000]
     data_dir = shop(
-        order_feed=[revision(1, ts=at(microseconds=1)), *[revision(1, 2, total=None)] * 2, revision(2)],
+        order_feed=[revision(1, ts=at(microseconds=1)), revision(1, 2, "", None), revision(2)] * 2,
         products=[product(1, title="", tags=[*texts, None]), product(2, tags=[]), product(3)],
         order_lines=[*(line(-n, 1, n or None, None, 0.1) for n in range(5)), line(9, 9, 1)],
         payment_inbox=[*map(message, range(5), texts), message(8, "", None), message(9, "", 9)],
@@ -94,7 +96,8 @@ def test_documents_keep_every_value_and_a_rerun_doubles_nothing(spark, shop, out
     assert_matches_sql(documents, "build_order_documents", data_dir)
     assert spark.read.text(f"{output_dir}/documents").count() == 2
     assert rows_of(spark.read.parquet(f"{output_dir}/unclaimed_lines"), "line_id") == [(9,)]
-    assert rows_of(spark.read.parquet(f"{output_dir}/unclaimed_messages"), "message_id") == [(8,), (9,)]
+    unclaimed_messages = spark.read.parquet(f"{output_dir}/unclaimed_messages")
+    assert rows_of(unclaimed_messages, "message_id") == [(8,), (9,)]
 
 
 def test_a_lost_message_is_noticed(spark, shop, monkeypatch):
@@ -105,7 +108,8 @@ def test_a_lost_message_is_noticed(spark, shop, monkeypatch):
 
 def test_the_register_matches_its_sql(spark, large_shop):
     register = release_masked_accounts(spark, large_shop, secret=SECRET)
-    assert_same_rows(register.drop("pseudonym").collect(), sql_rows(MASKED_REGISTER_SQL, large_shop))
+    expected = sql_rows(MASKED_REGISTER_SQL, large_shop)
+    assert_same_rows(register.drop("pseudonym").collect(), expected)
 
 
 def test_each_level_releases_its_groups_and_the_secret_stays_out(spark, shop, output_dir, capsys):
@@ -132,7 +136,8 @@ def test_each_level_releases_its_groups_and_the_secret_stays_out(spark, shop, ou
     assert rows_of(release) == rows_of(register.where("user_id < 40"), *RELEASE_COLUMNS)
 
     register.select(masked_release._pseudonym(spark, SECRET)).explain(extended=True)
-    assert bytes(byte ^ 0x36 for byte in SECRET.encode()).hex() not in capsys.readouterr().out.lower()
+    inner_key = bytes(byte ^ 0x36 for byte in SECRET.encode())
+    assert inner_key.hex() not in capsys.readouterr().out.lower()
     stored = (path.read_bytes() for path in Path(output_dir).rglob("*") if path.is_file())
     assert not any(SECRET.encode() in content for content in stored)
 

@@ -38,8 +38,9 @@ def test_decoding_inside_out_gives_the_same_shapes(monkeypatch):
 
 def test_every_level_of_a_very_deep_record_is_listed(spark, shop):
     deep = '{"":' * 12_000 + "1" + "}" * 12_000
-    fields = discover_json_fields(spark, shop(payment_inbox=[message(1, deep), message(2, deep[:-1])]))
-    assert rows_of(fields.groupBy("json_type").agg(F.count("*"), F.max(F.length("field_path")))) == [
+    data_dir = shop(payment_inbox=[message(1, deep), message(2, deep[:-1])])
+    by_type = discover_json_fields(spark, data_dir).groupBy("json_type")
+    assert rows_of(by_type.agg(F.count("*"), F.max(F.length("field_path")))) == [
         ("malformed", 1, 1),
         ("number", 1, 12_001),
         ("object", 12_000, 12_000),

@@ -26,7 +26,8 @@ def test_later_weeks_are_compared_with_the_stored_baseline_alone(spark, shop, ou
         return [event(100 * number + n, ts=ts, load_ms=ms, **columns) for n, ms in enumerate(times)]
 
     def run(*events: dict):
-        return monitor_field_drift(spark, shop(app_log=list(events)), output_dir, f"{tmp_path}/base")
+        data_dir = shop(app_log=list(events))
+        return monitor_field_drift(spark, data_dir, output_dir, f"{tmp_path}/baseline")
 
     early = [*week(0), *week(0), *week(3)]
     later = [*week(4), *week(6, context={"platform": "web", "app_version": None})]
@@ -41,7 +42,8 @@ def test_later_weeks_are_compared_with_the_stored_baseline_alone(spark, shop, ou
 def test_conversion_drivers_lie_at_the_maximum(spark, request, data):
     data_dir = request.getfixturevalue(data)
     events = """
-        SELECT DISTINCT device_id, event_ts, event_id, event_name, user_id, context.platform, load_ms
+        SELECT DISTINCT device_id, event_ts, event_id, event_name, user_id, context.platform,
+                        load_ms
         FROM app_log WHERE device_id IS NOT NULL AND event_ts IS NOT NULL ORDER BY ALL"""
     visits, converts, numbers, last_seen = [], [], Counter(), {}
     for device, ts, _, name, user, platform, load in sql_rows(events, data_dir):
