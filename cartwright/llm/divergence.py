@@ -141,7 +141,8 @@ def distinctive_terms(profiles: SourceProfiles, n_terms: int = 50) -> DataFrame:
     """Per ``lang`` and ``source``, the terms that it overuses most, by ``rank`` from 1.
 
     The ``excess`` of a ``term`` is its share in the source less that in the language. Only terms
-    that the source uses and whose excess is above zero are listed, ties in the order of their bytes.
+    that the source uses and whose excess is above zero are listed, ties in the order of their
+    bytes.
     """
     excess = (F.col("share") - F.col("lang_share")).alias("excess")
     overused = profiles.postings.select(*_GROUP, "term", excess).where("excess > 0")

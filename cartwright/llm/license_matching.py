@@ -50,14 +50,16 @@ _MARGIN = 1e-6
 
 
 class TemplateIndex:
-    """The vectors of ``templates``, pairs of identifier and wording, for matches from ``min_cosine``.
+    """The vectors of ``templates``, pairs of identifier and wording, and a threshold for matches.
 
     A term weighs (1 + ln uses) * ln((licences + 1) / licences that use it). Full texts name one
     another, which would blur the notices, so they count only for terms that no header has. Terms
     that no wording has get the highest weight, and so count against every template.
     """
 
-    def __init__(self, spark: SparkSession, templates: Sequence[tuple[str, str]], min_cosine: float):
+    def __init__(
+        self, spark: SparkSession, templates: Sequence[tuple[str, str]], min_cosine: float
+    ):
         if not templates or sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
             raise ValueError(f"there must be templates, of {MAX_TEMPLATE_CHARS} characters at most")
         self._min_cosine, self._min_square = min_cosine, min_cosine**2 - _MARGIN
@@ -71,7 +73,8 @@ class TemplateIndex:
                 if len(text) <= MAX_HEADER_CHARS:
                     in_headers[term].add(identifier)
         self._top_idf = math.log(len({identifier for identifier, _ in templates}) + 1)
-        idf = {term: self._top_idf - math.log(len(in_headers[term] or in_any[term])) for term in in_any}
+        n_using = {term: len(in_headers[term] or in_any[term]) for term in in_any}
+        idf = {term: self._top_idf - math.log(n) for term, n in n_using.items()}
 
         vectors = [_unit_vector(terms, idf) for terms in wordings]
         postings = [
@@ -86,7 +89,7 @@ class TemplateIndex:
         self._openings = _openings(wordings)
 
     def has_sign(self, terms: str) -> Column:
-        """Whether a column of terms has a template's sign, without which no part of it can match."""
+        """Whether a column of terms has a template's sign, without which no part of it matches."""
         return F.expr(f"exists({terms}, term -> term IN ({self._signs}))")
 
     def passages(self, texts: DataFrame) -> DataFrame:
@@ -119,7 +122,8 @@ class TemplateIndex:
             .select("digest", F.expr("substring_index(rest, ' ', length + 1)"))
         )
         passages = structural.union(windows)
-        return self._in_reach(passages.select("digest", _once(_split(F.col("part"))).alias("terms")))
+        terms = _once(_split(F.col("part"))).alias("terms")
+        return self._in_reach(passages.select("digest", terms))
 
     def best_matches(self, passages: DataFrame) -> DataFrame:
         """From distinct rows of ``key`` and ``terms``, the matching keys with their best template.
@@ -163,8 +167,9 @@ class TemplateIndex:
     def _in_reach(self, passages: DataFrame) -> DataFrame:
         """The passages that have a sign, and not too many terms from outside all templates.
 
-        Such a term has the highest weight, and n uses of any other add at most 4n/e times its square
-        to the squared length. A squared cosine cannot exceed those others' share of that length.
+        Such a term has the highest weight, and n uses of any other add at most 4n/e times its
+        square to the squared length. A squared cosine cannot exceed those others' share of that
+        length.
         """
         unknown = F.expr(f"filter(terms, term -> term NOT IN ({self._vocabulary}))")
         known_part = 4 / math.e * (F.size("terms") - F.size("unknown"))
@@ -206,7 +211,7 @@ def _unit_vector(terms: list[str], idf: dict[str, float]) -> dict[str, float]:
 
 
 def _openings(wordings: list[list[str]]) -> list[dict]:
-    """The fewest first terms, from two, that a wording has only once, and such wordings' lengths."""
+    """The fewest first terms, from two, that a wording has only once, and the wordings' lengths."""
     lengths = defaultdict(set)
     without_subjects = [terms[2:] for terms in wordings if len(terms) > MAX_NOTICE_TERMS]
     for terms in filter(None, [*wordings, *without_subjects]):

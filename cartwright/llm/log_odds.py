@@ -6,7 +6,8 @@ identifying the content of political conflict", 2008.
 The prior deals a few imagined uses of every term out to the classes in proportion to their sizes,
 so a term starts out neutral. A stem weighs the value nearest to zero within the credible interval
 of its log-odds, and a word the value nearest to its stem's weight within its own. Thus chance
-findings weigh nothing, an unseen inflection follows its stem, and a well-known word goes its own way.
+findings weigh nothing, an unseen inflection follows its stem, and a well-known word goes its own
+way.
 """
 
 import unicodedata

@@ -1,4 +1,4 @@
-"""Setting each document beside the next one, to see what a fingerprint's likeness means on a corpus."""
+"""Setting each document beside the next, to see what a fingerprint's likeness means on a corpus."""
 
 from collections.abc import Callable
 
@@ -18,8 +18,8 @@ def compare_fingerprints(docs: DataFrame, edit: Callable[[Column, Column], Colum
     """Compare each text's Order MinHash with that of an edited version and of the next document.
 
     A threshold for near copies belongs between the two likenesses, ``near_edited`` and
-    ``near_next``. ``edit`` makes the ``edited_text`` from a text and the next one. Each row also has
-    ``doc_id``, ``text``, ``signature`` and ``edited_signature``.
+    ``near_next``. ``edit`` makes the ``edited_text`` from a text and the next one. Each row also
+    has ``doc_id``, ``text``, ``signature`` and ``edited_signature``.
 
     The next document is that with the next id, and after the last comes the first, so a lone one is
     its own next. Rows that share an id follow each other in the order of their texts' checksums.

@@ -148,7 +148,7 @@ def link_support(
     )
     return rows.join(rest, "number", "left").select(
         *(F.col("row")[name].alias(name) for name in carried_names),
-        *((F.col("row")[name] + F.zeroifnull(name)).alias(name) for name in ("n_best", "count_sum")),
+        *((F.col("row")[name] + F.zeroifnull(name)).alias(name) for name in rest.columns[1:]),
     )
 
 

@@ -46,7 +46,7 @@ class ChanceLaw:
     decay: float
 
     def log_chance(self, score: Column, n_words: Column) -> Column:
-        """The log probability that a clean text of this length has a passage that scores as high."""
+        """The log probability that a clean text of this length has a passage scoring as high."""
         log_expected = F.ln(self.rate * n_words) - self.decay * score
         # Far out in the tail the two are equal, and the exponential would underflow.
         return F.when(log_expected < -30, log_expected).otherwise(
@@ -117,7 +117,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_chance: float = 0.
     log_odds = model.intercept + model.slope * model.law.evidence(F.col("passages"), n_words)
     significant = F.filter(F.transform("passages", with_chance), lambda at: at.chance <= max_chance)
     return _find_passages(texts_of(docs, F.lit(UNSEEN).alias("label")), model.lexicon).select(
-        "doc_id", "n_words", (1 / (1 + F.exp(-log_odds))).alias("score"), significant.alias("passages")
+        "doc_id",
+        "n_words",
+        (1 / (1 + F.exp(-log_odds))).alias("score"),
+        significant.alias("passages"),
     )
 
 

@@ -100,6 +100,7 @@ class PieceVocabulary:
     def encode(self, words: pa.StringArray) -> pa.ListArray:
         """Each word's first space is left for the model to add."""
         unspaced = pc.utf8_slice_codeunits(words, 1)
-        calls = (unspaced.slice(at, _WORDS_PER_CALL) for at in range(0, len(words), _WORDS_PER_CALL))
+        firsts = range(0, len(words), _WORDS_PER_CALL)
+        calls = (unspaced.slice(first, _WORDS_PER_CALL) for first in firsts)
         encoded = (self._model.encode(some.to_pylist(), num_threads=1) for some in calls)
         return pa.concat_arrays([pa.array(ids, pa.list_(pa.int32())) for ids in encoded])

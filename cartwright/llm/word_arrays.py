@@ -54,7 +54,10 @@ def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def cut_words(
-    data: np.ndarray, borders: np.ndarray, in_word: np.ndarray, opens_word: np.ndarray | bool = False
+    data: np.ndarray,
+    borders: np.ndarray,
+    in_word: np.ndarray,
+    opens_word: np.ndarray | bool = False,
 ) -> Words:
     """The runs of UTF-8 bytes that are ``in_word``, also cut at borders and at ``opens_word``."""
     is_start = np.append(True, ~in_word)

@@ -31,7 +31,7 @@ def brute_force(rows: list[tuple], min_documents: int, n_terms: int) -> tuple[li
         peers = {peer: other for (other_lang, peer), other in counts.items() if other_lang == lang}
         own, usual = shares(lang, used), shares(lang, sum(peers.values(), Counter()))
         distances = {
-            peer.encode(): sum(abs(own[term] - share) for term, share in shares(lang, other).items())
+            peer.encode(): sum(abs(own[term] - n) for term, n in shares(lang, other).items())
             for peer, other in peers.items()
             if peer != source
         }

@@ -77,7 +77,8 @@ class PlainScan:
             for number, vector in enumerate(self.vectors):
                 shared = [own[term] * vector[term] for term in own if term in vector]
                 if len(shared) >= matching.MIN_SHARED_TERMS and round(sum(shared), 9) >= min_cosine:
-                    matches.append((-round(sum(shared), 9), TEMPLATES[number][0], number, len(shared)))
+                    name, _ = TEMPLATES[number]
+                    matches.append((-round(sum(shared), 9), name, number, len(shared)))
             best_of_passages += [(-n, cosine, name) for cosine, name, _, n in sorted(matches)[:1]]
         _, cosine, name = min(best_of_passages, default=(0, None, None))
         return name, cosine and pytest.approx(-cosine)
@@ -179,7 +180,7 @@ def test_what_a_file_or_directory_says_itself_is_never_replaced_by_the_licence_a
         ("d.go", pointer, "BSD-3-Clause"),
         ("e.go", pointer.splitlines()[0], "LicenseRef-Proprietary"),
     ]
-    names = {"COPYING.LIB": "LGPL-2.1", "LICENSE.APACHE": "Apache-2.0", "license-2.0.txt": "MPL-2.0"}
+    names = {"COPYING.LIB": "LGPL-2.1", "LICENSE.APACHE": "Apache-2.0", "license-2.0.md": "MPL-2.0"}
     for n, (name, license) in enumerate({**names, "LICENSE-2.0.txt": "Apache-2.0"}.items()):
         cases += [(f"{n}/{name}", FULL_TEXTS[license], license), (f"{n}/x.c", "int x;", license)]
     scanned = scan_licenses(files(spark, [(n, "r", *case[:2]) for n, case in enumerate(cases)]))

@@ -85,9 +85,11 @@ def plain_signature(text: str) -> list[int]:
 
 @pytest.mark.parametrize("n_rows", [0, 1, 90])
 def test_signatures_and_likenesses_equal_a_plain_version(spark, n_rows):
-    texts = [prose(1, 3000), None, "", " a", "中😀" * 40, "ha " * 500, *map(prose, range(80), range(80))]
+    texts = [prose(1, 3000), None, "", " a", "中😀" * 40, "ha " * 500]
+    texts += map(prose, range(80), range(80))
     rows = [*enumerate(texts), (0, texts[0]), (0, "same id"), (85, "last id"), (None, "x")][:n_rows]
-    compared = compare_fingerprints(documents(spark, rows), lambda a, b: F.concat(a, b.substr(1, 9)))
+    docs = documents(spark, rows)
+    compared = compare_fingerprints(docs, lambda own, other: F.concat(own, other.substr(1, 9)))
 
     rows = [(doc_id, text or "") for doc_id, text in rows if doc_id is not None]
     rows.sort(key=lambda row: (row[0], zlib.crc32(row[1].encode())))

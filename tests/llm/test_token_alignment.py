@@ -80,7 +80,7 @@ def test_odd_texts_align_as_whole_texts_do_however_pairs_are_looked_up(
     spark, vocabularies, monkeypatch
 ):
     monkeypatch.setattr(word_arrays, "STEP_BYTES", 20_000)
-    parts = [*" " * 8, *"\n\t\r\0\x1f\x85\xa0  　.'5é中😀�́ß"]
+    parts = [*" " * 8, *"\n\t\r\0\x1f\x85\xa0\u2003\u2028\u3000.'5é中😀\ufffd\u0301ß"]
     parts += ["the", "'s", "'ll", "ing", "The", "<|endoftext|>", "<s>", "</s>", "<unk>", "<0x41>"]
     dice = random.Random(1)
     texts = ["".join(dice.choices(parts, k=dice.randrange(1, 25))) for _ in range(3000)]

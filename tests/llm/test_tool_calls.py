@@ -184,11 +184,14 @@ def linked_by_hand(messages: list[tuple]) -> list[tuple]:
                     "malformed_arguments": arguments == "{",
                     "invalid_arguments: $.a is missing": (name, arguments) == ("add", "{}"),
                     "cyclic_dependency": not ready,
-                    "unmet_dependency": ready and needed(call) not in {None, *made & set(dict(results))},
+                    "unmet_dependency": (
+                        ready and needed(call) not in {None, *made & set(dict(results))}
+                    ),
                     "unanswered": one not in dict(results),
                 }
                 parsed = arguments if arguments == "{" else json.loads(arguments)
-                emit("tool_call", [*filter(faults.get, faults)], id=one, name=name, arguments=parsed)
+                problems = list(filter(faults.get, faults))
+                emit("tool_call", problems, id=one, name=name, arguments=parsed)
             for one, *_ in ready or waiting:
                 made.add(one)
                 for n, logged in enumerate(logged for other, logged in results if other == one):

@@ -35,7 +35,7 @@ EXAMPLES = [(n, example(n), int(n % 5 == 0)) for n in range(400)]
 
 
 def trained_on(spark, examples: list[tuple]):
-    labels = spark.createDataFrame([(n, toxic) for n, _, toxic in examples], "doc_id long, toxic int")
+    labels = spark.createDataFrame([row[::2] for row in examples], "doc_id long, toxic int")
     return train_toxicity(documents(spark, [row[:2] for row in examples]), labels)
 
 
@@ -54,7 +54,8 @@ def segments_by_definition(scores: list[float], first: int = 0) -> list[tuple]:
         return []
     before, after = scores[:i], scores[j:]
     found = (first + i, first + j, total)
-    return [*segments_by_definition(before, first), found, *segments_by_definition(after, first + j)]
+    earlier, later = segments_by_definition(before, first), segments_by_definition(after, first + j)
+    return [*earlier, found, *later]
 
 
 def words_of(text: str) -> list[re.Match]:
@@ -140,7 +141,8 @@ def test_every_passage_of_a_long_text_is_found_and_odd_rows_have_their_results(s
 
 
 @pytest.mark.parametrize(
-    ("examples", "score"), [([], 1 / 2), ([(1, "a", 0), (2, None, 0)], 1 / 4), ([(1, "a", 1)], 2 / 3)]
+    ("examples", "score"),
+    [([], 1 / 2), ([(1, "a", 0), (2, None, 0)], 1 / 4), ([(1, "a", 1)], 2 / 3)],
 )
 def test_without_both_classes_every_text_gets_the_smoothed_share(spark, examples, score):
     scored = score_toxicity(documents(spark, [(1, "a"), (2, None)]), trained_on(spark, examples))
@@ -151,7 +153,8 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
     def scores(name: str, is_flipped) -> list[tuple]:
         labels = [(n, 1, toxic ^ is_flipped(n)) for n, _, toxic in EXAMPLES]
         rows = [(n, text, name, name) for n, text, _ in EXAMPLES]
-        report = toxicity_scores(spark, write_corpus(tmp_path / name, documents=rows, labels=labels))
+        data_dir = write_corpus(tmp_path / name, documents=rows, labels=labels)
+        report = toxicity_scores(spark, data_dir)
         return [score for _, score in rows_of(report, "doc_id", "score")]
 
     flipped = scores("flipped", lambda n: zlib.crc32(b"%d" % n) % 3 == 1)
@@ -161,6 +164,7 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
 
 def test_labels_that_were_held_out_are_predicted(spark, large_shop):
     labels = read_corpus_table(spark, large_shop, "labels")
-    held_out = toxicity_scores(spark, large_shop).where("held_out").join(labels, "doc_id").toPandas()
+    report = toxicity_scores(spark, large_shop)
+    held_out = report.where("held_out").join(labels, "doc_id").toPandas()
     flagged = held_out.groupby("toxic").predicted.mean()
     assert flagged[1] >= 0.9 and flagged[0] <= 0.01
