@@ -84,10 +84,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_terms: int = 2**19) -
         .select("doc_id", F.col("toxic").cast("int").alias("label"))
         .distinct()
     )
-    candidates, _ = screen(texts_of(docs), known, "doc_id")
-    examples = materialize(
-        candidates.join(known, "doc_id").groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
-    )
+    examples = materialize(_labelled_texts(docs, known))
     lexicon = learn_lexicon(examples, max_terms)
     found = materialize(_find_passages(examples, lexicon))
     law = _fit_law(found.where("label = 0"))
@@ -124,6 +121,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_chance: float = 0.
     )
 
 
+def _labelled_texts(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """Each distinct text once per label. Labels are joined to digests, so texts move only once."""
+    candidates, _ = screen(texts_of(docs), known, "doc_id")
+    texts = candidates.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    return (
+        texts.unionByName(texts.drop("text").join(known, "doc_id"), allowMissingColumns=True)
+        .groupBy("digest")
+        .agg(F.min("doc_id"), F.max("text"), F.collect_set("label"))
+        .toDF("digest", "doc_id", "text", "labels")
+        .select("doc_id", "text", F.explode("labels").alias("label"))
+    )
+
+
 def _find_passages(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """All maximal segments of each text, by the weights that its ``label`` picks."""
     return texts.mapInArrow(partial(_scan, lexicon=lexicon), _FOUND_SCHEMA)
