@@ -24,6 +24,9 @@ _SEPARATOR = b"\xff"
 _PREFIX_TYPE = np.dtype(np.int16)
 _UNBOUNDED = np.iinfo(_PREFIX_TYPE).max
 
+# The URI schemes that Hadoop spells differently from PyArrow.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 class SuffixIndex(NamedTuple):
     """All suffixes in sorted order; equal ones are in the order of their strings."""
@@ -91,7 +94,7 @@ def build_suffix_index(
     changes = _Changes(first_rows, np.cumsum(lengths + 1), first_rows, np.zeros_like(first_rows))
     totals = np.zeros(256, np.int64)
 
-    system, parent = FileSystem.from_uri(folder)
+    system, parent = FileSystem.from_uri(arrow_uri(folder))
     own_folder = f"{parent}/{uuid.uuid4().hex}"
     system.create_dir(own_folder)
     tapes = (
@@ -113,6 +116,12 @@ def build_suffix_index(
     return SuffixIndex(*_locate_suffixes(symbols, lengths), prefixes)
 
 
+def arrow_uri(location: str) -> str:
+    """A path or Hadoop URI as PyArrow spells it."""
+    scheme, colon, rest = location.partition(":")
+    return _ARROW_SCHEMES.get(scheme, scheme) + colon + rest if colon else location
+
+
 def _rewrite(
     tapes: tuple[_Tape, _Tape], changes: _Changes, text: np.ndarray, n_rows: int, block_rows: int
 ) -> Iterator[tuple[np.ndarray, ...]]:
