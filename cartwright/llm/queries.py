@@ -11,7 +11,7 @@ from cartwright.llm.decontamination import find_benchmark_overlap
 from cartwright.llm.divergence import distinctive_terms, profile_sources, source_distances
 from cartwright.llm.packing import pack_pieces
 from cartwright.llm.quality import classify_quality
-from cartwright.llm.repeats import remove_repeats
+from cartwright.llm.repeats import find_repeated_words, remove_repeats
 from cartwright.llm.secret_scan import scan_secrets
 from cartwright.llm.simhash import near_duplicate_groups
 from cartwright.llm.spans import covered
@@ -93,14 +93,23 @@ QUALIFY part = 'pair' OR rank <= 50
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what each document loses when all repeated passages of 400 bytes are removed."""
-    return remove_repeats(read_documents(spark, data_dir), min_bytes=400).select(
+    """Report what each document loses when all repeated passages of 400 bytes are removed.
+
+    A passage of over 50 words often has fewer bytes than that, and stays. ``n_repeated_words``
+    counts the words in all such passages, removed or not.
+    """
+    docs = read_documents(spark, data_dir)
+    in_words = find_repeated_words(docs, min_words=51).select(
+        "doc_id", covered("spans").alias("n_repeated_words")
+    )
+    in_bytes = remove_repeats(docs, min_bytes=400).select(
         "doc_id",
         "n_bytes",
         covered("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    return in_bytes.join(in_words, "doc_id", "left").fillna(0, "n_repeated_words")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

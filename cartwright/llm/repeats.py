@@ -10,6 +10,9 @@ Segments are thinned out first, without losing a match. One whose anchor occurs
 nothing to meet. Copies of a segment, known by a 128-bit digest, repeat as a whole and are indexed
 once. If an anchor still has too many segments, those are cut again by longer substrings. Within a
 shard each anchor is spelled as a short dictionary number, which saves most of the passes.
+
+Repeats of a given number of words are found in the same way, once every word has been respelled as
+a code of fixed length.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,17 +28,22 @@ from pyspark.sql import functions as F
 from cartwright.llm.anchors import SEGMENT_SCHEMA, Anchors
 from cartwright.llm.collection_bwt import build_suffix_index
 from cartwright.llm.corpus import bytes_of
+from cartwright.llm.gram_tables import word_keys
 from cartwright.llm.spans import merge_spans
 from cartwright.operators.joins import salted_lookup
 from cartwright.session import shuffle_partitions
 from cartwright.sources.files import as_uri
 from cartwright.sources.scratch import materialize, release, scratch_folder
 
-SHARD_SEGMENTS = 1000
+SHARD_SEGMENTS = 8000
 MAX_ANCHOR_SEGMENTS = 5000
 
 _MAX_SLACK = 100
 
+# A word's code has two bytes. They stay below the values that UTF-8 lacks, which the index needs.
+_CODE_BYTES = 2
+_CODE_VALUES = 0xF5
+
 # The checksum keeps apart different texts that were given the same id.
 _TEXT = ["doc_id", "checksum"]
 _RANGE = [*_TEXT, "start", "end"]
@@ -58,16 +66,9 @@ def remove_repeats(
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     texts = bytes_of(docs).withColumn("checksum", F.crc32("text"))
-    passages = texts.withColumn("base", F.lit(0).cast("long"))
-    slack, found = min(min_bytes // 4, _MAX_SLACK), []
-    while not found or not passages.isEmpty():
-        ranges, passages = _search(passages, Anchors(min_bytes, slack), max_anchor_segments)
-        found.append(ranges)
-        slack //= 10
-
-    spans = merge_spans(reduce(DataFrame.union, found), _TEXT)
+    anchors = Anchors(min_bytes, min(min_bytes // 4, _MAX_SLACK))
     return (
-        texts.join(spans, _TEXT, "left")
+        texts.join(_repeated_spans(texts, anchors, max_anchor_segments), _TEXT, "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
         .select(
             "doc_id",
@@ -78,13 +79,65 @@ def remove_repeats(
     )
 
 
+def find_repeated_words(
+    docs: DataFrame, min_words: int = 51, max_anchor_segments: int = MAX_ANCHOR_SEGMENTS
+) -> DataFrame:
+    """Per ``doc_id`` that has any: the ``spans`` of words, counted from 0, in repeated passages.
+
+    A word is in one if it lies among ``min_words`` consecutive words that also start anywhere
+    else. Words stand between ASCII white space, and spacing and the case of A to Z are ignored. So
+    this also finds passages that were wrapped anew, or whose words are too short to fill a window
+    of bytes. A repeated row is a copy, and different texts under one id have their spans pooled.
+
+    No repeat is missed. But two words share a code once in 60,000 times, which may make a passage
+    seem a word longer than it is.
+    """
+    if min_words < 10:
+        raise ValueError("min_words must be at least 10, or codes would repeat by chance")
+    coded = materialize(
+        bytes_of(docs)
+        .mapInArrow(_as_word_codes, "doc_id long, text binary")
+        .withColumn("checksum", F.crc32("text"))
+    )
+    window = _CODE_BYTES * min_words
+    anchors = Anchors(window, min(window // 2, _MAX_SLACK))
+    spans = _repeated_spans(coded, anchors, max_anchor_segments)
+    release(coded)
+    whole_words = spans.select("doc_id", F.inline("spans")).withColumns(
+        {"start": F.ceil(F.col("start") / _CODE_BYTES), "end": F.floor(F.col("end") / _CODE_BYTES)}
+    )
+    return merge_spans(whole_words.where(F.col("end") - F.col("start") >= min_words), ["doc_id"])
+
+
+def _as_word_codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        halves = (word_keys(text.as_py())[:-1].view(np.uint32) for text in batch["text"])
+        codes = [(of_text % _CODE_VALUES).astype(np.uint8).tobytes() for of_text in halves]
+        yield batch.set_column(1, "text", pa.array(codes, pa.binary()))
+
+
+def _repeated_spans(texts: DataFrame, anchors: Anchors, max_anchor_segments: int) -> DataFrame:
+    """The ``spans`` that repeated windows cover, stored, for each text that has any."""
+    passages, found, fetches = texts.withColumn("base", F.lit(0).cast("long")), [], []
+    while not found or not passages.isEmpty():
+        ranges, fetched = _search(passages, anchors, max_anchor_segments)
+        found.append(ranges)
+        fetches.append(fetched)
+        passages = fetched.where("crowded").drop("anchor", "crowded")
+        anchors = Anchors(anchors.window, anchors.slack // 10)
+    spans = materialize(merge_spans(reduce(DataFrame.union, found), _TEXT))
+    release(*found, *fetches)
+    return spans
+
+
 def _search(
     passages: DataFrame, anchors: Anchors, max_anchor_segments: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The repeated ranges that are found with these anchors, and what is left to search.
+    """The repeated ranges that are found with these anchors, and the segments that share one.
 
-    A passage is the part of a text that starts at byte ``base``. Left over, as passages, are the
-    segments of the anchors that have too many for one shard. With no slack there are none.
+    A passage is the part of a text that starts at byte ``base``, and segments are passages too.
+    Those of an anchor with too many for one shard are ``crowded``, and are left to search. With no
+    slack there are none. Both results are stored.
     """
     spark = passages.sparkSession
     segments = materialize(passages.mapInArrow(anchors.cut, SEGMENT_SCHEMA))
@@ -120,7 +173,7 @@ def _search(
     copied = salted_lookup(candidates, variants.where("has_copies"), _VARIANT, "semi")
     ranges = materialize(matched.union(copied.select(*_RANGE)))
     release(candidates, variants)
-    return ranges, fetched.where("crowded").drop("anchor", "crowded")
+    return ranges, fetched
 
 
 def _index_shards(

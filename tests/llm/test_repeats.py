@@ -2,12 +2,12 @@
 
 import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
-from cartwright.llm.collection_bwt import build_suffix_index
-from cartwright.llm.repeats import remove_repeats
+from cartwright.llm.collection_bwt import arrow_uri, build_suffix_index
+from cartwright.llm.repeats import find_repeated_words, remove_repeats
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, prose, runs_of
 
@@ -24,6 +24,17 @@ def brute_force(rows: list[tuple], window: int) -> list[tuple]:
     return sorted(results)
 
 
+def brute_force_words(rows: list[tuple], window: int) -> list[tuple]:
+    texts = [(n, tuple((text or "").encode().lower().split())) for n, text in rows if n is not None]
+    counts = Counter(words[i : i + window] for _, words in texts for i in range(len(words)))
+    repeated = defaultdict(set)
+    for doc_id, words in texts:
+        for i in range(len(words) - window + 1):
+            if counts[words[i : i + window]] > 1:
+                repeated[doc_id].update(range(i, i + window))
+    return sorted((doc_id, runs_of(places)) for doc_id, places in repeated.items())
+
+
 @pytest.mark.parametrize("block_rows", [1, 5, 1000])
 def test_the_index_lists_all_suffixes_in_order_with_their_common_prefixes(tmp_path, block_rows):
     dice = random.Random(block_rows)
@@ -70,5 +81,29 @@ def test_dense_repeats_and_crowded_anchors_lose_no_match(spark, window, max_anch
     assert rows_of(result) == brute_force(rows, window)
 
 
+def test_passages_of_over_fifty_words_are_found_however_few_their_bytes(spark):
+    fifty_one, fifty, long = prose(1, 51), prose(2, 50), prose(3, 40_000)
+    assert len(fifty_one.encode()) < 400
+    texts = [
+        f"first {fifty_one} last",
+        f"in other words {fifty_one}".replace(" ", " \n").replace("k", "K"),
+        *(f"{mark} {fifty} {mark}" for mark in "<>"),
+        *(f"{prose(10 + n, 30)} [{n}] {prose(4, 60)} [{n}] {prose(20 + n, 30)}" for n in range(8)),
+        *["a " * 51, "b " * 52, long, long[55_000:70_000], "", None],
+    ]
+    repeated = (50, prose(6, 100))
+    rows = [*enumerate(texts), repeated, repeated, (50, prose(7, 100)), (None, "a " * 51)]
+    found = rows_of(find_repeated_words(documents(spark, rows), max_anchor_segments=4))
+    assert found == brute_force_words(rows, 51)
+    assert found[:3] == [(0, [(1, 52)]), (1, [(3, 54)]), (4, [(31, 91)])]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+    assert find_repeated_words(documents(spark, [])).collect() == []
+
+
+def test_hadoop_schemes_are_translated_for_the_index_files():
+    assert arrow_uri("s3a://bucket/a:b") == arrow_uri("s3n://bucket/a:b") == "s3://bucket/a:b"
+    for location in ("hdfs://host:8020/scratch", "file:/scratch", "/scratch/s3a:b", "s3a"):
+        assert arrow_uri(location) == location
