@@ -7,27 +7,39 @@ the preceding bytes, whose nodes mix their own Krichevsky-Trofimov estimate with
 children. Counts are frozen after training, so each distinct pair of context and byte is priced
 only once. The letters A to Z are read in lower case.
 
-The branches behind each two bytes of context are independent, and are weighted in separate tasks.
-They hold at most 256 ** (depth - 1) counts each. The trunk above them has a fixed size.
+The *branches* behind each three bytes of context are independent, hold at most 65,536 counts each,
+and are weighted in shards. Those that share two bytes hang on one *limb*, whose 255 nodes at most
+are sent to each shard that has any of them. The *trunk* above the limbs has a fixed size.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.llm.gram_tables import MAX_HOT_KEYS, count_keys, sum_weights
-from cartwright.sources.scratch import materialize
+from cartwright.session import shuffle_partitions
+from cartwright.sources.scratch import materialize, release
 
 # This byte is not part of UTF-8. It fills the context before a text, and marks the text's end.
 BOUNDARY = b"\xff"
-BRANCH_DEPTH = 2
+LIMB_DEPTH = 2
+BRANCH_DEPTH = 3
 MAX_DEPTH = 4
+KEYS_PER_SHARD = 2**17
+
+# Hashing fills shards and tasks evenly only if each gets several parts.
+_PARTS_EACH = 4
+
+_NODE_COLUMNS = ["id", "zeros", "ones", "log_weighted"]
+_NODE_SCHEMA = "id long, zeros double, ones double, log_weighted double"
 
 
 class _Nodes(NamedTuple):
@@ -48,38 +60,41 @@ class _Nodes(NamedTuple):
 class ContextTreeModel:
     """A trained model: how often (``n``) each byte followed each ``depth`` bytes (``key``).
 
-    The ``trunk`` has every possible node of depths 1 and 0, each at the place of its id.
+    ``limbs`` has, for each node of depth 2 that was seen, the sums over its children. The ``trunk``
+    has every possible node of depths 1 and 0, each at the place of its id.
     """
 
     depth: int
     counts: DataFrame
+    limbs: DataFrame
     trunk: tuple[_Nodes, _Nodes]
 
 
 def train_context_tree(docs: DataFrame, depth: int = 4) -> ContextTreeModel:
     """Count every byte of every row in its context. With no rows, a byte will cost eight bits."""
-    if not BRANCH_DEPTH <= depth <= MAX_DEPTH:
-        raise ValueError(f"depth must be from {BRANCH_DEPTH} to {MAX_DEPTH}")
+    if not LIMB_DEPTH <= depth <= MAX_DEPTH:
+        raise ValueError(f"depth must be from {LIMB_DEPTH} to {MAX_DEPTH}")
     counts = materialize(count_keys(docs, partial(_byte_keys, depth=depth)))
-    names = ["id", "zeros", "ones", "log_weighted"]
 
-    def branch_tops(branch: pa.Table) -> pa.Table:
-        keys, n = branch["key"].to_numpy(), branch["n"].to_numpy()
+    def branch_tops(shard: pa.Table) -> pa.Table:
+        keys, n = shard["key"].to_numpy(), shard["n"].to_numpy()
         tops = [_climb(keys, n, bit, depth)[0][:4] for bit in range(8)]
-        return pa.table([np.concatenate(column) for column in zip(*tops)], names)
-
-    sums = (
-        _branches(counts)
-        .applyInArrow(branch_tops, "id long, zeros double, ones double, log_weighted double")
-        .groupBy(F.col("id").bitwiseAND(_low_bytes(BRANCH_DEPTH)))
-        .sum(*names[1:])
-        .toArrow()
-    )
+        return pa.table([np.concatenate(column) for column in zip(*tops)], _NODE_COLUMNS)
+
+    def limb_tops(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, _ = _parents(_Nodes(*map(np.asarray, batch.columns)), LIMB_DEPTH)
+            yield pa.record_batch(list(nodes[:4]), _NODE_COLUMNS)
+
+    n_shards = _n_shards(docs.sparkSession, counts.count())
+    shards = counts.groupBy(F.pmod(F.xxhash64(_context("key", BRANCH_DEPTH)), F.lit(n_shards)))
+    limbs = materialize(_sibling_sums(shards.applyInArrow(branch_tops, _NODE_SCHEMA), BRANCH_DEPTH))
+    sums = _sibling_sums(limbs.mapInArrow(limb_tops, _NODE_SCHEMA), LIMB_DEPTH).toArrow()
     ids, *values = (column.to_numpy() for column in sums.columns)
-    dense = np.zeros((len(values), 256**BRANCH_DEPTH))
+    dense = np.zeros((len(values), 256**LIMB_DEPTH))
     dense[:, ids] = values
-    last_byte, _ = _parents(_Nodes(np.arange(256**BRANCH_DEPTH), *dense), depth=1)
-    return ContextTreeModel(depth, counts, (last_byte, _parents(last_byte, depth=0)[0]))
+    last_byte, _ = _parents(_Nodes(np.arange(256**LIMB_DEPTH), *dense), depth=1)
+    return ContextTreeModel(depth, counts, limbs, (last_byte, _parents(last_byte, depth=0)[0]))
 
 
 def code_lengths(
@@ -97,21 +112,30 @@ def code_lengths(
     depth, trunk = model.depth, model.trunk
     keys_of = partial(_byte_keys, depth=depth)
 
-    def price(branch: pa.Table) -> pa.Table:
-        keys, places = np.unique(branch["key"].to_numpy(), return_inverse=True)
-        n, n_trained = (np.bincount(places, branch[name].to_numpy()) for name in ("n", "n_trained"))
+    def price(shard: pa.Table, limbs: pa.Table) -> pa.Table:
+        keys, places = np.unique(shard["key"].to_numpy(), return_inverse=True)
+        n, n_trained = (np.bincount(places, shard[name].to_numpy()) for name in ("n", "n_trained"))
+        # No node has the id 0. This one has seen nothing, and stands in for all such.
+        sums = _Nodes(*(np.append(0, limbs[name].to_numpy()) for name in _NODE_COLUMNS))
+        limb_nodes, _ = _parents(sums, LIMB_DEPTH)
+        limb_index = pd.Index(limb_nodes.ids)
         bits = np.zeros(len(keys))
         for bit in range(8):
             _, chances = _climb(keys, n_trained, bit, depth)
             ids, is_one = _decisions(keys, bit)
+            on_limbs = limb_index.get_indexer(ids & _low_bytes(LIMB_DEPTH + 1)).clip(0)
+            chances = _mixed(limb_nodes, on_limbs, is_one, chances)
             for nodes in trunk:
                 chances = _mixed(nodes, ids % len(nodes.ids), is_one, chances)
             bits -= np.log2(chances)
         return pa.table({"key": keys, "n": n.astype(np.int64), "bits": bits})
 
-    unseen = count_keys(docs.where(F.lit(is_unseen)), keys_of).withColumn("n_trained", F.lit(0))
-    grams = model.counts.withColumn("n_trained", F.col("n")).union(unseen)
-    prices = materialize(_branches(grams).applyInArrow(price, "key long, n long, bits double"))
+    unseen = materialize(count_keys(docs.where(F.lit(is_unseen)), keys_of))
+    trained = model.counts.withColumn("n_trained", F.col("n"))
+    sides = _in_shards(trained.union(unseen.withColumn("n_trained", F.lit(0))), model.limbs)
+    grams, limbs = (side.groupBy("shard") for side in sides)
+    prices = materialize(grams.cogroup(limbs).applyInArrow(price, "key long, n long, bits double"))
+    release(unseen)
     return sum_weights(docs, keys_of, prices, max_hot_keys).select(
         "doc_id",
         (F.col("n_keys") - F.col("n_rows")).alias("n_bytes"),
@@ -130,8 +154,43 @@ def _byte_keys(text: bytes, depth: int) -> np.ndarray:
     return np.ndarray(len(text) + 1, ">i8", padded, strides=1) & _low_bytes(depth + 1)
 
 
-def _branches(grams: DataFrame) -> GroupedData:
-    return grams.groupBy(F.shiftright("key", 8).bitwiseAND(_low_bytes(BRANCH_DEPTH)))
+def _context(column: str, n_bytes: int) -> Column:
+    """The nearest bytes of context in a key or a node's id."""
+    return F.shiftright(column, 8).bitwiseAND(_low_bytes(n_bytes))
+
+
+def _n_shards(spark: SparkSession, n_keys: int) -> int:
+    return max(_PARTS_EACH * shuffle_partitions(spark), math.ceil(n_keys / KEYS_PER_SHARD))
+
+
+def _sibling_sums(nodes: DataFrame, depth: int) -> DataFrame:
+    """The nodes of ``depth``, added up under the ids of their parents."""
+    parent = F.col("id").bitwiseAND(_low_bytes(depth))
+    return nodes.groupBy(parent).sum(*_NODE_COLUMNS[1:]).toDF(*_NODE_COLUMNS)
+
+
+def _in_shards(grams: DataFrame, limbs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both stored tables with a ``shard``, so that every branch is whole and meets its limb.
+
+    A large limb deals its branches out to several lanes, and only its nodes are repeated.
+    """
+    n_keys = grams.count()
+    n_shards = _n_shards(grams.sparkSession, n_keys)
+    grams = grams.withColumn("limb", _context("key", LIMB_DEPTH))
+    n_lanes = F.least(F.ceil(F.count("*") * _PARTS_EACH * n_shards / max(n_keys, 1)), F.lit(256))
+    # One row for each two bytes at most.
+    lanes = F.broadcast(materialize(grams.groupBy("limb").agg(n_lanes.alias("n_lanes"))))
+
+    def shard(lane: Column) -> Column:
+        return F.pmod(F.xxhash64("limb", lane), F.lit(n_shards))
+
+    own_shard = shard(F.pmod(F.xxhash64(_context("key", BRANCH_DEPTH)), "n_lanes"))
+    all_shards = F.array_distinct(F.transform(F.sequence(F.lit(0), F.col("n_lanes") - 1), shard))
+    limbs = limbs.withColumn("limb", _context("id", LIMB_DEPTH)).join(lanes, "limb")
+    return (
+        grams.join(lanes, "limb").select("key", "n", "n_trained", own_shard.alias("shard")),
+        limbs.select(*_NODE_COLUMNS, F.explode(all_shards).alias("shard")),
+    )
 
 
 def _decisions(keys: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,13 +199,14 @@ def _decisions(keys: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _climb(keys: np.ndarray, n: np.ndarray, bit: int, depth: int) -> tuple[_Nodes, np.ndarray]:
-    """Weight a branch from its leaves up; return its top nodes, and its chance for each key's bit.
+    """Weight branches from their leaves up; return their tops, and the chance of each key's bit.
 
-    A key that was never trained has a count of zero, which leaves all nodes as they are.
+    A key that was never trained has a count of zero, which leaves all nodes as they are. In a tree
+    that ends at its limbs, each gets an only child, which changes no chance.
     """
     ids, is_one = _decisions(keys, bit)
     nodes, places, chances = _Nodes(ids, n * (1 - is_one), n * is_one), np.arange(len(keys)), 0.0
-    for level in range(depth, BRANCH_DEPTH - 1, -1):
+    for level in range(max(depth, BRANCH_DEPTH), LIMB_DEPTH, -1):
         nodes, parent_of = _parents(nodes, level)
         places = parent_of[places]
         chances = _mixed(nodes, places, is_one, chances)

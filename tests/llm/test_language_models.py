@@ -34,20 +34,21 @@ def log_weighted(seen: list[tuple[bytes, str]]) -> float:
     return np.logaddexp(own, sum(map(log_weighted, children.values()))) - math.log(2)
 
 
-def test_a_bit_costs_what_it_takes_from_the_weighted_probability_of_the_training_text(spark):
+@pytest.mark.parametrize("depth", [2, 3, 4])
+def test_a_bit_costs_what_it_takes_from_the_weighted_probability_of_the_training_text(spark, depth):
     training = [prose(1, 40), prose(2, 40), "", "KAKA kaka"]
     texts = [training[0], prose(3, 12), "Kaka", "\0😀 unseen", "", None]
     trees = defaultdict(list)
-    for known, context, bit in (step for text in training for step in decisions(text, 3)):
+    for known, context, bit in (step for text in training for step in decisions(text, depth)):
         trees[known].append((context, bit))
 
     def bits_for(text: str | None) -> float:
         return sum(
             log_weighted(trees[known]) - log_weighted([*trees[known], (context, bit)])
-            for known, context, bit in decisions(text, 3)
+            for known, context, bit in decisions(text, depth)
         ) / math.log(2)
 
-    model = train_context_tree(documents(spark, enumerate(training)), depth=3)
+    model = train_context_tree(documents(spark, enumerate(training)), depth)
     docs = documents(spark, enumerate(texts))
     coded = by_id(code_lengths(docs, model, is_unseen=docs.doc_id > 0, max_hot_keys=10))
     assert [coded[n].bits for n in range(6)] == pytest.approx([bits_for(text) for text in texts])
