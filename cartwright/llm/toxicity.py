@@ -101,7 +101,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_chance: float = 0.
 
     A passage has ``start`` and ``end`` in code points, its ``score``, and the ``chance`` that a
     clean text of this length has as high a one. All with a chance up to ``max_chance`` are listed.
-    Weaker ones still add their bit to the document's score.
+    Weaker ones add to the document's score too, and may be significant together. So a text that is
+    more likely toxic than not lists those as well.
 
     Only the text is read, so equal texts tie, and a repeated row gives a repeated result. A text
     without words has no passage, and so the lowest score that the model gives. Nothing is shuffled.
@@ -111,13 +112,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_chance: float = 0.
     def with_chance(passage: Column) -> Column:
         return passage.withField("chance", F.exp(model.law.log_chance(passage.score, n_words)))
 
+    def is_significant(passage: Column) -> Column:
+        return (passage.chance <= max_chance) | (F.col("score") > 0.5)
+
     log_odds = model.intercept + model.slope * model.law.evidence(F.col("passages"), n_words)
-    significant = F.filter(F.transform("passages", with_chance), lambda at: at.chance <= max_chance)
-    return _find_passages(texts_of(docs, F.lit(UNSEEN).alias("label")), model.lexicon).select(
-        "doc_id",
-        "n_words",
-        (1 / (1 + F.exp(-log_odds))).alias("score"),
-        significant.alias("passages"),
+    significant = F.filter(F.transform("passages", with_chance), is_significant)
+    return (
+        _find_passages(texts_of(docs, F.lit(UNSEEN).alias("label")), model.lexicon)
+        # Exploding a single value keeps the optimizer from computing it anew for each passage.
+        .withColumn("score", F.explode(F.array(1 / (1 + F.exp(-log_odds)))))
+        .select("doc_id", "n_words", "score", significant.alias("passages"))
     )
 
 

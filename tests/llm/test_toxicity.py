@@ -128,7 +128,7 @@ def test_passages_law_and_scores_equal_a_plain_version(spark, model):
 
 
 def test_every_passage_of_a_long_text_is_found_and_odd_rows_have_their_results(spark, model):
-    insults = ["Grobnik, zwärf grobniks", "grobnikish zwärfs GROBNIK"]
+    insults = ["Grobnik, zwärf grobniks", "zwärfs grobnikish GROBNIK"]
     long = f"😀 {prose(1, 100_000)} {insults[0]}. {prose(2, 100_000)} {insults[1]}"
     rows = [(1, long), (2, None), (3, ""), (4, "grobnal " * 5), (5, prose(3, 200_000))]
     scored = score_toxicity(documents(spark, [*rows, (3, ""), (None, "x")]), model)
