@@ -111,14 +111,15 @@ def test_a_lock_file_full_of_licence_lines_is_not_multiplied(spark):
 
 def test_the_cosine_is_that_of_tf_idf_vectors_and_a_tie_goes_to_the_first_identifier(spark):
     templates = [("B", "license beta"), ("A", "license alpha")]
-    texts = ["Licence alpha ALPHA new", "beta alpha license"]
+    texts = ["alpha Licence new ALPHA", "beta alpha license", "Licence alpha ALPHA new"]
     noticed = files(spark, [(n, "r", "f", text) for n, text in enumerate(texts)])
     scanned = scan_licenses(noticed, templates, min_cosine=0.1)
     common, rare, twice = math.log(3 / 2), math.log(3), 1 + math.log(2)
     lengths = math.hypot(common, twice * rare, rare) * math.hypot(common, rare)
     cosine = (common**2 + twice * rare**2) / lengths
-    first, tied = rows_of(scanned, "doc_id", "license", "cosine")
+    first, tied, verbatim = rows_of(scanned, "doc_id", "license", "cosine")
     assert first == (0, "A", pytest.approx(cosine)) and tied[1] == "A"
+    assert verbatim == (2, "A", 1.0)
 
 
 def test_every_wording_is_recognised_in_a_comment_and_mere_mentions_are_not(spark):
