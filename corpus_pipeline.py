@@ -15,6 +15,7 @@ from cartwright.llm.quality import classify_quality
 from cartwright.llm.secret_scan import redact_secrets
 from cartwright.llm.simhash import near_duplicate_groups
 from cartwright.llm.tokens import token_pieces
+from cartwright.operators.membership import screen, without_ids
 from cartwright.operators.ranking import top_k
 from cartwright.sources.scratch import materialize, release
 
@@ -22,7 +23,7 @@ from cartwright.sources.scratch import materialize, release
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that read like those labelled as good. Rows without an id go."""
     verdicts = classify_quality(docs, read_trusted_ids(spark, sf_dir))
-    return _among(docs, verdicts.where("keep"))
+    return _without(docs, verdicts.where("NOT keep"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,17 +31,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Of rows that share that id, one with the first text in sort order stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words=3, max_distance=2)
-    kept = _among(docs, groups.where("doc_id = component_id"))
-    rows = kept.select("doc_id", F.struct("*").alias("row"))
-    return top_k(rows, ["doc_id"], ["row.text"], 1, "rank").select("row.*")
+    losing_rows = materialize(
+        near_duplicate_groups(docs, shingle_words=3, max_distance=2)
+        .groupBy("doc_id")
+        .agg(F.expr("bool_or(doc_id = component_id) AS stays"), F.count("*").alias("n_rows"))
+        .where("NOT stays OR n_rows > 1")
+    )
+    suspects, others = screen(_with_ids(docs), losing_rows, "doc_id")
+    rows = suspects.select("doc_id", F.struct("*").alias("row"))
+    kept = rows.join(losing_rows.where("NOT stays"), "doc_id", "anti")
+    return others.union(top_k(kept, ["doc_id"], ["row.text"], 1, "rank").select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that share no ten words with a benchmark item. Rows without an id go."""
     items = read_corpus_table(spark, sf_dir, "benchmark")
     overlap = find_benchmark_overlap(docs, items, window_words=10)
-    return _among(docs, overlap.where(F.size("spans") == 0))
+    return _without(docs, overlap.where(F.size("spans") > 0))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,6 +79,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    ids = chosen.select(F.col("doc_id").alias("chosen_id"))
-    return docs.join(ids, docs["doc_id"] == ids["chosen_id"], "semi")
+def _with_ids(docs: DataFrame) -> DataFrame:
+    return docs.where(F.col("doc_id").isNotNull())
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Most documents stay, so only those that may have been rejected are shuffled."""
+    return without_ids(_with_ids(docs), materialize(rejected.select("doc_id")), "doc_id")
