@@ -5,19 +5,25 @@ but the last return rows of their input with its columns, whatever else they are
 text counts as an empty one, and no documents in gives no rows out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwright.functions.columns import sum_or_zero
 from cartwright.llm.corpus import read_corpus_table, read_documents, read_trusted_ids
 from cartwright.llm.decontamination import find_benchmark_overlap
-from cartwright.llm.packing import pack_pieces
+from cartwright.llm.packing import assemble_sequences, pack_pieces
 from cartwright.llm.quality import classify_quality
 from cartwright.llm.secret_scan import redact_secrets
 from cartwright.llm.simhash import near_duplicate_groups
-from cartwright.llm.tokens import token_pieces
+from cartwright.llm.tokens import ID_TYPE, token_pieces
+from cartwright.operators.checks import DataQualityError
 from cartwright.operators.membership import screen, without_ids
 from cartwright.operators.ranking import top_k
-from cartwright.sources.scratch import materialize, release
+from cartwright.session import build_session
+from cartwright.sources.files import list_names
+from cartwright.sources.scratch import materialize, own_intermediates, release
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,14 +75,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each reading its predecessor's Parquet output."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, each reading its predecessor's Parquet output.
+
+    The result says where each piece goes. To obtain the training data itself, name a new or empty
+    ``output_dir``. It receives the cleaned ``documents``, these ``placements``, and the
+    ``sequences`` of token ids that ``assemble_sequences`` makes of the two.
+    """
+    if output_dir and list_names(spark, output_dir):
+        raise FileExistsError(f"{output_dir} is not empty")
+    *cleaning, (_, pack) = STAGES
     docs = read_documents(spark, sf_dir)
-    for number, (_, stage) in enumerate(STAGES):
+    for number, (_, stage) in enumerate(cleaning):
         previous, docs = docs, materialize(stage(spark, docs, sf_dir))
         if number:
             release(previous)
-    return docs
+    placed = materialize(pack(spark, docs, sf_dir))
+    if output_dir:
+        _deliver(docs, placed, output_dir)
+    release(docs)
+    return placed
+
+
+def main() -> None:
+    """The command line's entry point."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--input", required=True, help="folder that holds the corpus tables")
+    parser.add_argument("--output", required=True, help="new or empty folder for the results")
+    arguments = parser.parse_args()
+    with build_session("cartwright corpus pipeline") as spark, own_intermediates(spark):
+        run(spark, arguments.input, arguments.output)
 
 
 def _with_ids(docs: DataFrame) -> DataFrame:
@@ -86,3 +114,20 @@ def _with_ids(docs: DataFrame) -> DataFrame:
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Most documents stay, so only those that may have been rejected are shuffled."""
     return without_ids(_with_ids(docs), materialize(rejected.select("doc_id")), "doc_id")
+
+
+def _deliver(docs: DataFrame, placed: DataFrame, output_dir: str) -> None:
+    """Store the three tables, and fail unless the stored sequences hold every placed token."""
+    docs.write.parquet(f"{output_dir}/documents")
+    placed.write.parquet(f"{output_dir}/placements")
+    assemble_sequences(token_pieces(docs), placed).write.parquet(f"{output_dir}/sequences")
+
+    stored = docs.sparkSession.read.parquet(f"{output_dir}/sequences")
+    n_stored = stored.agg(sum_or_zero(F.octet_length("ids"))).first()[0] // ID_TYPE.itemsize
+    n_placed = placed.agg(sum_or_zero("length")).first()[0]
+    if n_stored != n_placed:
+        raise DataQualityError(f"{n_placed} tokens were placed, but {n_stored} are stored")
+
+
+if __name__ == "__main__":
+    main()
