@@ -15,6 +15,7 @@ from tests.comparing import rows_of
 from tests.llm.corpora import documents, prose
 
 CLEAN = [prose(seed, 120) for seed in range(60)]
+KEPT = [*CLEAN, f"{prose(101, 300)} [REDACTED]"]
 BENCHMARK_ITEM = prose(100, 15)
 
 
@@ -42,14 +43,42 @@ def data_dir(tmp_path_factory):
     return str(folder)
 
 
-def test_junk_copies_and_leaks_go_and_the_rest_is_packed_without_its_secrets(spark, data_dir):
-    tokenizer = Tokenizer.from_file(default_tokenizer_path())
-    kept = tokenizer.encode_batch([*CLEAN, f"{prose(101, 300)} [REDACTED]"])
+@pytest.fixture(scope="module")
+def delivery(spark, data_dir, tmp_path_factory):
+    """What a run returns, and the folder that it has filled."""
+    folder = tmp_path_factory.mktemp("delivery")
+    return corpus_pipeline.run(spark, data_dir, str(folder)), folder
+
+
+def test_junk_copies_and_leaks_go_and_the_rest_is_packed_without_its_secrets(delivery):
+    kept = Tokenizer.from_file(default_tokenizer_path()).encode_batch(KEPT)
     checksums = [zlib.crc32(np.array([*encoding.ids, 0], ID_TYPE)) for encoding in kept]
-    packed = corpus_pipeline.run(spark, data_dir)
+    packed, _ = delivery
     assert rows_of(packed, "doc_id", "ids_crc32") == list(enumerate(checksums))
 
 
+def test_the_stored_sequences_decode_to_the_stored_documents(delivery):
+    packed, folder = delivery
+    docs, placements, sequences = (
+        pq.read_table(folder / name).to_pylist()
+        for name in ("documents", "placements", "sequences")
+    )
+    assert sorted((doc["doc_id"], doc["text"]) for doc in docs) == list(enumerate(KEPT))
+    assert sorted(tuple(piece.values()) for piece in placements) == rows_of(packed)
+
+    tokenizer = Tokenizer.from_file(default_tokenizer_path())
+    ids_of = {row["sequence_id"]: np.frombuffer(row["ids"], ID_TYPE) for row in sequences}
+    for piece in placements:
+        ids = ids_of[piece["sequence_id"]][piece["offset"] :][: piece["length"]]
+        assert zlib.crc32(ids) == piece["ids_crc32"]
+        assert tokenizer.decode(ids[:-1].tolist()) == KEPT[piece["doc_id"]]
+
+
+def test_an_output_folder_that_holds_anything_is_refused(spark, data_dir):
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, data_dir, data_dir)
+
+
 @pytest.mark.parametrize(
     ("name", "kept_ids"),
     [
