@@ -90,7 +90,7 @@ def _pairs_by_narrowing(bulk: DataFrame, min_baskets: int) -> DataFrame:
     nowhere = nowhere.withColumns({"at": F.lit(0), "size": F.lit(0)})
     visits = _longer_venues(nowhere, bulk, min_baskets)
     size, settled = F.col("size"), []
-    is_crowded = (size > MAX_VENUE_SIZE) & (F.col("n_onward") < size * size / 2)
+    is_crowded = (size > MAX_VENUE_SIZE) & (F.col("n_onward") < size * (size - 1))
     for n_wanted in range(min_baskets - 1, 0, -1):
         crowded = visits.where(is_crowded)
         if crowded.isEmpty():
