@@ -36,6 +36,9 @@ _CHOICES = [
     ],
 ]
 
+# The shorter text is always cut at its own borders.
+_UNSHIFTED = [[choice for choice in choices if choice[2:] == [0, 0]] for choices in _CHOICES]
+
 
 def close_texts(texts: DataFrame, chars_per_edit: int = 1) -> DataFrame:
     """Each pair of ids ``a`` < ``b`` whose texts are close, with their ``distance``.
@@ -67,14 +70,15 @@ def candidate_pairs(texts: DataFrame, chars_per_edit: int) -> DataFrame:
 
     meetings = []
     while True:
-        probes, entries = _keyed(probes), _keyed(entries)
+        probes, entries = _keyed(probes, _CHOICES), _keyed(entries, _UNSHIFTED)
         divisible = entries.where(F.length("text") > F.col("edits")).groupBy("key").count()
         crowded = materialize(divisible.where(F.col("count") > MAX_TEXTS_PER_KEY).select("key"))
         if crowded.isEmpty():
             return reduce(DataFrame.union, meetings, _meetings(probes, entries))
         meetings.append(_meetings(probes, lookup(entries, crowded, "key", "anti")))
-        probes = materialize(lookup(probes, crowded, "key", "semi"))
-        entries = materialize(lookup(entries, crowded, "key", "semi"))
+        # Adjacent free chunks give the same row at several shifts, and such copies would multiply.
+        probes = materialize(lookup(probes, crowded, "key", "semi").distinct())
+        entries = materialize(lookup(entries, crowded, "key", "semi").distinct())
 
 
 def _allowed_edits(length: Column, chars_per_edit: int) -> Column:
@@ -90,12 +94,12 @@ def _meetings(probes: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _keyed(texts: DataFrame) -> DataFrame:
+def _keyed(texts: DataFrame, choices_by_edits: list) -> DataFrame:
     """For each choice of free chunks: those as the ``text``, and the rest hashed into the ``key``.
 
     ``growth`` is by how much a text is longer than its partners, or null while that is open.
     """
-    choices = F.from_json(F.lit(str(_CHOICES)), "array<array<array<int>>>")
+    choices = F.from_json(F.lit(str(choices_by_edits)), "array<array<array<int>>>")
     first, second, first_growth, second_growth = (F.col("choice")[n] for n in range(4))
     growth = first_growth + second_growth
     shorter = F.col("length") - growth
