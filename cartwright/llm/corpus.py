@@ -1,7 +1,5 @@
 """The corpus tables, and the view of a document that all operators share."""
 
-import string
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,8 +46,3 @@ def texts_of(docs: DataFrame, *others: ColumnOrName) -> DataFrame:
 def bytes_of(docs: DataFrame) -> DataFrame:
     """``texts_of`` with each text as its UTF-8 bytes."""
     return texts_of(docs).withColumn("text", F.col("text").cast("binary"))
-
-
-def lower_ascii(text: ColumnOrName) -> Column:
-    """Lower-case A to Z only, which is the same in every locale and Unicode version."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -5,18 +5,24 @@ See Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detec
 Each window of a benchmark item is a set of word shingles, each with its offset. A stretch of a
 document that holds ``needed`` of a window's ``n`` shingles must hold one of any ``n - needed + 1``
 of them. Only that prefix is joined, and it is made of the shingles that are rarest in the corpus.
+
+The corpus is cut into words once, to count those shingles and to note which documents hold them.
+Only documents that hold a prefix shingle are read a second time, to verify their matches.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwright.llm.corpus import lower_ascii, text_or_empty, texts_of
+from cartwright.llm.corpus import text_or_empty, texts_of
 from cartwright.llm.spans import merge_spans
 from cartwright.operators.joins import lookup, salted_lookup
-from cartwright.sources.scratch import materialize
+from cartwright.operators.membership import screen
+from cartwright.sources.scratch import materialize, release
 
-# Digits, ASCII letters and all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What stands between words: all of ASCII but its letters and digits.
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 
 # Shingles are screened by a Bloom filter of at most this many rows before any is shuffled.
 _FILTER_ROWS = 2**20
@@ -45,21 +51,26 @@ def find_benchmark_overlap(
     windows = materialize(_windows(items, window_words))
     shingles = materialize(_window_shingles(windows, shingle_words, min_containment))
     sizes = sorted(size for (size,) in shingles.select("size").distinct().collect())
-    in_docs = _document_shingles(docs, sizes or [shingle_words])
-
-    frequencies = _screened(in_docs, shingles).where("passes").groupBy("key").count()
-    prefixes = materialize(_prefixes(shingles, frequencies))
+    sizes = sizes or [shingle_words]
 
-    # A probe carries the few words around it, so that verifying needs no join to the whole text.
     # Each document's first word is stored as well, for the sake of its word count.
-    first = F.greatest(F.col("position") - (window_words - 1), F.lit(0))
-    around = F.when(F.col("passes"), F.slice("words", first + 1, 2 * window_words - 1))
-    probes = materialize(
-        _screened(in_docs, prefixes)
+    sightings = materialize(
+        _screened(_document_shingles(texts_of(docs), sizes), shingles)
         .where("passes OR coalesce(position, 0) = 0")
-        .select("doc_id", "n_words", "position", "key", first.alias("first"), around.alias("near"))
+        .select("doc_id", "n_words", "key", "passes")
+    )
+    prefixes = materialize(_prefixes(shingles, sightings.where("passes").groupBy("key").count()))
+    catalogue = materialize(
+        _screened(sightings, prefixes)
+        .groupBy("doc_id")
+        .agg(F.max("n_words").cast("long").alias("n_words"), F.bool_or("passes").alias("suspect"))
     )
-    hits = materialize(_verified(probes.where("near IS NOT NULL"), prefixes))
+    release(shingles, sightings)
+
+    suspects, _ = screen(texts_of(docs), catalogue.where("suspect"), "doc_id")
+    probes = materialize(_probes(_document_shingles(suspects, sizes), prefixes, window_words))
+    hits = materialize(_verified(probes, prefixes))
+    release(prefixes, probes)
 
     found_items = (
         lookup(hits.select("doc_id", "window").distinct(), windows, "window", "inner")
@@ -67,8 +78,7 @@ def find_benchmark_overlap(
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     return (
-        probes.groupBy("doc_id")
-        .agg(F.max("n_words").cast("long").alias("n_words"))
+        catalogue.drop("suspect")
         .join(merge_spans(hits, ["doc_id"]), "doc_id", "left")
         .join(found_items, "doc_id", "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
@@ -76,7 +86,10 @@ def find_benchmark_overlap(
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(lower_ascii(text), F.lit(WORD), 0)
+    """One substitution lowers A to Z and blanks the separators, which spares a pattern search."""
+    blanks = " " * len(_SEPARATORS)
+    plain = F.translate(text, string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + blanks)
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def _shingle_key(words: str, position: str, size: int) -> Column:
@@ -108,12 +121,11 @@ def _window_shingles(windows: DataFrame, shingle_words: int, min_containment: fl
     )
 
 
-def _document_shingles(docs: DataFrame, sizes: list[int]) -> DataFrame:
+def _document_shingles(texts: DataFrame, sizes: list[int]) -> DataFrame:
     """A row per word and shingle size. A document without words has rows with no position."""
     keys = [_shingle_key("words", "position", size) for size in sizes]
     return (
-        texts_of(docs)
-        .select("doc_id", _words(F.col("text")).alias("words"))
+        texts.select("doc_id", _words(F.col("text")).alias("words"))
         .select("*", F.posexplode_outer("words").alias("position", "word"))
         .withColumn("n_words", F.size("words"))
         .withColumn("key", F.explode(F.array(*keys)) if len(keys) > 1 else keys[0])
@@ -143,6 +155,17 @@ def _prefixes(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
     )
 
 
+def _probes(shingles: DataFrame, prefixes: DataFrame, window_words: int) -> DataFrame:
+    """Shingles that may be in a prefix, with the words ``near`` them, so no whole text is joined."""
+    return (
+        _screened(shingles, prefixes)
+        .where("passes")
+        .withColumn("first", F.greatest(F.col("position") - (window_words - 1), F.lit(0)))
+        .withColumn("near", F.slice("words", F.col("first") + 1, 2 * window_words - 1))
+        .select("doc_id", "n_words", "position", "key", "first", "near")
+    )
+
+
 def _verified(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Lay each window where its prefix shingle was seen, and keep it if it fits and matches."""
     length = F.size("window")

@@ -5,11 +5,14 @@ import re
 
 import pytest
 
-from cartwright.llm.decontamination import WORD, find_benchmark_overlap
+from cartwright.llm.decontamination import find_benchmark_overlap
 from cartwright.llm.queries import BENCHMARK_OVERLAP_SQL, benchmark_decontamination
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.llm.corpora import documents, prose, runs_of
 
+# Digits, ASCII letters in lower case, and all characters beyond ASCII.
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(WORD, (text or "").encode().lower().decode())
@@ -69,6 +72,20 @@ def test_the_prefix_loses_no_match_when_all_shingles_are_common(spark, min_conta
     assert found == brute_force(texts, items, min_containment)
 
 
+def test_only_ascii_parts_words_and_only_ascii_is_lowered(spark):
+    characters = [*map(chr, range(256)), "\u2003", "\u212a", "\U0001f600"]
+    texts = [f"{character}Left{character}right{character}" for character in characters]
+    items = [(1, "left right"), (2, "kleftkrightk"), (3, "éleftérighté")]
+    assert overlap(spark, list(enumerate(texts)), items) == brute_force(texts, items, 1.0)
+
+
+def test_texts_under_one_id_are_pooled_but_never_run_together(spark):
+    item = [f"w{n}" for n in range(10)]
+    halves = [" ".join(item[:7] + ["x"] * 3), " ".join(["x"] * 3 + item[3:])]
+    rows = [*((1, half) for half in halves), (2, " ".join(item)), (2, "clean " * 30)]
+    assert overlap(spark, rows, [(7, " ".join(item))]) == [(1, 10, [], []), (2, 30, [(0, 10)], [7])]
+
+
 def test_empty_tables_match_nothing(spark):
     assert overlap(spark, [(1, "word " * 200_000)], []) == [(1, 200_000, [], [])]
     assert overlap(spark, [], [(1, "word")]) == []
