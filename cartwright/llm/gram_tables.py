@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cartwright.llm.corpus import bytes_of
+from cartwright.llm.word_arrays import distinct_pairs
 
 KeysOf = Callable[[bytes], np.ndarray]
 
@@ -51,8 +52,8 @@ def sum_weights(
     double in all other columns. A key that it lacks weighs nothing.
 
     The most frequent keys, ``max_hot_keys`` at most, would swamp their shards, so they are
-    looked up where the text is. All other keys are joined to the sharded table, after a Bloom
-    filter of 8 MiB has held back most of those that it lacks.
+    looked up where the text is. All other keys are joined to the sharded table, once per document
+    however often it repeats them. A Bloom filter of 8 MiB holds back most that the table lacks.
     """
     weights = [column for column in table.columns if column not in ("key", "n")]
     is_hot = among_most_frequent(table, max_hot_keys)
@@ -68,30 +69,39 @@ def sum_weights(
     types = ["long"] * 3 + ["double"] * len(weights)
 
     def look_up_hot_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Yield a row of sums per document, and a row without sums for each key that is left."""
+        """Yield a row of sums per document, and a row without sums for each key that is left.
+
+        Either kind of row stands for ``n_keys`` of the document's keys.
+        """
         hot_keys, hot_weights, bloom_filter = shared.value
         index = pd.Index(hot_keys)
         for ids, sizes, keys in _key_groups(batches, keys_of, KEYS_PER_LOOKUP):
             owners = np.repeat(np.arange(len(ids)), sizes)
             places = index.get_indexer(keys)
             sums = [np.bincount(owners, values[places], len(ids)) for values in hot_weights]
-            # The id stands in for a key, to spread these rows evenly over the join.
-            totals = pa.record_batch([ids, ids, sizes, *sums], names)
-            yield totals
-
             left = np.flatnonzero(places < 0)
             left = left[_may_contain(bloom_filter, keys[left])]
-            blanks = [pa.nulls(len(left), column.type) for column in totals.columns[2:]]
-            yield pa.record_batch([ids[owners[left]], keys[left], *blanks], names)
+            n_settled = sizes - np.bincount(owners[left], minlength=len(ids))
+            # The id stands in for a key, to spread these rows evenly over the join.
+            yield pa.record_batch([ids, ids, n_settled, *sums], names)
+
+            codes, cold_keys = pd.factorize(keys[left])
+            users, codes, n_uses = distinct_pairs(owners[left], codes)
+            blanks = [pa.nulls(len(codes), pa.float64())] * len(weights)
+            yield pa.record_batch([ids[users], cold_keys[codes], n_uses, *blanks], names)
+
+    def total(weight: str) -> Column:
+        of_row = F.coalesce(f"hot_{weight}", F.col("n_keys") * F.col(weight), F.lit(0.0))
+        return F.sum(of_row).alias(weight)
 
     rows = bytes_of(docs).mapInArrow(look_up_hot_keys, ", ".join(map(" ".join, zip(names, types))))
     return (
         rows.join(table.where(~is_hot).drop("n"), "key", "left")
         .groupBy("doc_id")
         .agg(
-            F.count("n_keys").alias("n_rows"),
+            F.count(f"hot_{weights[0]}").alias("n_rows"),
             F.sum("n_keys").alias("n_keys"),
-            *(F.sum(F.coalesce(f"hot_{name}", name, F.lit(0.0))).alias(name) for name in weights),
+            *map(total, weights),
         )
     )
 
