@@ -156,7 +156,7 @@ def _prefixes(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
 
 
 def _probes(shingles: DataFrame, prefixes: DataFrame, window_words: int) -> DataFrame:
-    """Shingles that may be in a prefix, with the words ``near`` them, so no whole text is joined."""
+    """Shingles that may be in a prefix, with the words ``near`` them, so no text is joined."""
     return (
         _screened(shingles, prefixes)
         .where("passes")
