@@ -3,12 +3,16 @@
 Random jumps and the score of nodes without links are both spread evenly, so the ranks are
 proportional to the solution of ``x = 1 + damping * (what x sends along the links)``. Iterating
 that equation needs no global sum between steps, and several steps run as one Spark query.
+
+The nodes are dealt into lanes by hash, and each link stays in its target's lane. In a step, a lane
+sends every other one a parcel: an array of the ranks that the links over there need. Which rank
+goes into which slot is worked out once, so a step shuffles no ids, and at most one number a link.
 """
 
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.operators.joins import lookup
@@ -17,15 +21,13 @@ from cartwright.sources.scratch import materialize, release
 
 STEPS_PER_PASS = 8
 
-# A step sends ten rows of about 60 bytes per node, so a broadcast stays below about 120 MB.
+# Up to this many nodes are broadcast, once, to find the share and the slot of each link.
 MAX_BROADCAST_NODES = 200_000
 
-# A source's links are dealt into lanes of about this many, each of which may go to another task.
+# A lane holds up to about this many links. Those into a node that has more are added up in their
+# sources' lanes, so that no task gets them all.
 LINKS_PER_LANE = 100_000
 
-# The lane of the one link by which each node hands its earlier ranks on to itself.
-_HISTORY_LANE = -1
-
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """The ``score`` of every ``node`` in ``links``; the scores add up to 1.
@@ -33,32 +35,32 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     ``links`` has ``source``, ``target`` and ``weight``. A link of weight 0 only declares its
     nodes. Iteration ends when a step changes no score by more than ``tolerance`` of itself.
     """
-    shares = materialize(_link_shares(links, damping))
-    nodes = shares.where(F.col("lane") == _HISTORY_LANE)
-    can_broadcast = nodes.count() <= MAX_BROADCAST_NODES
-    # The links are shuffled once. If an executor is lost, its cached part is read again.
-    keys = ["target"] if can_broadcast else ["source", "lane"]
-    n_partitions = shuffle_partitions(links.sparkSession)
-    arranged = shares.repartition(n_partitions, *keys).sortWithinPartitions(*keys).persist()
+    n_lanes = max(shuffle_partitions(links.sparkSession), links.count() // LINKS_PER_LANE)
+    nodes = materialize(_placed_nodes(links, n_lanes))
+    shares = materialize(_link_shares(links, nodes, n_lanes, damping))
+    # The links are arranged once. If an executor is lost, its cached part is read again.
+    arranged, routes = _incoming_links(shares, nodes).persist(), _routes(shares).persist()
     try:
         arranged.count()
-        start = nodes.select(F.col("source").alias("node"), "n_lanes", F.lit(1.0).alias("rank"))
-        ranks = _converge(arranged, start, can_broadcast, damping, tolerance)
+        routes.count()
+        start = nodes.select("lane", "node", F.lit(1.0).alias("rank"))
+        ranks = _converge(arranged, routes, start, damping, tolerance)
     finally:
         arranged.unpersist()
-    release(shares)
+        routes.unpersist()
+    release(nodes, shares)
     total = ranks.agg(F.sum("rank")).scalar()
     return ranks.select("node", (F.col("rank") / total).alias("score"))
 
 
 def _converge(
-    links: DataFrame, ranks: DataFrame, can_broadcast: bool, damping: float, tolerance: float
+    links: DataFrame, routes: DataFrame, ranks: DataFrame, damping: float, tolerance: float
 ) -> DataFrame:
     spent = []
     guaranteed = float("inf")
     extrapolate = True
     while True:
-        iterates = materialize(_iterate(links, ranks, can_broadcast))
+        iterates = materialize(_iterate(links, routes, ranks))
         release(*spent)
         spent = [iterates]
         change, relative_change, products = _measure(iterates)
@@ -71,63 +73,125 @@ def _converge(
         if extrapolate:
             blend = zip(iterates.columns[-STEPS_PER_PASS:], _blend_weights(products))
             rank = F.greatest(sum(F.col(name) * weight for name, weight in blend), F.lit(1.0))
-        ranks = iterates.select("node", "n_lanes", rank.alias("rank"))
+        ranks = iterates.select("lane", "node", rank.alias("rank"))
         if relative_change <= tolerance:
             return ranks
 
 
-def _link_shares(links: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of its source's rank that each link passes on, and the link's ``lane``.
+def _lane_of(node: str, n_lanes: int) -> Column:
+    return F.pmod(F.xxhash64(node), n_lanes).cast("int")
 
-    Every node has two links to itself, which also tell its ``n_lanes``. One adds the ``jump``
-    that each step gives it, and the other carries its history.
-    """
-    self_links = links.select(F.explode(F.array("source", "target")).alias("source")).withColumns(
-        {"target": F.col("source"), "weight": F.lit(0)}
-    )
-    weights = links.unionByName(self_links).groupBy("source", "target").agg(
-        F.sum("weight").alias("weight")
+
+def _dealt(rows: DataFrame, lane: str = "lane") -> DataFrame:
+    return rows.repartition(shuffle_partitions(rows.sparkSession), lane)
+
+
+def _placed_nodes(links: DataFrame, n_lanes: int) -> DataFrame:
+    """Each ``node`` with its ``lane``, its ``position`` there, and the totals of its links."""
+    ends = links.selectExpr("stack(2, source, weight, 0, target, NULL, 1) AS (node, weight, n_in)")
+    return (
+        ends.groupBy("node")
+        .agg(F.sum("weight").alias("out_weight"), F.sum("n_in").alias("n_in"))
+        .withColumn("lane", _lane_of("node", n_lanes))
+        .withColumn("position", F.row_number().over(Window.partitionBy("lane").orderBy("node")) - 1)
     )
-    totals = links.groupBy("source").agg(
-        F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / LINKS_PER_LANE).alias("n_lanes")
+
+
+def _link_shares(links: DataFrame, nodes: DataFrame, n_lanes: int, damping: float) -> DataFrame:
+    """The ``share`` of its source's rank that each link passes on, and its ``lane`` and ``slot``.
+
+    A lane's slots run through its parcels in the order of their senders. Links from one source
+    share a slot. Those into a crowded target, ``is_summed``, share one for each sending lane.
+    """
+    sources = nodes.selectExpr("node AS source", "lane AS source_lane", "position", "out_weight")
+    if nodes.count() <= MAX_BROADCAST_NODES:
+        sources = sources.hint("broadcast")
+    crowded = nodes.where(F.col("n_in") > LINKS_PER_LANE).selectExpr("node AS target", "n_in")
+    slots = Window.partitionBy("lane").orderBy(
+        "source_lane", "is_summed", F.expr("if(is_summed, target, source)")
     )
-    n_lanes = F.coalesce("n_lanes", F.lit(1)).cast("int")
-    lane = F.pmod(F.hash("target"), n_lanes)
-    is_self, is_history = F.col("source") == F.col("target"), F.col("lane") == _HISTORY_LANE
-    lanes = F.when(is_self, F.array(lane, F.lit(_HISTORY_LANE))).otherwise(F.array(lane))
-    share = F.coalesce(damping * F.try_divide("weight", "out_weight"), F.lit(0.0))
+    weighted = lookup(links.where(F.col("weight") != 0), sources, "source", "inner")
     return (
-        lookup(weights, totals, "source")
-        .withColumn("lane", F.explode(lanes))
+        lookup(weighted, crowded.hint("broadcast"), "target")
         .select(
             "source",
-            "lane",
+            "source_lane",
+            "position",
             "target",
-            F.when(is_history, 1.0).otherwise(share).alias("share"),
-            (is_self & ~is_history).cast("int").alias("jump"),
-            F.when(is_self, n_lanes).alias("n_lanes"),
+            _lane_of("target", n_lanes).alias("lane"),
+            (damping * F.try_divide("weight", "out_weight")).alias("share"),
+            F.col("n_in").isNotNull().alias("is_summed"),
         )
+        .withColumn("slot", F.dense_rank().over(slots) - 1)
+    )
+
+
+def _incoming_links(shares: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``share`` that a ``target`` takes of each ``slot``, and a row with its ``position``."""
+    plain = shares.where("NOT is_summed").select("lane", "source", "target", "slot", "share")
+    summed = shares.where("is_summed").selectExpr("lane", "target", "slot", "1D AS share")
+    own = nodes.selectExpr("lane", "node AS target", "position")
+    links = plain.unionByName(summed.distinct(), allowMissingColumns=True)
+    return _dealt(links.unionByName(own, allowMissingColumns=True)).sortWithinPartitions("lane")
+
+
+def _routes(shares: DataFrame) -> DataFrame:
+    """The ``parcels`` of each ``source_lane``: slot by slot, the shares of its ranks to add up."""
+    return (
+        _dealt(shares.withColumn("share", F.expr("if(is_summed, share, NULL)")), "source_lane")
+        .groupBy("source_lane", "lane", "slot", "position")
+        .agg(F.coalesce(F.sum("share"), F.lit(1.0)).alias("share"))
+        .groupBy("source_lane", "lane", "slot")
+        .agg(F.collect_list(F.struct("position", "share")).alias("terms"))
+        .groupBy("source_lane", "lane")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "terms")))["terms"].alias("slots"))
+        .groupBy("source_lane")
+        .agg(F.collect_list(F.struct("lane", "slots")).alias("parcels"))
+        .sortWithinPartitions("source_lane")
     )
 
 
-def _iterate(links: DataFrame, ranks: DataFrame, can_broadcast: bool) -> DataFrame:
+def _iterate(links: DataFrame, routes: DataFrame, ranks: DataFrame) -> DataFrame:
     """Each node with its rank at the start and after every step of one pass.
 
-    Only a node's newest rank goes along its links. The earlier ones take its history link, so
-    each step reads its predecessor once, and the links never move.
+    Only the newest ranks go to other lanes. Each lane also sends itself the ``history`` of its
+    nodes, so each step reads its predecessor once, and the links never move.
     """
-    iterates = ranks.withColumn("step", F.lit(0))
-    for step in range(STEPS_PER_PASS):
-        lanes = f"explode(sequence({_HISTORY_LANE}, if(step = {step}, n_lanes, 0) - 1)) AS lane"
-        senders = iterates.selectExpr("node AS source", lanes, "step", "rank")
+    iterates = _dealt(ranks.withColumnRenamed("rank", "rank_0"))
+    for step in range(1, STEPS_PER_PASS + 1):
+        earlier = (F.expr(f"max(history[{n}][position]) AS rank_{n}") for n in range(step))
         iterates = (
-            links.join(senders.hint("broadcast" if can_broadcast else "merge"), ["source", "lane"])
-            .withColumn("step", F.expr(f"if(lane = {_HISTORY_LANE}, step, step + 1)"))
-            .groupBy(F.col("target").alias("node"), "step")
-            .agg(F.expr("max(n_lanes) AS n_lanes"), F.expr("sum(share * rank + jump) AS rank"))
+            links.join(_inboxes(iterates, routes).hint("merge"), "lane")
+            .groupBy("lane", F.col("target").alias("node"))
+            .agg(*earlier, F.expr(f"1 + zeroifnull(sum(share * inbox[slot])) AS rank_{step}"))
         )
-    columns = (f"max(if(step = {n}, rank, NULL)) AS rank_{n}" for n in range(STEPS_PER_PASS + 1))
-    return iterates.groupBy("node").agg(F.max("n_lanes").alias("n_lanes"), *map(F.expr, columns))
+    return iterates
+
+
+def _inboxes(iterates: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each ``lane`` with its ``history``, and the parcels sent to it joined into an ``inbox``."""
+    ranks = iterates.drop("lane", "node").columns
+    filled = f"""transform(parcels, parcel -> struct(
+        parcel.lane AS lane,
+        transform(parcel.slots, terms -> aggregate(
+            terms, 0D, (total, term) -> total + term.share * {ranks[-1]}[term.position]
+        )) AS sent,
+        NULL AS history
+    ))"""
+    own = f"struct(source_lane AS lane, array() AS sent, array({', '.join(ranks)}) AS history)"
+    lanes = (
+        iterates.groupBy(F.col("lane").alias("source_lane"))
+        .agg(F.sort_array(F.collect_list(F.struct("node", *ranks))).alias("nodes"))
+        .select("source_lane", *(f"nodes.{rank}" for rank in ranks))
+    )
+    parcels = routes.join(lanes.hint("merge"), "source_lane", "right").selectExpr(
+        "source_lane", f"inline(concat(array({own}), coalesce({filled}, array())))"
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("source_lane", "sent")))
+    return _dealt(parcels).groupBy("lane").agg(
+        F.flatten(in_order["sent"]).alias("inbox"),
+        F.first("history", ignorenulls=True).alias("history"),
+    )
 
 
 def _measure(iterates: DataFrame) -> tuple[float, float, np.ndarray]:

@@ -97,6 +97,54 @@ def test_without_broadcasts_a_hub_is_split_and_the_links_never_move(spark, monke
     assert dict(rows_of(scores)) == pytest.approx(solve_pagerank(links), rel=1e-7)
 
 
+def shuffled_bytes(plan) -> int:
+    """What a finished query shuffled, apart from filling the caches that it read."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_bytes(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("shuffleBytesWritten").value() if name == "Exchange" else 0
+    children = plan.children()
+    return own + sum(shuffled_bytes(children.apply(n)) for n in range(children.size()))
+
+
+def test_a_pagerank_step_shuffles_about_one_number_a_link(spark, monkeypatch):
+    monkeypatch.setattr(pagerank_module, "MAX_BROADCAST_NODES", 0)
+    iterate = pagerank_module._iterate
+    passes = []
+
+    def measured(*arguments):
+        iterates = iterate(*arguments)
+        if not passes:
+            iterates.collect()
+            passes.append(shuffled_bytes(iterates._jdf.queryExecution().executedPlan()))
+        return iterates
+
+    monkeypatch.setattr(pagerank_module, "_iterate", measured)
+    dice = random.Random(6)
+    nodes = [dice.getrandbits(60) for _ in range(1_500)]
+    links = [(*dice.choices(nodes, k=2), dice.randint(1, 9)) for _ in range(15_000)]
+    scores = pagerank(spark.createDataFrame(links, "source LONG, target LONG, weight LONG"))
+    assert dict(rows_of(scores)) == pytest.approx(solve_pagerank(links), rel=1e-7)
+    assert 0 < passes[0] / pagerank_module.STEPS_PER_PASS < 12 * len(links)
+
+
+def test_links_into_a_hub_are_added_up_before_they_are_sent(spark, monkeypatch):
+    monkeypatch.setattr(pagerank_module, "LINKS_PER_LANE", 50)
+    iterate = pagerank_module._iterate
+
+    def inspected(links, *others):
+        assert links.where("target = 0").count() <= 50
+        return iterate(links, *others)
+
+    monkeypatch.setattr(pagerank_module, "_iterate", inspected)
+    links = [(leaf, hub, leaf % 4) for leaf in range(300) for hub in (0, 1)]
+    links += [(0, 1, 2), (0, 7, 1), (0, 7, 1), (5, 0, 1), (5, 6, 2)]
+    scores = pagerank(spark.createDataFrame(links, "source LONG, target LONG, weight LONG"))
+    assert dict(rows_of(scores)) == pytest.approx(solve_pagerank(links), rel=1e-7)
+
+
 @pytest.mark.parametrize("data", ["small_shop", "messy_shop"])
 def test_product_ranks_solve_the_browsing_graph(spark, request, data):
     data_dir = request.getfixturevalue(data)
