@@ -86,9 +86,12 @@ def _allowed_edits(length: Column, chars_per_edit: int) -> Column:
 
 
 def _meetings(probes: DataFrame, entries: DataFrame) -> DataFrame:
-    others = entries.select("key", F.col("id").alias("other"))
+    # Spark sizes both sides by the stored texts, though each text has dozens of keys. Without the
+    # hint it would collect all those keys on the driver to broadcast them.
+    others = entries.select("key", F.col("id").alias("other")).hint("merge")
     return (
-        lookup(probes.select("key", "id"), others, "key", "inner")
+        probes.select("key", "id")
+        .join(others, "key")
         .where(F.col("id") != F.col("other"))
         .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
     )

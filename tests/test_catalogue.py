@@ -6,11 +6,13 @@ import string
 from itertools import combinations, permutations
 
 import pyarrow as pa
+import pytest
 
 from cartwright.operators import edit_join
 from cartwright.operators.edit_join import candidate_pairs, close_texts
 from cartwright.plans.catalogue.duplicates import match_product_titles
 from cartwright.plans.catalogue.search import search_catalogue
+from cartwright.sources.scratch import materialize
 from tests.comparing import assert_matches_sql, rows_of
 from tests.tables import event, product
 
@@ -88,3 +90,13 @@ def test_titles_with_one_stem_or_too_short_for_a_slip_are_not_paired_up(spark):
     texts.append(f"{texts[0][:-1]}!")
     candidates = rows_of(candidate_pairs(numbered(spark, texts), 5))
     assert (0, len(texts) - 1) in candidates and len(candidates) < len(texts)
+
+
+@pytest.mark.parametrize("n_texts", [5, 40], ids=["sparse", "crowded"])
+def test_the_keys_of_a_small_stored_table_are_not_broadcast(spark, capsys, n_texts):
+    texts = [f"folding steel bottle {number:02}" for number in range(n_texts)]
+    candidates = candidate_pairs(materialize(numbered(spark, texts)), 5)
+    assert set(candidates.collect()) == set(combinations(range(n_texts), 2))
+    candidates.explain()
+    joins = [step for step in capsys.readouterr().out.splitlines() if ", Inner" in step]
+    assert joins and not any("Broadcast" in join for join in joins)
