match_product_titles: shuffle only the keys that titles share

Symptom: Matching 30,005 titles (0.5 MB) shuffled 92 MB.
Evidence: Each title sent 224 lookup keys and twice 28 index keys through a shuffle, 86 of the 92 MB, though only 175,133 keyed rows can meet another.
Fix: Send each title to the tasks of its thirds, make its 126 non-redundant keys there and drop those that no other title has. Titles with a very common third are still spread by key. No broadcast is added, and the matches are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 435 -> 361 s, shuffle 1.00 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.14 GB, longest task 13 -> 3 s, peak JVM execution memory of a task 505 -> 221 MB; at 6 GB of input CPU 2169 -> 1056 s, shuffle 7.71 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 1.16 GB, longest task 71 -> 8 s, peak JVM execution memory of a task 369 -> 604 MB; with hot keys, at 1 GB of input CPU 486 -> 369 s, shuffle 1.00 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.14 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 505 -> 221 MB.

@@ -6,38 +6,50 @@ edits allow. Texts meet only if three quarters of them agree, and a text of any
 many keys. See Li, Deng, Wang and Feng, "Pass-Join: a partition-based method for similarity joins",
 2011.
 
+A text's keys far outweigh it, and most belong to no other text. Each key keeps a whole third of its
+text, so texts are first routed by their thirds. Equal keys are then made in the same task, which
+drops the unshared ones before any key is shuffled.
+
 The texts under a crowded key are not paired up. They differ only in their free chunks, so those
 are joined in the same way, as texts of a quarter of the length.
 """
 
+import json
 from functools import reduce
-from itertools import combinations, product
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.operators.joins import lookup
+from cartwright.operators.skew import hot_keys
+from cartwright.session import shuffle_partitions
 from cartwright.sources.scratch import materialize
 
 MAX_EDITS = 2
 N_CHUNKS = 8
 MAX_TEXTS_PER_KEY = 16
 
+# Adjacent free chunks act as one, which also covers two edits in the same chunk. Chunks that lie
+# apart have one edit each; (-1, 1) is left out, as it is (1, -1) seen from the other text.
+_ADJACENT_GROWTHS = [(0, 0), (0, 1), (0, 2)]
+_APART_GROWTHS = [(0, 0), (0, 1), (1, 0), (1, 1), (1, -1)]
+
 # By number of edits: the two free chunks, and by how much each is longer in the longer text. A
 # single edit has the empty chunk after the last for its second.
 _CHOICES = [
     [],
     [[free, N_CHUNKS, growth, 0] for free in range(N_CHUNKS) for growth in (0, 1)],
     [
-        [*free, first, second]
-        for free in combinations(range(N_CHUNKS), 2)
-        for first, second in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2)
-        if abs(first) + abs(second) <= MAX_EDITS and first + second >= 0
+        [first, second, *growths]
+        for first, second in combinations(range(N_CHUNKS), 2)
+        for growths in (_ADJACENT_GROWTHS if second == first + 1 else _APART_GROWTHS)
     ],
 ]
 
-# The shorter text is always cut at its own borders.
-_UNSHIFTED = [[choice for choice in choices if choice[2:] == [0, 0]] for choices in _CHOICES]
+# Two free chunks leave one of these runs of chunks whole. Only the middle one has several shifts.
+_OUTER = round(N_CHUNKS / 3)
+_THIRDS = [range(_OUTER), range(N_CHUNKS - _OUTER, N_CHUNKS), range(_OUTER, N_CHUNKS - _OUTER)]
 
 
 def close_texts(texts: DataFrame, chars_per_edit: int = 1) -> DataFrame:
@@ -62,23 +74,25 @@ def candidate_pairs(texts: DataFrame, chars_per_edit: int) -> DataFrame:
     own, *of_longer = (
         _allowed_edits(F.length("text") + growth, chars_per_edit) for growth in range(MAX_EDITS + 1)
     )
-    whole = texts.select("id", "text", F.lit(0).alias("key"))
-    probes = whole.withColumns({"edits": own, "growth": F.lit(None).cast("int")})
-    entries = whole.withColumn("growth", F.lit(0)).withColumn(
-        "edits", F.explode(F.array_distinct(F.array(own, *of_longer)))
+    # With more edits than its own length allows, a text can only be the shorter of a pair.
+    unpaired = (
+        texts.select("id", "text", F.lit(0).alias("key"), F.lit(True).alias("is_entry"))
+        .withColumn("edits", F.explode(F.array_distinct(F.array(own, *of_longer))))
+        .withColumn("is_probe", F.col("edits") == own)
+        .withColumn("growth", F.when(~F.col("is_probe"), 0))
     )
 
     meetings = []
     while True:
-        probes, entries = _keyed(probes, _CHOICES), _keyed(entries, _UNSHIFTED)
+        keyed = _shared_keys(unpaired)
+        probes, entries = keyed.where("is_probe"), keyed.where("is_entry")
         divisible = entries.where(F.length("text") > F.col("edits")).groupBy("key").count()
         crowded = materialize(divisible.where(F.col("count") > MAX_TEXTS_PER_KEY).select("key"))
         if crowded.isEmpty():
             return reduce(DataFrame.union, meetings, _meetings(probes, entries))
         meetings.append(_meetings(probes, lookup(entries, crowded, "key", "anti")))
-        # Adjacent free chunks give the same row at several shifts, and such copies would multiply.
-        probes = materialize(lookup(probes, crowded, "key", "semi").distinct())
-        entries = materialize(lookup(entries, crowded, "key", "semi").distinct())
+        # Empty chunks give the same row at several shifts, and such copies would multiply.
+        unpaired = materialize(lookup(keyed, crowded, "key", "semi").distinct())
 
 
 def _allowed_edits(length: Column, chars_per_edit: int) -> Column:
@@ -97,35 +111,87 @@ def _meetings(probes: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _keyed(texts: DataFrame, choices_by_edits: list) -> DataFrame:
-    """For each choice of free chunks: those as the ``text``, and the rest hashed into the ``key``.
+def _shared_keys(texts: DataFrame) -> DataFrame:
+    """The texts ``_keyed``, without the keys that occur only once or have no entry.
+
+    Texts whose third is too common for one task are not routed by it, and keep all its keys.
+    """
+    routed = _routed(texts)
+    is_hot = hot_keys(routed, ["route"])
+    usual = routed if is_hot is None else routed.where(~is_hot)
+    # Without a count, Spark would merge these tasks by the size they have before keys are made.
+    keyed = _keyed(usual.repartition(2 * shuffle_partitions(texts.sparkSession), "route"))
+    same_key = Window.partitionBy("key", "route")
+    is_shared = (F.count("*").over(same_key) > 1) & F.bool_or("is_entry").over(same_key)
+    shared = keyed.withColumn("is_shared", is_shared).where("is_shared")
+    stored = materialize(shared.drop("route", "is_shared"))
+    return stored if is_hot is None else stored.union(_keyed(routed.where(is_hot)).drop("route"))
+
+
+def _choices_by_third() -> dict[tuple[int, ...], list[list[int]]]:
+    """The choices by their edits and growth, and by the borders and shift of a third they keep."""
+    grouped = {}
+    for edits, choices in enumerate(_CHOICES):
+        for choice in choices:
+            first, second, first_growth, second_growth = choice
+            kept = next(chunks for chunks in _THIRDS if not {first, second} & set(chunks))
+            shift = first_growth * (first < kept.start) + second_growth * (second < kept.start)
+            third = edits, first_growth + second_growth, kept.start, kept.stop, shift
+            grouped.setdefault(third, []).append(choice)
+    return grouped
+
+
+def _routed(texts: DataFrame) -> DataFrame:
+    """For each third that a text's keys keep: its number, and its hash as the ``route``.
 
     ``growth`` is by how much a text is longer than its partners, or null while that is open.
     """
-    choices = F.from_json(F.lit(str(choices_by_edits)), "array<array<array<int>>>")
-    first, second, first_growth, second_growth = (F.col("choice")[n] for n in range(4))
-    growth = first_growth + second_growth
-    shorter = F.col("length") - growth
+    thirds = F.from_json(F.lit(json.dumps(list(_choices_by_third()))), "array<array<int>>")
+    edits, growth, start, end, shift = (F.col("cut")[n] for n in range(5))
+    shorter = F.length("text") - growth
+    kept = _between(_border(shorter, start) + shift, _border(shorter, end) + shift)
+    return (
+        texts.select("*", F.posexplode(thirds).alias("third", "cut"))
+        .where(F.col("edits") == edits)
+        .where(F.col("growth").isNull() | (F.col("growth") == growth))
+        .withColumns({"growth": growth, "route": F.hash("key", shorter, start, kept)})
+        .drop("cut")
+    )
 
-    def border(chunk: Column) -> Column:
-        return F.least(F.floor(shorter / N_CHUNKS * chunk).cast("int"), shorter)
 
-    def between(start: Column | int, end: Column) -> Column:
-        return F.substring("text", start + 1, end - start)
+def _keyed(routed: DataFrame) -> DataFrame:
+    """For each choice of free chunks: those as the ``text``, and the rest hashed into the ``key``.
 
-    start_1, end_1 = border(first), border(first + 1) + first_growth
-    start_2, end_2 = border(second) + first_growth, border(second + 1) + growth
-    kept = between(0, start_1), between(end_1, start_2), between(end_2, F.col("length"))
+    The shorter text of a pair is always cut at its own borders; ``is_entry`` marks such rows.
+    """
+    by_third = json.dumps(list(_choices_by_third().values()))
+    choices = F.from_json(F.lit(by_third), "array<array<array<int>>>")
+    first, second, first_growth, second_growth = (F.col("choice")[n] for n in range(4))
+    growth = F.col("growth")
+    shorter = F.col("length") - growth
+    start_1, end_1 = _border(shorter, first), _border(shorter, first + 1) + first_growth
+    start_2, end_2 = _border(shorter, second) + first_growth, _border(shorter, second + 1) + growth
+    kept = _between(0, start_1), _between(end_1, start_2), _between(end_2, F.col("length"))
     return (
-        texts.withColumn("length", F.length("text"))
-        .withColumn("choice", F.explode(F.get(choices, "edits")))
-        .where(F.col("growth").isNull() | (F.col("growth") == growth))
-        .where((shorter >= 0) & (start_1 <= end_1) & (start_2 <= end_2))
+        routed.withColumn("length", F.length("text"))
+        .withColumn("choice", F.explode(F.get(choices, "third")))
+        .where((shorter >= 0) & (start_2 <= end_2))
         .select(
             "id",
             "edits",
-            growth.alias("growth"),
-            F.concat(between(start_1, end_1), between(start_2, end_2)).alias("text"),
+            "growth",
+            "route",
+            "is_probe",
+            (F.col("is_entry") & (first_growth == 0) & (second_growth == 0)).alias("is_entry"),
+            F.concat(_between(start_1, end_1), _between(start_2, end_2)).alias("text"),
             F.xxhash64("key", shorter, first, second, *kept).alias("key"),
         )
     )
+
+
+def _border(length: Column, chunk: Column) -> Column:
+    return F.least(F.floor(length / N_CHUNKS * chunk).cast("int"), length)
+
+
+def _between(start: Column | int, end: Column) -> Column:
+    return F.substring("text", start + 1, end - start)

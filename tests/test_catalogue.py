@@ -4,9 +4,11 @@ import json
 import random
 import string
 from itertools import combinations, permutations
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cartwright.operators import edit_join
 from cartwright.operators.edit_join import candidate_pairs, close_texts
@@ -100,3 +102,51 @@ def test_the_keys_of_a_small_stored_table_are_not_broadcast(spark, capsys, n_tex
     candidates.explain()
     joins = [step for step in capsys.readouterr().out.splitlines() if ", Inner" in step]
     assert joins and not any("Broadcast" in join for join in joins)
+
+
+def test_keys_of_a_single_title_do_not_reach_the_join(spark, monkeypatch):
+    monkeypatch.setattr(edit_join, "_meetings", meetings := Mock(wraps=edit_join._meetings))
+    dice = random.Random(6)
+    texts = ["".join(dice.choices(string.ascii_lowercase, k=30)) for _ in range(1000)]
+    texts.append(f"{texts[0]}s")
+    assert rows_of(close_texts(numbered(spark, texts), 5)) == [(0, 1000, 1)]
+    assert sum(side.count() for side in meetings.call_args.args) < len(texts)
+
+
+@pytest.mark.parametrize("hot", ["false", "route % 2 = 0", "true"], ids=["none", "half", "all"])
+def test_any_two_edits_are_found_whichever_thirds_are_hot(spark, monkeypatch, hot):
+    def edited(text: str) -> set[str]:
+        cuts = [(text[:at], text[at + skip :]) for at in range(len(text) + 1) for skip in (0, 1)]
+        return {head + added + tail for head, tail in cuts for added in ("", "é")}
+
+    monkeypatch.setattr(edit_join, "hot_keys", lambda *_: F.expr(hot))
+    texts, expected = [], set()
+    for base in ("ab", "cdefg", "hijklmnop", string.ascii_uppercase[:19]):
+        slipped = sorted({twice for once in edited(base) for twice in edited(once)} - {base})
+        expected |= {(len(texts), len(texts) + n) for n in range(1, len(slipped) + 1)}
+        texts += [base, *slipped]
+    assert expected <= set(rows_of(close_texts(numbered(spark, texts)), "a", "b"))
+
+
+def test_titles_that_can_only_match_a_longer_one_do_not_meet_each_other(spark):
+    texts = ["mugas", *(f"mug{letter}" for letter in string.ascii_lowercase)]
+    assert {a for a, _ in candidate_pairs(numbered(spark, texts), 5).collect()} == {0}
+
+
+def test_missing_and_repeated_ids_and_titles(spark, shop):
+    titles = [
+        *[(1, "steel bottle")] * 2,
+        (2, "steel bottles"),
+        (2, "linen towel"),
+        (3, "linen towels"),
+        (None, "linen towel"),
+        (4, None),
+        (5, " "),
+    ]
+    data_dir = shop(products=[product(number, title=title) for number, title in titles])
+    assert rows_of(match_product_titles(spark, data_dir)) == [
+        *[(1, 3, 1, 0)] * 2,
+        *[(2, 3, 1, 1)] * 2,
+        (3, 2, 2, 1),
+    ]
+    assert match_product_titles(spark, shop()).isEmpty()
