@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.operators.ranking import latest
+from cartwright.operators.ranking import latest, top_k
+from cartwright.operators.skew import thin_floods
 from cartwright.plans.shop import EVENT_NAMES, is_event
-from cartwright.session import side_by_side
+from cartwright.session import shuffle_partitions, side_by_side, temporary_setting
 from cartwright.sources.folders import append_new, job_folder
 from cartwright.sources.scratch import materialize, release
-from cartwright.sources.tables import read_table
+from cartwright.sources.tables import read_table, table_bytes
 from cartwright.sources.versioned import VersionedTable
 
 REPORT_KEY = ["received_date", "outcome"]
@@ -16,6 +17,13 @@ REPORT_KEY = ["received_date", "outcome"]
 # A file that grows keeps its first event; another delivery under the same name does not.
 LEDGER_KEY = [*REPORT_KEY, "file_name", "first_event_id"]
 
+# How much of the log's files one task sorts. Rows take about ten times their stored size in memory.
+LOG_BYTES_PER_TASK = 8 * 2**20
+
+# A task with rows for fewer folders than this writes them as they come; any other sorts them first.
+MAX_OPEN_FILES = 16
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def event_outcome() -> Column:
     """``loaded``, or the first reason to set an event aside."""
@@ -39,30 +47,31 @@ def load_app_log(spark: SparkSession, data_dir: str, output_dir: str | None = No
     output_dir = job_folder(spark, "load_app_log", output_dir)
     app_log = read_table(spark, data_dir, "app_log")
     destination = F.when(F.col("outcome") == "loaded", "events").otherwise("quarantine")
-    events = materialize(
-        app_log.dropDuplicates(["event_id"])
-        .withColumns({"outcome": event_outcome(), "event_date": F.to_date("event_ts")})
-        .withColumn("folder", destination),
-        partition_by="folder",
-    )
 
     def store(folder: str, partition_by: str) -> DataFrame:
         rows = events.where(F.col("folder") == folder).drop("folder")
         return append_new(rows, f"{output_dir}/{folder}", ["event_id", partition_by], partition_by)
 
-    clean, rejected, counted = side_by_side(
-        spark,
-        [
-            lambda: store("events", "event_date"),
-            lambda: store("quarantine", "outcome"),
-            lambda: materialize(_rows_per_file(app_log)),
-        ],
-    )
+    with temporary_setting(spark, _OPEN_FILES_SETTING, str(MAX_OPEN_FILES)):
+        events = materialize(
+            _without_copies(app_log, table_bytes(spark, data_dir, "app_log"))
+            .withColumns({"outcome": event_outcome(), "event_date": F.to_date("event_ts")})
+            .withColumn("folder", destination),
+            partition_by="folder",
+        )
+        clean, rejected, counted = side_by_side(
+            spark,
+            [
+                lambda: store("events", "event_date"),
+                lambda: store("quarantine", "outcome"),
+                lambda: materialize(_rows_per_file(app_log)),
+            ],
+        )
     stored = clean.unionByName(rejected).withColumn("received_date", F.to_date("received_ts"))
     ledger = VersionedTable(spark, f"{output_dir}/ledger", counted.schema, F.year("received_date"))
     # An input that has every stored event is the whole log, even if its files were rewritten.
     entries = counted
-    if events.count() < stored.count():
+    if ledger.exists and events.count() < stored.count():
         entries = latest(counted.union(ledger.read()), LEDGER_KEY, ["n_rows"])
     if not ledger.exists or not entries.exceptAll(ledger.read()).isEmpty():
         ledger.replace(entries)
@@ -78,13 +87,32 @@ def load_app_log(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
 
 
+def _without_copies(app_log: DataFrame, n_bytes: int) -> DataFrame:
+    """One row per event, from tasks whose size does not grow with the log's ``n_bytes``.
+
+    Spark drops copies of such rows by sorting them. Left alone, it would also sort each whole input
+    split before the shuffle, which pays only for floods of one event.
+    """
+    n_tasks = max(shuffle_partitions(app_log.sparkSession), n_bytes // LOG_BYTES_PER_TASK + 1)
+    by_event = thin_floods(app_log, ["event_id"]).repartition(n_tasks, "event_id")
+    # Unlike dropDuplicates, this passes a row on whole instead of rebuilding it column by column.
+    return top_k(by_event, ["event_id"], ["event_id"], 1, "copy").drop("copy")
+
+
 def _rows_per_file(app_log: DataFrame) -> DataFrame:
     """The ledger's entries for the raw rows, from a scan that leaves out the wide columns."""
-    return app_log.groupBy(
+    per_path = app_log.groupBy(
         F.to_date("received_ts").alias("received_date"),
         event_outcome().alias("outcome"),
-        F.col("_metadata.file_name"),
+        "_metadata.file_name",
+        "_metadata.file_path",
     ).agg(
-        F.min_by("event_id", F.struct("_metadata.row_index", "event_id")).alias("first_event_id"),
+        F.min("_metadata.row_index").alias("row_index"),
+        F.min_by("event_id", "_metadata.row_index").alias("event_id"),
         F.count("*").alias("n_rows"),
     )
+    # Ordering by a struct takes a sort, so files of one name are merged only after counting.
+    return per_path.groupBy(*REPORT_KEY, "file_name").agg(
+        F.min_by("event_id", F.struct("row_index", "event_id")).alias("first_event_id"),
+        F.sum("n_rows").alias("n_rows"),
+    )

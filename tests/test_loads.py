@@ -3,6 +3,8 @@
 import csv
 import json
 import random
+import re
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -12,7 +14,7 @@ import pytest
 
 from cartwright.jobs import JOBS
 from cartwright.operators.checks import DataQualityError
-from cartwright.plans.loads import daily_sales, erasure
+from cartwright.plans.loads import app_log, daily_sales, erasure
 from cartwright.plans.loads.accounts import build_shopper_history, merge_shopper_changes
 from cartwright.plans.loads.app_log import load_app_log
 from cartwright.plans.loads.checked_orders import publish_checked_orders
@@ -108,6 +110,44 @@ def test_copies_are_accounted_for_in_whichever_run_they_turn_up(spark, shop, out
     assert load(3, 2) == load(3, 2) == [(3, 3)]
 
 
+def test_the_log_is_sorted_only_in_tasks_of_bounded_size(spark, shop, monkeypatch, capsys):
+    monkeypatch.setattr(app_log, "materialize", materialize := Mock(wraps=app_log.materialize))
+    monkeypatch.setattr(app_log, "LOG_BYTES_PER_TASK", 200, raising=False)
+    data_dir = shop(app_log=list(map(event, range(50))))
+    load_app_log(spark, data_dir)
+
+    def plan(call) -> str:
+        call.args[0].explain()
+        return capsys.readouterr().out
+
+    events, counted = map(plan, materialize.call_args_list)
+    for steps in (events, counted):
+        assert "Sort" not in steps.rpartition("Exchange")[2]
+    n_tasks = int(re.search(r"hashpartitioning\(event_id#\w+, (\d+)\)", events)[1])
+    assert 200 * n_tasks >= Path(data_dir, "app_log.parquet").stat().st_size
+
+
+def test_floods_and_missing_or_reused_event_ids_are_stored_once(spark, shop, output_dir):
+    assert load_app_log(spark, shop(), output_dir).isEmpty()
+    reused = [event(2, url="/a"), event(2, url="/b"), event(2, "View")]
+    log = [*[event(1)] * 3000, *[event(None)] * 2, *reused, *[event(3, ts=None)] * 2]
+    report = load_app_log(spark, shop(app_log=log), output_dir)
+    assert rows_of(report, "outcome", "n_events", "n_copies") == [
+        ("loaded", 3, 3001),
+        ("no_time", 1, 1),
+    ]
+
+
+def test_files_of_one_name_share_their_ledger_entry(spark, shop, tmp_path, output_dir):
+    for source, event_ids in {"web": [7, 1], "app": [5, 2, 7]}.items():
+        folder = tmp_path / "app_log.parquet" / f"source={source}"
+        folder.mkdir(parents=True)
+        shutil.copy(f"{shop(app_log=list(map(event, event_ids)))}/app_log.parquet", folder)
+    load_app_log(spark, str(tmp_path), output_dir)
+    ledger = read_versioned(spark, f"{output_dir}/ledger")
+    assert rows_of(ledger, "first_event_id", "n_rows") == [(5, 5)]
+
+
 def test_payments_are_stored_once_and_broken_messages_keep_their_payload(spark, shop, output_dir):
     payloads = [charge("a", 5, paid_at="2024-02-30T00:00:00Z"), charge("a", 7), charge("a", 9), "{"]
     inbox = [message(number, payload) for number, payload in enumerate(payloads)]
