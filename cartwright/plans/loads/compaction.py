@@ -6,6 +6,7 @@ events come from a plain Parquet folder, ``adopted`` has a checksum of each week
 """
 
 import math
+from collections import Counter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from cartwright.functions.times import week_start
 from cartwright.operators.checks import DataQualityError
 from cartwright.operators.skew import thin_floods
+from cartwright.session import child_session
 from cartwright.sources.files import exists
 from cartwright.sources.folders import job_folder, write_partitioned
 from cartwright.sources.tables import SCHEMAS, read_table
@@ -43,6 +45,12 @@ GROUP BY ALL
 
 _AIMED_MULTIPLE, _LARGEST_MULTIPLE = 3, 8
 
+# Only Spark's newer Parquet reader can answer a count from the files' footers.
+_FOOTER_COUNTS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 class _PlainFiles(NamedTuple):
     """The events in a plain folder, and per week their bytes there and their files' checksum."""
@@ -89,20 +97,23 @@ def store_deliveries(table: VersionedTable, app_log: DataFrame) -> None:
     delivered = {week: dict(days) for week, days in progress["delivered"].items()}
     place = {"part": _week(), "day": F.to_date("received_ts").cast("string")}
     arrived = app_log.withColumns(place)
-    news = [
-        f"{week} {day}"
-        for week, day, n_rows in arrived.groupBy(*place).count().collect()
-        if day not in delivered.get(week, {}) or delivered[week][day][0] != n_rows
-    ]
-    if not news:
-        return
+    is_new = F.col("day").isNotNull()
+    # To an empty table every delivery is new, so the log need not be counted first.
+    if delivered:
+        news = [
+            f"{week} {day}"
+            for week, day, n_rows in arrived.groupBy(*place).count().collect()
+            if day not in delivered.get(week, {}) or delivered[week][day][0] != n_rows
+        ]
+        if not news:
+            return
+        is_new = F.concat_ws(" ", *place).isin(news)
     draft = table.new_draft()
-    write_partitioned(arrived.where(F.concat_ws(" ", *place).isin(news)), draft, *place)
-    stored = table.read_draft(draft).withColumns(place).groupBy(*place, "_metadata.file_path")
-    measured = stored.count().groupBy(*place).agg(F.sum("count"), F.count("*"))
-    for week, day, *rows_and_files in measured.collect():
-        delivered.setdefault(week, {})[day] = rows_and_files
-    table.publish(draft, progress=progress | {"delivered": delivered})
+    write_partitioned(arrived.where(is_new), draft, *place)
+    if measured := _measure_deliveries(app_log.sparkSession, draft):
+        for week, day, *rows_and_files in measured:
+            delivered.setdefault(week, {})[day] = rows_and_files
+        table.publish(draft, progress=progress | {"delivered": delivered})
 
 
 def compact_events(
@@ -210,6 +221,17 @@ def _rewrite(
     table.discard_superseded()
 
 
+def _measure_deliveries(spark: SparkSession, draft: str) -> list[tuple[str, str, int, int]]:
+    """Each week and day of arrival in a draft, with its numbers of rows and files. Reads no row."""
+    reader = child_session(spark, _FOOTER_COUNTS).read
+    stored = reader.schema(f"{SCHEMAS['app_log']}, part STRING, day STRING").parquet(draft)
+    n_files = Counter(tuple(file.split("/")[-3:-1]) for file in stored.inputFiles())
+    return [
+        (week, day, n_rows, n_files[f"part={week}", f"day={day}"])
+        for week, day, n_rows in stored.groupBy("part", "day").count().collect()
+    ]
+
+
 def _measure(stored: DataFrame) -> dict[str, dict[str, int]]:
     """Per week, the number and size of the files that are read, and control totals of the rows."""
     text_bytes = sum(F.zeroifnull(F.octet_length(text)).cast("long") for text in ("url", "props"))

@@ -20,7 +20,7 @@ from cartwright.plans.loads.compaction import (
     store_deliveries,
 )
 from cartwright.plans.loads.retention import expire_account_versions
-from cartwright.session import side_by_side
+from cartwright.session import child_session, side_by_side
 from cartwright.sources.scratch import materialize, own_intermediates
 from cartwright.sources.tables import read_table
 from cartwright.sources.versioned import read_versioned, superseded_folders
@@ -123,6 +123,45 @@ def test_only_weeks_with_new_files_are_rewritten(spark, shop, output_dir):
     assert compact_events(spark, f"{output_dir}/events") == []
 
 
+def test_first_deliveries_are_read_once_and_counted_from_footers(
+    spark, shop, output_dir, monkeypatch, capsys
+):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    log = read_table(spark, shop(app_log=list(map(event, range(20)))), "app_log")
+    collect = type(log).collect
+    monkeypatch.setattr(type(log), "collect", lambda df: df.explain() or collect(df))
+    store_deliveries(event_table(spark, output_dir), log.mapInArrow(counted, log.schema))
+    assert rows_read.value == 20
+    (scan,) = (step for step in capsys.readouterr().out.splitlines() if "Scan parquet" in step)
+    assert "PushedAggregation: [COUNT(*)]" in scan
+
+
+def test_a_delivery_in_several_files_is_counted_whole(spark, shop):
+    session = child_session(spark, {"spark.sql.files.maxRecordsPerFile": "2"})
+    log = [*map(event, [1, 1, 2, 3, 4]), event(5, received_ts=at(days=1)), event(6, ts=None)]
+    report = compact_event_table(session, shop(app_log=log))
+    assert rows_of(report, *EXACT_FIGURES, "files_before") == [
+        (None, 1, 1, 1, 0, 1),
+        (date(2024, 3, 4), 2, 6, 5, 0, 4),
+    ]
+
+
+def test_an_empty_log_and_rows_without_an_id_or_a_day_of_arrival(spark, shop, output_dir):
+    assert compact_event_table(spark, shop(), output_dir).isEmpty()
+    assert not event_table(spark, f"{output_dir}/events").exists
+
+    data_dir = shop(app_log=[event(None), event(None), event(1), event(2, received_ts=None)])
+    for _ in range(2):
+        report = compact_event_table(spark, data_dir, output_dir)
+        assert rows_of(report, *EXACT_FIGURES) == [(date(2024, 3, 4), 1, 3, 2, 0)]
+
+
 @pytest.mark.parametrize("listing", ["0000000001.json", "0000000002.json"])
 def test_a_restart_finishes_compacting(spark, shop, output_dir, listing):
     data_dir = shop(app_log=[event(1), event(1), event(2, received_ts=at(days=1))])
